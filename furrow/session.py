@@ -48,3 +48,24 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Folder for a job's side outputs (metrics, importances, saved models).
+
+    ``furrow.output.dir`` names the shared root on a cluster; without it the
+    outputs go under the shared checkpoint folder. Only when neither is set
+    (local tests) is a fresh temporary folder taken.
+    """
+    import os
+    import tempfile
+
+    root = spark.conf.get("furrow.output.dir", None)
+    if not root:
+        ckpt = spark.conf.get("spark.checkpoint.dir", None)
+        if ckpt:
+            root = ckpt.rstrip("/") + "/furrow-output"
+        else:
+            root = tempfile.mkdtemp(prefix="furrow-output-")
+            spark.conf.set("furrow.output.dir", root)
+    return root.rstrip("/") + "/" + name
