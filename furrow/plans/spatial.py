@@ -174,3 +174,26 @@ def place_search(spark: SparkSession, root: str, q: str = "val") -> DataFrame:
     """Places, territories, facilities and customers whose name contains ``q``."""
     t = tables(spark, root)
     return pl.search_places(t["places"], t["territories"], t["facilities"], t["customers"], q)
+
+
+def density_hotspots(spark: SparkSession, root: str, prob: float = 0.97) -> DataFrame:
+    """Kernel-density hotspots of customer points with peak, area, customers and modal territory."""
+    from furrow.operators.density import density_hotspots as hotspots
+
+    t = tables(spark, root)
+    return hotspots(_points(t).select("customer_id", "territory_code", "lat", "lon"), prob)
+
+
+def voronoi_cells(spark: SparkSession, root: str, cell: float = 0.05) -> DataFrame:
+    """Each branch's nearest-point cell within the territories: area, customers and territories."""
+    t = tables(spark, root)
+    return op.voronoi_cells(_kind(t["facilities"], "branch").select("facility_id", "lat", "lon"), t["territories"],
+                            _points(t), cell)
+
+
+def boundary_preparation(spark: SparkSession, root: str, box=(-180.0, -90.0, 180.0, 90.0),
+                         tolerance: float = 0.01) -> DataFrame:
+    """Territory boundaries clipped to a box, thinned, with centroids."""
+    from furrow.operators.boundaries import prepare_boundaries
+
+    return prepare_boundaries(tables(spark, root)["territories"], box, tolerance)
