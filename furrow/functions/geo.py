@@ -65,12 +65,12 @@ def _on_edge(px: Column, py: Column, a, b) -> Column:
 def ring_contains(ring: Column, lon, lat) -> Column:
     """True when the point is inside the closed ring (odd crossings) or on one of its edges."""
     px, py = _c(lon), _c(lat)
-    idx = F.sequence(F.lit(2), F.size(ring))
+    idx = F.sequence(F.lit(2), F.greatest(F.size(ring), F.lit(2)))
     crossings = F.aggregate(
         idx, F.lit(0),
-        lambda acc, i: acc + F.when(_edge_crosses(px, py, F.element_at(ring, i - 1), F.element_at(ring, i)), 1)
+        lambda acc, i: acc + F.when(_edge_crosses(px, py, F.try_element_at(ring, i - 1), F.try_element_at(ring, i)), 1)
         .otherwise(0))
-    on_edge = F.exists(idx, lambda i: _on_edge(px, py, F.element_at(ring, i - 1), F.element_at(ring, i)))
+    on_edge = F.exists(idx, lambda i: _on_edge(px, py, F.try_element_at(ring, i - 1), F.try_element_at(ring, i)))
     return F.when(F.size(ring) >= 2, ((crossings % 2) == 1) | on_edge).otherwise(F.lit(False))
 
 
@@ -83,7 +83,7 @@ def multipolygon_contains(boundary: Column, lon, lat) -> Column:
                                    .otherwise(0))
         on_any_edge = F.exists(part, lambda ring: F.exists(
             F.sequence(F.lit(2), F.greatest(F.size(ring), F.lit(2))),
-            lambda i: F.when(F.size(ring) >= 2, _on_edge(px, py, F.element_at(ring, i - 1), F.element_at(ring, i)))
+            lambda i: F.when(F.size(ring) >= 2, _on_edge(px, py, F.try_element_at(ring, i - 1), F.try_element_at(ring, i)))
             .otherwise(F.lit(False))))
         return ((inside_rings % 2) == 1) | on_any_edge
 

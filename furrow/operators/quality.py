@@ -185,8 +185,8 @@ def _ring_checks(boundary: Column) -> dict[str, Column]:
     parts_empty = (F.coalesce(F.size(boundary), F.lit(0)) <= 0) | F.exists(
         boundary, lambda part: F.coalesce(F.size(part), F.lit(0)) <= 0)
     open_ring = F.exists(boundary, lambda part: F.exists(
-        part, lambda ring: (F.size(ring) > 0) & ((F.element_at(ring, 1)["lon"] != F.element_at(ring, -1)["lon"])
-                                                 | (F.element_at(ring, 1)["lat"] != F.element_at(ring, -1)["lat"]))))
+        part, lambda ring: (F.size(ring) > 0) & ((F.try_element_at(ring, F.lit(1))["lon"] != F.try_element_at(ring, F.lit(-1))["lon"])
+                                                 | (F.try_element_at(ring, F.lit(1))["lat"] != F.try_element_at(ring, F.lit(-1))["lat"]))))
     short_ring = F.exists(boundary, lambda part: F.exists(part, lambda ring: F.size(ring) < 4))
     bad = F.exists(boundary, lambda part: F.exists(part, lambda ring: F.exists(
         ring, lambda v: (F.abs(v["lon"]) > 180) | (F.abs(v["lat"]) > 90) | v["lon"].isNull() | v["lat"].isNull())))

@@ -180,8 +180,8 @@ def polygon_edges(polygons: DataFrame, key: str = "territory_code", boundary: st
     rings = polygons.select(key, F.explode(boundary).alias("_part")).select(key, F.explode("_part").alias("_ring"))
     idx = F.sequence(F.lit(2), F.greatest(F.size("_ring"), F.lit(2)))
     edges = rings.filter(F.size("_ring") >= 2).select(key, "_ring", F.explode(idx).alias("_i"))
-    a = F.element_at("_ring", F.col("_i") - 1)
-    b = F.element_at("_ring", F.col("_i"))
+    a = F.try_element_at(F.col("_ring"), F.col("_i") - 1)
+    b = F.try_element_at(F.col("_ring"), F.col("_i"))
     return edges.select(key, a["lon"].alias("ax"), a["lat"].alias("ay"), b["lon"].alias("bx"), b["lat"].alias("by"))
 
 
