@@ -20,3 +20,14 @@ def current(t: Tables) -> DataFrame:
 def counted(t: Tables) -> DataFrame:
     """Current sale lines whose status counts as revenue."""
     return counted_lines(current(t), already_current=True)
+
+
+# Reference SQL (DuckDB): the latest arrival of every sale line, and those whose status counts.
+CURRENT_LINES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY ingested_at DESC) AS rn FROM invoice_lines)
+WHERE rn = 1
+"""
+COUNTED_LINES_SQL = f"""
+SELECT * FROM ({CURRENT_LINES_SQL}) WHERE lower(trim(status)) IN ('facturada', 'entregada')
+"""

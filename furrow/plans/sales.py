@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators import sales as op
-from furrow.plans.base import counted, current, tables
+from furrow.plans.base import COUNTED_LINES_SQL, CURRENT_LINES_SQL, counted, current, tables
 
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -105,3 +105,155 @@ def region_category_matrix(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return op.region_category_matrix(counted(t), op.customer_regions(t["customers"], t["territories"]),
                                      t["products"])
+
+
+# Reference SQL (DuckDB) for the sales jobs, over the same raw tables.
+_CTE = f"WITH cur AS ({CURRENT_LINES_SQL}), cnt AS ({COUNTED_LINES_SQL})"
+
+CUSTOMER_SUMMARY_SQL = f"""{_CTE},
+lastday AS (SELECT max(sale_date) AS d FROM cur),
+per AS (SELECT customer_id, count(DISTINCT invoice_no) AS transactions,
+               sum(CASE WHEN lower(trim(status)) IN ('facturada', 'entregada') THEN total_local END) AS revenue,
+               min(sale_date) AS first_purchase, max(sale_date) AS last_purchase FROM cur GROUP BY customer_id)
+SELECT c.customer_id, c.tier, coalesce(p.transactions, 0) AS transactions,
+       CAST(coalesce(p.revenue, 0) AS DECIMAL(28,2)) AS revenue, p.first_purchase, p.last_purchase,
+       CAST(lastday.d - p.last_purchase AS INTEGER) AS idle_days,
+       coalesce(c.tier IN ('A', 'B') AND c.active AND (lastday.d - p.last_purchase) <= 365, false) AS is_vip
+FROM customers c LEFT JOIN per p USING (customer_id) CROSS JOIN lastday
+"""
+
+PRODUCT_ABC_SQL = f"""{_CTE},
+sold AS (SELECT product_id, sum(total_local) AS rev, count(DISTINCT customer_id) AS customers,
+                count(DISTINCT invoice_no) AS transactions FROM cnt GROUP BY product_id),
+allp AS (SELECT coalesce(p.product_id, s.product_id) AS product_id, CAST(coalesce(s.rev, 0) AS DECIMAL(28,2)) AS revenue,
+                s.rev IS NULL AS unsold, coalesce(s.customers, 0) AS customers, coalesce(s.transactions, 0) AS transactions
+         FROM products p FULL JOIN sold s ON p.product_id = s.product_id),
+tot AS (SELECT sum(total_local) AS t FROM cnt),
+ranked AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, product_id) AS rank,
+                  sum(revenue) OVER (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING) AS cum FROM allp)
+SELECT product_id, revenue, rank, CAST(revenue AS DOUBLE) / CAST(t AS DOUBLE) AS share,
+       CAST(cum AS DOUBLE) / CAST(t AS DOUBLE) AS cum_share,
+       CASE WHEN unsold THEN 'C' WHEN CAST(cum AS DOUBLE) / CAST(t AS DOUBLE) <= 0.70 THEN 'A'
+            WHEN CAST(cum AS DOUBLE) / CAST(t AS DOUBLE) <= 0.90 THEN 'B' ELSE 'C' END AS abc_class,
+       customers, transactions
+FROM ranked CROSS JOIN tot
+"""
+
+CUSTOMER_PARETO_SQL = f"""{_CTE},
+per AS (SELECT customer_id, CAST(sum(total_local) AS DECIMAL(28,2)) AS revenue FROM cnt GROUP BY customer_id),
+tot AS (SELECT sum(revenue) AS t, count(*) AS n FROM per),
+ranked AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, customer_id) AS rank,
+                  sum(revenue) OVER (ORDER BY revenue DESC, customer_id ROWS UNBOUNDED PRECEDING) AS cum FROM per)
+SELECT customer_id, revenue, rank, 100.0 * CAST(revenue AS DOUBLE) / CAST(t AS DOUBLE) AS share_pct,
+       100.0 * CAST(cum AS DOUBLE) / CAST(t AS DOUBLE) AS cum_pct,
+       CASE WHEN n = 1 THEN 1.0 ELSE 1 - (rank - 1) / (n - 1) END AS percentile,
+       CASE WHEN 100.0 * cum / t <= 50 THEN 'top_50' WHEN 100.0 * cum / t <= 70 THEN 'top_70'
+            WHEN 100.0 * cum / t <= 80 THEN 'top_80' WHEN 100.0 * cum / t <= 90 THEN 'top_90' ELSE 'long_tail' END AS band
+FROM ranked CROSS JOIN tot
+"""
+
+MONTHLY_GROWTH_SQL = f"""{_CTE},
+m AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, branch_id,
+             count(DISTINCT invoice_no) AS sales, count(DISTINCT customer_id) AS customers,
+             count(DISTINCT product_id) AS products,
+             coalesce(sum(quantity) FILTER (WHERE lower(trim(status)) IN ('facturada', 'entregada')), 0) AS units,
+             CAST(coalesce(sum(total_local) FILTER (WHERE lower(trim(status)) IN ('facturada', 'entregada')), 0)
+                  AS DECIMAL(28,2)) AS revenue,
+             CAST(coalesce(sum(margin_local) FILTER (WHERE lower(trim(status)) IN ('facturada', 'entregada')), 0)
+                  AS DECIMAL(28,2)) AS margin,
+             count(DISTINCT invoice_no) FILTER (WHERE lower(trim(status)) IN ('facturada', 'entregada')) AS cinv
+      FROM cur GROUP BY ALL)
+SELECT a.month, a.branch_id, a.sales, a.customers, a.products, a.units, a.revenue, a.margin,
+       CASE WHEN a.cinv > 0 THEN CAST(a.revenue AS DOUBLE) / a.cinv END AS ticket,
+       CASE WHEN y.revenue > 0 THEN 100.0 * (CAST(a.revenue AS DOUBLE) / CAST(y.revenue AS DOUBLE) - 1) END AS yoy_pct,
+       CASE WHEN p.revenue > 0 THEN 100.0 * (CAST(a.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) - 1) END AS mom_pct
+FROM m a LEFT JOIN m y ON y.branch_id = a.branch_id AND y.month = a.month - INTERVAL 12 MONTH
+         LEFT JOIN m p ON p.branch_id = a.branch_id AND p.month = a.month - INTERVAL 1 MONTH
+"""
+
+SELLER_SUMMARY_SQL = f"""{_CTE},
+per AS (SELECT seller_id, count(DISTINCT invoice_no) AS sales, count(DISTINCT customer_id) AS customers,
+               sum(total_local) AS revenue, sum(margin_local) AS margin, max(sale_date) AS last_sale
+        FROM cnt WHERE seller_id IS NOT NULL GROUP BY seller_id)
+SELECT s.seller_id, s.branch_id, coalesce(p.sales, 0) AS sales, coalesce(p.customers, 0) AS customers,
+       CAST(coalesce(p.revenue, 0) AS DECIMAL(28,2)) AS revenue, CAST(p.margin AS DECIMAL(28,2)) AS margin,
+       CASE WHEN p.sales > 0 THEN CAST(p.revenue AS DOUBLE) / p.sales END AS mean_ticket, p.last_sale,
+       CAST(rank() OVER (PARTITION BY s.branch_id ORDER BY coalesce(p.revenue, 0) DESC) AS INTEGER) AS branch_rank
+FROM sellers s LEFT JOIN per p USING (seller_id)
+"""
+
+SEASONALITY_INDEX_SQL = f"""{_CTE},
+l AS (SELECT p.category, year(c.sale_date) AS y, month(c.sale_date) AS m, c.total_local
+      FROM cnt c LEFT JOIN products p USING (product_id)),
+ym AS (SELECT category, y, m, sum(total_local) AS rev FROM l GROUP BY ALL),
+yr AS (SELECT category, y, sum(rev) AS yrev FROM ym GROUP BY ALL),
+months AS (SELECT unnest(range(1, 13)) AS m),
+grid AS (SELECT yr.category, yr.y, months.m, yr.yrev FROM yr CROSS JOIN months WHERE yr.yrev > 0),
+idx AS (SELECT g.category, g.m, coalesce(ym.rev, 0) / (g.yrev / 12.0) AS ix
+        FROM grid g LEFT JOIN ym ON ym.category IS NOT DISTINCT FROM g.category AND ym.y = g.y AND ym.m = g.m)
+SELECT r.category, CAST(r.m AS INTEGER) AS month, CAST(coalesce(r.revenue, 0) AS DECIMAL(28,2)) AS revenue, i.mean_index
+FROM (SELECT c.category, months.m, s.revenue FROM (SELECT DISTINCT category FROM ym) c CROSS JOIN months
+      LEFT JOIN (SELECT category, m, sum(rev) AS revenue FROM ym GROUP BY ALL) s
+        ON s.category IS NOT DISTINCT FROM c.category AND s.m = months.m) r
+LEFT JOIN (SELECT category, m, avg(ix) AS mean_index FROM idx GROUP BY ALL) i
+  ON i.category IS NOT DISTINCT FROM r.category AND i.m = r.m
+"""
+
+REVENUE_CONCENTRATION_SQL = f"""{_CTE},
+per AS (SELECT customer_id, sum(total_local) AS rev FROM cnt GROUP BY customer_id),
+r AS (SELECT *, row_number() OVER (ORDER BY rev DESC, customer_id) AS rk, count(*) OVER () AS n,
+             sum(rev) OVER () AS t FROM per)
+SELECT 'hhi' AS metric, sum(power(CAST(rev AS DOUBLE) / CAST(t AS DOUBLE), 2)) AS value FROM r
+UNION ALL SELECT 'top5_share', sum(CASE WHEN rk <= 5 THEN CAST(rev AS DOUBLE) END) / CAST(max(t) AS DOUBLE) FROM r
+UNION ALL SELECT 'top20pct_share', sum(CASE WHEN rk <= greatest(1, floor(0.2 * n)) THEN CAST(rev AS DOUBLE) END)
+                                   / CAST(max(t) AS DOUBLE) FROM r
+UNION ALL SELECT 'decile_' || d, coalesce(s, 0) FROM (SELECT unnest(range(1, 11)) AS d) ds
+  LEFT JOIN (SELECT CAST(ceil(10.0 * rk / n) AS BIGINT) AS dd, sum(CAST(rev AS DOUBLE)) / CAST(max(t) AS DOUBLE) AS s
+             FROM r GROUP BY dd) x ON x.dd = ds.d
+"""
+
+DISCOUNT_PROFILE_SQL = f"""{_CTE},
+tick AS (SELECT branch_id, year(sale_date) AS year, invoice_no, sum(total_local) AS t FROM cnt GROUP BY ALL),
+tk AS (SELECT branch_id, year, avg(CAST(t AS DOUBLE)) AS mean_ticket, stddev_samp(CAST(t AS DOUBLE)) AS sd
+       FROM tick GROUP BY ALL),
+ln AS (SELECT branch_id, year(sale_date) AS year, avg(CAST(discount_pct AS DOUBLE)) AS mean_discount,
+              count(*) FILTER (WHERE discount_pct > 0) / count(*) AS discounted_share,
+              sum(CAST(total_local AS DOUBLE) * CAST(discount_pct AS DOUBLE)) AS impact FROM cnt GROUP BY ALL)
+SELECT branch_id, CAST(year AS INTEGER) AS year, mean_ticket, sd AS ticket_stddev, mean_ticket - sd AS band_low,
+       mean_ticket + sd AS band_high, mean_discount, discounted_share, impact
+FROM tk JOIN ln USING (branch_id, year)
+"""
+
+KPI_CARDS_SQL = f"""{_CTE}
+SELECT 'revenue_local' AS kpi, CAST(sum(total_local) AS DOUBLE) AS value, 'local' AS unit FROM cnt
+UNION ALL SELECT 'revenue_usd', CAST(sum(total_usd) AS DOUBLE), 'usd' FROM cnt
+UNION ALL SELECT 'transactions', count(DISTINCT invoice_no), 'count' FROM cnt
+UNION ALL SELECT 'customers', count(DISTINCT customer_id), 'count' FROM cnt
+UNION ALL SELECT 'mean_ticket', CAST(sum(total_local) AS DOUBLE) / count(DISTINCT invoice_no), 'local' FROM cnt
+UNION ALL SELECT 'mean_margin_pct', 100.0 * CAST(sum(margin_local) AS DOUBLE)
+                 / CAST(sum(total_local) FILTER (WHERE margin_local IS NOT NULL) AS DOUBLE), 'pct' FROM cnt
+UNION ALL SELECT 'active_products', count(*), 'count' FROM products WHERE active
+"""
+
+CURRENCY_CONVERSION_SQL = f"""{_CTE}
+SELECT c.line_id, c.sale_date, c.total_local, q.official_rate, q.parallel_rate,
+       CASE WHEN q.official_rate <> 0 THEN CAST(c.total_local AS DOUBLE) / CAST(q.official_rate AS DOUBLE) END AS usd_official,
+       CASE WHEN q.parallel_rate <> 0 THEN CAST(c.total_local AS DOUBLE) / CAST(q.parallel_rate AS DOUBLE) END AS usd_parallel,
+       q.soy_usd_t, q.urea_usd_t
+FROM cur c LEFT JOIN fx_quotes q ON q.quote_date = c.sale_date
+"""
+
+ANNUAL_KPIS_SQL = f"""{_CTE},
+y AS (SELECT year(sale_date) AS year, CAST(sum(total_local) AS DECIMAL(28,2)) AS revenue,
+             100.0 * CAST(sum(margin_local) AS DOUBLE) / CAST(sum(total_local) AS DOUBLE) AS margin_pct,
+             count(DISTINCT customer_id) AS buyers FROM cnt GROUP BY ALL),
+tc AS (SELECT y.year, count(c.customer_id) AS total_customers FROM y LEFT JOIN customers c
+         ON c.join_year <= y.year AND (c.leave_year IS NULL OR c.leave_year > y.year) GROUP BY y.year),
+sh AS (SELECT year(dispatch_date) AS year,
+              count(*) FILTER (WHERE lower(trim(status)) = 'entregado' AND actual_days <= planned_days) AS ok,
+              count(*) FILTER (WHERE lower(trim(status)) <> 'devuelto') AS n FROM shipments GROUP BY ALL)
+SELECT CAST(y.year AS INTEGER) AS year, y.revenue, y.margin_pct, y.buyers, tc.total_customers,
+       CASE WHEN sh.n > 0 THEN 100.0 * sh.ok / sh.n END AS otif_pct,
+       CASE WHEN p.buyers > 0 THEN greatest(0, (p.buyers - y.buyers) / p.buyers) END AS net_churn
+FROM y JOIN tc USING (year) LEFT JOIN sh USING (year) LEFT JOIN y p ON p.year = y.year - 1
+"""
