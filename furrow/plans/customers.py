@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators import customers as op
-from furrow.plans.base import counted, tables
+from furrow.plans.base import COUNTED_LINES_SQL, counted, tables
 
 
 def _rfm_cols(df: DataFrame) -> DataFrame:
@@ -68,3 +68,101 @@ def churn_features(spark: SparkSession, root: str, cutoff: str = "2025-12-31") -
     """Churn feature rows per customer with the label after the cutoff."""
     t = tables(spark, root)
     return op.churn_features_frame(counted(t), t["customers"], t["products"], t["territories"], cutoff=cutoff)
+
+
+# Reference SQL (DuckDB) for the customer jobs, over the same raw tables.
+_CTE = f"WITH cnt AS ({COUNTED_LINES_SQL})"
+
+_RFM = """
+lastday AS (SELECT max(sale_date) AS d FROM cnt),
+base AS (SELECT customer_id, CAST((SELECT d FROM lastday) - max(sale_date) AS INTEGER) AS recency,
+                count(DISTINCT line_id) AS frequency, CAST(sum(total_local) AS DECIMAL(28,2)) AS monetary,
+                min(sale_date) AS first_purchase, max(sale_date) AS last_purchase
+         FROM cnt GROUP BY customer_id),
+q AS (SELECT *, 6 - ntile(5) OVER (ORDER BY recency, customer_id) AS r,
+             ntile(5) OVER (ORDER BY frequency, customer_id) AS f,
+             ntile(5) OVER (ORDER BY monetary, customer_id) AS m FROM base),
+rfm AS (SELECT *, r + f + m AS rfm_total,
+          CASE WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'Champions' WHEN r >= 4 AND f >= 3 THEN 'Loyal'
+               WHEN r >= 3 AND f >= 3 AND m >= 3 THEN 'Potential Loyalists' WHEN r >= 4 AND f <= 2 THEN 'New'
+               WHEN r >= 3 AND f <= 2 AND m >= 3 THEN 'Promising' WHEN r <= 2 AND f >= 4 AND m >= 4 THEN 'Can''t Lose'
+               WHEN r <= 2 AND f >= 3 AND m >= 3 THEN 'At Risk' WHEN r <= 2 AND f <= 2 AND m >= 3 THEN 'Hibernating'
+               WHEN r <= 1 AND f <= 1 THEN 'Lost' ELSE 'Needs Attention' END AS segment,
+          CASE WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'retain' WHEN r <= 2 AND f >= 3 AND m >= 3 THEN 'reactivate'
+               WHEN r <= 1 THEN 'win back' WHEN r >= 4 AND f <= 2 THEN 'develop' ELSE 'nurture' END AS action
+        FROM q)
+"""
+
+RFM_SEGMENTS_SQL = f"""{_CTE}, {_RFM}
+SELECT customer_id, recency, frequency, monetary, CAST(r AS INTEGER) AS r, CAST(f AS INTEGER) AS f,
+       CAST(m AS INTEGER) AS m, CAST(rfm_total AS INTEGER) AS rfm_total, segment, action FROM rfm
+"""
+
+CHURN_CANDIDATES_SQL = f"""{_CTE}, {_RFM},
+yr AS (SELECT customer_id,
+              sum(total_local) FILTER (WHERE year(sale_date) = year((SELECT d FROM lastday)) - 1) AS rev1,
+              sum(total_local) FILTER (WHERE year(sale_date) = year((SELECT d FROM lastday)) - 2) AS rev2
+       FROM cnt GROUP BY customer_id),
+k AS (SELECT rfm.*, c.tier, coalesce(yr.rev1, 0) AS rev1, yr.rev2 FROM rfm JOIN customers c USING (customer_id)
+      LEFT JOIN yr USING (customer_id) WHERE c.leave_year IS NULL AND (rfm.r <= 3 OR rfm.recency >= 365 / 2.0))
+SELECT customer_id, tier, recency,
+       least(40.0 * recency / 365, 40) + 30.0 * (5 - f) / 4
+         + CASE WHEN rev2 IS NULL OR rev2 = 0 THEN 0 WHEN rev1 < 0.5 * rev2 THEN 30 WHEN rev1 < 0.8 * rev2 THEN 15
+                ELSE 0 END AS score,
+       CASE WHEN recency >= 365 AND f <= 2 THEN 'critical' WHEN recency >= 0.75 * 365 AND f <= 3 THEN 'high'
+            WHEN recency >= 0.5 * 365 OR f <= 2 THEN 'medium' ELSE 'low' END AS level,
+       CAST(monetary AS DOUBLE) / greatest(year(last_purchase) - year(first_purchase), 1) AS at_stake,
+       CASE WHEN tier = 'A' AND recency >= 180 THEN 'urgent' WHEN tier = 'B' AND recency >= 270 THEN 'high'
+            WHEN tier IN ('A', 'B') THEN 'vip_program' WHEN recency >= 365 THEN 'reactivation' ELSE 'monitor' END AS action
+FROM k
+"""
+
+TIER_CHURN_RATE_SQL = """
+WITH years AS (SELECT unnest(range((SELECT min(join_year) FROM customers), 2027)) AS year),
+tiers AS (SELECT DISTINCT tier FROM customers)
+SELECT t.tier, CAST(y.year AS INTEGER) AS year,
+       count(c.customer_id) FILTER (WHERE c.join_year < y.year AND (c.leave_year IS NULL OR c.leave_year >= y.year))
+         AS active_at_start,
+       count(c.customer_id) FILTER (WHERE c.leave_year = y.year) AS leavers,
+       CASE WHEN count(c.customer_id) FILTER (WHERE c.join_year < y.year
+                                                AND (c.leave_year IS NULL OR c.leave_year >= y.year)) > 0
+            THEN count(c.customer_id) FILTER (WHERE c.leave_year = y.year)
+                 / count(c.customer_id) FILTER (WHERE c.join_year < y.year
+                                                  AND (c.leave_year IS NULL OR c.leave_year >= y.year)) END AS churn_rate
+FROM tiers t CROSS JOIN years y LEFT JOIN customers c ON c.tier = t.tier GROUP BY t.tier, y.year
+"""
+
+CATEGORY_BREADTH_SQL = f"""{_CTE}
+SELECT customer_id, count(DISTINCT p.category) AS categories,
+       array_to_string(list_sort(list(DISTINCT p.category)), ', ') AS category_list,
+       count(DISTINCT p.category) = 1 AS single_category
+FROM cnt JOIN products p USING (product_id) GROUP BY customer_id
+"""
+
+CATEGORY_OVERLAP_SQL = f"""{_CTE},
+cb AS (SELECT DISTINCT customer_id, p.category FROM cnt JOIN products p USING (product_id)),
+nb AS (SELECT category, count(*) AS n FROM cb GROUP BY category)
+SELECT a.category AS category_a, b.category AS category_b,
+       (SELECT count(*) FROM cb x JOIN cb y ON x.customer_id = y.customer_id
+        WHERE x.category = a.category AND y.category = b.category) AS both,
+       (SELECT count(*) FROM cb x JOIN cb y ON x.customer_id = y.customer_id
+        WHERE x.category = a.category AND y.category = b.category) / a.n AS share_of_a
+FROM nb a JOIN nb b ON a.category <> b.category
+"""
+
+ACTIVE_CUSTOMERS_SQL = f"""{_CTE},
+lastday AS (SELECT max(sale_date) AS d FROM cnt),
+j AS (SELECT cnt.*, c.branch_id AS cbranch FROM cnt JOIN customers c USING (customer_id)),
+last_buy AS (SELECT customer_id, max(sale_date) AS lb FROM cnt GROUP BY customer_id),
+br AS (SELECT DISTINCT branch_id FROM customers)
+SELECT br.branch_id,
+       (SELECT count(DISTINCT customer_id) FROM j, lastday WHERE j.cbranch = br.branch_id
+          AND sale_date > d - 365 AND sale_date <= d) AS active_365,
+       (SELECT count(DISTINCT customer_id) FROM j, lastday WHERE j.cbranch = br.branch_id
+          AND sale_date > d - 90 AND sale_date <= d) AS active_90,
+       (SELECT CAST(sum(total_local) AS DOUBLE) / nullif(count(DISTINCT customer_id), 0) FROM j, lastday
+          WHERE j.cbranch = br.branch_id AND sale_date > d - 365 AND sale_date <= d) AS revenue_per_active,
+       (SELECT count(*) FROM customers c LEFT JOIN last_buy l USING (customer_id), lastday
+          WHERE c.branch_id = br.branch_id AND c.tier = 'A' AND (l.lb IS NULL OR l.lb < d - 60)) AS idle_tier_a
+FROM br
+"""
