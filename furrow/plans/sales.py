@@ -122,7 +122,7 @@ SELECT c.customer_id, c.tier, coalesce(p.transactions, 0) AS transactions,
 FROM customers c LEFT JOIN per p USING (customer_id) CROSS JOIN lastday
 """
 
-PRODUCT_ABC_SQL = f"""{_CTE},
+_ABC_CTES = """
 sold AS (SELECT product_id, sum(total_local) AS rev, count(DISTINCT customer_id) AS customers,
                 count(DISTINCT invoice_no) AS transactions FROM cnt GROUP BY product_id),
 allp AS (SELECT coalesce(p.product_id, s.product_id) AS product_id, CAST(coalesce(s.rev, 0) AS DECIMAL(28,2)) AS revenue,
@@ -131,6 +131,8 @@ allp AS (SELECT coalesce(p.product_id, s.product_id) AS product_id, CAST(coalesc
 tot AS (SELECT sum(total_local) AS t FROM cnt),
 ranked AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, product_id) AS rank,
                   sum(revenue) OVER (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING) AS cum FROM allp)
+"""
+_ABC_SELECT = """
 SELECT product_id, revenue, rank, CAST(revenue AS DOUBLE) / CAST(t AS DOUBLE) AS share,
        CAST(cum AS DOUBLE) / CAST(t AS DOUBLE) AS cum_share,
        CASE WHEN unsold THEN 'C' WHEN CAST(cum AS DOUBLE) / CAST(t AS DOUBLE) <= 0.70 THEN 'A'
@@ -138,6 +140,7 @@ SELECT product_id, revenue, rank, CAST(revenue AS DOUBLE) / CAST(t AS DOUBLE) AS
        customers, transactions
 FROM ranked CROSS JOIN tot
 """
+PRODUCT_ABC_SQL = f"{_CTE}, {_ABC_CTES} {_ABC_SELECT}"
 
 CUSTOMER_PARETO_SQL = f"""{_CTE},
 per AS (SELECT customer_id, CAST(sum(total_local) AS DECIMAL(28,2)) AS revenue FROM cnt GROUP BY customer_id),
@@ -257,3 +260,47 @@ SELECT CAST(y.year AS INTEGER) AS year, y.revenue, y.margin_pct, y.buyers, tc.to
        CASE WHEN p.buyers > 0 THEN greatest(0, (p.buyers - y.buyers) / p.buyers) END AS net_churn
 FROM y JOIN tc USING (year) LEFT JOIN sh USING (year) LEFT JOIN y p ON p.year = y.year - 1
 """
+
+DAILY_SALES_SQL = f"""{_CTE}
+SELECT sale_date, c.branch_id, p.category, k.segment, lower(trim(channel)) AS channel, lower(trim(c.status)) AS status,
+       count(*) AS lines, sum(quantity) AS units, CAST(sum(total_local) AS DECIMAL(28,2)) AS revenue,
+       CAST(sum(margin_local) AS DECIMAL(28,2)) AS margin,
+       CAST(sum(total_local) AS DOUBLE) / count(DISTINCT invoice_no) AS mean_ticket,
+       avg(CAST(discount_pct AS DOUBLE)) AS mean_discount,
+       avg(CASE WHEN total_local <> 0 AND margin_local IS NOT NULL
+                THEN CAST(margin_local AS DOUBLE) / CAST(total_local AS DOUBLE) END) AS mean_margin_ratio
+FROM cur c LEFT JOIN products p USING (product_id) LEFT JOIN customers k USING (customer_id)
+GROUP BY ALL
+"""
+
+SELLER_QUARTER_PERFORMANCE_SQL = f"""{_CTE},
+q AS (SELECT seller_id, branch_id, CAST(date_trunc('quarter', sale_date) AS DATE) AS quarter,
+             count(DISTINCT invoice_no) FILTER (WHERE lower(trim(status)) IN ('facturada', 'entregada')) AS sales,
+             count(DISTINCT customer_id) FILTER (WHERE lower(trim(status)) IN ('facturada', 'entregada')) AS customers,
+             CAST(coalesce(sum(total_local) FILTER (WHERE lower(trim(status)) IN ('facturada', 'entregada')), 0)
+                  AS DECIMAL(28,2)) AS revenue,
+             CAST(coalesce(sum(margin_local) FILTER (WHERE lower(trim(status)) IN ('facturada', 'entregada')), 0)
+                  AS DECIMAL(28,2)) AS margin,
+             avg(CAST(discount_pct AS DOUBLE)) FILTER (WHERE lower(trim(status)) IN ('facturada', 'entregada'))
+               AS mean_discount,
+             count(*) FILTER (WHERE lower(trim(status)) IN ('facturada', 'entregada')) / count(*) AS close_rate
+      FROM cur WHERE seller_id IS NOT NULL GROUP BY ALL)
+SELECT seller_id, branch_id, quarter, sales, customers, revenue,
+       CASE WHEN sales > 0 THEN CAST(revenue AS DOUBLE) / sales END AS ticket, margin, mean_discount, close_rate,
+       CASE WHEN avg(CAST(revenue AS DOUBLE)) OVER (PARTITION BY branch_id, quarter) <> 0
+            THEN CAST(revenue AS DOUBLE) / avg(CAST(revenue AS DOUBLE)) OVER (PARTITION BY branch_id, quarter) END
+         AS branch_ratio
+FROM q
+"""
+
+PRODUCT_SUMMARY_SQL = f"""{_CTE}, {_ABC_CTES}, abc AS ({_ABC_SELECT}),
+per AS (SELECT product_id, sum(quantity) AS units, sum(total_local) AS revenue, sum(margin_local) AS margin,
+               avg(CAST(unit_price_local AS DOUBLE)) AS mean_price FROM cnt GROUP BY product_id)
+SELECT p.product_id, v.name AS provider_name, coalesce(per.units, 0) AS units,
+       CAST(coalesce(per.revenue, 0) AS DECIMAL(28,2)) AS revenue, CAST(coalesce(per.margin, 0) AS DECIMAL(28,2)) AS margin,
+       per.mean_price,
+       CASE WHEN per.revenue <> 0 THEN 100.0 * CAST(per.margin AS DOUBLE) / CAST(per.revenue AS DOUBLE) END AS margin_pct,
+       abc.abc_class
+FROM products p LEFT JOIN providers v USING (provider_id) LEFT JOIN per USING (product_id)
+LEFT JOIN abc USING (product_id)
+"""

@@ -19,6 +19,9 @@ CASES = [
     ("kpi_cards", sales.KPI_CARDS_SQL, ["kpi"]),
     ("currency_conversion", sales.CURRENCY_CONVERSION_SQL, ["line_id"]),
     ("annual_kpis", sales.ANNUAL_KPIS_SQL, ["year"]),
+    ("daily_sales", sales.DAILY_SALES_SQL, ["sale_date", "branch_id", "category", "segment", "channel", "status"]),
+    ("seller_quarter_performance", sales.SELLER_QUARTER_PERFORMANCE_SQL, ["seller_id", "branch_id", "quarter"]),
+    ("product_summary", sales.PRODUCT_SUMMARY_SQL, ["product_id"]),
 ]
 
 
