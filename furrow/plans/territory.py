@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from furrow.functions.columns import norm_status
 from furrow.operators import logistics as lg
 from furrow.operators import territory as op
-from furrow.plans.base import counted, tables
+from furrow.plans.base import COUNTED_LINES_SQL, counted, tables
 
 
 def _ct(t) -> DataFrame:
@@ -141,3 +141,91 @@ def trend_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Five-year straight-line revenue forecast per territory."""
     t = tables(spark, root)
     return op.trend_forecast(op.territory_revenue(counted(t), _ct(t)))
+
+
+# Reference SQL (DuckDB) for the territory jobs, over the same raw tables.
+_TERRITORY_KEYS = """
+keys AS (SELECT k, min(territory_code) AS territory_code FROM (
+           SELECT territory_code, strip_accents(lower(trim(unnest(list_prepend(name, aliases))))) AS k FROM territories)
+         GROUP BY k),
+ct AS (SELECT c.*, keys.territory_code FROM customers c
+       LEFT JOIN keys ON keys.k = strip_accents(lower(trim(c.territory_name))))
+"""
+_CTE = f"WITH cnt AS ({COUNTED_LINES_SQL}), {_TERRITORY_KEYS}"
+
+TERRITORY_REVENUE_SQL = f"""{_CTE},
+ty AS (SELECT ct.territory_code, year(sale_date) AS year, count(DISTINCT cnt.customer_id) AS buyers,
+              count(DISTINCT invoice_no) AS sales, CAST(sum(total_local) AS DECIMAL(28,2)) AS revenue,
+              sum(margin_local) AS margin
+       FROM cnt JOIN ct USING (customer_id) WHERE ct.territory_code IS NOT NULL GROUP BY ALL)
+SELECT territory_code, CAST(year AS INTEGER) AS year, buyers, sales, revenue,
+       100.0 * CAST(margin AS DOUBLE) / CAST(revenue AS DOUBLE) AS margin_pct,
+       CAST(revenue AS DOUBLE) / CAST(max(revenue) OVER (PARTITION BY year) AS DOUBLE) AS intensity
+FROM ty
+"""
+
+CUSTOMER_MIX_SQL = f"""WITH {_TERRITORY_KEYS},
+per AS (SELECT territory_code, count(*) AS total, count(*) FILTER (WHERE active) AS active,
+               count(*) FILTER (WHERE tier = 'A') AS tier_a, count(*) FILTER (WHERE tier = 'B') AS tier_b,
+               count(*) FILTER (WHERE tier = 'C') AS tier_c, count(*) FILTER (WHERE tier = 'D') AS tier_d,
+               coalesce(sum(farm_area_ha), 0) AS farm_area_ha
+        FROM ct WHERE territory_code IS NOT NULL GROUP BY territory_code)
+SELECT t.territory_code, coalesce(total, 0) AS total, coalesce(active, 0) AS active,
+       CASE WHEN total > 0 THEN 100.0 * active / total END AS active_pct,
+       coalesce(tier_a, 0) AS tier_a, coalesce(tier_b, 0) AS tier_b, coalesce(tier_c, 0) AS tier_c,
+       coalesce(tier_d, 0) AS tier_d, CAST(coalesce(farm_area_ha, 0) AS BIGINT) AS farm_area_ha,
+       CASE WHEN t.potential_mha <> 0 THEN coalesce(active, 0) / t.potential_mha END AS active_per_potential
+FROM territories t LEFT JOIN per USING (territory_code)
+"""
+
+REGIONAL_KPIS_SQL = f"""{_CTE},
+r AS (SELECT coalesce(t.macro_region, 'OTHER') AS macro_region, cnt.customer_id, total_local, margin_local
+      FROM cnt LEFT JOIN ct USING (customer_id) LEFT JOIN territories t ON t.territory_code = ct.territory_code),
+per AS (SELECT macro_region, CAST(sum(total_local) AS DECIMAL(28,2)) AS revenue,
+               CAST(coalesce(sum(margin_local), 0) AS DECIMAL(28,2)) AS margin,
+               count(DISTINCT customer_id) AS buyers FROM r GROUP BY macro_region)
+SELECT macro_region, revenue, margin, buyers,
+       100.0 * CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS share_pct,
+       100.0 * CAST(margin AS DOUBLE) / CAST(revenue AS DOUBLE) AS margin_pct
+FROM per
+"""
+
+REVENUE_DENSITY_SQL = f"""{_CTE},
+rev AS (SELECT ct.territory_code, sum(total_local) AS revenue FROM cnt JOIN ct USING (customer_id)
+        WHERE ct.territory_code IS NOT NULL GROUP BY ALL),
+d AS (SELECT t.territory_code, CAST(coalesce(rev.revenue, 0) AS DECIMAL(28,2)) AS revenue,
+             CASE WHEN t.area_km2 <> 0 THEN CAST(coalesce(rev.revenue, 0) AS DOUBLE) / t.area_km2 END AS density
+      FROM territories t LEFT JOIN rev USING (territory_code))
+SELECT territory_code, revenue, density,
+       CASE WHEN max(density) OVER () > 0 THEN 100.0 * density / max(density) OVER () ELSE 0.0 END AS score
+FROM d
+"""
+
+MARKET_PENETRATION_SQL = f"""{_CTE},
+rev AS (SELECT ct.territory_code, sum(total_local) AS revenue FROM cnt JOIN ct USING (customer_id)
+        WHERE ct.territory_code IS NOT NULL GROUP BY ALL),
+p AS (SELECT t.territory_code, CAST(coalesce(rev.revenue, 0) AS DECIMAL(28,2)) AS revenue,
+             CAST(coalesce(rev.revenue, 0) AS DOUBLE) / (t.potential_mha * 1e6) AS penetration, t.potential_mha
+      FROM territories t LEFT JOIN rev USING (territory_code) WHERE t.potential_mha <> 0),
+q AS (SELECT *, CASE WHEN max(penetration) OVER () > 0 THEN 100.0 * penetration / max(penetration) OVER () ELSE 0.0 END
+                  AS pct_of_best, potential_mha / greatest(penetration, 1e-6) AS gap FROM p)
+SELECT territory_code, revenue, penetration, pct_of_best, gap,
+       CAST(row_number() OVER (ORDER BY gap DESC, territory_code) AS INTEGER) AS gap_rank
+FROM q
+"""
+
+TERRITORY_CHURN_SQL = f"""{_CTE},
+rev AS (SELECT customer_id, sum(total_local) AS rev FROM cnt GROUP BY customer_id),
+f AS (SELECT ct.territory_code, ct.tier, ct.leave_year IS NOT NULL AS ch,
+             lower(trim(ct.lifecycle)) = 'en riesgo' AND ct.leave_year IS NULL AS ar, rev.rev
+      FROM ct LEFT JOIN rev USING (customer_id) WHERE ct.territory_code IS NOT NULL),
+per AS (SELECT territory_code, count(*) AS total, count(*) FILTER (WHERE ch) AS churned,
+               count(*) FILTER (WHERE ar) AS at_risk, count(*) FILTER (WHERE (ch OR ar) AND tier = 'A') AS tier_a,
+               sum(rev) FILTER (WHERE ch OR ar) AS rar FROM f GROUP BY territory_code)
+SELECT t.territory_code, coalesce(total, 0) AS total, coalesce(churned, 0) AS churned, coalesce(at_risk, 0) AS at_risk,
+       CASE WHEN total > 0 THEN (churned + at_risk) / total END AS rate,
+       CASE WHEN coalesce(total, 0) = 0 THEN 'no_data' WHEN (churned + at_risk) / total <= 0.25 THEN 'low'
+            WHEN (churned + at_risk) / total <= 0.35 THEN 'medium' ELSE 'high' END AS level,
+       coalesce(tier_a, 0) AS tier_a_at_risk, CAST(coalesce(rar, 0) AS DECIMAL(28,2)) AS revenue_at_risk
+FROM territories t LEFT JOIN per USING (territory_code)
+"""
