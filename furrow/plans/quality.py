@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from furrow.functions.columns import norm_status
 from furrow.operators import quality as op
 from furrow.operators.stats import profile
-from furrow.plans.base import counted, current, tables
+from furrow.plans.base import CURRENT_LINES_SQL, counted, current, tables
 
 # Primary and business keys checked per table.
 KEYS = [
@@ -157,3 +157,66 @@ def quality_summary(findings: DataFrame) -> DataFrame:
     """Findings per level, with the failing checks listed for a load gate."""
     return findings.groupBy("level").agg(F.count(F.lit(1)).alias("findings"),
                                          F.array_sort(F.collect_set("check")).alias("checks"))
+
+
+# Reference SQL (DuckDB) for the row-rule counts over current sale lines.
+RULE_VIOLATIONS_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL}),
+f AS (SELECT count(*) AS n,
+        count(*) FILTER (WHERE NOT (quantity > 0)) AS quantity_positive,
+        count(*) FILTER (WHERE NOT (discount_pct >= 0 AND discount_pct <= 0.15)) AS discount_range,
+        count(*) FILTER (WHERE NOT (unit_price_local > 0)) AS price_positive,
+        count(*) FILTER (WHERE NOT (lower(trim(status)) IN ('facturada', 'entregada', 'cancelada', 'pendiente',
+                                                            'devuelta'))) AS status_known,
+        count(*) FILTER (WHERE NOT (sale_date BETWEEN DATE '2016-01-01' AND DATE '2026-12-31')) AS date_window,
+        count(*) FILTER (WHERE NOT (dayofweek(sale_date) <> 0)) AS not_sunday,
+        count(*) FILTER (WHERE NOT (abs(total_local - quantity * unit_price_local * (1 - discount_pct))
+                                    <= 0.01 * abs(quantity * unit_price_local * (1 - discount_pct))))
+          AS total_consistent,
+        count(*) FILTER (WHERE NOT (margin_local <= total_local)) AS margin_below_total
+      FROM cur),
+u AS (UNPIVOT f ON COLUMNS(* EXCLUDE (n)) INTO NAME rule VALUE n_bad)
+SELECT rule, n AS n_rows, n_bad, n_bad / n AS share,
+       CASE WHEN n_bad = 0 THEN 'OK' WHEN n_bad / n < 0.01 THEN 'WARN' ELSE 'ERR' END AS level
+FROM u
+"""
+
+# Reference SQL (DuckDB) for the descriptive statistics of the sale-line columns.
+COLUMN_PROFILE_SQL = """
+WITH u AS (UNPIVOT (SELECT CAST(quantity AS DOUBLE) AS quantity, CAST(unit_price_local AS DOUBLE) AS unit_price_local,
+                           CAST(unit_price_usd AS DOUBLE) AS unit_price_usd, CAST(discount_pct AS DOUBLE) AS discount_pct,
+                           CAST(total_local AS DOUBLE) AS total_local, CAST(total_usd AS DOUBLE) AS total_usd,
+                           CAST(margin_local AS DOUBLE) AS margin_local FROM invoice_lines)
+           ON COLUMNS(*) INTO NAME column_name VALUE v)
+SELECT column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM u GROUP BY column_name
+"""
+
+# Reference SQL (DuckDB) for the lines above ten times the 99.9th percentile.
+OUTLIER_ROWS_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL}),
+u AS (SELECT line_id, 'quantity' AS column_name, CAST(quantity AS DOUBLE) AS value FROM cur
+      UNION ALL SELECT line_id, 'total_local', CAST(total_local AS DOUBLE) FROM cur),
+t AS (SELECT column_name, 10 * quantile_cont(value, 0.999) AS threshold FROM u WHERE value IS NOT NULL GROUP BY ALL)
+SELECT line_id, column_name, value, threshold FROM u JOIN t USING (column_name) WHERE value > threshold
+"""
+
+# Reference SQL (DuckDB) for members without sales.
+DIMENSION_COVERAGE_SQL = """
+WITH c AS (SELECT count(*) AS members, count(*) FILTER (WHERE customer_id NOT IN
+             (SELECT customer_id FROM invoice_lines WHERE customer_id IS NOT NULL)) AS uncovered FROM customers),
+p AS (SELECT count(*) AS members, count(*) FILTER (WHERE product_id NOT IN
+             (SELECT product_id FROM invoice_lines WHERE product_id IS NOT NULL)) AS uncovered FROM products),
+months AS (SELECT unnest(generate_series(date_trunc('month', min(sale_date)), date_trunc('month', max(sale_date)),
+                                         INTERVAL 1 MONTH)) AS m FROM invoice_lines),
+m AS (SELECT count(*) AS members, count(*) FILTER (WHERE m NOT IN
+             (SELECT date_trunc('month', sale_date) FROM invoice_lines)) AS uncovered FROM months)
+SELECT 'customers' AS dimension, members, uncovered, uncovered / members AS uncovered_share,
+       CASE WHEN uncovered / members < 0.05 THEN 'OK' WHEN uncovered / members < 0.15 THEN 'WARN' ELSE 'ERR' END AS level
+FROM c
+UNION ALL SELECT 'products', members, uncovered, uncovered / members,
+       CASE WHEN uncovered / members < 0.10 THEN 'OK' ELSE 'WARN' END FROM p
+UNION ALL SELECT 'months', members, uncovered, uncovered / members,
+       CASE WHEN uncovered = 0 THEN 'OK' ELSE 'WARN' END FROM m
+"""
