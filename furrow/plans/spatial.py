@@ -197,3 +197,60 @@ def boundary_preparation(spark: SparkSession, root: str, box=(-180.0, -90.0, 180
     from furrow.operators.boundaries import prepare_boundaries
 
     return prepare_boundaries(tables(spark, root)["territories"], box, tolerance)
+
+
+# Reference SQL (DuckDB): customer points (own, else the matched territory's centroid) and haversine km.
+_HAVERSINE = """2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0,
+    power(sin(radians({lat2} - {lat1}) / 2), 2)
+    + cos(radians({lat1})) * cos(radians({lat2})) * power(sin(radians({lon2} - {lon1}) / 2), 2)))))"""
+_POINTS = """
+keys AS (SELECT k, min(territory_code) AS territory_code FROM (
+           SELECT territory_code, strip_accents(lower(trim(unnest(list_prepend(name, aliases))))) AS k FROM territories)
+         GROUP BY k),
+pts AS (SELECT c.customer_id, keys.territory_code,
+               CASE WHEN c.lat IS NOT NULL AND c.lon IS NOT NULL THEN c.lat ELSE t.centroid_lat END AS lat,
+               CASE WHEN c.lat IS NOT NULL AND c.lon IS NOT NULL THEN c.lon ELSE t.centroid_lon END AS lon
+        FROM customers c LEFT JOIN keys ON keys.k = strip_accents(lower(trim(c.territory_name)))
+        LEFT JOIN territories t ON t.territory_code = keys.territory_code)
+"""
+
+NEAREST_FACILITIES_SQL = f"""WITH {_POINTS},
+d AS (SELECT p.customer_id, f.facility_id,
+             {_HAVERSINE.format(lat1="p.lat", lon1="p.lon", lat2="f.lat", lon2="f.lon")} AS km
+      FROM pts p CROSS JOIN facilities f WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY km, facility_id) AS rank FROM d)
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, facility_id, km, km / 60.0 AS hours FROM r WHERE rank <= 3
+"""
+
+COVERAGE_OVERLAP_SQL = f"""WITH {_POINTS},
+d AS (SELECT p.customer_id, f.facility_id FROM pts p CROSS JOIN facilities f
+      WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL
+        AND {_HAVERSINE.format(lat1="p.lat", lon1="p.lon", lat2="f.lat", lon2="f.lon")} <= f.radius_km)
+SELECT customer_id, CAST(count(*) AS INTEGER) AS n_covering, list_sort(list(facility_id)) AS covering
+FROM d GROUP BY customer_id HAVING count(*) >= 2
+"""
+
+GRID_HEATMAP_SQL = f"""WITH {_POINTS}
+SELECT CAST(floor(p.lon / 0.5) AS BIGINT) AS cell_x, CAST(floor(p.lat / 0.5) AS BIGINT) AS cell_y, count(*) AS customers,
+       avg(p.lat) AS mean_lat, avg(p.lon) AS mean_lon,
+       sum(CASE c.tier WHEN 'A' THEN 1.0 WHEN 'B' THEN 0.7 WHEN 'C' THEN 0.4 WHEN 'D' THEN 0.2 ELSE 0.0 END) AS weight
+FROM pts p JOIN customers c USING (customer_id) WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL GROUP BY ALL
+"""
+
+REVERSE_GEOCODE_SQL = f"""
+WITH d AS (SELECT c.customer_id, p.place_id, p.name AS place_name, p.territory_code,
+                  {_HAVERSINE.format(lat1="c.lat", lon1="c.lon", lat2="p.lat", lon2="p.lon")} AS km
+           FROM customers c CROSS JOIN places p WHERE c.lat IS NOT NULL AND c.lon IS NOT NULL)
+SELECT customer_id, place_id, place_name, territory_code, km FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY km, place_id) AS rn FROM d) WHERE rn = 1
+"""
+
+FACILITY_LOAD_SQL = f"""WITH {_POINTS},
+d AS (SELECT p.customer_id, f.facility_id,
+             {_HAVERSINE.format(lat1="p.lat", lon1="p.lon", lat2="f.lat", lon2="f.lon")} AS km
+      FROM pts p CROSS JOIN facilities f WHERE p.lat IS NOT NULL AND lower(trim(f.kind)) = 'branch'),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY km, facility_id) AS rn FROM d)
+      WHERE rn = 1)
+SELECT f.facility_id, count(n.customer_id) AS customers, avg(n.km) AS mean_km, max(n.km) AS max_km
+FROM facilities f LEFT JOIN n USING (facility_id) WHERE lower(trim(f.kind)) = 'branch' GROUP BY f.facility_id
+"""

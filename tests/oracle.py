@@ -30,6 +30,8 @@ def _norm(v):
         return None
     if isinstance(v, Decimal):
         return float(v)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, pd.Timestamp):
         return v.date() if v == v.normalize() else v.to_pydatetime()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
