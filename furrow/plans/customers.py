@@ -166,3 +166,44 @@ SELECT br.branch_id,
           WHERE c.branch_id = br.branch_id AND c.tier = 'A' AND (l.lb IS NULL OR l.lb < d - 60)) AS idle_tier_a
 FROM br
 """
+
+CUSTOMER_FLOW_SQL = f"""{_CTE},
+firsts AS (SELECT customer_id, min(sale_date) AS d FROM cnt GROUP BY customer_id),
+n AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS new_customers FROM firsts GROUP BY ALL),
+l AS (SELECT make_date(CAST(leave_year AS INTEGER), 1, 1) AS month, count(*) AS leavers FROM customers
+      WHERE leave_year IS NOT NULL GROUP BY ALL),
+j AS (SELECT coalesce(n.month, l.month) AS month, coalesce(new_customers, 0) AS new_customers,
+             coalesce(leavers, 0) AS leavers FROM n FULL JOIN l ON n.month = l.month)
+SELECT month, new_customers, leavers, new_customers - leavers AS net,
+       CAST(sum(new_customers - leavers) OVER (ORDER BY month) AS BIGINT) AS balance
+FROM j WHERE new_customers <> 0 OR leavers <> 0
+"""
+
+REPEAT_PURCHASE_SQL = f"""{_CTE},
+k AS (SELECT cnt.*, c.tier FROM cnt JOIN customers c USING (customer_id)),
+days AS (SELECT customer_id, tier, sale_date, row_number() OVER (PARTITION BY customer_id ORDER BY sale_date) AS rn
+         FROM (SELECT DISTINCT customer_id, tier, sale_date FROM k)),
+per AS (SELECT customer_id, tier, count(*) AS ndays, max(sale_date) FILTER (WHERE rn = 2)
+               - max(sale_date) FILTER (WHERE rn = 1) AS to_second, min(sale_date) AS first_day FROM days GROUP BY ALL),
+months AS (SELECT customer_id, count(DISTINCT date_trunc('month', sale_date)) AS am FROM k GROUP BY customer_id),
+fy AS (SELECT k.customer_id, sum(total_local) AS r FROM k JOIN per USING (customer_id)
+       WHERE k.sale_date >= per.first_day AND k.sale_date < per.first_day + 365 GROUP BY k.customer_id)
+SELECT tier, count(*) AS buyers, avg(to_second) AS mean_days_to_second,
+       count(*) FILTER (WHERE ndays = 1) / count(*) AS one_time_share, avg(am) AS mean_active_months,
+       avg(CAST(coalesce(fy.r, 0) AS DOUBLE)) AS mean_first_year_revenue
+FROM per JOIN months USING (customer_id) LEFT JOIN fy USING (customer_id) GROUP BY tier
+"""
+
+RFM_DISTRIBUTION_SQL = f"""{_CTE}, {_RFM}
+SELECT 'segment' AS level, segment AS group_value, count(*) AS customers, CAST(sum(monetary) AS DECIMAL(28,2)) AS revenue,
+       CAST(sum(monetary) AS DOUBLE) / CAST((SELECT sum(monetary) FROM rfm) AS DOUBLE) AS revenue_share
+FROM rfm GROUP BY segment
+UNION ALL
+SELECT 'rf_cell', CAST(r AS VARCHAR) || '-' || CAST(f AS VARCHAR), count(*), CAST(sum(monetary) AS DECIMAL(28,2)),
+       CAST(sum(monetary) AS DOUBLE) / CAST((SELECT sum(monetary) FROM rfm) AS DOUBLE)
+FROM rfm GROUP BY r, f
+UNION ALL
+SELECT 'recency_bin', CAST(CAST(floor(recency / 30) * 30 AS BIGINT) AS VARCHAR), count(*),
+       CAST(sum(monetary) AS DECIMAL(28,2)), CAST(sum(monetary) AS DOUBLE) / CAST((SELECT sum(monetary) FROM rfm) AS DOUBLE)
+FROM rfm GROUP BY floor(recency / 30)
+"""

@@ -304,3 +304,58 @@ SELECT p.product_id, v.name AS provider_name, coalesce(per.units, 0) AS units,
 FROM products p LEFT JOIN providers v USING (provider_id) LEFT JOIN per USING (product_id)
 LEFT JOIN abc USING (product_id)
 """
+
+SALES_WIDE_SQL = f"""{_CTE}
+SELECT c.line_id, c.sale_date, c.customer_id, k.tier, k.segment, c.product_id, p.category, b.name AS branch_name,
+       s.last_name AS seller_last_name, c.total_local,
+       coalesce(CAST(q.official_rate AS DOUBLE),
+                CASE WHEN c.unit_price_usd <> 0 THEN CAST(c.unit_price_local AS DOUBLE) / CAST(c.unit_price_usd AS DOUBLE)
+                END) AS rate,
+       CAST(c.total_local AS DOUBLE) / coalesce(CAST(q.official_rate AS DOUBLE),
+                CASE WHEN c.unit_price_usd <> 0 THEN CAST(c.unit_price_local AS DOUBLE) / CAST(c.unit_price_usd AS DOUBLE)
+                END) AS revenue_usd,
+       CASE WHEN c.total_local <> 0 THEN 100.0 * CAST(c.margin_local AS DOUBLE) / CAST(c.total_local AS DOUBLE) END
+         AS line_margin_pct
+FROM cur c LEFT JOIN customers k USING (customer_id) LEFT JOIN products p USING (product_id)
+LEFT JOIN (SELECT * FROM facilities WHERE lower(trim(kind)) = 'branch') b ON b.facility_id = c.branch_id
+LEFT JOIN sellers s ON s.seller_id = c.seller_id LEFT JOIN fx_quotes q ON q.quote_date = c.sale_date
+"""
+
+_REGION = """
+keys AS (SELECT k, min(territory_code) AS territory_code FROM (
+           SELECT territory_code, strip_accents(lower(trim(unnest(list_prepend(name, aliases))))) AS k FROM territories)
+         GROUP BY k),
+reg AS (SELECT c.customer_id, t.macro_region FROM customers c
+        LEFT JOIN keys ON keys.k = strip_accents(lower(trim(c.territory_name)))
+        LEFT JOIN territories t ON t.territory_code = keys.territory_code)
+"""
+
+SALES_MIX_SQL = f"""{_CTE}, {_REGION},
+l AS (SELECT year(sale_date) AS year, coalesce(reg.macro_region, 'OTHER') AS macro_region, p.category,
+             CASE WHEN month(sale_date) IN (12, 1, 2) THEN 'summer' WHEN month(sale_date) IN (3, 4, 5) THEN 'autumn'
+                  WHEN month(sale_date) IN (6, 7, 8) THEN 'winter' ELSE 'spring' END AS season,
+             cnt.customer_id, total_local
+      FROM cnt LEFT JOIN reg USING (customer_id) LEFT JOIN products p USING (product_id)),
+g AS (SELECT year, macro_region, category, season, CAST(sum(total_local) AS DECIMAL(28,2)) AS revenue,
+             count(DISTINCT customer_id) AS customers FROM l GROUP BY ALL)
+SELECT CAST(year AS INTEGER) AS year, macro_region, category, season, revenue, customers,
+       100.0 * CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY year) AS DOUBLE) AS year_share_pct,
+       CAST(revenue AS DOUBLE) / customers AS revenue_per_customer
+FROM g
+"""
+
+REGION_CATEGORY_MATRIX_SQL = f"""{_CTE}, {_REGION},
+l AS (SELECT coalesce(reg.macro_region, 'OTHER') AS macro_region, p.category, total_local
+      FROM cnt LEFT JOIN reg USING (customer_id) JOIN products p USING (product_id))
+SELECT macro_region,
+       CAST(coalesce(sum(total_local) FILTER (WHERE category = 'Fertilizantes'), 0) AS DECIMAL(28,2)) AS Fertilizantes,
+       CAST(coalesce(sum(total_local) FILTER (WHERE category = 'Semillas'), 0) AS DECIMAL(28,2)) AS Semillas,
+       CAST(coalesce(sum(total_local) FILTER (WHERE category = 'Agroquimicos'), 0) AS DECIMAL(28,2)) AS Agroquimicos,
+       CAST(coalesce(sum(total_local) FILTER (WHERE category = 'Maquinaria'), 0) AS DECIMAL(28,2)) AS Maquinaria,
+       CAST(coalesce(sum(total_local) FILTER (WHERE category = 'Riego'), 0) AS DECIMAL(28,2)) AS Riego,
+       CAST(coalesce(sum(total_local) FILTER (WHERE category = 'Veterinaria'), 0) AS DECIMAL(28,2)) AS Veterinaria,
+       CAST(coalesce(sum(total_local) FILTER (WHERE category IN ('Fertilizantes', 'Semillas', 'Agroquimicos',
+                                                                  'Maquinaria', 'Riego', 'Veterinaria')), 0)
+            AS DECIMAL(28,2)) AS total
+FROM l GROUP BY macro_region
+"""

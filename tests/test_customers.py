@@ -14,6 +14,9 @@ CASES = [
     ("category_breadth", customers.CATEGORY_BREADTH_SQL, ["customer_id"]),
     ("category_overlap", customers.CATEGORY_OVERLAP_SQL, ["category_a", "category_b"]),
     ("active_customers", customers.ACTIVE_CUSTOMERS_SQL, ["branch_id"]),
+    ("customer_flow", customers.CUSTOMER_FLOW_SQL, ["month"]),
+    ("repeat_purchase", customers.REPEAT_PURCHASE_SQL, ["tier"]),
+    ("rfm_distribution", customers.RFM_DISTRIBUTION_SQL, ["level", "group_value"]),
 ]
 
 

@@ -22,6 +22,9 @@ CASES = [
     ("daily_sales", sales.DAILY_SALES_SQL, ["sale_date", "branch_id", "category", "segment", "channel", "status"]),
     ("seller_quarter_performance", sales.SELLER_QUARTER_PERFORMANCE_SQL, ["seller_id", "branch_id", "quarter"]),
     ("product_summary", sales.PRODUCT_SUMMARY_SQL, ["product_id"]),
+    ("sales_wide", sales.SALES_WIDE_SQL, ["line_id"]),
+    ("sales_mix", sales.SALES_MIX_SQL, ["year", "macro_region", "category", "season"]),
+    ("region_category_matrix", sales.REGION_CATEGORY_MATRIX_SQL, ["macro_region"]),
 ]
 
 
