@@ -150,3 +150,21 @@ SELECT product_id, depot_id, snapshot_date, stock, stock_state, v AS velocity,
             ELSE 5 END AS priority
 FROM j
 """
+
+INVENTORY_HEALTH_SQL = f"""WITH cnt AS ({COUNTED_LINES_SQL}), {_ABC_CTES}, abc AS ({_ABC_SELECT}),
+lastday AS (SELECT max(sale_date) AS d FROM cnt),
+latest AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY product_id, depot_id
+                                                                  ORDER BY snapshot_date DESC) AS rn
+                                        FROM stock_snapshots) WHERE rn = 1),
+sold90 AS (SELECT DISTINCT product_id FROM cnt, lastday WHERE sale_date > lastday.d - 90 AND sale_date <= lastday.d),
+j AS (SELECT l.*, s.product_id IS NOT NULL AS sold, a.abc_class FROM latest l
+      LEFT JOIN sold90 s USING (product_id) LEFT JOIN abc a USING (product_id))
+SELECT depot_id, count(*) AS items, CAST(sum(value_local) AS DECIMAL(28,2)) AS stock_value,
+       count(*) FILTER (WHERE stock = 0) AS items_out, count(*) FILTER (WHERE stock > 0 AND stock < stock_min)
+         AS items_below_min, count(*) FILTER (WHERE NOT sold) AS unsold_90,
+       CAST(coalesce(sum(value_local) FILTER (WHERE abc_class = 'C'), 0) AS DOUBLE)
+         / nullif(CAST(sum(value_local) AS DOUBLE), 0) AS class_c_share,
+       sum(CAST(shrink_pct AS DOUBLE) * CAST(value_local AS DOUBLE))
+         FILTER (WHERE shrink_pct IS NOT NULL AND value_local IS NOT NULL) AS shrinkage
+FROM j GROUP BY depot_id
+"""

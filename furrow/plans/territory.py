@@ -229,3 +229,19 @@ SELECT t.territory_code, coalesce(total, 0) AS total, coalesce(churned, 0) AS ch
        coalesce(tier_a, 0) AS tier_a_at_risk, CAST(coalesce(rar, 0) AS DECIMAL(28,2)) AS revenue_at_risk
 FROM territories t LEFT JOIN per USING (territory_code)
 """
+
+_BRANCH_KM = """
+bkm AS (SELECT t.territory_code, min(2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0,
+                 power(sin(radians(f.lat - t.centroid_lat) / 2), 2) + cos(radians(t.centroid_lat)) * cos(radians(f.lat))
+                 * power(sin(radians(f.lon - t.centroid_lon) / 2), 2)))))) AS km
+        FROM territories t CROSS JOIN facilities f WHERE lower(trim(f.kind)) = 'branch' GROUP BY t.territory_code)
+"""
+
+COVERAGE_SCORE_SQL = f"""WITH mix AS ({CUSTOMER_MIX_SQL}), {_BRANCH_KM},
+s AS (SELECT m.territory_code, m.total, m.active, b.km,
+             40.0 * CASE WHEN m.total > 0 THEN m.active / m.total ELSE 0 END + 30.0 * greatest(0, 1 - b.km / 700)
+             + 20.0 * least(m.active / 200.0, 1) + CASE WHEN m.active > 0 THEN 10.0 ELSE 0 END AS score
+      FROM mix m JOIN bkm b USING (territory_code))
+SELECT *, CASE WHEN score >= 80 THEN 'excellent' WHEN score >= 60 THEN 'good' WHEN score >= 40 THEN 'fair'
+               ELSE 'poor' END AS band FROM s
+"""

@@ -13,6 +13,7 @@ CASES = [
     ("supplier_performance", inventory.SUPPLIER_PERFORMANCE_SQL, ["provider_id"]),
     ("stock_priority", inventory.STOCK_PRIORITY_SQL, ["product_id", "depot_id"]),
     ("replenishment_alerts", inventory.REPLENISHMENT_ALERTS_SQL, ["product_id", "depot_id"]),
+    ("inventory_health", inventory.INVENTORY_HEALTH_SQL, ["depot_id"]),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     ("revenue_density", territory.REVENUE_DENSITY_SQL, ["territory_code"]),
     ("market_penetration", territory.MARKET_PENETRATION_SQL, ["territory_code"]),
     ("territory_churn", territory.TERRITORY_CHURN_SQL, ["territory_code"]),
+    ("coverage_score", territory.COVERAGE_SCORE_SQL, ["territory_code"]),
 ]
 
 
