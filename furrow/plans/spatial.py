@@ -254,3 +254,53 @@ n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER
 SELECT f.facility_id, count(n.customer_id) AS customers, avg(n.km) AS mean_km, max(n.km) AS max_km
 FROM facilities f LEFT JOIN n USING (facility_id) WHERE lower(trim(f.kind)) = 'branch' GROUP BY f.facility_id
 """
+
+_NORM = "strip_accents(lower(regexp_replace(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')))"
+
+GEOCODE_ADDRESSES_SQL = f"""
+WITH a AS (SELECT customer_id, {_NORM.format(x="address")} AS t FROM customers),
+pl AS (SELECT place_id, name, lat, lon, {_NORM.format(x="name")} AS k FROM places),
+pm AS (SELECT * FROM (SELECT a.customer_id, pl.*, instr(a.t, pl.k) AS pos,
+                             row_number() OVER (PARTITION BY a.customer_id
+                                                ORDER BY instr(a.t, pl.k), length(pl.k) DESC, pl.place_id) AS rn
+                      FROM a JOIN pl ON length(pl.k) > 0 AND instr(a.t, pl.k) > 0) WHERE rn = 1),
+tk AS (SELECT territory_code, name, centroid_lat, centroid_lon, {_NORM.format(x="n")} AS k
+       FROM (SELECT *, unnest(list_prepend(name, aliases)) AS n FROM territories)),
+tm AS (SELECT * FROM (SELECT a.customer_id, tk.*,
+                             row_number() OVER (PARTITION BY a.customer_id
+                                                ORDER BY instr(a.t, tk.k), length(tk.k) DESC, tk.territory_code) AS rn
+                      FROM a JOIN tk ON length(tk.k) > 0 AND instr(a.t, tk.k) > 0) WHERE rn = 1)
+SELECT a.customer_id, coalesce(pm.lat, tm.centroid_lat, -34.0) AS lat, coalesce(pm.lon, tm.centroid_lon, -64.0) AS lon,
+       CASE WHEN pm.customer_id IS NOT NULL THEN 85 WHEN tm.customer_id IS NOT NULL THEN 70 ELSE 0 END AS score,
+       coalesce(pm.name, tm.name) AS match
+FROM a LEFT JOIN pm USING (customer_id) LEFT JOIN tm USING (customer_id)
+"""
+
+PLACE_SEARCH_SQL = f"""
+WITH q AS (SELECT {_NORM.format(x="'val'")} AS q)
+SELECT 'place' AS kind, CAST(place_id AS VARCHAR) AS id, name FROM places, q WHERE instr({_NORM.format(x="name")}, q.q) > 0
+UNION ALL
+SELECT DISTINCT 'territory', territory_code, name FROM (SELECT territory_code, name,
+                unnest(list_prepend(name, aliases)) AS n FROM territories), q WHERE instr({_NORM.format(x="n")}, q.q) > 0
+UNION ALL
+SELECT 'facility', CAST(facility_id AS VARCHAR), name FROM facilities, q WHERE instr({_NORM.format(x="name")}, q.q) > 0
+UNION ALL
+SELECT 'customer', customer_id, legal_name FROM customers, q WHERE instr({_NORM.format(x="legal_name")}, q.q) > 0
+"""
+
+DISTANCE_BANDS_SQL = f"""WITH {_POINTS},
+d AS (SELECT p.customer_id, p.territory_code,
+             {_HAVERSINE.format(lat1="p.lat", lon1="p.lon", lat2="f.lat", lon2="f.lon")} AS km
+      FROM pts p CROSS JOIN facilities f WHERE p.lat IS NOT NULL AND lower(trim(f.kind)) = 'branch'),
+n AS (SELECT customer_id, territory_code, min(km) AS km FROM d GROUP BY ALL),
+b AS (SELECT *, CASE WHEN km < 50 THEN '0-50' WHEN km < 100 THEN '50-100' WHEN km < 200 THEN '100-200'
+                     ELSE '200+' END AS band FROM n),
+s AS (SELECT 'ALL' AS scope, band FROM b UNION ALL SELECT territory_code, band FROM b WHERE territory_code IS NOT NULL),
+grid AS (SELECT scope, band FROM (SELECT 'ALL' AS scope UNION SELECT territory_code FROM territories)
+         CROSS JOIN (SELECT unnest(['0-50', '50-100', '100-200', '200+']) AS band)),
+c AS (SELECT scope, band, count(*) AS n FROM s GROUP BY ALL)
+SELECT g.scope, g.band, coalesce(c.n, 0) AS customers,
+       CASE WHEN sum(coalesce(c.n, 0)) OVER (PARTITION BY g.scope) > 0
+            THEN 100.0 * coalesce(c.n, 0) / sum(coalesce(c.n, 0)) OVER (PARTITION BY g.scope) ELSE 0.0 END AS pct
+FROM grid g LEFT JOIN c USING (scope, band)
+"""

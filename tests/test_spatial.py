@@ -16,9 +16,17 @@ CASES = [
     ("grid_heatmap", spatial.GRID_HEATMAP_SQL, ["cell_x", "cell_y"]),
     ("reverse_geocode", spatial.REVERSE_GEOCODE_SQL, ["customer_id"]),
     ("facility_load", spatial.FACILITY_LOAD_SQL, ["facility_id"]),
+    ("geocode_addresses", spatial.GEOCODE_ADDRESSES_SQL, ["customer_id"]),
+    ("place_search", spatial.PLACE_SEARCH_SQL, ["kind", "id"]),
+    ("distance_bands", spatial.DISTANCE_BANDS_SQL, ["scope", "band"]),
 ]
 
 
+@pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
+def test_spatial_job_on_odd_rows(spark, odd, name, sql, key):
+    assert_same(getattr(spatial, name)(spark, odd), duck(odd), sql, key)
+
+
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_spatial_job_matches_brute_force(spark, sf001, name, sql, key):
     assert assert_same(getattr(spatial, name)(spark, sf001), duck(sf001), sql, key) > 0
