@@ -48,3 +48,27 @@ SELECT a AS antecedent, c AS consequent, pair_baskets, pair_baskets / nb.n AS su
        pair_baskets / ia.n AS confidence, (pair_baskets / ia.n) / (ic.n / nb.n) AS lift
 FROM pairs JOIN items ia ON ia.product_id = a JOIN items ic ON ic.product_id = c CROSS JOIN nb
 """
+
+# Reference SQL (DuckDB) for the dense monthly category series and its features.
+FORECAST_FEATURES_SQL = f"""
+WITH counted AS ({CURRENT_COUNTED_SQL}),
+m AS (SELECT p.category, CAST(date_trunc('month', c.sale_date) AS DATE) AS month, sum(c.total_local) AS rev
+      FROM counted c JOIN products p USING (product_id) WHERE p.category IS NOT NULL GROUP BY ALL),
+lastm AS (SELECT CAST(date_trunc('month', max(sale_date)) AS DATE) AS l FROM counted),
+months AS (SELECT category, CAST(unnest(generate_series(min(month), (SELECT l FROM lastm), INTERVAL 1 MONTH)) AS DATE)
+             AS month FROM m GROUP BY category),
+s AS (SELECT months.category, months.month, CAST(coalesce(m.rev, 0) AS DECIMAL(28,2)) AS revenue
+      FROM months LEFT JOIN m USING (category, month)),
+f AS (SELECT *, CAST(revenue AS DOUBLE) AS r, row_number() OVER w - 1 AS trend FROM s
+      WINDOW w AS (PARTITION BY category ORDER BY month))
+SELECT category, month, revenue, CAST(trend AS INTEGER) AS trend,
+       sin(2 * pi() * month(month) / 12) AS month_sin, cos(2 * pi() * month(month) / 12) AS month_cos,
+       lag(r, 1) OVER w AS lag_1, lag(r, 2) OVER w AS lag_2, lag(r, 3) OVER w AS lag_3, lag(r, 6) OVER w AS lag_6,
+       lag(r, 12) OVER w AS lag_12,
+       CASE WHEN count(r) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) = 3
+            THEN avg(r) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) END AS mean_3,
+       CASE WHEN count(r) OVER (w ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) = 6
+            THEN avg(r) OVER (w ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) END AS mean_6,
+       CASE WHEN lag(r, 13) OVER w <> 0 THEN lag(r, 1) OVER w / lag(r, 13) OVER w END AS ratio_1_13
+FROM f WINDOW w AS (PARTITION BY category ORDER BY month)
+"""

@@ -220,3 +220,28 @@ UNION ALL SELECT 'products', members, uncovered, uncovered / members,
 UNION ALL SELECT 'months', members, uncovered, uncovered / members,
        CASE WHEN uncovered = 0 THEN 'OK' ELSE 'WARN' END FROM m
 """
+
+# Reference SQL (DuckDB) for null and duplicate keys.
+KEY_DUPLICATES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{", ".join(k)}' AS key_columns, (SELECT count(*) FROM {t}) AS n_rows,
+           (SELECT count(*) FROM {t} WHERE {" OR ".join(f"{c} IS NULL" for c in k)}) AS null_keys,
+           (SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM {t}
+              WHERE {" AND ".join(f"{c} IS NOT NULL" for c in k)} GROUP BY {", ".join(k)})) AS surplus,
+           CASE WHEN (SELECT count(*) FROM {t} WHERE {" OR ".join(f"{c} IS NULL" for c in k)}) = 0
+                 AND (SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM {t}
+                        WHERE {" AND ".join(f"{c} IS NOT NULL" for c in k)} GROUP BY {", ".join(k)})) = 0
+                THEN 'OK' ELSE 'ERR' END AS level"""
+    for t, k in KEYS)
+
+# Reference SQL (DuckDB) for null counts and shares against their bands.
+NULL_SHARES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+           count(*) FILTER (WHERE {c} IS NULL) / count(*) AS null_share,
+           CASE WHEN count(*) FILTER (WHERE {c} IS NULL) / count(*) BETWEEN {lo} AND {hi} THEN 'OK'
+                ELSE '{lvl}' END AS level FROM {t}"""
+    for t, c, lo, hi, lvl in [
+        *[("invoice_lines", c, 0.0, 0.0, "ERR") for c in
+          ["sale_date", "customer_id", "product_id", "quantity", "total_local", "status"]],
+        ("customers", "customer_id", 0.0, 0.0, "ERR"), ("customers", "tier", 0.0, 0.0, "ERR"),
+        ("customers", "leave_year", 0.70, 0.98, "WARN"), ("customers", "farm_area_ha", 0.20, 0.50, "WARN"),
+        ("providers", "port_of_entry", 0.50, 0.70, "WARN")])

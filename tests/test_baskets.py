@@ -20,6 +20,11 @@ def test_association_rules_default_share(spark, sf001):
     assert_same(got, duck(sf001), baskets.ASSOCIATION_RULES_SQL, ["antecedent", "consequent"])
 
 
+def test_forecast_features_match_sql(spark, sf001):
+    got = baskets.forecast_features(spark, sf001)
+    assert assert_same(got, duck(sf001), baskets.FORECAST_FEATURES_SQL, ["category", "month"]) > 100
+
+
 def _lines(spark, rows):
     return spark.createDataFrame(rows, "customer_id string, sale_date date, product_id string")
 

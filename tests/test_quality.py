@@ -15,6 +15,8 @@ CASES = [
     ("column_profile", quality.COLUMN_PROFILE_SQL, ["column_name"]),
     ("outlier_rows", quality.OUTLIER_ROWS_SQL, ["line_id", "column_name"]),
     ("dimension_coverage", quality.DIMENSION_COVERAGE_SQL, ["dimension"]),
+    ("key_duplicates", quality.KEY_DUPLICATES_SQL, ["table_name", "key_columns"]),
+    ("null_shares", quality.NULL_SHARES_SQL, ["table_name", "column_name"]),
 ]
 
 
