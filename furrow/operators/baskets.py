@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Above this many frequent items a task counts pairs sparsely instead of in a dense matrix.
-DENSE_ITEM_LIMIT = 4096
+DENSE_ITEM_LIMIT = 2048
 
 
 def baskets(counted: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def baskets(counted: DataFrame) -> DataFrame:
 def _pair_counter(n_items: int):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         dense = n_items <= DENSE_ITEM_LIMIT
-        acc = np.zeros((n_items, n_items), dtype=np.int64) if dense else {}
+        acc = np.zeros((n_items, n_items), dtype=np.int32) if dense else {}
         for batch in batches:
             for items in batch["items"]:
                 idx = np.unique(np.asarray(items, dtype=np.int64))
@@ -45,7 +45,7 @@ def _pair_counter(n_items: int):
                         acc[c] = acc.get(c, 0) + k
         if dense:
             a, b = np.nonzero(np.triu(acc, 1))
-            yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": acc[a, b]})
+            yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": acc[a, b].astype(np.int64)})
         elif acc:
             codes = np.fromiter(acc.keys(), dtype=np.int64)
             yield pd.DataFrame({"a": (codes // n_items).astype(np.int32), "b": (codes % n_items).astype(np.int32),

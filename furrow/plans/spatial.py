@@ -147,11 +147,9 @@ def grid_heatmap(spark: SparkSession, root: str, cell: float = 0.5) -> DataFrame
 
 def hotspot_territories(spark: SparkSession, root: str, prob: float = 0.97) -> DataFrame:
     """Territories whose own-point customer count reaches the 97th percentile of non-zero counts."""
-    t = tables(spark, root)
     counts = territory_containment(spark, root).select("territory_code", F.col("customers_inside").alias("customers"))
     q = exact_percentiles(counts.filter(F.col("customers") > 0), "customers", {"threshold": prob})
     j = counts.crossJoin(F.broadcast(q))
-    del t
     return j.select("territory_code", "customers", F.col("threshold").cast("double").alias("threshold"),
                     F.coalesce((F.col("customers") > 0) & (F.col("customers") >= F.col("threshold")),
                                F.lit(False)).alias("is_hotspot"))

@@ -245,3 +245,64 @@ s AS (SELECT m.territory_code, m.total, m.active, b.km,
 SELECT *, CASE WHEN score >= 80 THEN 'excellent' WHEN score >= 60 THEN 'good' WHEN score >= 40 THEN 'fair'
                ELSE 'poor' END AS band FROM s
 """
+
+_REVENUE_ALL = f"""
+rev AS (SELECT ct.territory_code, sum(total_local) AS revenue FROM cnt JOIN ct USING (customer_id)
+        WHERE ct.territory_code IS NOT NULL GROUP BY ALL),
+act AS (SELECT territory_code, count(*) FILTER (WHERE active) AS active FROM ct
+        WHERE territory_code IS NOT NULL GROUP BY ALL),
+base AS (SELECT t.territory_code, t.potential_mha, CAST(coalesce(rev.revenue, 0) AS DECIMAL(28,2)) AS revenue,
+                coalesce(act.active, 0) AS active,
+                CASE WHEN t.potential_mha <> 0 THEN CAST(coalesce(rev.revenue, 0) AS DOUBLE) / (t.potential_mha * 1e6)
+                     ELSE 0.0 END AS penetration
+         FROM territories t LEFT JOIN rev USING (territory_code) LEFT JOIN act USING (territory_code)),
+mx AS (SELECT max(potential_mha) AS mp, max(CAST(revenue AS DOUBLE)) AS mr, max(active) AS ma, max(penetration) AS mpen
+       FROM base),
+opp AS (SELECT b.*, CASE WHEN b.potential_mha = 0 THEN 0.0 ELSE
+          45.0 * CASE WHEN mp > 0 THEN potential_mha / mp ELSE 0 END
+          + 30.0 * (1 - CASE WHEN mr > 0 THEN CAST(revenue AS DOUBLE) / mr ELSE 0 END)
+          + 15.0 * (1 - CASE WHEN ma > 0 THEN active / ma ELSE 0 END)
+          + 10.0 * (1 - CASE WHEN mpen > 0 THEN penetration / mpen ELSE 0 END) END AS score
+        FROM base b CROSS JOIN mx)
+"""
+
+OPPORTUNITY_SCORE_SQL = f"""{_CTE}, {_REVENUE_ALL}
+SELECT territory_code, potential_mha, revenue, active, penetration, score,
+       CASE WHEN score >= 80 THEN 'high' WHEN score >= 60 THEN 'medium' WHEN score >= 40 THEN 'low' ELSE 'minimal' END
+         AS band
+FROM opp
+"""
+
+EXPANSION_INDEX_SQL = f"""{_CTE}, {_REVENUE_ALL},
+e AS (SELECT territory_code, potential_mha, active, score, potential_mha * (1 - least(active / 200.0, 1)) AS gap FROM opp),
+p AS (SELECT *, CASE WHEN potential_mha <> 0 THEN score * gap / potential_mha ELSE 0.0 END AS expansion_score,
+             CASE WHEN potential_mha >= 1 AND gap >= 1 AND active <= 150 THEN 'high'
+                  WHEN potential_mha >= 0.3 AND (gap >= 0.3 OR active <= 300) THEN 'medium' ELSE 'low' END AS priority
+      FROM e)
+SELECT territory_code, gap, expansion_score, priority, count(*) OVER (PARTITION BY priority) AS priority_territories
+FROM p
+"""
+
+TERRITORY_RANKING_SQL = f"""{_CTE}, {_REVENUE_ALL},
+v AS (SELECT b.territory_code, t.macro_region, CAST(b.revenue AS DOUBLE) AS value FROM base b
+      JOIN territories t USING (territory_code)),
+r AS (SELECT *, row_number() OVER (ORDER BY value DESC, territory_code) AS rank,
+             min(value) OVER () AS mn, max(value) OVER () AS mxv FROM v)
+SELECT territory_code, macro_region, value, CAST(rank AS INTEGER) AS rank,
+       CASE WHEN mxv > mn THEN 100.0 * (value - mn) / (mxv - mn) ELSE 0.0 END AS scaled,
+       (SELECT o.territory_code FROM v o WHERE o.macro_region = r.macro_region AND o.territory_code <> r.territory_code
+        ORDER BY o.value DESC, o.territory_code LIMIT 1) AS best_peer
+FROM r
+"""
+
+TREND_FORECAST_SQL = f"""WITH tr AS ({TERRITORY_REVENUE_SQL}),
+p AS (SELECT territory_code, CAST(year AS DOUBLE) AS x, CAST(revenue AS DOUBLE) AS y FROM tr WHERE revenue > 0),
+f AS (SELECT territory_code, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS a,
+             arg_min(y, x) AS first_y, arg_max(y, x) AS last_y, min(x) AS x0, max(x) AS x1
+      FROM p GROUP BY territory_code HAVING count(*) >= 2),
+g AS (SELECT *, power(last_y / first_y, 1.0 / (x1 - x0)) - 1 AS cagr FROM f)
+SELECT territory_code, CAST(x1 + k AS INTEGER) AS year, greatest(0.0, a + slope * (x1 + k)) AS forecast, slope, cagr,
+       CASE WHEN cagr >= 0.04 THEN 'growing' WHEN cagr <= -0.02 THEN 'shrinking' ELSE 'stable' END AS trend,
+       CASE WHEN n >= 6 THEN 'high' WHEN n >= 3 THEN 'medium' ELSE 'low' END AS confidence
+FROM g CROSS JOIN (SELECT unnest(range(1, 6)) AS k)
+"""

@@ -16,6 +16,10 @@ CASES = [
     ("market_penetration", territory.MARKET_PENETRATION_SQL, ["territory_code"]),
     ("territory_churn", territory.TERRITORY_CHURN_SQL, ["territory_code"]),
     ("coverage_score", territory.COVERAGE_SCORE_SQL, ["territory_code"]),
+    ("opportunity_score", territory.OPPORTUNITY_SCORE_SQL, ["territory_code"]),
+    ("expansion_index", territory.EXPANSION_INDEX_SQL, ["territory_code"]),
+    ("territory_ranking", territory.TERRITORY_RANKING_SQL, ["territory_code"]),
+    ("trend_forecast", territory.TREND_FORECAST_SQL, ["territory_code", "year"]),
 ]
 
 
