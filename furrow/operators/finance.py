@@ -121,3 +121,22 @@ def lifetime_value_by_tier(counted: DataFrame, customers: DataFrame) -> DataFram
     q = exact_percentiles(per, "_value", {"p25": 0.25, "median": 0.5, "p75": 0.75}, by=["tier"])
     out = basic.join(q, "tier", "left")
     return out.select("tier", "customers", "mean_value", "p25", "median", "p75", "max_value", "value_per_year")
+
+
+def real_values(monthly: DataFrame, price_index: DataFrame, fx: DataFrame) -> DataFrame:
+    """Revenue in base-period money and the exchange-rate effect on margin, per month.
+
+    ``monthly`` holds (month, revenue, margin); ``price_index`` (month, index)
+    with the base period at 1; ``fx`` the daily quotes. The month's rate is
+    the mean official rate; FX effect = margin x (1 / rate - 1 / previous
+    month's rate), the previous month found by calendar.
+    """
+    rates = fx.groupBy(F.trunc("quote_date", "month").alias("month")).agg(
+        F.avg(F.col("official_rate").cast("double")).alias("rate"))
+    j = monthly.join(price_index, "month", "left").join(F.broadcast(rates), "month", "left")
+    mi = F.year("month") * 12 + F.month("month")
+    prev = F.first("rate").over(Window.partitionBy(F.lit(1)).orderBy(mi).rangeBetween(-1, -1))
+    return j.select("month", "revenue", "margin", "index", "rate",
+                    ratio(F.col("revenue"), F.col("index")).alias("real_revenue"),
+                    (F.col("margin").cast("double") * (ratio(F.lit(1.0), F.col("rate")) - ratio(F.lit(1.0), prev)))
+                    .alias("fx_effect"))

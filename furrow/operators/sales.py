@@ -184,12 +184,18 @@ def customer_regions(customers: DataFrame, territories: DataFrame) -> DataFrame:
 
 
 def sales_mix(counted: DataFrame, regions: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue by year, macro-region, category and season with year share and revenue per customer."""
-    lines = (counted.join(regions.select("customer_id", "macro_region"), "customer_id", "left")
+    """Revenue by year, macro-region, category and season with year share and revenue per customer.
+
+    Lines are first summed per customer, product, year and season, so the
+    joins to the customer and product tables meet a bounded number of rows
+    per customer however many lines one customer holds.
+    """
+    per = counted.groupBy("customer_id", "product_id", F.year("sale_date").alias("year"),
+                          season_of("sale_date").alias("season")).agg(F.sum("total_local").alias("total_local"))
+    lines = (per.join(regions.select("customer_id", "macro_region"), "customer_id", "left")
              .join(products.select("product_id", "category"), "product_id", "left"))
-    agg = lines.groupBy(F.year("sale_date").alias("year"),
-                        F.coalesce("macro_region", F.lit("OTHER")).alias("macro_region"),
-                        "category", season_of("sale_date").alias("season")).agg(
+    agg = lines.groupBy("year", F.coalesce("macro_region", F.lit("OTHER")).alias("macro_region"),
+                        "category", "season").agg(
         F.sum("total_local").cast(MONEY).alias("revenue"), F.count_distinct("customer_id").alias("customers"))
     year_total = F.sum("revenue").over(Window.partitionBy("year"))
     return agg.select("year", "macro_region", "category", "season", "revenue", "customers",
@@ -356,11 +362,40 @@ def annual_kpis(counted: DataFrame, customers: DataFrame, shipments: DataFrame)
 
 def region_category_matrix(counted: DataFrame, regions: DataFrame, products: DataFrame,
                            categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """Counted revenue with macro-regions as rows and the given categories as columns."""
-    lines = (counted.join(products.select("product_id", "category"), "product_id", "inner")
+    """Counted revenue with macro-regions as rows and the given categories as columns.
+
+    Lines are summed per customer and product before the joins.
+    """
+    per = counted.groupBy("customer_id", "product_id").agg(F.sum("total_local").alias("total_local"))
+    lines = (per.join(products.select("product_id", "category"), "product_id", "inner")
              .join(regions.select("customer_id", "macro_region"), "customer_id", "left")
              .withColumn("macro_region", F.coalesce("macro_region", F.lit("OTHER"))))
     wide = lines.groupBy("macro_region").pivot("category", list(categories)).agg(F.sum("total_local"))
     cols = [_money(F.col(c)).alias(c) for c in categories]
     total = sum((_money(F.col(c)) for c in categories), F.lit(0)).cast(MONEY)
     return wide.select("macro_region", *cols, total.alias("total"))
+
+
+def target_status(monthly: DataFrame, targets: DataFrame, amber: float = 0.90, red: float = 0.80) -> DataFrame:
+    """Monthly and year-to-date revenue against a budget, with amber / red flags and a falling-sales flag.
+
+    ``monthly`` holds (month, branch_id, revenue, yoy_pct), as from
+    :func:`monthly_growth`; ``targets`` holds (month, branch_id, target).
+    Two consecutive months of negative year-over-year growth raise
+    ``falling``; the previous month is found by calendar, not by row.
+    """
+    j = monthly.select("month", "branch_id", "revenue", "yoy_pct").join(
+        targets.select("month", "branch_id", "target"), ["month", "branch_id"], "left")
+    ytd_w = (Window.partitionBy("branch_id", F.year("month")).orderBy("month")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    mi = F.year("month") * 12 + F.month("month")
+    prev_yoy = F.first("yoy_pct").over(Window.partitionBy("branch_id").orderBy(mi).rangeBetween(-1, -1))
+    att = ratio(F.col("revenue"), F.col("target"))
+    ytd_att = ratio(F.sum("revenue").over(ytd_w), F.sum("target").over(ytd_w))
+
+    def flag(a):
+        return F.when(a.isNull(), None).when(a < red, "red").when(a < amber, "amber").otherwise("green")
+
+    return j.select("month", "branch_id", "revenue", "target", att.alias("attainment"), flag(att).alias("status"),
+                    ytd_att.alias("ytd_attainment"), flag(ytd_att).alias("ytd_status"),
+                    F.coalesce((F.col("yoy_pct") < 0) & (prev_yoy < 0), F.lit(False)).alias("falling"))

@@ -312,3 +312,20 @@ def voronoi_cells(sites: DataFrame, polygons: DataFrame, points: DataFrame, cell
             .select("facility_id", F.coalesce("area_km2", F.lit(0.0)).alias("area_km2"),
                     F.coalesce("customers", z).cast("long").alias("customers"),
                     F.coalesce("territories", z).cast("long").alias("territories")))
+
+
+def route_legs(waypoints: DataFrame, speed_kmh: float = 80.0) -> tuple[DataFrame, DataFrame]:
+    """Km and minutes per consecutive leg of each route, in the given order, and per route.
+
+    ``waypoints`` holds (route_id, seq, lat, lon). Returns (legs, routes).
+    """
+    w = Window.partitionBy("route_id").orderBy("seq")
+    nxt = waypoints.select("route_id", "seq", "lat", "lon", F.lead("seq").over(w).alias("to_seq"),
+                           F.lead("lat").over(w).alias("_lat2"), F.lead("lon").over(w).alias("_lon2"))
+    legs = nxt.filter(F.col("to_seq").isNotNull()).select(
+        "route_id", F.col("seq").alias("from_seq"), "to_seq",
+        haversine_km("lat", "lon", "_lat2", "_lon2").alias("km"))
+    legs = legs.withColumn("minutes", F.col("km") / speed_kmh * 60.0)
+    routes = legs.groupBy("route_id").agg(F.count(F.lit(1)).alias("legs"), F.sum("km").alias("km"),
+                                          F.sum("minutes").alias("minutes"))
+    return legs, routes

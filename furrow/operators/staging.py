@@ -267,3 +267,34 @@ def clean_strings(df: DataFrame, title_cols: Iterable[str] = ()) -> DataFrame:
         else:
             cols.append(F.col(field.name))
     return df.select(cols)
+
+
+def cast_columns(df: DataFrame, schema) -> tuple[DataFrame, DataFrame]:
+    """Cast text columns to a declared schema, nulling cells that do not parse.
+
+    Returns the typed frame and one row per column with the number of cells
+    that had text but no value after the cast (``bad_cells``), counted in a
+    single aggregate. Text 0/1, true/false, yes/no becomes a boolean.
+    """
+    from pyspark.sql.types import BooleanType, StructType
+
+    target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    typed, bad = [], []
+    for field in target.fields:
+        if field.name not in df.columns:
+            typed.append(F.lit(None).cast(field.dataType).alias(field.name))
+            bad.append(F.lit(0).alias(field.name))
+            continue
+        text = clean_text(F.col(field.name).cast("string"))
+        if isinstance(field.dataType, BooleanType):
+            low = F.lower(text)
+            value = F.when(low.isin("1", "true", "t", "yes"), F.lit(True)).when(low.isin("0", "false", "f", "no"),
+                                                                               F.lit(False))
+        else:
+            value = text.try_cast(field.dataType)
+        typed.append(value.alias(field.name))
+        bad.append(F.count(F.when((F.length(text) > 0) & value.isNull(), F.lit(1))).alias(field.name))
+    counts = df.agg(*bad)
+    rows = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("long").alias("bad_cells"))
+                               for f in target.fields]))
+    return df.select(typed), counts.select(rows.alias("_r")).select("_r.*")

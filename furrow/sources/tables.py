@@ -208,3 +208,21 @@ def export_results(df: DataFrame, path: str, fmt: str = "json",
         df.select(feature.alias("value")).write.mode("overwrite").text(path)
     else:
         raise ValueError(f"unknown format {fmt!r}")
+
+
+def reconcile_counts(tables: dict[str, DataFrame], expected: dict[str, int]) -> DataFrame:
+    """Loaded rows against expected rows per table: delta and OK / MISMATCH / MISSING status.
+
+    Each table is counted once (Parquet answers from file footers); tables
+    expected but not loaded, or loaded but not expected, appear as well.
+    """
+    spark = next(iter(tables.values())).sparkSession if tables else SparkSession.getActiveSession()
+    rows = []
+    for name in sorted(set(tables) | set(expected)):
+        loaded = tables[name].count() if name in tables else None
+        want = expected.get(name)
+        status = ("MISSING" if loaded is None else "UNEXPECTED" if want is None
+                  else "OK" if loaded == want else "MISMATCH")
+        delta = None if loaded is None or want is None else loaded - want
+        rows.append((name, loaded, want, delta, status))
+    return spark.createDataFrame(rows, "table_name string, loaded bigint, expected bigint, delta bigint, status string")
