@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from furrow.operators.staging import current_lines, is_counted, sale_status
@@ -16,6 +17,27 @@ def test_calendar_matches_sql(spark, sf001):
     assert assert_same(got, duck(sf001), staging.CALENDAR_DIMENSION_SQL, ["date"]) > 365
 
 
+STAGED = [
+    ("staged_sales", staging.STAGED_SALES_SQL, ["line_id"]),
+    ("staged_products", staging.STAGED_PRODUCTS_SQL, ["product_id"]),
+    ("staged_purchases", staging.STAGED_PURCHASES_SQL, ["purchase_id"]),
+    ("staged_inventory", staging.STAGED_INVENTORY_SQL, ["snapshot_id"]),
+    ("staged_shipments", staging.STAGED_SHIPMENTS_SQL, ["shipment_id"]),
+    ("staged_customers", staging.STAGED_CUSTOMERS_SQL, ["customer_id"]),
+    ("territory_name_matching", staging.TERRITORY_NAME_MATCHING_SQL, ["raw_name"]),
+]
+
+
+@pytest.mark.parametrize("name,sql,key", STAGED, ids=[c[0] for c in STAGED])
+def test_staged_tables_match_sql(spark, sf001, name, sql, key):
+    assert assert_same(getattr(staging, name)(spark, sf001), duck(sf001), sql, key) > 0
+
+
+@pytest.mark.parametrize("name,sql,key", STAGED, ids=[c[0] for c in STAGED])
+def test_staged_tables_on_odd_rows(spark, odd, name, sql, key):
+    assert_same(getattr(staging, name)(spark, odd), duck(odd), sql, key)
+
+
 def test_current_lines_keeps_latest_arrival(spark):
     rows = [
         (1, datetime(2024, 1, 1, 8), "Facturada"),
