@@ -168,3 +168,27 @@ SELECT depot_id, count(*) AS items, CAST(sum(value_local) AS DECIMAL(28,2)) AS s
          FILTER (WHERE shrink_pct IS NOT NULL AND value_local IS NOT NULL) AS shrinkage
 FROM j GROUP BY depot_id
 """
+
+STOCK_PROJECTION_SQL = f"""WITH alerts AS ({REPLENISHMENT_ALERTS_SQL.replace("ELSE 5 END AS priority", "ELSE 5 END AS priority, abc_class")})
+SELECT product_id, depot_id, abc_class, stock, velocity, stock - velocity * 1.5 * 30 AS projected_stock,
+       stock - velocity * 1.5 * 30 < 0 AS goes_negative
+FROM alerts WHERE abc_class IN ('A', 'B')
+"""
+
+IDLE_CAPITAL_SQL = f"""WITH cnt AS ({COUNTED_LINES_SQL}), {_ABC_CTES}, abc AS ({_ABC_SELECT}),
+latest AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY product_id, depot_id
+                                                                  ORDER BY snapshot_date DESC) AS rn
+                                        FROM stock_snapshots) WHERE rn = 1),
+turn AS ({STOCK_TURNOVER_SQL.replace("WITH cnt AS", "WITH cnt2 AS").replace("FROM cnt GROUP BY ALL", "FROM cnt2 GROUP BY ALL")}),
+j AS (SELECT l.*, t.class, a.abc_class FROM latest l
+      LEFT JOIN turn t ON t.product_id = l.product_id AND t.depot_id = l.depot_id
+                      AND t.month = CAST(date_trunc('month', l.snapshot_date) AS DATE)
+      LEFT JOIN abc a ON a.product_id = l.product_id),
+g AS (SELECT depot_id, abc_class, count(DISTINCT product_id) AS skus,
+             count(DISTINCT product_id) FILTER (WHERE class IN ('slow', 'no_movement')) AS idle_skus,
+             CAST(coalesce(sum(value_local) FILTER (WHERE class IN ('slow', 'no_movement')), 0) AS DECIMAL(28,2))
+               AS idle_value, sum(value_local) AS v FROM j GROUP BY ALL)
+SELECT depot_id, abc_class, skus, idle_skus, idle_value,
+       CAST(idle_value AS DOUBLE) / nullif(CAST(sum(v) OVER (PARTITION BY depot_id) AS DOUBLE), 0) AS idle_share
+FROM g
+"""

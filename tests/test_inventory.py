@@ -14,6 +14,8 @@ CASES = [
     ("stock_priority", inventory.STOCK_PRIORITY_SQL, ["product_id", "depot_id"]),
     ("replenishment_alerts", inventory.REPLENISHMENT_ALERTS_SQL, ["product_id", "depot_id"]),
     ("inventory_health", inventory.INVENTORY_HEALTH_SQL, ["depot_id"]),
+    ("stock_projection", inventory.STOCK_PROJECTION_SQL, ["product_id", "depot_id"]),
+    ("idle_capital", inventory.IDLE_CAPITAL_SQL, ["depot_id", "abc_class"]),
 ]
 
 
