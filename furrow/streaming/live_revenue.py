@@ -65,9 +65,11 @@ def _batch_writer(target: str, late_days: int):
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(os.path.join(target, "late")))
         touched = batch.filter(~late).select("sale_date", "branch_id").distinct()
+        # Only the touched days are recomputed: every arrival of a line carries the line's own sale
+        # day and branch, so the lines of those days hold all the rows their latest state needs.
         state = spark.read.parquet(os.path.join(target, "state")).drop("batch")
-        days = (_day_totals(_latest(state)).join(touched, ["sale_date", "branch_id"], "left_semi")
-                .withColumn("batch", F.lit(int(batch_id))))
+        relevant = state.join(F.broadcast(touched), ["sale_date", "branch_id"], "left_semi")
+        days = _day_totals(_latest(relevant)).withColumn("batch", F.lit(int(batch_id)))
         (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
          .parquet(os.path.join(target, "days")))
     return write

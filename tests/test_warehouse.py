@@ -59,3 +59,22 @@ def test_live_revenue_matches_sql(spark, sf001):
     # A second start finds nothing new: the checkpoint prevents double counting.
     run_live_revenue(spark, os.path.join(sf001, "invoice_lines.parquet"), target)
     assert live_revenue_table(spark, target).exceptAll(got).count() == 0
+
+
+def test_live_revenue_over_several_batches(spark, sf001):
+    # Split the sale lines into arrival files by year of ingestion, then stream one file per batch.
+    source = tempfile.mkdtemp(prefix="arrivals-")
+    lines = tables(spark, sf001)["invoice_lines"]
+    years = sorted(r[0] for r in lines.select(F.year("ingested_at")).distinct().collect())
+    for i, y in enumerate(years):
+        lines.filter(F.year("ingested_at") == y).coalesce(1).write.parquet(os.path.join(source, f"part{i:03d}"))
+    flat = tempfile.mkdtemp(prefix="arrivals-flat-")
+    for i in range(len(years)):
+        folder = os.path.join(source, f"part{i:03d}")
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(folder, name), os.path.join(flat, f"{i:03d}-{name}"))
+    target = tempfile.mkdtemp(prefix="live-batches-")
+    run_live_revenue(spark, flat, target, files_per_batch=1)
+    got = live_revenue_table(spark, target)
+    assert assert_same(got, duck(sf001), LIVE_DAILY_REVENUE_SQL, ["sale_date", "branch_id"]) > 0
