@@ -245,3 +245,18 @@ NULL_SHARES_SQL = " UNION ALL ".join(
         ("customers", "customer_id", 0.0, 0.0, "ERR"), ("customers", "tier", 0.0, 0.0, "ERR"),
         ("customers", "leave_year", 0.70, 0.98, "WARN"), ("customers", "farm_area_ha", 0.20, 0.50, "WARN"),
         ("providers", "port_of_entry", 0.50, 0.70, "WARN")])
+
+# Reference SQL (DuckDB) for sales before joining and after leaving.
+LIFECYCLE_VIOLATIONS_SQL = f"""
+WITH cur AS ({CURRENT_LINES_SQL}),
+j AS (SELECT cur.customer_id, year(sale_date) AS y, c.join_year, c.leave_year FROM cur JOIN customers c USING (customer_id)),
+a AS (SELECT count(*) AS n,
+             count(*) FILTER (WHERE y < join_year) AS b_bad,
+             count(DISTINCT customer_id) FILTER (WHERE y < join_year) AS b_cust,
+             count(*) FILTER (WHERE leave_year IS NOT NULL AND y >= leave_year) AS a_bad,
+             count(DISTINCT customer_id) FILTER (WHERE leave_year IS NOT NULL AND y >= leave_year) AS a_cust FROM j)
+SELECT 'before_join' AS check_name, n AS n_rows, b_bad AS n_bad, b_cust AS customers, b_bad / n AS share,
+       CASE WHEN b_bad / n < 0.005 THEN 'OK' WHEN b_bad / n < 0.02 THEN 'WARN' ELSE 'ERR' END AS level FROM a
+UNION ALL
+SELECT 'after_leave', n, a_bad, a_cust, a_bad / n, CASE WHEN a_bad / n < 0.05 THEN 'OK' ELSE 'WARN' END FROM a
+"""

@@ -302,3 +302,32 @@ SELECT g.scope, g.band, coalesce(c.n, 0) AS customers,
             THEN 100.0 * coalesce(c.n, 0) / sum(coalesce(c.n, 0)) OVER (PARTITION BY g.scope) ELSE 0.0 END AS pct
 FROM grid g LEFT JOIN c USING (scope, band)
 """
+
+DISTANCE_MATRIX_SQL = f"""
+SELECT f.facility_id, t.territory_code,
+       {_HAVERSINE.format(lat1="f.lat", lon1="f.lon", lat2="t.centroid_lat", lon2="t.centroid_lon")} AS km
+FROM facilities f CROSS JOIN territories t
+"""
+
+SERVICE_AREA_RINGS_SQL = """
+SELECT facility_id, b AS break_km, CAST(v AS INTEGER) AS vertex,
+       CASE WHEN v = 36 THEN lon ELSE lon + (b / (111.32 * cos(radians(lat)))) * sin(radians(10.0 * v)) END AS lon,
+       CASE WHEN v = 36 THEN lat + b / 111.32 ELSE lat + (b / 111.32) * cos(radians(10.0 * v)) END AS lat
+FROM facilities CROSS JOIN (SELECT unnest([50.0, 100.0, 150.0]) AS b) CROSS JOIN (SELECT unnest(range(0, 37)) AS v)
+"""
+
+FACILITY_COVERAGE_SQL = f"""WITH {_POINTS},
+d AS (SELECT p.customer_id, p.territory_code, f.facility_id, f.radius_km,
+             {_HAVERSINE.format(lat1="p.lat", lon1="p.lon", lat2="f.lat", lon2="f.lon")} AS km
+      FROM pts p CROSS JOIN facilities f WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY km, facility_id) AS rn FROM d)
+      WHERE rn = 1)
+SELECT f.facility_id, f.radius_km,
+       (SELECT count(*) FROM d WHERE d.facility_id = f.facility_id AND d.km <= d.radius_km) AS in_radius,
+       (SELECT count(DISTINCT territory_code) FROM d WHERE d.facility_id = f.facility_id AND d.km <= d.radius_km)
+         AS territories,
+       pi() * f.radius_km * f.radius_km AS disc_area_km2,
+       (SELECT count(*) FROM n WHERE n.facility_id = f.facility_id) AS assigned,
+       (SELECT count(*) FROM n WHERE n.facility_id = f.facility_id AND n.km > n.radius_km) AS gap_customers
+FROM facilities f
+"""

@@ -306,3 +306,41 @@ SELECT territory_code, CAST(x1 + k AS INTEGER) AS year, greatest(0.0, a + slope
        CASE WHEN n >= 6 THEN 'high' WHEN n >= 3 THEN 'medium' ELSE 'low' END AS confidence
 FROM g CROSS JOIN (SELECT unnest(range(1, 6)) AS k)
 """
+
+COVERAGE_GAPS_SQL = f"""WITH mix AS ({CUSTOMER_MIX_SQL})
+SELECT m.territory_code, t.potential_mha, m.active,
+       CASE WHEN t.potential_mha > 2.0 THEN 'high' ELSE 'medium' END AS priority
+FROM mix m JOIN territories t USING (territory_code) WHERE m.active = 0 AND t.potential_mha > 0.1
+"""
+
+OPPORTUNITY_MATRIX_SQL = f"""WITH o AS ({OPPORTUNITY_SCORE_SQL}), p AS ({MARKET_PENETRATION_SQL})
+SELECT o.territory_code, o.score AS opportunity, coalesce(p.pct_of_best, 0.0) AS pen,
+       CASE WHEN o.score > 50 AND coalesce(p.pct_of_best, 0) <= 50 THEN 'invest'
+            WHEN o.score > 50 THEN 'grow' WHEN coalesce(p.pct_of_best, 0) > 50 THEN 'defend' ELSE 'monitor' END AS quadrant,
+       0.6 * o.score + 0.4 * coalesce(p.pct_of_best, 0.0) AS composite
+FROM o LEFT JOIN p USING (territory_code)
+"""
+
+TERRITORY_RISK_SQL = f"""WITH ch AS ({TERRITORY_CHURN_SQL}), cov AS ({COVERAGE_SCORE_SQL}),
+dl AS (SELECT avg(sh) AS delay FROM (SELECT depot_id, count(*) FILTER (WHERE lower(trim(status)) = 'demorado') / count(*)
+                                       AS sh FROM shipments GROUP BY depot_id))
+SELECT ch.territory_code, ch.rate AS churn, dl.delay, cov.score AS coverage,
+       CASE WHEN ch.rate IS NOT NULL THEN 0.4 * ch.rate + 0.3 * dl.delay + 0.3 * (1 - cov.score / 100) END AS risk,
+       CASE WHEN ch.rate IS NULL THEN 'no_data'
+            WHEN 0.4 * ch.rate + 0.3 * dl.delay + 0.3 * (1 - cov.score / 100) > 0.45 THEN 'high'
+            WHEN 0.4 * ch.rate + 0.3 * dl.delay + 0.3 * (1 - cov.score / 100) > 0.30 THEN 'medium' ELSE 'low' END AS level
+FROM ch LEFT JOIN cov USING (territory_code) CROSS JOIN dl
+"""
+
+EXPANSION_CANDIDATES_SQL = f"""WITH e AS ({EXPANSION_INDEX_SQL}),
+top AS (SELECT *, row_number() OVER (ORDER BY expansion_score DESC, territory_code) AS rank FROM e
+        WHERE priority = 'high'),
+city AS (SELECT territory_code, arg_min(name, (-population, place_id)) AS main_city FROM places GROUP BY territory_code),
+near AS (SELECT t.territory_code, min(2 * 6371.0 * asin(sqrt(least(1.0, greatest(0.0,
+                 power(sin(radians(f.lat - t.centroid_lat) / 2), 2) + cos(radians(t.centroid_lat)) * cos(radians(f.lat))
+                 * power(sin(radians(f.lon - t.centroid_lon) / 2), 2)))))) AS km
+         FROM territories t CROSS JOIN facilities f GROUP BY t.territory_code)
+SELECT CAST(rank AS INTEGER) AS rank, top.territory_code, expansion_score, city.main_city, near.km AS nearest_km,
+       near.km > 150 AS beyond_150
+FROM top LEFT JOIN city USING (territory_code) LEFT JOIN near USING (territory_code) WHERE rank <= 5
+"""
