@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from furrow.functions.columns import norm_status
 from furrow.operators import quality as op
 from furrow.operators.stats import profile
+from furrow.operators.staging import is_counted
 from furrow.plans.base import CURRENT_LINES_SQL, counted, current, tables
 
 # Primary and business keys checked per table.
@@ -113,8 +114,31 @@ def distribution_plausibility(spark: SparkSession, root: str) -> DataFrame:
     return op.distribution_plausibility(counted(tables(spark, root)))
 
 
+def _shared_current(t) -> DataFrame:
+    """Current sale lines materialised once for several checks.
+
+    Written to the shared checkpoint folder when the session names one (so
+    a lost executor does not force the dedupe to run again), else kept
+    with ``persist``; either way the dedupe shuffle runs once per audit.
+    """
+    cur = current(t)
+    if t.spark.conf.get("spark.checkpoint.dir", None):
+        return cur.checkpoint()
+    return cur.persist()
+
+
 def quality_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Every check as findings: (check, table_name, n_rows, n_bad, value, level)."""
+    """Every check as findings: (check, table_name, n_rows, n_bad, value, level).
+
+    The checks over current sale lines share one materialised copy of them.
+    """
+    t = tables(spark, root)
+    cur = _shared_current(t)
+    cnt = cur.filter(is_counted())
+    rules = op.check_rules(cur, op.sale_line_rules())
+    life = op.lifecycle_violations(cur, t["customers"])
+    outliers = op.outlier_rows(cur)
+    plaus = op.distribution_plausibility(cnt)
     parts = [
         key_duplicates(spark, root).select(
             F.concat(F.lit("key:"), "key_columns").alias("check"), "table_name", "n_rows",
@@ -126,24 +150,24 @@ def quality_audit(spark: SparkSession, root: str) -> DataFrame:
         null_shares(spark, root).select(
             F.concat(F.lit("nulls:"), "column_name").alias("check"), "table_name", "n_rows",
             F.col("n_null").alias("n_bad"), F.col("null_share").alias("value"), "level"),
-        rule_violations(spark, root).select(
+        rules.select(
             F.concat(F.lit("rule:"), "rule").alias("check"), F.lit("invoice_lines").alias("table_name"), "n_rows",
             "n_bad", F.col("share").alias("value"), "level"),
         dimension_coverage(spark, root).select(
             F.concat(F.lit("coverage:"), "dimension").alias("check"), F.col("dimension").alias("table_name"),
             F.col("members").alias("n_rows"), F.col("uncovered").alias("n_bad"),
             F.col("uncovered_share").alias("value"), "level"),
-        lifecycle_violations(spark, root).select(
+        life.select(
             F.concat(F.lit("lifecycle:"), "check_name").alias("check"), F.lit("invoice_lines").alias("table_name"),
             "n_rows", "n_bad", F.col("share").alias("value"), "level"),
-        outlier_rows(spark, root).groupBy("column_name").agg(F.count(F.lit(1)).alias("n_bad")).select(
+        outliers.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_bad")).select(
             F.concat(F.lit("outliers:"), "column_name").alias("check"), F.lit("invoice_lines").alias("table_name"),
             F.lit(None).cast("long").alias("n_rows"), "n_bad", F.lit(None).cast("double").alias("value"),
             F.when(F.col("n_bad") == 0, "OK").otherwise("WARN").alias("level")),
         geometry_validity(spark, root).select(
             F.concat(F.lit("geometry:"), "check_name").alias("check"), "table_name", "n_rows", "n_bad",
             F.lit(None).cast("double").alias("value"), "level"),
-        distribution_plausibility(spark, root).select(
+        plaus.select(
             F.concat(F.lit("plausibility:"), "check_name").alias("check"), F.lit("invoice_lines").alias("table_name"),
             F.lit(None).cast("long").alias("n_rows"), F.lit(None).cast("long").alias("n_bad"), "value", "level"),
     ]
