@@ -52,7 +52,8 @@ def rfm_segments(counted: DataFrame, as_of=None, tiles: int = 5) -> DataFrame:
     Quintiles are exact NTILEs over a total order (value, then customer id),
     computed with range-partitioned global ranks.
     """
-    base = rfm_base(counted, as_of)
+    # One row per customer, read by three rankings and the join back: kept rather than recomputed.
+    base = rfm_base(counted, as_of).persist()
     key = F.col("customer_id").asc()
     ids = ["customer_id"]
     rq = global_ntile(base.select("customer_id", "recency"), [F.col("recency").asc(), key], tiles, "_rq", ids)

@@ -232,7 +232,7 @@ def geometry_validity(territories: DataFrame, facilities: DataFrame, customers:
 
 def distribution_plausibility(counted: DataFrame) -> DataFrame:
     """Top-20% customer share, branch spread, seasonality, growth and margin, each against a pass band."""
-    cust = counted.groupBy("customer_id").agg(F.sum("total_local").cast("double").alias("_rev"))
+    cust = counted.groupBy("customer_id").agg(F.sum("total_local").cast("double").alias("_rev")).persist()
     # Scalar subquery: the number of top customers, at least one.
     k = cust.agg(F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) * 0.2))).scalar()
     ranked = global_order(cust, [F.col("_rev").desc(), F.col("customer_id").asc()], rank_col="_rank")

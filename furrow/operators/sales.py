@@ -58,6 +58,8 @@ def product_abc(products: DataFrame, counted: DataFrame, a_cut: float = 0.70, b_
     allp = allp.select("product_id", _money(F.col("_rev")).alias("revenue"), F.col("_rev").isNull().alias("_unsold"),
                        F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
                        F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"))
+    # One row per product, read several times by the ranking: kept rather than recomputed from the lines.
+    allp = allp.persist()
     total = counted.agg(F.sum("total_local")).scalar()
     ranked = global_order(allp, [F.col("revenue").desc(), F.col("product_id").asc()],
                           running={"_cum": F.col("revenue")}, rank_col="rank")
@@ -249,8 +251,9 @@ def seller_quarter_performance(current: DataFrame) -> DataFrame:
 
 def customer_pareto(counted: DataFrame) -> DataFrame:
     """Customers ranked by counted revenue with share, cumulative share, percentile and band."""
-    per = counted.groupBy("customer_id").agg(F.sum("total_local").cast(MONEY).alias("revenue"))
-    total = counted.agg(F.sum("total_local")).scalar()
+    # One row per customer, read several times by the ranking: kept rather than recomputed from the lines.
+    per = counted.groupBy("customer_id").agg(F.sum("total_local").cast(MONEY).alias("revenue")).persist()
+    total = per.agg(F.sum("revenue")).scalar()
     n = per.agg(F.count(F.lit(1))).scalar()
     ranked = global_order(per, [F.col("revenue").desc(), F.col("customer_id").asc()],
                           running={"_cum": F.col("revenue")}, rank_col="rank")
@@ -265,7 +268,7 @@ def customer_pareto(counted: DataFrame) -> DataFrame:
 def revenue_concentration(counted: DataFrame, top_n: int = 5, top_share: float = 0.2,
                           deciles: int = 10) -> DataFrame:
     """HHI, top-n share, top-share share and share per decile of customer revenue."""
-    per = counted.groupBy("customer_id").agg(F.sum("total_local").alias("revenue"))
+    per = counted.groupBy("customer_id").agg(F.sum("total_local").alias("revenue")).persist()
     total = per.agg(F.sum("revenue")).scalar()
     n = per.agg(F.count(F.lit(1))).scalar()
     ranked = global_order(per, [F.col("revenue").desc(), F.col("customer_id").asc()], rank_col="_r")
