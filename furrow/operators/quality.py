@@ -181,7 +181,7 @@ def outlier_rows(current: DataFrame, columns: Sequence[str] = ("quantity", "tota
             .select(key, "column_name", "value", "threshold"))
 
 
-def _ring_checks(boundary: Column) -> dict[str, Column]:
+def _ring_rules(boundary: Column) -> dict[str, Column]:
     parts_empty = (F.coalesce(F.size(boundary), F.lit(0)) <= 0) | F.exists(
         boundary, lambda part: F.coalesce(F.size(part), F.lit(0)) <= 0)
     open_ring = F.exists(boundary, lambda part: F.exists(
@@ -204,7 +204,7 @@ def _findings(df: DataFrame, table: str, checks: dict[str, Column], always_ok: S
     return long.select(F.lit(table).alias("table_name"), "check_name", "n_rows", "n_bad", level.alias("level"))
 
 
-def _point_checks(df: DataFrame, key: str, lat: str = "lat", lon: str = "lon") -> tuple[DataFrame, dict[str, Column]]:
+def _point_rules(df: DataFrame, key: str, lat: str = "lat", lon: str = "lon") -> tuple[DataFrame, dict[str, Column]]:
     dup_keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_kn")).filter("_kn > 1").select(key, F.lit(True).alias("_dup"))
     marked = df.join(dup_keys, key, "left")
     la, lo = F.col(lat), F.col(lon)
@@ -221,10 +221,10 @@ def geometry_validity(territories: DataFrame, facilities: DataFrame, customers:
     dup_codes = territories.groupBy("territory_code").agg(F.count(F.lit(1)).alias("_kn")).filter("_kn > 1").select(
         "territory_code", F.lit(True).alias("_dup"))
     terr = territories.join(dup_codes, "territory_code", "left")
-    tchecks = _ring_checks(F.col("boundary"))
+    tchecks = _ring_rules(F.col("boundary"))
     tchecks["duplicate_code"] = F.coalesce(F.col("_dup"), F.lit(False))
-    fac, fchecks = _point_checks(facilities, "facility_id")
-    cus, cchecks = _point_checks(customers, "customer_id")
+    fac, fchecks = _point_rules(facilities, "facility_id")
+    cus, cchecks = _point_rules(customers, "customer_id")
     return (_findings(terr, "territories", tchecks)
             .unionByName(_findings(fac, "facilities", fchecks))
             .unionByName(_findings(cus, "customers", cchecks, always_ok=["null_point"])))
