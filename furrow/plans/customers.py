@@ -207,3 +207,29 @@ SELECT 'recency_bin', CAST(CAST(floor(recency / 30) * 30 AS BIGINT) AS VARCHAR),
        CAST(sum(monetary) AS DECIMAL(28,2)), CAST(sum(monetary) AS DOUBLE) / CAST((SELECT sum(monetary) FROM rfm) AS DOUBLE)
 FROM rfm GROUP BY floor(recency / 30)
 """
+
+CHURN_FEATURES_SQL = f"""{_CTE},
+known AS (SELECT cnt.* FROM cnt JOIN customers USING (customer_id)),
+b AS (SELECT * FROM known WHERE sale_date <= DATE '2025-12-31'),
+l AS (SELECT b.*, p.category FROM b LEFT JOIN products p USING (product_id)),
+per AS (SELECT customer_id, CAST(DATE '2025-12-31' - max(sale_date) AS INTEGER) AS recency,
+               count(DISTINCT line_id) AS frequency, CAST(sum(total_local) AS DECIMAL(28,2)) AS monetary,
+               (DATE '2025-12-31' - min(sale_date)) / 365.25 AS tenure_years, count(DISTINCT invoice_no) AS inv,
+               avg(CAST(discount_pct AS DOUBLE)) AS mean_discount, sum(margin_local) AS m,
+               count(DISTINCT category) AS categories FROM l GROUP BY customer_id),
+cr AS (SELECT customer_id, category, sum(total_local) AS r FROM l WHERE category IS NOT NULL GROUP BY ALL),
+top AS (SELECT customer_id, arg_min(category, (-r, category)) AS top_category FROM cr GROUP BY customer_id),
+after AS (SELECT DISTINCT customer_id FROM known WHERE sale_date > DATE '2025-12-31'
+            AND sale_date <= DATE '2025-12-31' + INTERVAL 365 DAY),
+keys AS (SELECT k, min(territory_code) AS territory_code FROM (
+           SELECT territory_code, strip_accents(lower(trim(unnest(list_prepend(name, aliases))))) AS k FROM territories)
+         GROUP BY k)
+SELECT per.customer_id, recency, frequency, monetary, tenure_years,
+       CAST(monetary AS DOUBLE) / inv AS mean_ticket, mean_discount,
+       CASE WHEN monetary <> 0 THEN CAST(m AS DOUBLE) / CAST(monetary AS DOUBLE) END AS margin_ratio, categories,
+       top.top_category, keys.territory_code, c.tier,
+       CASE WHEN c.leave_year IS NOT NULL OR after.customer_id IS NULL THEN 1 ELSE 0 END AS label
+FROM per LEFT JOIN top USING (customer_id) LEFT JOIN after USING (customer_id)
+JOIN customers c ON c.customer_id = per.customer_id
+LEFT JOIN keys ON keys.k = strip_accents(lower(trim(c.territory_name)))
+"""

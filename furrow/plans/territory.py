@@ -344,3 +344,13 @@ SELECT CAST(rank AS INTEGER) AS rank, top.territory_code, expansion_score, city.
        near.km > 150 AS beyond_150
 FROM top LEFT JOIN city USING (territory_code) LEFT JOIN near USING (territory_code) WHERE rank <= 5
 """
+
+EXPANSION_RETURNS_SQL = f"""WITH c AS ({EXPANSION_CANDIDATES_SQL}), e AS ({EXPANSION_INDEX_SQL.replace(
+    "SELECT territory_code, gap, expansion_score, priority,", "SELECT territory_code, gap, expansion_score, priority, potential_mha,")}),
+r AS (SELECT c.territory_code, c.expansion_score, round((50 + 0.15 * c.nearest_km) * 1.2, 1) AS capex,
+             round(e.potential_mha * 180 * 0.6, 2) AS revenue FROM c JOIN e USING (territory_code))
+SELECT territory_code, capex, revenue, round(100.0 * revenue / capex, 1) AS roi_pct,
+       CASE WHEN revenue <> 0 THEN round(capex / revenue, 1) ELSE 99.0 END AS payback_years,
+       CASE WHEN expansion_score >= 62 THEN 'high' WHEN expansion_score >= 57 THEN 'medium' ELSE 'low' END AS priority
+FROM r
+"""
