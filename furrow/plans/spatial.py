@@ -331,3 +331,45 @@ SELECT f.facility_id, f.radius_km,
        (SELECT count(*) FROM n WHERE n.facility_id = f.facility_id AND n.km > n.radius_km) AS gap_customers
 FROM facilities f
 """
+
+# Reference SQL (DuckDB): even-odd containment over the ring edges of every boundary, edges included.
+TERRITORY_CONTAINMENT_SQL = f"""
+WITH cnt AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY ingested_at DESC)
+                                          AS rn FROM invoice_lines)
+             WHERE rn = 1 AND lower(trim(status)) IN ('facturada', 'entregada')),
+parts AS (SELECT territory_code, unnest(boundary) AS part, generate_subscripts(boundary, 1) AS p FROM territories),
+rings AS (SELECT territory_code, p, unnest(part) AS ring, generate_subscripts(part, 1) AS r FROM parts),
+edges AS (SELECT territory_code, p, r, ring[i - 1].lon AS ax, ring[i - 1].lat AS ay, ring[i].lon AS bx, ring[i].lat AS by_
+          FROM (SELECT *, unnest(range(2, len(ring) + 1)) AS i FROM rings)),
+own AS (SELECT customer_id, territory_name, lat, lon FROM customers WHERE lat IS NOT NULL AND lon IS NOT NULL),
+x AS (SELECT o.customer_id, e.territory_code, e.p, e.r,
+             sum(CASE WHEN (e.ay > o.lat) <> (e.by_ > o.lat)
+                       AND o.lon < e.ax + (o.lat - e.ay) * (e.bx - e.ax) / (e.by_ - e.ay) THEN 1 ELSE 0 END) AS crossings,
+             bool_or((e.bx - e.ax) * (o.lat - e.ay) - (e.by_ - e.ay) * (o.lon - e.ax) = 0
+                     AND o.lon BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx)
+                     AND o.lat BETWEEN least(e.ay, e.by_) AND greatest(e.ay, e.by_)) AS on_edge
+      FROM own o CROSS JOIN edges e GROUP BY ALL),
+partin AS (SELECT customer_id, territory_code, p FROM x GROUP BY ALL
+           HAVING sum(CASE WHEN crossings % 2 = 1 OR on_edge THEN 1 ELSE 0 END) % 2 = 1 OR bool_or(on_edge)),
+inside AS (SELECT DISTINCT customer_id, territory_code FROM partin),
+keys AS (SELECT k, min(territory_code) AS territory_code FROM (
+           SELECT territory_code, strip_accents(lower(trim(unnest(list_prepend(name, aliases))))) AS k FROM territories)
+         GROUP BY k),
+claimed AS (SELECT o.customer_id, keys.territory_code AS claimed FROM own o
+            LEFT JOIN keys ON keys.k = strip_accents(lower(trim(o.territory_name)))),
+rev AS (SELECT customer_id, sum(total_local) AS rev FROM cnt GROUP BY customer_id),
+per AS (SELECT i.territory_code, count(*) AS n, sum(rev.rev) AS rev,
+               count(*) FILTER (WHERE claimed.claimed IS DISTINCT FROM i.territory_code) AS mis
+        FROM inside i LEFT JOIN claimed USING (customer_id) LEFT JOIN rev USING (customer_id) GROUP BY ALL)
+SELECT t.territory_code, coalesce(per.n, 0) AS customers_inside, CAST(coalesce(per.rev, 0) AS DECIMAL(28,2)) AS revenue,
+       coalesce(per.mis, 0) AS mismatched
+FROM territories t LEFT JOIN per USING (territory_code)
+"""
+
+HOTSPOT_TERRITORIES_SQL = f"""
+WITH c AS ({TERRITORY_CONTAINMENT_SQL}),
+q AS (SELECT quantile_cont(customers_inside, 0.97) AS t FROM c WHERE customers_inside > 0)
+SELECT territory_code, customers_inside AS customers, q.t AS threshold,
+       coalesce(customers_inside > 0 AND customers_inside >= q.t, false) AS is_hotspot
+FROM c CROSS JOIN q
+"""

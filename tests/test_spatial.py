@@ -19,6 +19,8 @@ CASES = [
     ("geocode_addresses", spatial.GEOCODE_ADDRESSES_SQL, ["customer_id"]),
     ("place_search", spatial.PLACE_SEARCH_SQL, ["kind", "id"]),
     ("distance_bands", spatial.DISTANCE_BANDS_SQL, ["scope", "band"]),
+    ("territory_containment", spatial.TERRITORY_CONTAINMENT_SQL, ["territory_code"]),
+    ("hotspot_territories", spatial.HOTSPOT_TERRITORIES_SQL, ["territory_code"]),
 ]
 
 
