@@ -284,3 +284,23 @@ SELECT 'before_join' AS check_name, n AS n_rows, b_bad AS n_bad, b_cust AS custo
 UNION ALL
 SELECT 'after_leave', n, a_bad, a_cust, a_bad / n, CASE WHEN a_bad / n < 0.05 THEN 'OK' ELSE 'WARN' END FROM a
 """
+
+# Reference SQL (DuckDB) for reference columns without a parent row.
+_RELATIONS = [
+    ("invoice_lines", "customer_id", "customers", "(SELECT customer_id AS k FROM customers)"),
+    ("invoice_lines", "product_id", "products", "(SELECT product_id AS k FROM products)"),
+    ("invoice_lines", "seller_id", "sellers", "(SELECT seller_id AS k FROM sellers)"),
+    ("invoice_lines", "branch_id", "branches",
+     "(SELECT facility_id AS k FROM facilities WHERE lower(trim(kind)) = 'branch')"),
+    ("shipments", "customer_id", "customers", "(SELECT customer_id AS k FROM customers)"),
+    ("shipments", "depot_id", "depots", "(SELECT facility_id AS k FROM facilities WHERE lower(trim(kind)) = 'depot')"),
+    ("shipments", "dest_territory", "territories", "(SELECT territory_code AS k FROM territories)"),
+    ("purchase_lines", "provider_id", "providers", "(SELECT provider_id AS k FROM providers)"),
+    ("purchase_lines", "product_id", "products", "(SELECT product_id AS k FROM products)"),
+    ("stock_snapshots", "product_id", "products", "(SELECT product_id AS k FROM products)"),
+]
+ORPHAN_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}.{c}' AS child, '{parent}' AS parent, count(DISTINCT {c}) AS orphan_values, count(*) AS orphan_rows,
+           CASE WHEN count(DISTINCT {c}) = 0 THEN 'OK' ELSE 'ERR' END AS level
+        FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT k FROM {keys} WHERE k IS NOT NULL)"""
+    for t, c, parent, keys in _RELATIONS)

@@ -373,3 +373,44 @@ SELECT territory_code, customers_inside AS customers, q.t AS threshold,
        coalesce(customers_inside > 0 AND customers_inside >= q.t, false) AS is_hotspot
 FROM c CROSS JOIN q
 """
+
+# Reference SQL (DuckDB): facility to boundary distance (0 inside, else the closest point of any edge).
+_SITE_POLYGON_KM = f"""
+parts AS (SELECT territory_code, unnest(boundary) AS part, generate_subscripts(boundary, 1) AS p FROM territories),
+rings AS (SELECT territory_code, p, unnest(part) AS ring, generate_subscripts(part, 1) AS r FROM parts),
+edges AS (SELECT territory_code, p, r, ring[i - 1].lon AS ax, ring[i - 1].lat AS ay, ring[i].lon AS bx, ring[i].lat AS by_
+          FROM (SELECT *, unnest(range(2, len(ring) + 1)) AS i FROM rings)),
+ex AS (SELECT f.facility_id, e.*, f.lat AS py, f.lon AS px,
+              greatest(0.0, least(1.0, CASE WHEN (e.bx - e.ax) ^ 2 + (e.by_ - e.ay) ^ 2 > 0
+                   THEN ((f.lon - e.ax) * (e.bx - e.ax) + (f.lat - e.ay) * (e.by_ - e.ay))
+                        / ((e.bx - e.ax) ^ 2 + (e.by_ - e.ay) ^ 2) ELSE 0 END)) AS t
+       FROM facilities f CROSS JOIN edges e),
+ek AS (SELECT facility_id, territory_code, p, r, px, py, ax, ay, bx, by_,
+              {_HAVERSINE.format(lat1="py", lon1="px", lat2="ay + t * (by_ - ay)", lon2="ax + t * (bx - ax)")} AS km
+       FROM ex),
+x AS (SELECT facility_id, territory_code, p, r, min(km) AS km,
+             sum(CASE WHEN (ay > py) <> (by_ > py) AND px < ax + (py - ay) * (bx - ax) / (by_ - ay) THEN 1 ELSE 0 END)
+               AS crossings,
+             bool_or((bx - ax) * (py - ay) - (by_ - ay) * (px - ax) = 0 AND px BETWEEN least(ax, bx) AND greatest(ax, bx)
+                     AND py BETWEEN least(ay, by_) AND greatest(ay, by_)) AS on_edge
+      FROM ek GROUP BY ALL),
+pin AS (SELECT facility_id, territory_code, p,
+               sum(CASE WHEN crossings % 2 = 1 OR on_edge THEN 1 ELSE 0 END) % 2 = 1 OR bool_or(on_edge) AS inside
+        FROM x GROUP BY ALL),
+fd AS (SELECT x.facility_id, x.territory_code,
+              CASE WHEN bool_or(pin.inside) THEN 0.0 ELSE min(x.km) END AS km
+       FROM x JOIN pin USING (facility_id, territory_code, p) GROUP BY ALL)
+"""
+
+TERRITORIES_BEYOND_REACH_SQL = f"""WITH {_SITE_POLYGON_KM}
+SELECT territory_code, arg_min(facility_id, (km, facility_id)) AS nearest_facility, min(km) AS nearest_km,
+       count(*) FILTER (WHERE km <= 150) AS facilities_within, count(*) FILTER (WHERE km <= 150) = 0 AS beyond_reach
+FROM fd GROUP BY territory_code
+"""
+
+SHARED_TERRITORIES_SQL = f"""WITH {_SITE_POLYGON_KM},
+touch AS (SELECT facility_id, territory_code FROM fd WHERE km <= 50)
+SELECT a.territory_code AS territory_a, b.territory_code AS territory_b, count(*) AS shared
+FROM touch a JOIN touch b ON a.facility_id = b.facility_id AND a.territory_code < b.territory_code
+GROUP BY ALL ORDER BY shared DESC, territory_a, territory_b LIMIT 20
+"""

@@ -78,3 +78,16 @@ def test_nearest_by_rings_equals_broadcast(spark, sf001):
     a = op.nearest_sites(pts, fac, k=3).select("customer_id", "rank", "facility_id").collect()
     b = op.nearest_sites(pts, fac, k=3, max_broadcast=0).select("customer_id", "rank", "facility_id").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_boundary_reach_and_orphans_match_sql(spark, sf001):
+    from furrow.plans import quality
+    assert assert_same(spatial.territories_beyond_reach(spark, sf001), duck(sf001),
+                       spatial.TERRITORIES_BEYOND_REACH_SQL, ["territory_code"]) == 24
+    assert assert_same(quality.orphan_keys(spark, sf001), duck(sf001), quality.ORPHAN_KEYS_SQL, ["child", "parent"]) == 10
+
+
+def test_shared_territories_match_sql_at_a_wider_reach(spark, sf001):
+    got = spatial.shared_territories(spark, sf001, touch_km=150.0)
+    sql = spatial.SHARED_TERRITORIES_SQL.replace("WHERE km <= 50", "WHERE km <= 150.0")
+    assert assert_same(got, duck(sf001), sql, ["territory_a", "territory_b"]) > 0
