@@ -72,3 +72,19 @@ SELECT category, month, revenue, CAST(trend AS INTEGER) AS trend,
        CASE WHEN lag(r, 13) OVER w <> 0 THEN lag(r, 1) OVER w / lag(r, 13) OVER w END AS ratio_1_13
 FROM f WINDOW w AS (PARTITION BY category ORDER BY month)
 """
+
+CROSS_SELL_SQL = f"""
+WITH rules AS ({ASSOCIATION_RULES_SQL}),
+counted AS ({CURRENT_COUNTED_SQL}),
+kept AS (SELECT antecedent, consequent, confidence * lift AS s FROM (
+           SELECT *, row_number() OVER (PARTITION BY antecedent ORDER BY lift DESC, consequent) AS rn FROM rules)
+         WHERE rn <= 10),
+owned AS (SELECT DISTINCT customer_id, product_id FROM counted),
+cand AS (SELECT o.customer_id, k.consequent AS product_id, max(k.s) AS score
+         FROM owned o JOIN kept k ON k.antecedent = o.product_id
+         WHERE NOT EXISTS (SELECT 1 FROM owned x WHERE x.customer_id = o.customer_id AND x.product_id = k.consequent)
+         GROUP BY ALL)
+SELECT customer_id, CAST(rank AS INTEGER) AS rank, product_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS rank FROM cand)
+WHERE rank <= 5
+""".replace("WITH rules AS (\nWITH counted AS", "WITH rules AS (WITH counted AS")

@@ -304,3 +304,42 @@ ORPHAN_KEYS_SQL = " UNION ALL ".join(
            CASE WHEN count(DISTINCT {c}) = 0 THEN 'OK' ELSE 'ERR' END AS level
         FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT k FROM {keys} WHERE k IS NOT NULL)"""
     for t, c, parent, keys in _RELATIONS)
+
+# Reference SQL (DuckDB) for boundary, point and key checks of the geometry tables.
+_GEOMETRY_COUNTS_SQL = """
+WITH rings AS (SELECT territory_code, unnest(part) AS ring FROM (SELECT territory_code, unnest(boundary) AS part
+                                                                 FROM territories)),
+tr AS (SELECT t.territory_code,
+              len(t.boundary) = 0 OR list_bool_or(list_transform(t.boundary, lambda p: len(p) = 0)) AS empty_boundary,
+              coalesce((SELECT bool_or(len(ring) > 0 AND (ring[1].lon <> ring[len(ring)].lon
+                                                           OR ring[1].lat <> ring[len(ring)].lat))
+                        FROM rings r WHERE r.territory_code = t.territory_code), false) AS open_ring,
+              coalesce((SELECT bool_or(len(ring) < 4) FROM rings r WHERE r.territory_code = t.territory_code), false)
+                AS short_ring,
+              coalesce((SELECT bool_or(list_bool_or(list_transform(ring, lambda v: abs(v.lon) > 180 OR abs(v.lat) > 90
+                                                                      OR v.lon IS NULL OR v.lat IS NULL)))
+                        FROM rings r WHERE r.territory_code = t.territory_code), false) AS bad_coordinate,
+              count(*) OVER (PARTITION BY t.territory_code) > 1 AS duplicate_code
+       FROM territories t),
+f AS (SELECT lat IS NULL OR lon IS NULL AS null_point, abs(lat) > 90 OR abs(lon) > 180 AS bad_coordinate,
+             count(*) OVER (PARTITION BY facility_id) > 1 AS duplicate_key FROM facilities),
+c AS (SELECT lat IS NULL OR lon IS NULL AS null_point, abs(lat) > 90 OR abs(lon) > 180 AS bad_coordinate,
+             count(*) OVER (PARTITION BY customer_id) > 1 AS duplicate_key FROM customers)
+SELECT 'territories' AS table_name, 'empty_boundary' AS check_name, count(*) AS n_rows,
+       count(*) FILTER (WHERE empty_boundary) AS n_bad FROM tr
+UNION ALL SELECT 'territories', 'open_ring', count(*), count(*) FILTER (WHERE open_ring) FROM tr
+UNION ALL SELECT 'territories', 'short_ring', count(*), count(*) FILTER (WHERE short_ring) FROM tr
+UNION ALL SELECT 'territories', 'bad_coordinate', count(*), count(*) FILTER (WHERE bad_coordinate) FROM tr
+UNION ALL SELECT 'territories', 'duplicate_code', count(*), count(*) FILTER (WHERE duplicate_code) FROM tr
+UNION ALL SELECT 'facilities', 'null_point', count(*), count(*) FILTER (WHERE null_point) FROM f
+UNION ALL SELECT 'facilities', 'bad_coordinate', count(*), count(*) FILTER (WHERE bad_coordinate) FROM f
+UNION ALL SELECT 'facilities', 'duplicate_key', count(*), count(*) FILTER (WHERE duplicate_key) FROM f
+UNION ALL SELECT 'customers', 'null_point', count(*), count(*) FILTER (WHERE null_point) FROM c
+UNION ALL SELECT 'customers', 'bad_coordinate', count(*), count(*) FILTER (WHERE bad_coordinate) FROM c
+UNION ALL SELECT 'customers', 'duplicate_key', count(*), count(*) FILTER (WHERE duplicate_key) FROM c
+"""
+GEOMETRY_VALIDITY_SQL = f"""
+SELECT table_name, check_name, n_rows, n_bad,
+       CASE WHEN n_bad = 0 OR (table_name = 'customers' AND check_name = 'null_point') THEN 'OK' ELSE 'ERR' END AS level
+FROM ({_GEOMETRY_COUNTS_SQL})
+"""
