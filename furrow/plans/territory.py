@@ -9,6 +9,7 @@ from furrow.functions.columns import norm_status
 from furrow.operators import logistics as lg
 from furrow.operators import territory as op
 from furrow.plans.base import COUNTED_LINES_SQL, counted, tables
+from furrow.plans.logistics import FREIGHT_RATES_SQL
 
 
 def _ct(t) -> DataFrame:
@@ -354,3 +355,17 @@ SELECT territory_code, capex, revenue, round(100.0 * revenue / capex, 1) AS roi_
        CASE WHEN expansion_score >= 62 THEN 'high' WHEN expansion_score >= 57 THEN 'medium' ELSE 'low' END AS priority
 FROM r
 """
+
+EXPANSION_IMPACT_SQL = f"""WITH c AS ({EXPANSION_CANDIDATES_SQL}), e AS ({EXPANSION_INDEX_SQL.replace(
+    "SELECT territory_code, gap, expansion_score, priority,",
+    "SELECT territory_code, gap, expansion_score, priority, potential_mha, active,")}),
+fr AS ({FREIGHT_RATES_SQL}),
+rate AS (SELECT max(overall_cost_per_km) AS r FROM fr),
+yrs AS (SELECT count(DISTINCT year(dispatch_date)) AS y FROM shipments),
+sh AS (SELECT dest_territory AS territory_code, count(*) AS n FROM shipments GROUP BY ALL)
+SELECT c.territory_code, c.nearest_km AS km_saved, c.nearest_km / 60 AS hours_saved,
+       25 * least(c.nearest_km / 700, 1) AS points_gained,
+       CASE WHEN e.active > 0 THEN e.gap * (e.active / e.potential_mha) ELSE e.gap END AS new_customers,
+       coalesce(sh.n, 0) / yrs.y AS yearly_shipments, c.nearest_km * rate.r * coalesce(sh.n, 0) / yrs.y AS yearly_saving
+FROM c JOIN e USING (territory_code) LEFT JOIN sh USING (territory_code) CROSS JOIN rate CROSS JOIN yrs
+"""
