@@ -343,3 +343,28 @@ SELECT table_name, check_name, n_rows, n_bad,
        CASE WHEN n_bad = 0 OR (table_name = 'customers' AND check_name = 'null_point') THEN 'OK' ELSE 'ERR' END AS level
 FROM ({_GEOMETRY_COUNTS_SQL})
 """
+
+# Reference SQL (DuckDB) for the plausibility checks over counted current lines.
+DISTRIBUTION_PLAUSIBILITY_SQL = f"""
+WITH cnt AS (SELECT * FROM ({CURRENT_LINES_SQL}) WHERE lower(trim(status)) IN ('facturada', 'entregada')),
+cust AS (SELECT customer_id, CAST(sum(total_local) AS DOUBLE) AS r FROM cnt GROUP BY customer_id),
+rk AS (SELECT *, row_number() OVER (ORDER BY r DESC, customer_id) AS k, count(*) OVER () AS n FROM cust),
+br AS (SELECT CAST(sum(total_local) AS DOUBLE) AS r FROM cnt GROUP BY branch_id),
+ym AS (SELECT year(sale_date) AS y, month(sale_date) AS m, CAST(sum(total_local) AS DOUBLE) AS r FROM cnt GROUP BY ALL),
+mm AS (SELECT m, avg(r) AS r FROM ym GROUP BY m),
+yy AS (SELECT y, sum(r) AS r FROM ym GROUP BY y HAVING count(*) = 12),
+v AS (
+  SELECT 'top20_share' AS check_name,
+         sum(r) FILTER (WHERE k <= greatest(1, floor(0.2 * n))) / sum(r) AS value FROM rk
+  UNION ALL SELECT 'branch_cv', stddev_samp(r) / avg(r) FROM br
+  UNION ALL SELECT 'peak_trough', max(r) / min(r) FROM mm
+  UNION ALL SELECT 'cagr', CASE WHEN max(y) > min(y) AND arg_min(r, y) > 0
+                               THEN power(arg_max(r, y) / arg_min(r, y), 1.0 / (max(y) - min(y))) - 1 END FROM yy
+  UNION ALL SELECT 'mean_margin', CAST(sum(margin_local) AS DOUBLE)
+                                  / CAST(sum(total_local) FILTER (WHERE margin_local IS NOT NULL) AS DOUBLE) FROM cnt)
+SELECT check_name, value,
+       CASE WHEN (check_name = 'top20_share' AND value BETWEEN 0.65 AND 0.90) OR (check_name = 'branch_cv' AND value > 0.15)
+              OR (check_name = 'peak_trough' AND value > 1.2) OR (check_name = 'cagr' AND value BETWEEN 0.03 AND 0.25)
+              OR (check_name = 'mean_margin' AND value BETWEEN 0.10 AND 0.40) THEN 'OK' ELSE 'WARN' END AS level
+FROM v
+"""

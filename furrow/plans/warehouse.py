@@ -78,3 +78,16 @@ def spatial_analytics_export(spark: SparkSession, root: str) -> DataFrame:
         rows.append((name, spark.read.json(path).count(), path))
     return spark.createDataFrame(rows, "document string, rows bigint, path string").select(
         "document", "rows", F.col("path"))
+
+
+# Reference SQL (DuckDB): the merged table holds the latest arrival of every line.
+SALES_UPSERT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY ingested_at DESC) AS rn FROM invoice_lines) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB): the rows a first append after the default high-water mark adds.
+SALES_INCREMENTAL_APPEND_SQL = """
+SELECT DISTINCT line_id, sale_date, customer_id, product_id, total_local, status, ingested_at
+FROM invoice_lines WHERE sale_date > DATE '2025-12-31'
+"""
