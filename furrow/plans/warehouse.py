@@ -91,3 +91,20 @@ SALES_INCREMENTAL_APPEND_SQL = """
 SELECT DISTINCT line_id, sale_date, customer_id, product_id, total_local, status, ingested_at
 FROM invoice_lines WHERE sale_date > DATE '2025-12-31'
 """
+
+# Reference SQL (DuckDB) for the load report: repeats and older arrivals removed, then the gate rules.
+_OTHER_TABLES = ["territories", "places", "facilities", "sellers", "providers", "fx_quotes", "products", "customers",
+                 "shipments", "purchase_lines", "stock_snapshots"]
+WAREHOUSE_LOAD_SQL = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, count(*) AS rows_read, count(*) AS rows_written, 0 AS rows_quarantined, "
+     f"0 AS duplicates_removed FROM {t}" for t in _OTHER_TABLES] + ["""
+SELECT 'invoice_lines', (SELECT count(*) FROM invoice_lines),
+       count(*) FILTER (WHERE NOT bad), count(*) FILTER (WHERE bad),
+       (SELECT count(*) FROM invoice_lines) - count(*)
+FROM (SELECT l.*, (quantity <= 0 OR trim(l.customer_id) NOT IN (SELECT trim(customer_id) FROM customers)
+                   OR trim(l.product_id) NOT IN (SELECT trim(product_id) FROM products)
+                   OR coalesce(abs(total_local - quantity * unit_price_local * (1 - discount_pct))
+                               > 0.01 * abs(quantity * unit_price_local * (1 - discount_pct)), false)) AS bad
+      FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY ingested_at DESC) AS rn
+                                        FROM (SELECT DISTINCT * FROM invoice_lines)) WHERE rn = 1) l)
+"""])
