@@ -3,16 +3,20 @@
 Tables are plain Parquet folders, so the persistent structures here are
 built from operations that are safe to repeat:
 
-* the load writes every table to its own folder in overwrite mode and reads
-  the written counts back to reconcile them with its report;
-* the keyed merge is a merge-on-read table: each arrival batch is written to
-  its own ``batch=<id>`` partition (overwriting only that partition, so a
-  re-run of a batch replaces itself), a ``_applied/<id>`` marker is written
-  after the data, and the current state is the latest arrival per key over
-  all batches. A stopped run resumes by skipping batches with a marker;
-* the incremental append keeps its high-water mark (the greatest sale date
-  loaded) in a one-row table beside the target and only appends rows after
-  it.
+* the load writes every table to its own new folder and reads the written
+  counts back to reconcile them with its report;
+* the keyed merge is a merge-on-read table: each attempt at an arrival
+  batch is appended under its own ``batch=<id>/attempt=<uuid>`` folder and
+  then recorded in a ``_commits`` table. Readers use one committed attempt
+  per batch, so a stopped attempt leaves files nobody reads and a rerun adds
+  a new attempt instead of deleting anything. The current state is the
+  latest arrival per key over the committed batches, and a run skips the
+  batches already committed;
+* the incremental append records each run's high-water mark (the greatest
+  sale date loaded) as a new row beside the target and only appends rows
+  after the greatest recorded mark.
+
+Nothing here deletes or replaces files.
 """
 
 from __future__ import annotations
@@ -41,10 +45,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([(1,)], "done int").coalesce(1).write.mode("overwrite").parquet(path)
-
-
 def quarantine_rules(lines: DataFrame, customers: DataFrame, products: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Sale lines with ``failed_rule``: the first broken rule, null for lines that pass.
 
@@ -81,16 +81,16 @@ def load_warehouse(spark: SparkSession, source_root: str, target: str) -> DataFr
             latest = distinct.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
             checked = quarantine_rules(latest, trim_text(read_table(spark, source_root, "customers")),
                                        trim_text(read_table(spark, source_root, "products"))).cache()
-            checked.filter(F.col("failed_rule").isNotNull()).write.mode("overwrite").parquet(
+            checked.filter(F.col("failed_rule").isNotNull()).write.mode("errorifexists").parquet(
                 os.path.join(target, "quarantine", name))
-            checked.filter(F.col("failed_rule").isNull()).drop("failed_rule").write.mode("overwrite").parquet(path)
+            checked.filter(F.col("failed_rule").isNull()).drop("failed_rule").write.mode("errorifexists").parquet(path)
             n_read = raw.count()
             n_kept = latest.count()
             n_quar = spark.read.parquet(os.path.join(target, "quarantine", name)).count()
             checked.unpersist()
             dup = n_read - n_kept
         else:
-            clean.write.mode("overwrite").parquet(path)
+            clean.write.mode("errorifexists").parquet(path)
             n_read, n_quar, dup = raw.count(), 0, 0
         n_written = spark.read.parquet(path).count()
         if n_read != n_written + n_quar + dup:
@@ -107,25 +107,37 @@ def arrival_batches(lines: DataFrame, granularity: str = "month") -> list[str]:
     return [r["b"] for r in ids if r["b"] is not None]
 
 
+def committed_attempts(spark: SparkSession, target: str) -> DataFrame:
+    """(batch, attempt): one committed attempt per batch (the smallest id when a batch was committed twice)."""
+    path = os.path.join(target, "_commits")
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "batch string, attempt string")
+    commits = spark.read.schema("batch string, attempt string").parquet(path)
+    return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+
 def upsert_batches(lines: DataFrame, target: str, granularity: str = "month", key: str = "line_id",
                    order: str = "ingested_at") -> DataFrame:
     """Apply arrival batches to a merge-on-read table at ``target``; returns the current state.
 
-    Batches already marked applied are skipped, so a stopped run resumes
-    where it stopped; re-applying a batch overwrites its own partition only.
+    Batches already committed are skipped, so a stopped run resumes where it
+    stopped; a batch whose attempt was cut short gets a new attempt.
     """
     spark = lines.sparkSession
     fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}[granularity]
     tagged = lines.withColumn("batch", F.date_format(order, fmt))
+    done = {r["batch"] for r in committed_attempts(spark, target).collect()}
     for b in arrival_batches(lines, granularity):
-        marker = os.path.join(target, "_applied", b)
-        if _exists(spark, marker):
+        if b in done:
             continue
-        batch = tagged.filter(F.col("batch") == b).dropDuplicates()
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(os.path.join(target, "log")))
-        _touch(spark, marker)
-    return current_state(spark.read.schema(tagged.schema).parquet(os.path.join(target, "log")), key, order)
+        attempt = uuid.uuid4().hex
+        batch = tagged.filter(F.col("batch") == b).dropDuplicates().withColumn("attempt", F.lit(attempt))
+        batch.write.mode("append").partitionBy("batch", "attempt").parquet(os.path.join(target, "log"))
+        spark.createDataFrame([(b, attempt)], "batch string, attempt string").coalesce(1).write.mode(
+            "append").parquet(os.path.join(target, "_commits"))
+    log = spark.read.schema(tagged.schema.add("attempt", "string")).parquet(os.path.join(target, "log"))
+    live = log.join(F.broadcast(committed_attempts(spark, target)), ["batch", "attempt"], "left_semi")
+    return current_state(live.drop("attempt"), key, order)
 
 
 def current_state(log: DataFrame, key: str = "line_id", order: str = "ingested_at") -> DataFrame:
@@ -142,20 +154,16 @@ def append_incremental(source: DataFrame, target: str, initial_cutoff: str, date
     """
     spark = source.sparkSession
     mark_path = os.path.join(target, "_high_water")
-    if _exists(spark, mark_path):
-        cutoff = spark.read.parquet(mark_path).first()["mark"]
-    else:
-        cutoff = F.to_date(F.lit(initial_cutoff))
-    cut = cutoff if isinstance(cutoff, F.Column) else F.lit(cutoff)
+    cutoff = spark.read.schema("mark date").parquet(mark_path).agg(F.max("mark")).first()[0] \
+        if _exists(spark, mark_path) else None
+    cut = F.lit(cutoff) if cutoff is not None else F.to_date(F.lit(initial_cutoff))
     fresh = source.filter(F.col(date_col) > cut).dropDuplicates()
     run = uuid.uuid4().hex
     fresh.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(os.path.join(target, "data"))
     appended = spark.read.schema(fresh.schema.add("run", "string")).parquet(os.path.join(target, "data")).filter(
         F.col("run") == run).drop("run")
     new_mark = appended.agg(F.max(date_col).alias("mark")).first()["mark"]
-    if new_mark is not None:
-        spark.createDataFrame([(new_mark,)], "mark date").coalesce(1).write.mode("overwrite").parquet(mark_path)
-    elif not _exists(spark, mark_path):
-        spark.createDataFrame([(None,)], "mark date").select(cut.cast("date").alias("mark")).coalesce(1) \
-            .write.mode("overwrite").parquet(mark_path)
+    mark = spark.createDataFrame([(new_mark,)], "mark date") if new_mark is not None else \
+        spark.createDataFrame([(None,)], "mark date").select(cut.cast("date").alias("mark"))
+    mark.coalesce(1).write.mode("append").parquet(mark_path)
     return appended

@@ -51,7 +51,10 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a job's side outputs (metrics, importances, saved models).
+    """A new folder for one run of a job's side outputs (metrics, importances, saved models).
+
+    Every call returns ``<root>/<name>/<run id>``, so a run never replaces
+    what an earlier run wrote.
 
     ``furrow.output.dir`` names the shared root on a cluster; without it the
     outputs go under the shared checkpoint folder. Only when neither is set
@@ -68,4 +71,6 @@ def output_dir(spark: SparkSession, name: str) -> str:
         else:
             root = tempfile.mkdtemp(prefix="furrow-output-")
             spark.conf.set("furrow.output.dir", root)
-    return root.rstrip("/") + "/" + name
+    import uuid
+
+    return root.rstrip("/") + "/" + name + "/" + uuid.uuid4().hex

@@ -164,7 +164,7 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: Iterable[str] | None = None, fmt: str = "parquet") -> None:
     """Write one table; ``partition_by`` lets later scans prune by period."""
     writer = df.write.mode(mode).format(fmt)
@@ -173,7 +173,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.save(path)
 
 
-def write_tables(tables: dict[str, DataFrame], target: str, mode: str = "overwrite",
+def write_tables(tables: dict[str, DataFrame], target: str, mode: str = "errorifexists",
                  partition_by: dict[str, list[str]] | None = None) -> list[str]:
     """Write tables under ``target``, dimensions before facts; returns the order used."""
     order = [n for n in DIMENSIONS if n in tables] + [n for n in FACTS if n in tables]
@@ -185,16 +185,16 @@ def write_tables(tables: dict[str, DataFrame], target: str, mode: str = "overwri
 
 
 def export_results(df: DataFrame, path: str, fmt: str = "json",
-                   geometry: tuple[str, str] | None = None) -> None:
+                   geometry: tuple[str, str] | None = None, mode: str = "errorifexists") -> None:
     """Write a result as JSON records, CSV or GeoJSON features (one per line).
 
     For ``geojson`` pass ``geometry=(lat_col, lon_col)``: each row becomes a
     Feature with a Point geometry and the other columns as properties.
     """
     if fmt == "json":
-        df.write.mode("overwrite").json(path)
+        df.write.mode(mode).json(path)
     elif fmt == "csv":
-        df.write.mode("overwrite").option("header", True).csv(path)
+        df.write.mode(mode).option("header", True).csv(path)
     elif fmt == "geojson":
         if geometry is None:
             raise ValueError("geojson export needs geometry=(lat_col, lon_col)")
@@ -205,7 +205,7 @@ def export_results(df: DataFrame, path: str, fmt: str = "json",
             F.struct(F.lit("Point").alias("type"),
                      F.array(F.col(lon), F.col(lat)).alias("coordinates")).alias("geometry"),
             F.struct(*props).alias("properties")))
-        df.select(feature.alias("value")).write.mode("overwrite").text(path)
+        df.select(feature.alias("value")).write.mode(mode).text(path)
     else:
         raise ValueError(f"unknown format {fmt!r}")
 

@@ -7,20 +7,22 @@ on how rows are grouped into micro-batches. Re-sent lines replace their
 earlier state, which a streaming aggregate cannot retract, so each
 micro-batch (``foreachBatch``):
 
-1. writes its kept rows to ``state/batch=<id>`` and its late-row counts to
-   ``late/batch=<id>``, overwriting only that batch's partition, so a batch
-   replayed after a failure replaces itself instead of counting twice;
-2. recomputes the days it touched from the latest state of every line and
-   writes them to ``days/batch=<id>``.
-
-The query's checkpoint records which files each batch consumed, so a
-stopped stream resumes with the next batch. The final table is the newest
-version of every day.
+1. appends its kept rows, its late-row counts and the recomputed days it
+   touched under ``batch=<id>/attempt=<uuid>`` folders of ``state``,
+   ``late`` and ``days``;
+2. then records (batch, attempt) in ``_commits``.
+
+Readers use one committed attempt per batch, so a batch replayed after a
+failure adds a new attempt instead of counting twice, and nothing is ever
+deleted. The query's checkpoint records which files each batch consumed,
+so a stopped stream resumes with the next batch. The final table is the
+newest version of every day.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,24 +56,47 @@ def _day_totals(latest: DataFrame) -> DataFrame:
         F.sum("total_local").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("lines"))
 
 
+def _committed(spark: SparkSession, target: str) -> DataFrame:
+    """(batch, attempt): one committed attempt per micro-batch."""
+    path = os.path.join(target, "_commits")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], "batch long, attempt string")
+    return (spark.read.schema("batch long, attempt string").parquet(path)
+            .groupBy("batch").agg(F.min("attempt").alias("attempt")))
+
+
+def _read_committed(spark: SparkSession, target: str, name: str, schema) -> DataFrame:
+    df = spark.read.schema(schema).parquet(os.path.join(target, name))
+    return df.join(F.broadcast(_committed(spark, target)), ["batch", "attempt"], "left_semi")
+
+
+def _append(df: DataFrame, target: str, name: str) -> None:
+    df.write.mode("append").partitionBy("batch", "attempt").parquet(os.path.join(target, name))
+
+
 def _batch_writer(target: str, late_days: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         late = is_late(late_days)
-        tagged = batch.withColumn("batch", F.lit(int(batch_id)))
-        (tagged.filter(~late).dropDuplicates().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(os.path.join(target, "state")))
-        (tagged.filter(late).groupBy("sale_date", "branch_id", "batch").agg(F.count(F.lit(1)).alias("late"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(os.path.join(target, "late")))
+        attempt = uuid.uuid4().hex
+        tagged = batch.withColumn("batch", F.lit(int(batch_id)).cast("long")).withColumn("attempt", F.lit(attempt))
+        kept = tagged.filter(~late).dropDuplicates()
+        _append(kept, target, "state")
+        _append(tagged.filter(late).groupBy("sale_date", "branch_id", "batch", "attempt").agg(
+            F.count(F.lit(1)).alias("late")), target, "late")
         touched = batch.filter(~late).select("sale_date", "branch_id").distinct()
         # Only the touched days are recomputed: every arrival of a line carries the line's own sale
         # day and branch, so the lines of those days hold all the rows their latest state needs.
-        state = spark.read.parquet(os.path.join(target, "state")).drop("batch")
+        earlier = _read_committed(spark, target, "state", kept.schema)
+        state = earlier.unionByName(kept).drop("batch", "attempt")
         relevant = state.join(F.broadcast(touched), ["sale_date", "branch_id"], "left_semi")
-        days = _day_totals(_latest(relevant)).withColumn("batch", F.lit(int(batch_id)))
-        (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(os.path.join(target, "days")))
+        days = (_day_totals(_latest(relevant)).withColumn("batch", F.lit(int(batch_id)).cast("long"))
+                .withColumn("attempt", F.lit(attempt)))
+        _append(days, target, "days")
+        spark.createDataFrame([(int(batch_id), attempt)], "batch long, attempt string").coalesce(1).write.mode(
+            "append").parquet(os.path.join(target, "_commits"))
     return write
 
 
@@ -96,12 +121,12 @@ def run_live_revenue(spark: SparkSession, source: str, target: str, late_days: i
 
 def live_revenue_table(spark: SparkSession, target: str) -> DataFrame:
     """(sale_date, branch_id, revenue, lines, late_dropped): the newest version of every day."""
-    days_schema = "sale_date date, branch_id int, revenue decimal(28,2), lines long, batch int"
-    late_schema = "sale_date date, branch_id int, late long, batch int"
-    days = spark.read.schema(days_schema).parquet(os.path.join(target, "days"))
+    days_schema = "sale_date date, branch_id int, revenue decimal(28,2), lines long, batch long, attempt string"
+    late_schema = "sale_date date, branch_id int, late long, batch long, attempt string"
+    days = _read_committed(spark, target, "days", days_schema)
     w = Window.partitionBy("sale_date", "branch_id").orderBy(F.col("batch").desc())
-    newest = days.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n", "batch")
-    late = spark.read.schema(late_schema).parquet(os.path.join(target, "late")).groupBy("sale_date", "branch_id").agg(
+    newest = days.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n", "batch", "attempt")
+    late = _read_committed(spark, target, "late", late_schema).groupBy("sale_date", "branch_id").agg(
         F.sum("late").alias("_late"))
     j = newest.join(late, ["sale_date", "branch_id"], "full")
     return j.select("sale_date", "branch_id", F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"),

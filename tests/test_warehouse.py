@@ -25,11 +25,24 @@ def test_upsert_is_latest_arrival_and_rerun_safe(spark, sf001):
     first = op.upsert_batches(lines, target, "year")
     assert_same(first, duck(sf001), LATEST_SQL, ["line_id"])
     before = first.orderBy("line_id").collect()
-    # Forget one batch's marker: the rerun rewrites that batch only and the state is unchanged.
-    markers = sorted(os.listdir(os.path.join(target, "_applied")))
-    os.rename(os.path.join(target, "_applied", markers[-1]), os.path.join(target, f"_removed_{markers[-1]}"))
+    # A second run finds every batch committed and adds nothing.
     again = op.upsert_batches(lines, target, "year")
     assert again.orderBy("line_id").collect() == before
+    assert op.committed_attempts(spark, target).count() == len(op.arrival_batches(lines, "year"))
+
+
+def test_upsert_resumes_after_a_stop(spark, sf001):
+    lines = tables(spark, sf001)["invoice_lines"]
+    target = tempfile.mkdtemp(prefix="upsert-resume-")
+    years = op.arrival_batches(lines, "year")
+    # A run that stopped after the early batches, plus a cut-short attempt of the next batch
+    # (files written, no commit): made-up leftovers the resumed run must ignore.
+    op.upsert_batches(lines.filter(F.year("ingested_at") < int(years[2])), target, "year")
+    stray = lines.filter(F.year("ingested_at") == int(years[2])).withColumn("total_local", F.lit(0).cast("decimal(18,2)"))
+    (stray.withColumn("batch", F.lit(years[2])).withColumn("attempt", F.lit("stopped"))
+     .write.mode("append").partitionBy("batch", "attempt").parquet(os.path.join(target, "log")))
+    resumed = op.upsert_batches(lines, target, "year")
+    assert_same(resumed, duck(sf001), LATEST_SQL, ["line_id"])
 
 
 def test_incremental_append_twice(spark, sf001):
