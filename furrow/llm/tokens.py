@@ -71,6 +71,22 @@ def pre_tokens(text: str, special: list[str], pattern: regex.Pattern = regex.com
 
 # An entry of a pre-token's list: the low 32 bits of a document id and how often it occurs there.
 ENTRY = np.dtype([("low", "<u4"), ("times", "u1")])
+SUM = np.dtype([("doc", "<i8"), ("tokens", "<i8")])
+BLOCK = 12  # sums of documents whose ids agree but for the last 12 bits travel together
+
+
+def packed_rows(records: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The records as binary values, a new one beginning at each of the places ``first``."""
+    ends = np.append(first, len(records)).astype(np.int32) * records.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(records)])
+
+
+def add_up(docs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """One record per document, sorted by id."""
+    doc, place = np.unique(docs, return_inverse=True)
+    sums = np.empty(len(doc), SUM)
+    sums["doc"], sums["tokens"] = doc, np.bincount(place, tokens)
+    return sums
 
 
 def count_tokens(docs: DataFrame, tokenizer: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -107,8 +123,7 @@ def count_tokens(docs: DataFrame, tokenizer: dict, id_col: str = "doc_id", text_
                 entries["times"][np.cumsum(copies) - 1] = times - 255 * (copies - 1)
                 owner = np.repeat(pair >> 32, copies)
                 first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
-                ends = np.append(first, len(owner)).astype(np.int32) * ENTRY.itemsize
-                lists = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(entries)])
+                lists = packed_rows(entries, first)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(names[owner[first]], pa.string()), pa.array(np.full(len(first), high)), lists], ["word", "high", "docs"])
 
@@ -118,9 +133,10 @@ def count_tokens(docs: DataFrame, tokenizer: dict, id_col: str = "doc_id", text_
         last, last_size = None, 0
 
         def total() -> pa.RecordBatch:
-            doc, place = np.unique(np.concatenate(docs), return_inverse=True)
-            sums = np.bincount(place, np.concatenate(pieces)).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(sums)], ["doc_id", "n_tokens"])
+            sums = add_up(np.concatenate(docs), np.concatenate(pieces))
+            block = sums["doc"] >> BLOCK
+            first = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
+            return pa.RecordBatch.from_arrays([pa.array(block[first]), packed_rows(sums, first)], ["block", "sums"])
 
         for batch in batches:
             sizes = np.empty(batch.num_rows, np.int64)
@@ -140,7 +156,19 @@ def count_tokens(docs: DataFrame, tokenizer: dict, id_col: str = "doc_id", text_
         if docs:
             yield total()
 
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds up the sums of each block; rows come sorted by block."""
+        held = np.empty(0, SUM)
+        for batch in batches:
+            for block, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums = np.frombuffer(sums.as_py(), SUM)
+                if len(held) and held["doc"][0] >> BLOCK != block:
+                    yield pa.RecordBatch.from_arrays([pa.array(held["doc"]), pa.array(held["tokens"])], ["doc_id", "n_tokens"])
+                    held = held[:0]
+                held = add_up(np.concatenate((held["doc"], sums["doc"])), np.concatenate((held["tokens"], sums["tokens"])))
+        yield pa.RecordBatch.from_arrays([pa.array(held["doc"]), pa.array(held["tokens"])], ["doc_id", "n_tokens"])
+
     texts = docs.where(F.length(text_col) > 0).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     lists = texts.mapInArrow(listed, "word string, high long, docs binary")
-    return (lists.repartition("word").sortWithinPartitions("word").mapInArrow(summed, "doc_id long, n_tokens long")
-            .groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens")))
+    return (lists.repartition("word").sortWithinPartitions("word").mapInArrow(summed, "block long, sums binary")
+            .repartition("block").sortWithinPartitions("block").mapInArrow(finished, "doc_id long, n_tokens long"))
