@@ -113,13 +113,25 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
                 for part in windows(np.frombuffer((text.as_py() or "").encode(), np.uint8), length):
                     docs.append(np.full(len(part[0]), doc))
                     found.append(part)
-            if found:
-                start, more, gram, covered = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(docs)), pa.array(start), pa.array(more.astype(np.int32)),
-                                                  pa.array(gram.view(np.int64)), pa.array(covered.view(np.int64))],
-                                                 ["doc", "start", "more", "gram", "covered"])
-
-    runs = docs.mapInArrow(listed, "doc long, start long, more int, gram long, covered long")
+            if not found:
+                continue
+            doc, (start, more, gram, covered) = np.concatenate(docs), (np.concatenate(x) for x in zip(*found))
+            # Twins within the batch are settled here, and one of each kind goes on: long repetitions and
+            # hot texts would fill a bucket with equal rows.
+            _, one, kind, n = np.unique(join_ids(gram, covered), return_index=True, return_inverse=True, return_counts=True)
+            twin = n[kind] > 1
+            at, start_, end_ = doc[twin], start[twin], start[twin] + more[twin] + length
+            # Rows follow each other by document and start, so neighbours that touch merge.
+            fresh = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1]) | (start_[1:] > end_[:-1])))) if len(at) else np.zeros(0, np.int64)
+            last = np.append(fresh, len(at))[1:] - 1
+            own = join_ids(at[fresh].astype(np.uint64), start_[fresh].astype(np.uint64))  # spreads them over the buckets
+            columns = [np.concatenate(x) for x in (
+                (doc[one], at[fresh]), (start[one], start_[fresh]), (more[one], end_[last] - start_[fresh] - length),
+                (gram[one], own), (covered[one], own), (np.zeros(len(one), bool), np.ones(len(fresh), bool)))]
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for x in columns],
+                                             ["doc", "start", "more", "gram", "covered", "settled"])
+
+    runs = docs.mapInArrow(listed, "doc long, start long, more long, gram long, covered long, settled boolean")
     bucket = Window.partitionBy("gram")
     order = bucket.orderBy("covered")
     before, after = F.lag("covered").over(order), F.lead("covered").over(order)
@@ -128,8 +140,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     sorted_runs = staged(
         runs.withColumns({"before": before, "after": after, "mixed": mixed})
         .select("doc", "start", "more", "gram",
-                F.coalesce((F.col("covered") == F.col("before")) | (F.col("covered") == F.col("after")), F.lit(False)).alias("twin"),
-                (F.col("mixed") & (F.col("before").isNull() | (F.col("before") != F.col("covered")))).alias("compare"))
+                (F.col("settled") | F.coalesce(F.col("covered") == F.col("before"), F.lit(False))
+                 | F.coalesce(F.col("covered") == F.col("after"), F.lit(False))).alias("twin"),
+                (F.col("mixed") & ~F.col("settled") & (F.col("before").isNull() | (F.col("before") != F.col("covered")))).alias("compare"))
         .where("twin or compare"))
     whole = sorted_runs.where("twin").select("doc", "start", (F.col("start") + F.col("more") + length).alias("end"))
 
@@ -174,7 +187,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
             twice[order[1:][same]] = twice[order[:-1][same]] = True
             owner, inside = owner[twice], inside[twice]
             runs, first = np.unique(owner, return_index=True)
-            last = np.append(first[1:], len(owner)) - 1
+            last = np.append(first, len(owner))[1:] - 1
             doc, start = (table.column(c).to_numpy()[runs] for c in ("doc", "start"))
             return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start + inside[first]), pa.array(start + inside[last] + length)], ["doc", "start", "end"])
 
