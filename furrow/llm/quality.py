@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,6 +64,19 @@ def line_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
     return np.concatenate((own, before, after), axis=1), lengths, counts
 
 
+def portions(texts: Iterable[str | None], size: int = 2_000_000) -> Iterator[list[str | None]]:
+    """The texts in lists of about ``size`` characters."""
+    held, total = [], 0
+    for text in texts:
+        held.append(text)
+        total += len(text or "")
+        if total > size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def _steps(counts: np.ndarray) -> Iterator[np.ndarray]:
     """For each place in a text, the texts that have a line there."""
     order = np.argsort(-counts, kind="stable")
@@ -103,33 +116,44 @@ class QualityModel:
     tie: float
     scale: tuple[float, float] = (0.0, 1.0)
 
-    def raw(self, texts: list[str | None]) -> np.ndarray:
-        """Mean probability of good lines, weighted by length (in bytes, plus one)."""
-        features, lengths, counts = line_features(texts)
+    def raw(self, features: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Mean probability of good lines of each text, weighted by length (in bytes, plus one)."""
         good = 1 / (1 + np.exp(-np.clip(forward_backward(features @ self.weights, counts, self.tie)[0], -30, 30)))
         first = np.cumsum(counts) - counts
         return np.add.reduceat(good * (lengths + 1), first) / np.add.reduceat(lengths + 1, first)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Quality from 0 to 1."""
-        mean = np.clip(self.raw(texts), 1e-6, 1 - 1e-6)
+        mean = np.clip(self.raw(*line_features(texts)), 1e-6, 1 - 1e-6)
         return 1 / (1 + np.exp(-(self.scale[0] + self.scale[1] * np.log(mean / (1 - mean)))))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, rounds: int = 300) -> QualityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0 or 1).
 
-    Lines take their document's label. At most about ``max_labelled`` labelled documents, drawn by a hash of doc_id, are used; they and
-    the fit (gradient ascent on the likelihood of the labels) fit on the driver. Without labels every document scores 0.5.
+    Lines take their document's label. At most about ``max_labelled`` labelled documents, drawn by a hash of doc_id, are used. Their
+    line features are made in the tasks and fitted on the driver, by gradient ascent on the likelihood of the labels. Without labels every document scores 0.5.
     """
     labels = labels.where("quality in (0, 1)").select("doc_id", "quality")
     share = min(1.0, max_labelled / max(1, labels.count()))
     drawn = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = docs.join(F.broadcast(drawn), "doc_id").select("text", "quality").collect()
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in portions(x.as_py() for x in batch.column(0)):
+                target = batch.column(1).to_numpy()[at:at + len(texts)].astype(np.int64)
+                at += len(texts)
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (*line_features(texts), target)], names)
+
+    names = ["features", "lengths", "counts", "target"]
+    rows = docs.join(F.broadcast(drawn), "doc_id").select("text", "quality").mapInArrow(
+        measured, ", ".join(f"{name} binary" for name in names)).collect()
     if not rows:
         return QualityModel(np.zeros(3 * OWN), 0.0)
-    features, lengths, counts = line_features([r.text for r in rows])
-    target = np.array([r.quality for r in rows], float)
+    features, lengths, counts, target = (np.concatenate([np.frombuffer(r[i], kind) for r in rows])
+                                         for i, kind in enumerate((np.float32, np.int64, np.int64, np.int64)))
+    features = features.reshape(-1, 3 * OWN).astype(float)
     first = np.cumsum(counts) - counts
     line_target = np.repeat(target, counts)
     weight = np.repeat(1 / counts, counts)  # long documents count as much as short ones
@@ -139,12 +163,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, ro
     for i in range(1, rounds + 1):
         odds, same = forward_backward(features @ theta[:-1], counts, theta[-1])
         miss = (line_target - 1 / (1 + np.exp(-np.clip(odds, -30, 30)))) * weight
-        slope = np.append(miss @ features, np.sum((follows - same) * weight)) / len(rows) - 1e-4 * theta
+        slope = np.append(miss @ features, np.sum((follows - same) * weight)) / len(target) - 1e-4 * theta
         slope[-1] -= 0.02 * theta[-1]  # labels of whole documents would tie their lines without limit
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         theta += 0.1 * (m / (1 - 0.9**i)) / (np.sqrt(v / (1 - 0.99**i)) + 1e-8)
     model = QualityModel(theta[:-1], float(theta[-1]))
-    mean = np.clip(model.raw([r.text for r in rows]), 1e-6, 1 - 1e-6)
+    mean = np.clip(model.raw(features, lengths, counts), 1e-6, 1 - 1e-6)
     x = np.stack((np.ones(len(mean)), np.log(mean / (1 - mean))), axis=1)
     scale = np.array([0.0, 1.0])
     for _ in range(25):  # Newton's method, with a little ridge
@@ -154,18 +178,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, ro
     return model
 
 
-def scores(texts: Iterator[str | None], model: QualityModel) -> np.ndarray:
+def scores(texts: Iterable[str | None], model: QualityModel) -> np.ndarray:
     """Scores of texts, a few megabytes at a time."""
-    found, held, size = [np.zeros(0)], [], 0
-    for text in texts:
-        held.append(text)
-        size += len(text or "")
-        if size > 2_000_000:
-            found.append(model.score(held))
-            held, size = [], 0
-    if held:
-        found.append(model.score(held))
-    return np.concatenate(found)
+    return np.concatenate([np.zeros(0), *map(model.score, portions(texts))])
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
