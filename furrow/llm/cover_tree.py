@@ -129,11 +129,11 @@ def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
     return out
 
 
-def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 4096, pivots: int = 64) -> DataFrame:
+def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 2048, pivots: int = 64) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
 
     Both have vec_id (long, unique) and vector (array of whole numbers; rows with a null must be left out
-    before). Rows are grouped by the nearest of ``pivots`` sampled vectors and cut into blocks of about ``block``
+    before). Rows are sorted by the nearest of ``pivots`` (64 at most) sampled vectors and cut into blocks of ``block``
     rows. Each block of queries meets each block of vectors in a task of its own, where two cover trees
     are searched together (``best_pairs``), starting from the kth score that the query has among the pivots' sample. So the result is exact, and no
     task holds more than two blocks. Shorter vectors count as filled up with zeros.
@@ -152,11 +152,14 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int
             yield batch
 
     def blocks(rows: DataFrame) -> DataFrame:
+        # Neighbours in this order share a pivot; the hash spreads rows with the same one.
+        order = F.shiftleft(F.col("pivot").cast("long"), 58).bitwiseOR(F.shiftrightunsigned(F.xxhash64("vec_id"), 6))
         placed = staged(rows.select("vec_id", "vector").mapInPandas(near, "vec_id long, vector array<long>, pivot int")
-                        .withColumn("order", F.xxhash64("vec_id")))
-        numbered = number_rows(placed, ["pivot"], "order", "vec_id", "number", placed.count())
-        return (numbered.groupBy("pivot", F.floor(F.col("number") / block).alias("part"))
-                .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows")).select(F.xxhash64("pivot", "part").alias("block"), "rows"))
+                        .select("vec_id", "vector", order.alias("order"), F.lit(0).alias("all")))
+        n = placed.count()
+        return (number_rows(placed, ["all"], "order", "vec_id", "number", n, per_task=min(50_000, n // 2048 + 1))
+                .groupBy(F.floor(F.col("number") / block).alias("block"))
+                .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows")))
 
     lanes = 64
     theirs = staged(blocks(vectors).withColumn("lane", F.pmod("block", F.lit(lanes)).cast("int")))
