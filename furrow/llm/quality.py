@@ -147,7 +147,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 6000, ro
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (*line_features(texts), target)], names)
 
     names = ["features", "lengths", "counts", "target"]
-    rows = docs.join(F.broadcast(drawn), "doc_id").select("text", "quality").mapInArrow(
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "quality").mapInArrow(
         measured, ", ".join(f"{name} binary" for name in names)).collect()
     if not rows:
         return QualityModel(np.zeros(3 * OWN), 0.0)
