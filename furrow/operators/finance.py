@@ -19,13 +19,13 @@ def _class(col, high: float, medium: float, low: float) -> F.Column:
 def customer_profitability(counted: DataFrame, customers: DataFrame) -> DataFrame:
     """Customer x year margin share, gap to its tier-year mean, lifetime totals and class.
 
-    Lines without a margin are left out of both sums. Lines are summed per
+    Lines without a margin are left out of both sums; a year with no other
+    lines keeps its row, with null sums. Lines are summed per
     customer and year before meeting the customer table, and the tier-year
     benchmark is one row per tier and year, joined back by broadcast.
     """
-    with_margin = counted.filter(F.col("margin_local").isNotNull())
-    per = with_margin.groupBy("customer_id", F.year("sale_date").alias("year")).agg(
-        F.sum("total_local").cast(MONEY).alias("revenue"), F.sum("margin_local").cast(MONEY).alias("margin"))
+    per = counted.groupBy("customer_id", F.year("sale_date").alias("year")).agg(
+        F.sum(F.when(F.col("margin_local").isNotNull(), F.col("total_local"))).cast(MONEY).alias("revenue"), F.sum("margin_local").cast(MONEY).alias("margin"))
     cy = per.join(customers.select("customer_id", "tier"), "customer_id", "inner")
     cy = cy.withColumn("margin_pct", pct(F.col("margin"), F.col("revenue")))
     bench = cy.groupBy("tier", "year").agg(F.avg("margin_pct").alias("_bench"))

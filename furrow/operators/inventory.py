@@ -58,7 +58,8 @@ def replenishment_alerts(snapshots: DataFrame, counted: DataFrame, products: Dat
     return j.select("product_id", "depot_id", "snapshot_date", "stock", "stock_state", v.alias("velocity"),
                     F.when(v > 0, F.col("stock") / v).alias("cover_days"),
                     F.when(v > 0, v * lead).otherwise(F.col("stock_min").cast("double")).alias("reorder_point"),
-                    F.greatest(F.lit(0), F.col("stock_max") - F.col("stock")).cast("int").alias("order_qty"),
+                    F.when(F.col("stock_max").isNotNull(), F.greatest(F.lit(0), F.col("stock_max") - F.col("stock")))
+                    .cast("int").alias("order_qty"),
                     prio.cast("int").alias("priority"), "abc_class")
 
 

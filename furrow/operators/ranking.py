@@ -4,7 +4,8 @@ A window with no ``partitionBy`` moves every row to one task. Here the rows
 are range-partitioned on the full sort key (value and tie-breaking key, so
 heavy ties still split), each range is ranked locally, and the ranges'
 row counts and sums -- one row per range -- give the offsets that make the
-local results global. The result is exact whatever the range boundaries are.
+local results global. Spark samples the range boundaries anew whenever it runs the
+shuffle, so the ranges are checkpointed once and both parts read that copy.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furrow.session import checkpoint_dir
+
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -31,7 +34,8 @@ def global_order(df: DataFrame, order: Sequence[Column], running: dict[str, Colu
     """
     running = running or {}
     n = _buckets(df, buckets)
-    ranged = df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id())
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_bucket").orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local_rn", F.row_number().over(w))

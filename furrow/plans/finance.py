@@ -46,8 +46,8 @@ _CTE = f"WITH cnt AS ({COUNTED_LINES_SQL})"
 
 CUSTOMER_PROFITABILITY_SQL = f"""{_CTE},
 l AS (SELECT c.customer_id, year(sale_date) AS year, total_local, margin_local, k.tier
-      FROM cnt c JOIN customers k USING (customer_id) WHERE margin_local IS NOT NULL),
-cy AS (SELECT customer_id, year, tier, CAST(sum(total_local) AS DECIMAL(28,2)) AS revenue,
+      FROM cnt c JOIN customers k USING (customer_id)),
+cy AS (SELECT customer_id, year, tier, CAST(sum(total_local) FILTER (WHERE margin_local IS NOT NULL) AS DECIMAL(28,2)) AS revenue,
               CAST(sum(margin_local) AS DECIMAL(28,2)) AS margin FROM l GROUP BY ALL),
 p AS (SELECT *, CASE WHEN revenue <> 0 THEN 100.0 * CAST(margin AS DOUBLE) / CAST(revenue AS DOUBLE) END AS margin_pct
       FROM cy)

@@ -144,7 +144,7 @@ j AS (SELECT s.*, coalesce(vel.velocity, 0) AS v, coalesce(imp.imported, false)
 SELECT product_id, depot_id, snapshot_date, stock, stock_state, v AS velocity,
        CASE WHEN v > 0 THEN stock / v END AS cover_days,
        CASE WHEN v > 0 THEN v * CASE WHEN imported THEN 30 ELSE 7 END ELSE CAST(stock_min AS DOUBLE) END AS reorder_point,
-       CAST(greatest(0, stock_max - stock) AS INTEGER) AS order_qty,
+       CASE WHEN stock_max IS NOT NULL THEN CAST(greatest(0, stock_max - stock) AS INTEGER) END AS order_qty,
        CASE WHEN stock_state = 'out' THEN 1 WHEN stock_state = 'below_minimum' AND abc_class = 'A' THEN 2
             WHEN stock_state = 'below_minimum' AND abc_class = 'B' THEN 3 WHEN stock_state = 'below_minimum' THEN 4
             ELSE 5 END AS priority

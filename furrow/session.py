@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
@@ -32,45 +35,29 @@ def build_session(master: str | None = None, app_name: str = "furrow",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder that ``spark.checkpoint.dir`` names, also set on the context.
 
-    On a cluster this must be a shared file system path. ``fallback`` is only
-    used, and then set on the context, when the session names none (as in
-    local tests).
+    Only a session whose tasks run in this process may leave it unset; it gets a new temporary
+    folder. On a cluster that raises an error, as executors can't see each other's disks.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    context = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not current:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        current = tempfile.mkdtemp(prefix="furrow-checkpoints-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(current)
+    return current
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job's side outputs (metrics, importances, saved models).
 
-    Every call returns ``<root>/<name>/<run id>``, so a run never replaces
-    what an earlier run wrote.
-
-    ``furrow.output.dir`` names the shared root on a cluster; without it the
-    outputs go under the shared checkpoint folder. Only when neither is set
-    (local tests) is a fresh temporary folder taken.
+    Every call returns ``<root>/<name>/<run id>``, so a run never replaces what an earlier run wrote.
+    ``furrow.output.dir`` names the shared root; without it the outputs go under the shared
+    checkpoint folder.
     """
-    import os
-    import tempfile
-
-    root = spark.conf.get("furrow.output.dir", None)
-    if not root:
-        ckpt = spark.conf.get("spark.checkpoint.dir", None)
-        if ckpt:
-            root = ckpt.rstrip("/") + "/furrow-output"
-        else:
-            root = tempfile.mkdtemp(prefix="furrow-output-")
-            spark.conf.set("furrow.output.dir", root)
-    import uuid
-
+    root = spark.conf.get("furrow.output.dir", None) or checkpoint_dir(spark).rstrip("/") + "/furrow-output"
     return root.rstrip("/") + "/" + name + "/" + uuid.uuid4().hex
