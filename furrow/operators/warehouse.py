@@ -120,24 +120,32 @@ def upsert_batches(lines: DataFrame, target: str, granularity: str = "month", ke
                    order: str = "ingested_at") -> DataFrame:
     """Apply arrival batches to a merge-on-read table at ``target``; returns the current state.
 
-    Batches already committed are skipped, so a stopped run resumes where it
-    stopped; a batch whose attempt was cut short gets a new attempt.
+    A batch holds the arrivals of one period. For a period with committed batches only rows that the table
+    lacks are applied, as a further batch, so late arrivals count and a second run adds nothing. A
+    batch whose attempt was cut short gets a new attempt.
     """
     spark = lines.sparkSession
     fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}[granularity]
     tagged = lines.withColumn("batch", F.date_format(order, fmt))
-    done = {r["batch"] for r in committed_attempts(spark, target).collect()}
+
+    def live() -> DataFrame:
+        log = spark.read.schema(tagged.schema.add("attempt", "string")).parquet(os.path.join(target, "log"))
+        return log.join(F.broadcast(committed_attempts(spark, target)), ["batch", "attempt"], "left_semi").drop("attempt")
+
+    done = [r["batch"] for r in committed_attempts(spark, target).collect()]
     for b in arrival_batches(lines, granularity):
-        if b in done:
-            continue
         attempt = uuid.uuid4().hex
-        batch = tagged.filter(F.col("batch") == b).dropDuplicates().withColumn("attempt", F.lit(attempt))
-        batch.write.mode("append").partitionBy("batch", "attempt").parquet(os.path.join(target, "log"))
-        spark.createDataFrame([(b, attempt)], "batch string, attempt string").coalesce(1).write.mode(
+        batch, name = tagged.filter(F.col("batch") == b).select(lines.columns).dropDuplicates(), b
+        if earlier := [x for x in done if x.partition("+")[0] == b]:
+            name = f"{b}+{len(earlier)}"
+            batch = batch.subtract(live().filter(F.col("batch").isin(earlier)).select(lines.columns))
+            if batch.isEmpty():
+                continue
+        batch.withColumns({"batch": F.lit(name), "attempt": F.lit(attempt)}).write.mode("append").partitionBy(
+            "batch", "attempt").parquet(os.path.join(target, "log"))
+        spark.createDataFrame([(name, attempt)], "batch string, attempt string").coalesce(1).write.mode(
             "append").parquet(os.path.join(target, "_commits"))
-    log = spark.read.schema(tagged.schema.add("attempt", "string")).parquet(os.path.join(target, "log"))
-    live = log.join(F.broadcast(committed_attempts(spark, target)), ["batch", "attempt"], "left_semi")
-    return current_state(live.drop("attempt"), key, order)
+    return current_state(live(), key, order)
 
 
 def current_state(log: DataFrame, key: str = "line_id", order: str = "ingested_at") -> DataFrame:

@@ -92,7 +92,10 @@ def _batch_writer(target: str, late_days: int):
         earlier = _read_committed(spark, target, "state", kept.schema)
         state = earlier.unionByName(kept).drop("batch", "attempt")
         relevant = state.join(F.broadcast(touched), ["sale_date", "branch_id"], "left_semi")
-        days = (_day_totals(_latest(relevant)).withColumn("batch", F.lit(int(batch_id)).cast("long"))
+        # A day whose last counted line was cancelled gets a zero row, which replaces its old total.
+        days = (touched.join(_day_totals(_latest(relevant)), ["sale_date", "branch_id"], "left")
+                .withColumns({"revenue": F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)"),
+                              "lines": F.coalesce("lines", F.lit(0)).cast("long")}).withColumn("batch", F.lit(int(batch_id)).cast("long"))
                 .withColumn("attempt", F.lit(attempt)))
         _append(days, target, "days")
         spark.createDataFrame([(int(batch_id), attempt)], "batch long, attempt string").coalesce(1).write.mode(
@@ -125,7 +128,7 @@ def live_revenue_table(spark: SparkSession, target: str) -> DataFrame:
     late_schema = "sale_date date, branch_id int, late long, batch long, attempt string"
     days = _read_committed(spark, target, "days", days_schema)
     w = Window.partitionBy("sale_date", "branch_id").orderBy(F.col("batch").desc())
-    newest = days.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n", "batch", "attempt")
+    newest = days.withColumn("_n", F.row_number().over(w)).filter("_n = 1 and lines > 0").drop("_n", "batch", "attempt")
     late = _read_committed(spark, target, "late", late_schema).groupBy("sale_date", "branch_id").agg(
         F.sum("late").alias("_late"))
     j = newest.join(late, ["sale_date", "branch_id"], "full")

@@ -91,3 +91,26 @@ def test_live_revenue_over_several_batches(spark, sf001):
     run_live_revenue(spark, flat, target, files_per_batch=1)
     got = live_revenue_table(spark, target)
     assert assert_same(got, duck(sf001), LIVE_DAILY_REVENUE_SQL, ["sale_date", "branch_id"]) > 0
+
+
+def test_upsert_takes_late_arrivals_of_a_committed_period(spark, sf0001):
+    lines = tables(spark, sf0001)["invoice_lines"]
+    target = tempfile.mkdtemp(prefix="upsert-late-")
+    op.upsert_batches(lines.filter(F.col("ingested_at") < "2026-03-01"), target, "year")
+    after = op.upsert_batches(lines, target, "year")
+    assert_same(after, duck(sf0001), LATEST_SQL, ["line_id"])
+
+
+def test_stream_clears_a_day_whose_only_line_is_cancelled(spark, sf0001):
+    source, target = tempfile.mkdtemp(prefix="live-in-"), tempfile.mkdtemp(prefix="live-out-")
+    line = tables(spark, sf0001)["invoice_lines"].filter("trim(lower(status)) = 'facturada'").limit(1).withColumn(
+        "ingested_at", F.col("sale_date").cast("timestamp"))
+    line = spark.createDataFrame(line.collect(), line.schema)
+    line.coalesce(1).write.mode("append").parquet(source)
+    run_live_revenue(spark, source, target)
+    assert live_revenue_table(spark, target).count() == 1
+    # The same line sent again a day later, made up as cancelled.
+    line.withColumn("status", F.lit("Cancelada")).withColumn("ingested_at", F.expr("ingested_at + interval 1 day")).coalesce(1).write.mode(
+        "append").parquet(source)
+    run_live_revenue(spark, source, target)
+    assert live_revenue_table(spark, target).count() == 0
