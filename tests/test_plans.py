@@ -45,7 +45,8 @@ RANKED_JOBS = [sales.customer_pareto, sales.product_abc, customers.rfm_segments,
 @pytest.mark.parametrize("job", RANKED_JOBS, ids=[j.__name__ for j in RANKED_JOBS])
 def test_ranked_jobs_use_range_partitioning(spark, sf001, job):
     plan = _plan(job(spark, sf001))
-    assert "rangepartitioning" in plan.lower()
+    # The ranges are materialised before; what is left ranks each range on its own.
+    assert "windowspecdefinition(_bucket" in plan.lower()
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
 
 

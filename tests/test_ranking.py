@@ -24,6 +24,12 @@ def test_ranks_have_no_gaps_or_repeats(coarse):
     assert [r.row_number for r in rows] == [r.total for r in rows] == list(range(1, 5004))
 
 
+def test_rows_are_ranked_in_several_tasks(coarse):
+    ranked = global_order(coarse, [F.col("v"), F.col("id")], buckets=6)
+    ranges = ranked.groupBy(F.spark_partition_id().alias("task")).agg(F.min("row_number").alias("a"), F.max("row_number").alias("b"), F.count("*").alias("n"))
+    assert ranges.where("n > 0").count() > 1
+
+
 def test_tiles_differ_by_one_row_at_most(coarse):
     sizes = global_ntile(coarse, [F.col("v"), F.col("id")], 5, "tile", ["id"]).groupBy("tile").count().orderBy("tile").collect()
     assert [tuple(r) for r in sizes] == [(1, 1001), (2, 1001), (3, 1001), (4, 1000), (5, 1000)]
