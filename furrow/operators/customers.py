@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.columns import ratio
+from furrow.functions.columns import clean_text, pct, ratio
 from furrow.operators.ranking import global_ntile
 
 MONEY = "decimal(28,2)"
@@ -266,3 +266,15 @@ def churn_features_frame(counted: DataFrame, customers: DataFrame, products: Dat
                       ratio(F.col("_m"), F.col("monetary")).alias("margin_ratio"), F.col("categories").cast("long"),
                       "top_category", "territory_code", "tier", label.cast("int").alias("label"))
 
+
+def customer_mix_by_group(customers: DataFrame) -> DataFrame:
+    """Customer count, active share, tiers and farm area per branch and per segment; each customer counts in both."""
+    groups = F.array(F.struct(F.lit("branch").alias("kind"), F.col("branch_id").cast("string").alias("value")),
+                     F.struct(F.lit("segment").alias("kind"), clean_text("segment").alias("value")))
+    return (customers.select(F.explode(groups).alias("_group"), "active", "tier", "farm_area_ha")
+            .groupBy(F.col("_group.kind").alias("group_kind"), F.col("_group.value").alias("group_value"))
+            .agg(F.count(F.lit(1)).alias("total"), F.count_if("active").alias("active"),
+                 *[F.count_if(F.col("tier") == t).alias(f"tier_{t.lower()}") for t in "ABCD"],
+                 F.coalesce(F.sum("farm_area_ha"), F.lit(0)).cast("long").alias("farm_area_ha"))
+            .select("group_kind", "group_value", "total", "active", pct("active", "total").alias("active_pct"),
+                    *[f"tier_{t}" for t in "abcd"], "farm_area_ha"))

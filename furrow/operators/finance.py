@@ -123,20 +123,22 @@ def lifetime_value_by_tier(counted: DataFrame, customers: DataFrame) -> DataFram
     return out.select("tier", "customers", "mean_value", "p25", "median", "p75", "max_value", "value_per_year")
 
 
-def real_values(monthly: DataFrame, price_index: DataFrame, fx: DataFrame) -> DataFrame:
-    """Revenue in base-period money and the exchange-rate effect on margin, per month.
+def real_values(counted: DataFrame, price_index: DataFrame, fx: DataFrame, base_year: int = 2016) -> DataFrame:
+    """Monthly revenue in money of ``base_year``, and what the exchange rate did to the month's margin in dollars.
 
-    ``monthly`` holds (month, revenue, margin); ``price_index`` (month, index)
-    with the base period at 1; ``fx`` the daily quotes. The month's rate is
-    the mean official rate; FX effect = margin x (1 / rate - 1 / previous
-    month's rate), the previous month found by calendar.
+    Real revenue = revenue x the base year's mean index / the month's index. FX effect = margin x
+    (1 / rate - 1 / rate of the calendar month before), rates being mean official quotes.
+    A missing or zero index, base or rate gives null; no other month stands in.
     """
+    monthly = counted.groupBy(F.trunc("sale_date", "month").alias("month")).agg(
+        F.sum("total_local").cast(MONEY).alias("revenue"), F.coalesce(F.sum("margin_local"), F.lit(0)).cast(MONEY).alias("margin"))
+    base = price_index.where(F.year("month") == base_year).agg(F.avg("index_value")).scalar()
     rates = fx.groupBy(F.trunc("quote_date", "month").alias("month")).agg(
         F.avg(F.col("official_rate").cast("double")).alias("rate"))
-    j = monthly.join(price_index, "month", "left").join(F.broadcast(rates), "month", "left")
-    mi = F.year("month") * 12 + F.month("month")
-    prev = F.first("rate").over(Window.partitionBy(F.lit(1)).orderBy(mi).rangeBetween(-1, -1))
-    return j.select("month", "revenue", "margin", "index", "rate",
-                    ratio(F.col("revenue"), F.col("index")).alias("real_revenue"),
-                    (F.col("margin").cast("double") * (ratio(F.lit(1.0), F.col("rate")) - ratio(F.lit(1.0), prev)))
-                    .alias("fx_effect"))
+    before = rates.select(F.add_months("month", 1).alias("month"), F.col("rate").alias("previous_rate"))
+    j = (monthly.join(price_index.select("month", F.col("index_value").alias("price_index")), "month", "left")
+         .join(rates, "month", "left").join(before, "month", "left").withColumn("_base", base))
+    real = F.when(F.col("_base") != 0, ratio(F.col("revenue").cast("double") * F.col("_base"), "price_index"))
+    change = ratio(F.lit(1.0), "rate") - ratio(F.lit(1.0), "previous_rate")
+    return j.select("month", "revenue", "price_index", real.alias("real_revenue"), "margin", "rate", "previous_rate",
+                    (F.col("margin").cast("double") * change).alias("fx_effect"))

@@ -171,3 +171,17 @@ def supplier_performance(purchases: DataFrame) -> DataFrame:
     total = purchases.filter(live).agg(F.sum("total_local")).scalar()
     return per.select("provider_id", "lines", spend.alias("spend"), ordered.alias("ordered"), received.alias("received"),
                       ratio(received, ordered).alias("fill_rate"), ratio(spend, total).alias("spend_share"))
+
+
+def supplier_on_time(purchases: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per provider: purchase lines received by their due date, late or without dates, and the share on time.
+
+    The share is of all lines, so late, undated and outstanding lines lower it.
+    """
+    lines = purchases.select("purchase_id", "provider_id", (norm_status("status") == "recibida").alias("_in")).join(
+        receipts.select("purchase_id", "due_date", "received_date"), "purchase_id", "left")
+    late = F.col("received_date") > F.col("due_date")
+    return (lines.groupBy("provider_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_in") & ~late).alias("on_time"),
+                 F.count_if(F.col("_in") & late).alias("late"), F.count_if(F.col("_in") & late.isNull()).alias("undated"))
+            .withColumn("on_time_pct", pct("on_time", "lines")))

@@ -379,26 +379,68 @@ def region_category_matrix(counted: DataFrame, regions: DataFrame, products: Dat
     return wide.select("macro_region", *cols, total.alias("total"))
 
 
-def target_status(monthly: DataFrame, targets: DataFrame, amber: float = 0.90, red: float = 0.80) -> DataFrame:
-    """Monthly and year-to-date revenue against a budget, with amber / red flags and a falling-sales flag.
+def target_status(counted: DataFrame, budgets: DataFrame, amber: float = 90.0, red: float = 80.0) -> DataFrame:
+    """Monthly and year-to-date revenue per branch against budget, with red, amber and green flags.
 
-    ``monthly`` holds (month, branch_id, revenue, yoy_pct), as from
-    :func:`monthly_growth`; ``targets`` holds (month, branch_id, target).
-    Two consecutive months of negative year-over-year growth raise
-    ``falling``; the previous month is found by calendar, not by row.
+    Every branch month with counted lines or a budget has a row; several budget
+    rows of a month add up. A percentage and its flag are null where the target isn't above 0.
     """
-    j = monthly.select("month", "branch_id", "revenue", "yoy_pct").join(
-        targets.select("month", "branch_id", "target"), ["month", "branch_id"], "left")
-    ytd_w = (Window.partitionBy("branch_id", F.year("month")).orderBy("month")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    mi = F.year("month") * 12 + F.month("month")
-    prev_yoy = F.first("yoy_pct").over(Window.partitionBy("branch_id").orderBy(mi).rangeBetween(-1, -1))
-    att = ratio(F.col("revenue"), F.col("target"))
-    ytd_att = ratio(F.sum("revenue").over(ytd_w), F.sum("target").over(ytd_w))
-
-    def flag(a):
-        return F.when(a.isNull(), None).when(a < red, "red").when(a < amber, "amber").otherwise("green")
-
-    return j.select("month", "branch_id", "revenue", "target", att.alias("attainment"), flag(att).alias("status"),
-                    ytd_att.alias("ytd_attainment"), flag(ytd_att).alias("ytd_status"),
-                    F.coalesce((F.col("yoy_pct") < 0) & (prev_yoy < 0), F.lit(False)).alias("falling"))
+    sold = counted.groupBy("branch_id", F.trunc("sale_date", "month").alias("month")).agg(
+        F.sum("total_local").alias("revenue"), F.lit(0).cast("decimal(28,2)").alias("target"))
+    planned = budgets.groupBy("branch_id", F.trunc("month", "month").alias("month")).agg(
+        F.lit(0).cast("decimal(28,2)").alias("revenue"), F.sum("target_local").alias("target"))
+    months = sold.unionByName(planned).groupBy("branch_id", "month").agg(
+        *[_money(F.sum(c)).alias(c) for c in ("revenue", "target")])
+    so_far = (Window.partitionBy("branch_id", F.year("month")).orderBy("month")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = months.select("*", *[F.sum(c).over(so_far).cast(MONEY).alias(f"ytd_{c}") for c in ("revenue", "target")])
+
+    def reached(revenue: str, target: str) -> F.Column:
+        return F.when(F.col(target) > 0, pct(revenue, target))
+
+    def flag(share: str) -> F.Column:
+        return (F.when(F.col(share) < red, "red").when(F.col(share) < amber, "amber")
+                .when(F.col(share).isNotNull(), "green"))
+
+    return (both.withColumn("target_pct", reached("revenue", "target"))
+            .withColumn("ytd_pct", reached("ytd_revenue", "ytd_target"))
+            .select("branch_id", "month", "revenue", "target", "target_pct", flag("target_pct").alias("status"),
+                    "ytd_revenue", "ytd_target", "ytd_pct", flag("ytd_pct").alias("ytd_status")))
+
+
+def falling_sales(monthly: DataFrame) -> DataFrame:
+    """``monthly`` (month, branch_id, yoy_pct, ...) with ``falling``: below the year before two months running.
+
+    The previous month is found by calendar, not by row.
+    """
+    month = F.year("month") * 12 + F.month("month")
+    before = F.first("yoy_pct").over(Window.partitionBy("branch_id").orderBy(month).rangeBetween(-1, -1))
+    return monthly.withColumn("falling", F.coalesce((F.col("yoy_pct") < 0) & (before < 0), F.lit(False)))
+
+
+def month_year_matrix(counted: DataFrame) -> DataFrame:
+    """Counted revenue with years as rows and calendar months as columns m01 to m12, plus the year's total."""
+    cells = [_money(F.sum(F.when(F.month("sale_date") == m, F.col("total_local")))).alias(f"m{m:02d}") for m in range(1, 13)]
+    return counted.groupBy(F.year("sale_date").alias("year")).agg(*cells, _money(F.sum("total_local")).alias("total"))
+
+
+def customer_category_margin(counted: DataFrame, products: DataFrame, top: int = 50,
+                             categories: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Margin % per product category of the ``top`` customers by revenue; ties go to the smaller customer_id.
+
+    Lines without a margin count towards revenue only. Lines are summed per customer and
+    product before they meet the catalogue.
+    """
+    has_margin = F.when(F.col("margin_local").isNotNull(), F.col("total_local"))
+    per = counted.groupBy("customer_id", "product_id").agg(
+        F.sum("total_local").alias("_total"), F.sum("margin_local").alias("_margin"), F.sum(has_margin).alias("_base"))
+    lines = per.join(products.select("product_id", "category"), "product_id", "left")
+
+    def of(category: str, value: str) -> F.Column:
+        return F.sum(F.when(F.col("category") == category, F.col(value)))
+
+    best = (lines.groupBy("customer_id")
+            .agg(_money(F.sum("_total")).alias("revenue"), *[pct(of(c, "_margin"), of(c, "_base")).alias(c) for c in categories])
+            .orderBy(F.desc("revenue"), "customer_id").limit(top))
+    rank = F.row_number().over(Window.orderBy(F.desc("revenue"), "customer_id"))  # over ``top`` rows
+    return best.select("customer_id", rank.alias("rank"), "revenue", *categories)

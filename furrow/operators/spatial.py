@@ -314,18 +314,27 @@ def voronoi_cells(sites: DataFrame, polygons: DataFrame, points: DataFrame, cell
                     F.coalesce("territories", z).cast("long").alias("territories")))
 
 
-def route_legs(waypoints: DataFrame, speed_kmh: float = 80.0) -> tuple[DataFrame, DataFrame]:
-    """Km and minutes per consecutive leg of each route, in the given order, and per route.
+def route_legs(shipments: DataFrame, depots: DataFrame, territories: DataFrame, speed_kmh: float = 80.0) -> DataFrame:
+    """Km and minutes per leg and per round of each depot's daily delivery round.
 
-    ``waypoints`` holds (route_id, seq, lat, lon). Returns (legs, routes).
+    Shipments don't record their vehicle, so one round per depot and day visits the centroids of the
+    destinations in the order of shipment_id and doesn't return. Shipments in a row to one territory are one
+    stop. Shipments from unknown depots or to unknown territories are left out first.
     """
-    w = Window.partitionBy("route_id").orderBy("seq")
-    nxt = waypoints.select("route_id", "seq", "lat", "lon", F.lead("seq").over(w).alias("to_seq"),
-                           F.lead("lat").over(w).alias("_lat2"), F.lead("lon").over(w).alias("_lon2"))
-    legs = nxt.filter(F.col("to_seq").isNotNull()).select(
-        "route_id", F.col("seq").alias("from_seq"), "to_seq",
-        haversine_km("lat", "lon", "_lat2", "_lon2").alias("km"))
-    legs = legs.withColumn("minutes", F.col("km") / speed_kmh * 60.0)
-    routes = legs.groupBy("route_id").agg(F.count(F.lit(1)).alias("legs"), F.sum("km").alias("km"),
-                                          F.sum("minutes").alias("minutes"))
-    return legs, routes
+    starts = depots.select(F.col("facility_id").alias("depot_id"), F.col("lat").alias("_lat0"), F.col("lon").alias("_lon0"))
+    ends = territories.select(F.col("territory_code").alias("to_territory"), F.col("centroid_lat").alias("_lat"),
+                              F.col("centroid_lon").alias("_lon"))
+    visits = (shipments.select("shipment_id", "depot_id", "dispatch_date", F.col("dest_territory").alias("to_territory"))
+              .join(F.broadcast(starts), "depot_id").join(F.broadcast(ends), "to_territory"))
+    day = Window.partitionBy("depot_id", "dispatch_date")
+    turn = day.orderBy("shipment_id")
+    # The row before a new stop belongs to the stop before, so its place is where the leg starts.
+    stops = (visits.withColumn("from_territory", F.lag("to_territory").over(turn))
+             .withColumn("_from_lat", F.coalesce(F.lag("_lat").over(turn), "_lat0"))
+             .withColumn("_from_lon", F.coalesce(F.lag("_lon").over(turn), "_lon0"))
+             .where(~F.col("from_territory").eqNullSafe(F.col("to_territory"))))
+    km = haversine_km("_from_lat", "_from_lon", "_lat", "_lon")
+    legs = (stops.withColumn("leg", F.row_number().over(turn)).withColumn("km", km)
+            .withColumn("minutes", F.col("km") * 60.0 / speed_kmh))
+    return legs.select("depot_id", "dispatch_date", "leg", "from_territory", "to_territory", "km", "minutes",
+                       F.sum("km").over(day).alias("round_km"), F.sum("minutes").over(day).alias("round_minutes"))

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from furrow.functions.columns import clean_text
-from furrow.sources.tables import DIMENSIONS, FACTS, read_table
+from furrow.operators.staging import current_lines
+from furrow.sources.tables import DIMENSIONS, FACTS, read_table, write_tables
 
 
 def trim_text(df: DataFrame) -> DataFrame:
@@ -100,6 +101,48 @@ def load_warehouse(spark: SparkSession, source_root: str, target: str) -> DataFr
                                          "rows_quarantined bigint, duplicates_removed bigint")
 
 
+def business_rules(lines: DataFrame, customers: DataFrame, snapshots: DataFrame,
+                   first_day: str = "2016-01-01", last_day: str = "2026-12-31", early_share: float = 0.005) -> DataFrame:
+    """The rules that sales and stock must meet before a load: rule, n_rows checked, n_bad, passed.
+
+    Nulls and unknown customers pass, and so does an empty table. No bad row is allowed, except that a share
+    under ``early_share`` of lines may precede the year their customer joined. ``lines`` are current lines; they are
+    counted per customer and year before they meet the customers.
+    """
+    day = F.col("sale_date")
+    amounts = (F.col("unit_price_local") <= 0) | (F.col("quantity") <= 0) | (F.col("total_local") <= 0)
+    per = lines.groupBy("customer_id", F.year(day).alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("margin_local") < 0).alias("margin"),
+        F.count_if((day < F.lit(first_day).cast("date")) | (day > F.lit(last_day).cast("date"))).alias("window"),
+        F.count_if(amounts).alias("amounts"))
+    early = F.when(F.col("year") < F.col("join_year"), F.col("n"))
+    sums = per.join(customers.select("customer_id", "join_year"), "customer_id", "left").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in (
+            ("n_rows", F.col("n")), ("early", early), ("margin", F.col("margin")), ("window", F.col("window")), ("amounts", F.col("amounts")))])
+    rules = {"sold_after_joining": "early", "margin_not_negative": "margin", "date_window": "window", "amounts_positive": "amounts"}
+    of_lines = sums.select(F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), "n_rows", F.col(c).alias("n_bad")) for rule, c in rules.items()])).alias("r")).select("r.*")
+    of_stock = snapshots.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("stock") < 0).alias("n_bad")).select(
+        F.lit("stock_not_negative").alias("rule"), "n_rows", "n_bad")
+    few = (F.col("rule") == "sold_after_joining") & (F.col("n_bad") < F.lit(early_share) * F.col("n_rows"))
+    return of_lines.unionByName(of_stock).withColumn("passed", (F.col("n_bad") == 0) | few)
+
+
+def gated_load(spark: SparkSession, source_root: str, target: str) -> DataFrame:
+    """Write all raw tables under ``target`` if every business rule holds; otherwise write nothing.
+
+    Text is trimmed and sale lines are reduced to their latest arrival. Returns the rules with ``load_written``, the same on every row.
+    """
+    raw = {name: read_table(spark, source_root, name) for name in DIMENSIONS + FACTS}
+    raw["invoice_lines"] = current_lines(raw["invoice_lines"])
+    rules = business_rules(raw["invoice_lines"], raw["customers"], raw["stock_snapshots"]).collect()
+    written = all(r.passed for r in rules)
+    if written:
+        write_tables({name: trim_text(df) for name, df in raw.items()}, target)
+    return spark.createDataFrame([(*r, written) for r in rules],
+                                 "rule string, n_rows bigint, n_bad bigint, passed boolean, load_written boolean")
+
+
 def arrival_batches(lines: DataFrame, granularity: str = "month") -> list[str]:
     """Batch ids (ingest period as text) in arrival order; one small distinct query."""
     fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}[granularity]

@@ -17,6 +17,11 @@ def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     return _rfm_cols(op.rfm_segments(counted(tables(spark, root))))
 
 
+def customer_mix_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, active share, tiers and farm area per branch and per segment."""
+    return op.customer_mix_by_group(tables(spark, root)["customers"])
+
+
 def churn_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Customers at risk of leaving with score, level, revenue at stake and action."""
     t = tables(spark, root)
@@ -233,3 +238,11 @@ FROM per LEFT JOIN top USING (customer_id) LEFT JOIN after USING (customer_id)
 JOIN customers c ON c.customer_id = per.customer_id
 LEFT JOIN keys ON keys.k = strip_accents(lower(trim(c.territory_name)))
 """
+
+
+CUSTOMER_MIX_BY_GROUP_SQL = " UNION ALL ".join(f"""
+SELECT '{kind}' AS group_kind, {value} AS group_value, count(*) AS total, count(*) FILTER (WHERE active) AS active,
+       100.0 * count(*) FILTER (WHERE active) / count(*) AS active_pct, count(*) FILTER (WHERE tier = 'A') AS tier_a,
+       count(*) FILTER (WHERE tier = 'B') AS tier_b, count(*) FILTER (WHERE tier = 'C') AS tier_c, count(*) FILTER (WHERE tier = 'D') AS tier_d,
+       CAST(coalesce(sum(farm_area_ha), 0) AS BIGINT) AS farm_area_ha FROM customers GROUP BY 2
+""" for kind, value in (("branch", "CAST(branch_id AS VARCHAR)"), ("segment", "trim(segment)")))

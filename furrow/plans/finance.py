@@ -25,6 +25,12 @@ def profit_quadrants(spark: SparkSession, root: str) -> DataFrame:
     return op.profit_quadrants(counted(tables(spark, root)))
 
 
+def real_values(spark: SparkSession, root: str, base_year: int = 2016) -> DataFrame:
+    """Monthly revenue in money of the base year and the exchange-rate effect on margin."""
+    t = tables(spark, root)
+    return op.real_values(counted(t), t["price_index"], t["fx_quotes"], base_year)
+
+
 def growth_cagr(spark: SparkSession, root: str, start_year: int = 2017, end_year: int = 2025) -> DataFrame:
     """Compound annual growth of revenue, margin and buyers per branch."""
     return op.growth_cagr(counted(tables(spark, root)), start_year, end_year)
@@ -124,3 +130,15 @@ SELECT tier, count(*) AS customers, avg(value) AS mean_value, quantile_cont(valu
        avg(value / ay) AS value_per_year
 FROM v GROUP BY tier
 """
+
+
+REAL_VALUES_SQL = f"""
+WITH m AS (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, CAST(sum(total_local) AS DECIMAL(28,2)) AS revenue,
+                  CAST(coalesce(sum(margin_local), 0) AS DECIMAL(28,2)) AS margin FROM ({COUNTED_LINES_SQL}) GROUP BY ALL),
+r AS (SELECT CAST(date_trunc('month', quote_date) AS DATE) AS month, avg(CAST(official_rate AS DOUBLE)) AS rate FROM fx_quotes GROUP BY ALL),
+b AS (SELECT nullif(avg(index_value), 0) AS base FROM price_index WHERE year(month) = 2016)
+SELECT m.month, revenue, index_value AS price_index, CAST(revenue AS DOUBLE) * (SELECT base FROM b) / nullif(index_value, 0) AS real_revenue,
+       margin, r.rate, q.rate AS previous_rate,
+       CAST(margin AS DOUBLE) * (1 / nullif(r.rate, 0) - 1 / nullif(q.rate, 0)) AS fx_effect
+FROM m LEFT JOIN price_index USING (month) LEFT JOIN r USING (month) LEFT JOIN r q ON q.month = m.month - INTERVAL 1 MONTH
+"""

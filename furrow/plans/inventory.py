@@ -21,6 +21,12 @@ def replenishment_alerts(spark: SparkSession, root: str) -> DataFrame:
     return op.replenishment_alerts(t["stock_snapshots"], c, t["products"], t["providers"], _abc(t, c)).drop("abc_class")
 
 
+def supplier_on_time(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each provider's purchase lines received by their due date."""
+    t = tables(spark, root)
+    return op.supplier_on_time(t["purchase_lines"], t["purchase_receipts"])
+
+
 def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Per product, depot and month: stock statistics, turnover and class."""
     t = tables(spark, root)
@@ -192,3 +198,12 @@ SELECT depot_id, abc_class, skus, idle_skus, idle_value,
        CAST(idle_value AS DOUBLE) / nullif(CAST(sum(v) OVER (PARTITION BY depot_id) AS DOUBLE), 0) AS idle_share
 FROM g
 """
+
+
+SUPPLIER_ON_TIME_SQL = """
+WITH l AS (SELECT provider_id, lower(trim(status)) = 'recibida' AS done, received_date <= due_date AS timely
+           FROM purchase_lines LEFT JOIN purchase_receipts USING (purchase_id))
+SELECT provider_id, count(*) AS lines, count(*) FILTER (WHERE done AND timely) AS on_time, count(*) FILTER (WHERE done AND NOT timely) AS late,
+       count(*) FILTER (WHERE done AND timely IS NULL) AS undated, 100.0 * count(*) FILTER (WHERE done AND timely) / count(*) AS on_time_pct
+FROM l GROUP BY provider_id
+"""

@@ -14,6 +14,23 @@ def customer_summary(spark: SparkSession, root: str) -> DataFrame:
     return op.customer_summary(t["customers"], current(t))
 
 
+def target_status(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per branch and month against budget, for the month and the year to date."""
+    t = tables(spark, root)
+    return op.target_status(counted(t), t["budgets"])
+
+
+def month_year_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Counted revenue, years by calendar months."""
+    return op.month_year_matrix(counted(tables(spark, root)))
+
+
+def customer_category_margin(spark: SparkSession, root: str, top: int = 50) -> DataFrame:
+    """Margin % per product category of the customers with the highest revenue."""
+    t = tables(spark, root)
+    return op.customer_category_margin(counted(t), t["products"], top)
+
+
 def product_abc(spark: SparkSession, root: str) -> DataFrame:
     """Products ranked by counted revenue with ABC class at 70 / 90 percent."""
     t = tables(spark, root)
@@ -359,3 +376,37 @@ SELECT macro_region,
             AS DECIMAL(28,2)) AS total
 FROM l GROUP BY macro_region
 """
+
+
+TARGET_STATUS_SQL = f"""
+WITH m AS (
+  SELECT branch_id, month, CAST(sum(r) AS DECIMAL(28,2)) AS revenue, CAST(sum(b) AS DECIMAL(28,2)) AS target
+  FROM (SELECT branch_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, total_local AS r, 0 AS b FROM ({COUNTED_LINES_SQL})
+        UNION ALL SELECT branch_id, CAST(date_trunc('month', month) AS DATE), 0, target_local FROM budgets) GROUP BY ALL),
+y AS (SELECT *, CAST(sum(revenue) OVER w AS DECIMAL(28,2)) AS ytd_revenue, CAST(sum(target) OVER w AS DECIMAL(28,2)) AS ytd_target
+      FROM m WINDOW w AS (PARTITION BY branch_id, year(month) ORDER BY month)),
+p AS (SELECT *, CASE WHEN target > 0 THEN 100.0 * CAST(revenue AS DOUBLE) / CAST(target AS DOUBLE) END AS target_pct,
+             CASE WHEN ytd_target > 0 THEN 100.0 * CAST(ytd_revenue AS DOUBLE) / CAST(ytd_target AS DOUBLE) END AS ytd_pct FROM y)
+SELECT branch_id, month, revenue, target, target_pct,
+       CASE WHEN target_pct < 80 THEN 'red' WHEN target_pct < 90 THEN 'amber' WHEN target_pct >= 90 THEN 'green' END AS status,
+       ytd_revenue, ytd_target, ytd_pct,
+       CASE WHEN ytd_pct < 80 THEN 'red' WHEN ytd_pct < 90 THEN 'amber' WHEN ytd_pct >= 90 THEN 'green' END AS ytd_status
+FROM p
+"""
+
+MONTH_YEAR_MATRIX_SQL = f"""
+SELECT CAST(year(sale_date) AS INTEGER) AS year, {", ".join(
+    f"CAST(coalesce(sum(total_local) FILTER (WHERE month(sale_date) = {m}), 0) AS DECIMAL(28,2)) AS m{m:02d}" for m in range(1, 13))},
+       CAST(sum(total_local) AS DECIMAL(28,2)) AS total
+FROM ({COUNTED_LINES_SQL}) GROUP BY ALL
+"""
+
+CUSTOMER_CATEGORY_MARGIN_SQL = f"""
+WITH l AS (SELECT c.*, p.category FROM ({COUNTED_LINES_SQL}) c LEFT JOIN products p USING (product_id))
+SELECT customer_id, CAST(row_number() OVER (ORDER BY sum(total_local) DESC, customer_id) AS INTEGER) AS rank,
+       CAST(sum(total_local) AS DECIMAL(28,2)) AS revenue, {", ".join(
+    f"100.0 * CAST(sum(margin_local) FILTER (WHERE category = '{c}') AS DOUBLE) / "
+    f"nullif(CAST(sum(total_local) FILTER (WHERE category = '{c}' AND margin_local IS NOT NULL) AS DOUBLE), 0) AS {c}"
+    for c in op.CATEGORIES)}
+FROM l GROUP BY customer_id ORDER BY rank LIMIT 50
+"""

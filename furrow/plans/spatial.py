@@ -23,6 +23,12 @@ def _kind(facilities: DataFrame, kind: str) -> DataFrame:
     return facilities.filter(norm_status("kind") == kind)
 
 
+def route_legs(spark: SparkSession, root: str, speed_kmh: float = 80.0) -> DataFrame:
+    """Legs of each depot's daily delivery round, with km and minutes."""
+    t = tables(spark, root)
+    return op.route_legs(t["shipments"], _kind(t["facilities"], "depot"), t["territories"], speed_kmh)
+
+
 def distance_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Kilometres from every facility to every territory centroid."""
     t = tables(spark, root)
@@ -414,3 +420,19 @@ SELECT a.territory_code AS territory_a, b.territory_code AS territory_b, count(*
 FROM touch a JOIN touch b ON a.facility_id = b.facility_id AND a.territory_code < b.territory_code
 GROUP BY ALL ORDER BY shared DESC, territory_a, territory_b LIMIT 20
 """
+
+
+ROUTE_LEGS_SQL = """
+WITH v AS (SELECT depot_id, dispatch_date, shipment_id, dest_territory AS here, centroid_lat AS lat, centroid_lon AS lon, f.lat AS lat0, f.lon AS lon0
+           FROM shipments JOIN facilities f ON facility_id = depot_id AND lower(trim(kind)) = 'depot'
+           JOIN territories t ON t.territory_code = dest_territory),
+s AS (SELECT *, lag(here) OVER w AS before FROM v WINDOW w AS (PARTITION BY depot_id, dispatch_date ORDER BY shipment_id)),
+l AS (SELECT depot_id, dispatch_date, CAST(row_number() OVER w AS INTEGER) AS leg, before AS from_territory, here AS to_territory,
+             lat AS b, lon AS d, coalesce(lag(lat) OVER w, lat0) AS a, coalesce(lag(lon) OVER w, lon0) AS c
+      FROM s WHERE before IS DISTINCT FROM here WINDOW w AS (PARTITION BY depot_id, dispatch_date ORDER BY shipment_id)),
+k AS (SELECT *, 2 * 6371 * asin(sqrt(pow(sin(radians(b - a) / 2), 2)
+             + cos(radians(a)) * cos(radians(b)) * pow(sin(radians(d - c) / 2), 2))) AS km FROM l)
+SELECT depot_id, dispatch_date, leg, from_territory, to_territory, km, 60 * km / 80 AS minutes,
+       sum(km) OVER r AS round_km, sum(60 * km / 80) OVER r AS round_minutes
+FROM k WINDOW r AS (PARTITION BY depot_id, dispatch_date)
+"""

@@ -32,6 +32,11 @@ def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     return op.load_warehouse(spark, root, target)
 
 
+def gated_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load all tables only if every business rule holds; the rules with their bad rows."""
+    return op.gated_load(spark, root, target or output_dir(spark, "gated_load"))
+
+
 def sales_upsert(spark: SparkSession, root: str, granularity: str = "year") -> DataFrame:
     """Merge arrival batches of sale lines into a table keyed by line_id; the final state."""
     return op.upsert_batches(tables(spark, root)["invoice_lines"], _fresh(spark, "sales_upsert"), granularity)
@@ -108,3 +113,21 @@ FROM (SELECT l.*, (quantity <= 0 OR trim(l.customer_id) NOT IN (SELECT trim(cust
       FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY ingested_at DESC) AS rn
                                         FROM (SELECT DISTINCT * FROM invoice_lines)) WHERE rn = 1) l)
 """])
+
+
+# Reference SQL (DuckDB) for the rules before a load.
+GATED_LOAD_SQL = """
+WITH cur AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY ingested_at DESC) AS rn FROM invoice_lines) WHERE rn = 1),
+r AS (
+  SELECT 'stock_not_negative' AS rule, count(*) AS n_rows, count(*) FILTER (WHERE stock < 0) AS n_bad FROM stock_snapshots
+  UNION ALL SELECT 'sold_after_joining', count(*), count(*) FILTER (WHERE year(sale_date) < join_year)
+            FROM cur LEFT JOIN customers USING (customer_id)
+  UNION ALL SELECT 'margin_not_negative', count(*), count(*) FILTER (WHERE margin_local < 0) FROM cur
+  UNION ALL SELECT 'date_window', count(*),
+                   count(*) FILTER (WHERE sale_date < DATE '2016-01-01' OR sale_date > DATE '2026-12-31') FROM cur
+  UNION ALL SELECT 'amounts_positive', count(*),
+                   count(*) FILTER (WHERE unit_price_local <= 0 OR quantity <= 0 OR total_local <= 0) FROM cur),
+p AS (SELECT *, n_bad = 0 OR (rule = 'sold_after_joining' AND n_bad < 0.005 * n_rows) AS passed FROM r)
+SELECT *, (SELECT bool_and(passed) FROM p) AS load_written FROM p
+"""

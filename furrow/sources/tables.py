@@ -62,6 +62,10 @@ SCHEMAS: dict[str, str] = {
     "stock_snapshots": (
         "snapshot_id bigint, snapshot_date date, product_id string, depot_id int, stock int, stock_min int, "
         "stock_max int, value_local decimal(18,2), value_usd decimal(14,2), shrink_pct decimal(6,4)"),
+    "price_index": "month date, index_value double",
+    "budgets": "budget_id bigint, month date, branch_id int, target_local decimal(18,2)",
+    "shipment_routes": "shipment_id bigint, origin_branch_id int, route_km double",
+    "purchase_receipts": "purchase_id bigint, due_date date, received_date date",
 }
 
 # Load order: dimensions are written before the facts that refer to them.

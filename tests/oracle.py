@@ -10,7 +10,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["territories", "places", "facilities", "sellers", "providers", "fx_quotes", "products",
-          "customers", "invoice_lines", "shipments", "purchase_lines", "stock_snapshots"]
+          "customers", "invoice_lines", "shipments", "purchase_lines", "stock_snapshots",
+          "price_index", "budgets", "shipment_routes", "purchase_receipts"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
