@@ -230,8 +230,11 @@ def geometry_validity(territories: DataFrame, facilities: DataFrame, customers:
             .unionByName(_findings(cus, "customers", cchecks, always_ok=["null_point"])))
 
 
-def distribution_plausibility(counted: DataFrame) -> DataFrame:
-    """Top-20% customer share, branch spread, seasonality, growth and margin, each against a pass band."""
+def distribution_plausibility(counted: DataFrame, products: DataFrame) -> DataFrame:
+    """Top-20% customer share, branch spread, seasonality, fast against slow movers, growth and margin, each against a pass band.
+
+    Growth is in dollars, between the first and the last year with counted lines in all twelve months.
+    """
     cust = counted.groupBy("customer_id").agg(F.sum("total_local").cast("double").alias("_rev")).persist()
     # Scalar subquery: the number of top customers, at least one.
     k = cust.agg(F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) * 0.2))).scalar()
@@ -240,15 +243,19 @@ def distribution_plausibility(counted: DataFrame) -> DataFrame:
     branch = counted.groupBy("branch_id").agg(F.sum("total_local").cast("double").alias("_rev")).agg(
         ratio(F.stddev_samp("_rev"), F.avg("_rev")).alias("value"))
     monthly = counted.groupBy(F.year("sale_date").alias("_y"), F.month("sale_date").alias("_m")).agg(
-        F.sum("total_local").cast("double").alias("_rev"))
+        F.sum("total_local").cast("double").alias("_rev"), F.sum("total_usd").cast("double").alias("_usd"))
     by_month = monthly.groupBy("_m").agg(F.avg("_rev").alias("_mean"))
     peak = by_month.agg(ratio(F.max("_mean"), F.min("_mean")).alias("value"))
-    yearly = monthly.groupBy("_y").agg(F.sum("_rev").alias("_rev"), F.count(F.lit(1)).alias("_months")).filter(
+    yearly = monthly.groupBy("_y").agg(F.sum("_usd").alias("_rev"), F.count(F.lit(1)).alias("_months")).filter(
         "_months = 12")
     ends = yearly.agg(F.min_by("_rev", "_y").alias("_first"), F.max_by("_rev", "_y").alias("_last"),
                       (F.max("_y") - F.min("_y")).alias("_years"))
     cagr = ends.select(F.when((F.col("_years") > 0) & (F.col("_first") > 0),
                               F.pow(F.col("_last") / F.col("_first"), 1.0 / F.col("_years")) - 1).alias("value"))
+    sold = counted.groupBy("product_id").agg(F.sum("total_local").cast("double").alias("_rev")).join(
+        products.select("product_id", "rotation"), "product_id")
+    mean_of = lambda rotation: F.avg(F.when(F.col("rotation") == rotation, F.col("_rev")))
+    movers = sold.agg(ratio(mean_of("alta"), mean_of("baja")).alias("value"))
     has_m = F.col("margin_local").isNotNull()
     margin = counted.agg(ratio(F.sum(F.when(has_m, F.col("margin_local"))),
                                F.sum(F.when(has_m, F.col("total_local")))).alias("value"))
@@ -261,5 +268,6 @@ def distribution_plausibility(counted: DataFrame) -> DataFrame:
     return (row(top, "top20_share", v.between(0.65, 0.90))
             .unionByName(row(branch, "branch_cv", v > 0.15))
             .unionByName(row(peak, "peak_trough", v > 1.2))
+            .unionByName(row(movers, "mover_ratio", v > 1))
             .unionByName(row(cagr, "cagr", v.between(0.03, 0.25)))
             .unionByName(row(margin, "mean_margin", v.between(0.10, 0.40))))

@@ -10,16 +10,11 @@ from furrow.operators import quality as op
 from furrow.operators.stats import profile
 from furrow.operators.staging import is_counted
 from furrow.plans.base import CURRENT_LINES_SQL, counted, current, tables
+from furrow.sources.tables import FACTS, SCHEMAS
 
 # Primary and business keys checked per table.
-KEYS = [
-    ("customers", ["customer_id"]),
-    ("products", ["product_id"]),
-    ("invoice_lines", ["line_id"]),
+KEYS = [(table, [schema.split()[0]]) for table, schema in SCHEMAS.items()] + [
     ("invoice_lines", ["line_id", "ingested_at"]),
-    ("shipments", ["shipment_id"]),
-    ("purchase_lines", ["purchase_id"]),
-    ("stock_snapshots", ["snapshot_id"]),
     ("stock_snapshots", ["snapshot_date", "product_id", "depot_id"]),
 ]
 
@@ -28,11 +23,15 @@ SALE_NUMERIC = ["quantity", "unit_price_local", "unit_price_usd", "discount_pct"
                 "margin_local"]
 
 
-def key_duplicates(spark: SparkSession, root: str) -> DataFrame:
+# The full audit checks those of the tables that sales depend on.
+AUDITED_KEYS = [(table, keys) for table, keys in KEYS if table in ("customers", "products", *FACTS)]
+
+
+def key_duplicates(spark: SparkSession, root: str, checked: list[tuple[str, list[str]]] = KEYS) -> DataFrame:
     """Null and duplicate keys for every primary and business key."""
     t = tables(spark, root)
     out = None
-    for table, keys in KEYS:
+    for table, keys in checked:
         one = op.check_keys(t[table], table, keys)
         out = one if out is None else out.unionByName(one)
     return out
@@ -111,7 +110,8 @@ def geometry_validity(spark: SparkSession, root: str) -> DataFrame:
 
 def distribution_plausibility(spark: SparkSession, root: str) -> DataFrame:
     """Plausibility of the sales distribution against pass bands."""
-    return op.distribution_plausibility(counted(tables(spark, root)))
+    t = tables(spark, root)
+    return op.distribution_plausibility(counted(t), t["products"])
 
 
 def _shared_current(t) -> DataFrame:
@@ -138,9 +138,9 @@ def quality_audit(spark: SparkSession, root: str) -> DataFrame:
     rules = op.check_rules(cur, op.sale_line_rules())
     life = op.lifecycle_violations(cur, t["customers"])
     outliers = op.outlier_rows(cur)
-    plaus = op.distribution_plausibility(cnt)
+    plaus = op.distribution_plausibility(cnt, t["products"])
     parts = [
-        key_duplicates(spark, root).select(
+        key_duplicates(spark, root, AUDITED_KEYS).select(
             F.concat(F.lit("key:"), "key_columns").alias("check"), "table_name", "n_rows",
             (F.col("null_keys") + F.col("surplus")).alias("n_bad"), F.lit(None).cast("double").alias("value"), "level"),
         orphan_keys(spark, root).select(
@@ -350,21 +350,24 @@ WITH cnt AS (SELECT * FROM ({CURRENT_LINES_SQL}) WHERE lower(trim(status)) IN ('
 cust AS (SELECT customer_id, CAST(sum(total_local) AS DOUBLE) AS r FROM cnt GROUP BY customer_id),
 rk AS (SELECT *, row_number() OVER (ORDER BY r DESC, customer_id) AS k, count(*) OVER () AS n FROM cust),
 br AS (SELECT CAST(sum(total_local) AS DOUBLE) AS r FROM cnt GROUP BY branch_id),
-ym AS (SELECT year(sale_date) AS y, month(sale_date) AS m, CAST(sum(total_local) AS DOUBLE) AS r FROM cnt GROUP BY ALL),
+ym AS (SELECT year(sale_date) AS y, month(sale_date) AS m, CAST(sum(total_local) AS DOUBLE) AS r,
+              CAST(sum(total_usd) AS DOUBLE) AS usd FROM cnt GROUP BY ALL),
 mm AS (SELECT m, avg(r) AS r FROM ym GROUP BY m),
-yy AS (SELECT y, sum(r) AS r FROM ym GROUP BY y HAVING count(*) = 12),
+yy AS (SELECT y, sum(usd) AS r FROM ym GROUP BY y HAVING count(*) = 12),
+pr AS (SELECT rotation, CAST(sum(total_local) AS DOUBLE) / count(DISTINCT product_id) AS r FROM cnt JOIN products USING (product_id) GROUP BY 1),
 v AS (
   SELECT 'top20_share' AS check_name,
          sum(r) FILTER (WHERE k <= greatest(1, floor(0.2 * n))) / sum(r) AS value FROM rk
   UNION ALL SELECT 'branch_cv', stddev_samp(r) / avg(r) FROM br
   UNION ALL SELECT 'peak_trough', max(r) / min(r) FROM mm
+  UNION ALL SELECT 'mover_ratio', max(r) FILTER (WHERE rotation = 'alta') / max(r) FILTER (WHERE rotation = 'baja') FROM pr
   UNION ALL SELECT 'cagr', CASE WHEN max(y) > min(y) AND arg_min(r, y) > 0
                                THEN power(arg_max(r, y) / arg_min(r, y), 1.0 / (max(y) - min(y))) - 1 END FROM yy
   UNION ALL SELECT 'mean_margin', CAST(sum(margin_local) AS DOUBLE)
                                   / CAST(sum(total_local) FILTER (WHERE margin_local IS NOT NULL) AS DOUBLE) FROM cnt)
 SELECT check_name, value,
        CASE WHEN (check_name = 'top20_share' AND value BETWEEN 0.65 AND 0.90) OR (check_name = 'branch_cv' AND value > 0.15)
-              OR (check_name = 'peak_trough' AND value > 1.2) OR (check_name = 'cagr' AND value BETWEEN 0.03 AND 0.25)
+              OR (check_name = 'peak_trough' AND value > 1.2) OR (check_name = 'mover_ratio' AND value > 1) OR (check_name = 'cagr' AND value BETWEEN 0.03 AND 0.25)
               OR (check_name = 'mean_margin' AND value BETWEEN 0.10 AND 0.40) THEN 'OK' ELSE 'WARN' END AS level
 FROM v
 """
