@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.common import read_table, staged
+from furrow.llm.common import read_table, staged, with_row_id
 from furrow.llm.decontamination import contaminated
 from furrow.llm.line_dedup import drop_repeated_lines
 from furrow.llm.packing import pack, token_pieces
@@ -33,13 +33,16 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near copies."""
-    first = near_copy_groups(docs, shingle=4, max_bits=4).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = with_row_id(docs)
+    first = near_copy_groups(rows, shingle=4, max_bits=4, id_col="__row").where("doc_id = component_id").select(F.col("doc_id").alias("__row"))
+    return rows.join(first, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return docs.join(contaminated(docs, read_table(spark, root, "benchmark")).select("doc_id"), "doc_id", "left_anti")
+    rows = with_row_id(docs)
+    found = contaminated(rows, read_table(spark, root, "benchmark"), id_col="__row")
+    return rows.join(found.select(F.col("doc_id").alias("__row")), "__row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -28,6 +28,21 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_id(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Add ``__row`` (long), which tells documents apart even where they share an id or have none.
+
+    It is the id itself, and a hash of id and text only for rows with a shared or missing id. So rows that agree in both
+    share it. An input column of that name is replaced.
+    """
+    own = F.col(id_col).cast("long")
+    # Reads the ids alone. Written first, so that Spark sees how few there are and picks the join by that.
+    shared = staged(docs.select(own.alias("__shared")).where("__shared is not null").groupBy("__shared").count()
+                    .where("count > 1").select("__shared"))
+    return (docs.join(shared, own == F.col("__shared"), "left")
+            .withColumn("__row", F.when(own.isNotNull() & F.col("__shared").isNull(), own).otherwise(F.xxhash64(own, F.col(text_col))))
+            .drop("__shared"))
+
+
 def utf8_size(text: Column) -> Column:
     """Bytes of the text in UTF-8; 0 for null."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")

@@ -132,15 +132,15 @@ def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 2048, pivots: int = 64) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
 
-    Both have vec_id (long, unique) and vector (array of whole numbers; rows with a null must be left out
-    before). Rows are sorted by the nearest of ``pivots`` (64 at most) sampled vectors and cut into blocks of ``block``
+    Both have vec_id (long) and vector (array of whole numbers without nulls). Rows without either take no part; of
+    rows that share a vec_id only the one with the greatest vector, compared number by number, does. Rows are sorted by the nearest of ``pivots`` (64 at most) sampled vectors and cut into blocks of ``block``
     rows. Each block of queries meets each block of vectors in a task of its own, where two cover trees
     are searched together (``best_pairs``), starting from the kth score that the query has among the pivots' sample. So the result is exact, and no
     task holds more than two blocks. Shorter vectors count as filled up with zeros.
 
     Returns query_id, rank (from 1), vec_id, score. Ties go to the smaller vec_id; a query with fewer than ``k`` other rows gets all.
     """
-    drawn = [r.vector for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(pivots).collect()]
+    drawn = [r.vector for r in vectors.where("vector is not null").orderBy(F.xxhash64("vec_id", "vector")).select("vector").limit(pivots).collect()]
     centres = _matrix(drawn)
 
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,7 +154,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int
     def blocks(rows: DataFrame) -> DataFrame:
         # Neighbours in this order share a pivot; the hash spreads rows with the same one.
         order = F.shiftleft(F.col("pivot").cast("long"), 58).bitwiseOR(F.shiftrightunsigned(F.xxhash64("vec_id"), 6))
-        placed = staged(rows.select("vec_id", "vector").mapInPandas(near, "vec_id long, vector array<long>, pivot int")
+        single = rows.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.max("vector").alias("vector"))
+        placed = staged(single.mapInPandas(near, "vec_id long, vector array<long>, pivot int")
                         .select("vec_id", "vector", order.alias("order"), F.lit(0).alias("all")))
         n = placed.count()
         return (number_rows(placed, ["all"], "order", "vec_id", "number", n, per_task=min(50_000, n // 2048 + 1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.common import staged
+from furrow.llm.common import staged, with_row_id
 
 # Units of measure and money that count as one when they follow a number.
 UNITS = ("mm|cm|dm|m|km|in|inch|inches|ft|feet|yd|yards|mile|miles|metre|metres|meter|meters|mg|g|kg|t|oz|lb|lbs|pound|pounds|gram|grams|ton|tons|"
@@ -56,10 +56,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: fl
     left out. A pair counts if at least ``share`` of the item's windows remain.
 
     Returns doc_id, item_id, share and changed_values (values of the item that differ in the document). Null texts match
-    nothing, nor do items shorter than ``size`` words. Rows that repeat an id give one pair.
+    nothing, nor do items shorter than ``size`` words. Documents that share an id are judged one by one
+    and give one pair with the best share; those without an id have a null doc_id. Items without an id are left out.
     """
     plain = F.col("numbers")
-    items = staged(benchmark.select("item_id", plain_numbers(F.col("text")).alias("numbers"))
+    items = staged(benchmark.where("item_id is not null").select("item_id", plain_numbers(F.col("text")).alias("numbers"))
                    .select("item_id", template_words(plain).alias("item_words"), split_words(plain).alias("item_values"))
                    .dropDuplicates(["item_id"]))
     slots = F.size(F.filter(F.slice("item_words", F.col("item_place") + 1, size), lambda w: w.isin("0", "_n", "_u")))
@@ -69,24 +70,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: fl
     if windows.count() <= BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.length("text") >= 2 * size - 1)
-    found = staged(texts.select("doc_id", F.posexplode(template_windows(template_words(plain_numbers(F.col("text"))), size)).alias("doc_place", "window"))
+    texts = with_row_id(docs, id_col, text_col).select(F.col("__row").alias("doc"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.length("text") >= 2 * size - 1)
+    found = staged(texts.select("doc", F.posexplode(template_windows(template_words(plain_numbers(F.col("text"))), size)).alias("doc_place", "window"))
                    .join(hashes, "window"))
-    hits = found.join(windows, "window").select("doc_id", "item_id", "item_place", (F.col("doc_place") - F.col("item_place")).alias("shift"))
+    hits = found.join(windows, "window").select("doc", "item_id", "item_place", (F.col("doc_place") - F.col("item_place")).alias("shift"))
     totals = windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
-    likely = staged(hits.groupBy("doc_id", "item_id", "shift").agg(F.collect_set("item_place").alias("places")))
+    likely = staged(hits.groupBy("doc", "item_id", "shift").agg(F.collect_set("item_place").alias("places")))
 
     # Only the documents found are read again, for the values behind their placeholders.
-    values = (texts.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
-              .select("doc_id", split_words(plain_numbers(F.col("text"))).alias("doc_values")).dropDuplicates(["doc_id"]))
+    values = (texts.join(likely.select("doc").distinct(), "doc", "left_semi")
+              .select("doc", "doc_id", split_words(plain_numbers(F.col("text"))).alias("doc_values")).dropDuplicates(["doc"]))
     spots = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + size - 1))))
     slot = F.filter(spots, lambda p: F.get("item_words", p).isin("0", "_n", "_u"))
     pairs = F.array_distinct(F.transform(slot, lambda p: F.struct(
         F.get("item_values", p).alias("item"), F.get("doc_values", p + F.col("shift")).alias("doc"))))
     distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda x: x[side])))
-    return (likely.join(items, "item_id").join(values, "doc_id").withColumn("pairs", pairs)
+    return (likely.join(items, "item_id").join(values, "doc").withColumn("pairs", pairs)
             .where((distinct("item") == F.size("pairs")) & (distinct("doc") == F.size("pairs")))
-            .select("doc_id", "item_id", F.explode("places").alias("place"), F.size(F.filter("pairs", lambda x: x["item"] != x["doc"])).alias("changed"))
-            .groupBy("doc_id", "item_id").agg(F.count_distinct("place").alias("n"), F.max("changed").alias("changed_values"))
+            .select("doc", "doc_id", "item_id", F.explode("places").alias("place"), F.size(F.filter("pairs", lambda x: x["item"] != x["doc"])).alias("changed"))
+            .groupBy("doc", "doc_id", "item_id").agg(F.count_distinct("place").alias("n"), F.max("changed").alias("changed_values"))
             .join(totals, "item_id").withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= share)
-            .select("doc_id", "item_id", "share", "changed_values"))
+            .groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "changed_values")).alias("best")).select("doc_id", "item_id", "best.*"))

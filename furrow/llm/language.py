@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -18,10 +17,11 @@ LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 
-@cache
-def letters() -> np.ndarray:
+def letter_marks(codes: np.ndarray) -> np.ndarray:
     """For each code point, whether it is a letter."""
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+    used = np.bincount(codes) > 0
+    used[used] = [chr(c).isalpha() for c in np.flatnonzero(used)]
+    return used[codes]
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -30,7 +30,7 @@ def gram_counts(text: str) -> np.ndarray:
     Whatever stands between letters counts as one space.
     """
     codes = np.frombuffer(f" {text.lower()}  ".encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = letters()[codes]
+    letter = letter_marks(codes)
     kept = letter.copy()
     kept[1:] |= letter[:-1]
     kept[:1] = True

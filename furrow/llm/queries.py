@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.llm import cover_tree, decontamination, language, line_dedup, packing, quality, repeated_text, sharding, simhash
-from furrow.llm.common import read_table, staged, utf8_size
+from furrow.llm.common import read_table, staged, utf8_size, with_row_id
 from furrow.llm.tokens import count_tokens, read_tokenizer
 
 
@@ -24,11 +24,10 @@ def default_tokenizer() -> str:
 def corpus_shards(spark: SparkSession, root: str) -> DataFrame:
     """40 shards whose document counts differ by one at most; documents with equal texts stay together."""
     text = F.coalesce("text", F.lit(""))
-    docs = staged(read_table(spark, root, "documents").select(
+    docs = read_table(spark, root, "documents").select(
         "doc_id", (utf8_size(F.col("text")) + 16).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("link")))
-    placed = sharding.balanced_shards(docs.select("doc_id", "link"), 40)
-    return docs.drop("link").join(placed, "doc_id").select(
+        F.xxhash64(text).alias("link"))
+    return sharding.balanced_shards(staged(docs), 40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
@@ -55,10 +54,12 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = Non
 
 def token_counts(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    counts = count_tokens(docs, read_tokenizer(tokenizer or default_tokenizer()))
-    n = F.coalesce("n_tokens", F.lit(0)).cast("long")
-    return (docs.select("doc_id", utf8_size(F.col("text")).alias("n_bytes")).join(counts, "doc_id", "left")
+    docs = with_row_id(read_table(spark, root, "documents").select("doc_id", "text"))
+    counts = count_tokens(docs, read_tokenizer(tokenizer or default_tokenizer()), id_col="__row").withColumnRenamed("doc_id", "__row")
+    # Rows that repeat one another are counted together, so each has its share.
+    copies = F.count(F.lit(1)).over(Window.partitionBy("__row"))
+    n = F.coalesce(F.col("n_tokens") / F.col("copies"), F.lit(0)).cast("long")
+    return (docs.select("doc_id", "__row", utf8_size(F.col("text")).alias("n_bytes")).withColumn("copies", copies).join(counts, "__row", "left")
             .select("doc_id", "n_bytes", n.alias("n_tokens"), (n > 1024).alias("over_limit")))
 
 

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.common import staged
+from furrow.llm.common import staged, with_row_id
 
 GRAM = 40  # bytes in the q-gram of a first bucket
 SLICE = 1 << 20  # bytes of a long text looked at together
@@ -88,13 +88,14 @@ def windows(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """(doc, packed): texts take a third of their size in shuffles."""
+    """(doc, packed) and what columns follow the text: texts take a third of their size in shuffles."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             squeeze = zstandard.ZstdCompressor(level=1).compress
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([squeeze((x.as_py() or "").encode()) for x in batch.column(1)], pa.binary())],
-                                             ["doc", "packed"])
-    return docs.mapInArrow(pack, "doc long, packed binary")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([squeeze((x.as_py() or "").encode()) for x in batch.column(1)], pa.binary()),
+                                              *batch.columns[2:]], ["doc", "packed", *others])
+    others = docs.columns[2:]
+    return docs.mapInArrow(pack, ", ".join(["doc long, packed binary", *(f"{c} long" for c in others)]))
 
 
 def _unpack(value: pa.Scalar) -> np.ndarray:
@@ -226,10 +227,10 @@ def remove_repeated(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
     Matches are judged on the input, may overlap and may lie in one document, but never cross documents. Returns doc_id,
     spans (the removed runs as start and end bytes), n_bytes, kept (the remaining bytes, which can start or end
     inside a character) and kept_sha256. Texts that are null or shorter than ``length`` stay whole. A row that
-    repeats another counts as one more document.
+    repeats another counts as one more document; rows may share an id or have none.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    spans = staged(repeated_spans(texts, length))
+    texts = with_row_id(docs, id_col, text_col).select(F.col("__row").alias("doc"), F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id"))
+    spans = staged(repeated_spans(texts.drop("doc_id"), length))
     by_doc = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,5 +246,5 @@ def remove_repeated(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
 
     schema = pa.schema([("doc_id", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                         ("n_bytes", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())])
-    return _packed(texts).join(by_doc, "doc", "left").mapInArrow(
+    return _packed(texts).join(by_doc, "doc", "left").select("doc_id", "packed", "spans").mapInArrow(
         kept, "doc_id long, spans array<struct<start: long, end: long>>, n_bytes long, kept binary, kept_sha256 string")

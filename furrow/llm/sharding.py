@@ -21,11 +21,14 @@ def balanced_shards(links: DataFrame, shards: int, rounds: int = 6) -> DataFrame
     can't stay whole. Unlinked documents then fill the gaps, so shard sizes differ by one
     document at most.
 
-    Returns doc_id, shard (from 0) and slot (0, 1, 2, ... within the shard). Rows that repeat a doc_id are
+    Returns the columns of ``links`` but for ``link``, and shard (from 0) and slot (0, 1, 2, ... within the shard);
+    input columns of these two names are replaced. Rows that repeat a doc_id or have none are
     placed as separate documents. An empty table gives an empty table.
     """
+    others = [c for c in links.columns if c not in ("doc_id", "link", "shard", "slot")]
+    row = F.struct("doc_id", *others).alias("row")
     spread = F.xxhash64("doc_id")
-    links = links.select("doc_id", F.coalesce("link", F.xxhash64(F.lit("unlinked"), "doc_id")).alias("link"))
+    links = links.select("doc_id", row, F.coalesce("link", F.xxhash64(F.lit("unlinked"), "doc_id")).alias("link"))
     n = links.count()
     quota = [n // shards + (s < n % shards) for s in range(shards)]
     part = max(1, n // shards // 4)
@@ -35,10 +38,10 @@ def balanced_shards(links: DataFrame, shards: int, rounds: int = 6) -> DataFrame
     links = (links.join(F.broadcast(large), "link", "left")
              .withColumn("link", F.when(F.col("count").isNull(), F.col("link")).otherwise(
                  F.xxhash64("link", F.pmod(spread, F.ceil(F.col("count") / part)))))
-             .select("doc_id", "link"))
+             .select("doc_id", "row", "link"))
     sizes = links.groupBy("link").agg(F.count(F.lit(1)).alias("members"))
     state = staged(links.join(sizes, "link").select(
-        "doc_id", "link", (F.col("members") > 1).alias("linked"), F.pmod(spread, F.lit(shards)).cast("int").alias("shard")))
+        "doc_id", "row", "link", (F.col("members") > 1).alias("linked"), F.pmod(spread, F.lit(shards)).cast("int").alias("shard")))
 
     for turn in range(rounds):
         cells = state.where("linked").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
@@ -65,15 +68,15 @@ def balanced_shards(links: DataFrame, shards: int, rounds: int = 6) -> DataFrame
         draw = F.pmod(F.xxhash64("link", F.lit(-1 - turn)), F.lit(1 << 20)) / float(1 << 20)
         moves = wish.where(draw < F.get(F.array(*map(F.lit, share)), F.col("target"))).select("link", "target")
         state = staged(state.join(moves, "link", "left")
-                       .select("doc_id", "link", "linked", F.coalesce("target", "shard").alias("shard")))
+                       .select("doc_id", "row", "link", "linked", F.coalesce("target", "shard").alias("shard")))
 
     # Linked documents take the first slots of their shard; what exceeds a quota joins the unlinked.
-    placed = staged(number_rows(state.where("linked").select("doc_id", "link", "shard"), ["shard"], "link", "doc_id", "slot", n))
+    placed = staged(number_rows(state.where("linked").select("doc_id", "row", "link", "shard"), ["shard"], "link", "doc_id", "slot", n))
     limit = F.get(F.array(*map(F.lit, quota)), F.col("shard"))
-    stay = placed.where(F.col("slot") < limit).select("doc_id", "shard", "slot")
+    stay = placed.where(F.col("slot") < limit).select("row", "shard", "slot")
     taken = dict(stay.groupBy("shard").count().collect())
-    rest = staged(placed.where(F.col("slot") >= limit).select("doc_id", "link")
-                  .unionByName(state.where("not linked").select("doc_id", "link")).withColumn("all", F.lit(0)))
+    rest = staged(placed.where(F.col("slot") >= limit).select("doc_id", "row", "link")
+                  .unionByName(state.where("not linked").select("doc_id", "row", "link")).withColumn("all", F.lit(0)))
     ends = list(accumulate(quota[s] - taken.get(s, 0) for s in range(shards)))
     starts = [0, *ends[:-1]]
     fill = number_rows(rest, ["all"], "link", "doc_id", "turn", n)
@@ -81,5 +84,5 @@ def balanced_shards(links: DataFrame, shards: int, rounds: int = 6) -> DataFrame
     fill = (fill.withColumn("shard", shard)
             .withColumn("slot", F.col("turn") - F.get(F.array(*map(F.lit, starts)), F.col("shard"))
                         + F.get(F.array(*[F.lit(taken.get(s, 0)) for s in range(shards)]), F.col("shard"))))
-    return stay.unionByName(fill.select("doc_id", "shard", "slot")).select(
-        "doc_id", F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"))
+    return stay.unionByName(fill.select("row", "shard", "slot")).select(
+        "row.*", F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"))

@@ -166,11 +166,12 @@ def near_copy_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
 
     Returns one row per row of ``docs``: doc_id, fingerprint (signed long) and component_id, the smallest
     doc_id of the group. Equal fingerprints are searched once. Null and blank texts have
-    fingerprint 0 and group like any other; an empty table gives an empty table.
+    fingerprint 0 and group like any other; an empty table gives an empty table. Rows without an id link no others: they
+    join the group of their own fingerprint, or have a null component_id if no row with an id shares it.
     """
     marks = staged(fingerprints(docs, shingle, id_col, text_col))
     distinct = staged(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    groups = connected_components(near_links(distinct, max_bits))
+    groups = connected_components(near_links(distinct.where("node is not null"), max_bits))
     named = (distinct.join(groups, "node", "left")
              .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -95,7 +95,7 @@ def count_tokens(docs: DataFrame, tokenizer: dict, id_col: str = "doc_id", text_
     Documents are cut into pre-tokens, and each pre-token travels once per batch of documents, with the
     list of documents that hold it and how often. Where all lists of a pre-token meet, its pieces are
     counted once and joined to the lists; the products are then summed by document. Ids must be
-    longs. Null and empty texts have no row; rows that repeat a document id add up.
+    longs. Null and empty texts and rows without an id have no row; rows that repeat a document id add up.
     """
     special = list(tokenizer["special"])
 
@@ -168,7 +168,7 @@ def count_tokens(docs: DataFrame, tokenizer: dict, id_col: str = "doc_id", text_
                 held = add_up(np.concatenate((held["doc"], sums["doc"])), np.concatenate((held["tokens"], sums["tokens"])))
         yield pa.RecordBatch.from_arrays([pa.array(held["doc"]), pa.array(held["tokens"])], ["doc_id", "n_tokens"])
 
-    texts = docs.where(F.length(text_col) > 0).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.where((F.length(text_col) > 0) & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     lists = texts.mapInArrow(listed, "word string, high long, docs binary")
     return (lists.repartition("word").sortWithinPartitions("word").mapInArrow(summed, "block long, sums binary")
             .repartition("block").sortWithinPartitions("block").mapInArrow(finished, "doc_id long, n_tokens long"))

@@ -180,3 +180,53 @@ def test_languages_and_quality(spark):
     assert np.mean([(scores[i] >= 0.5) == label for i, _, _, label in rows if i % 5 == 0]) > 0.95
     assert all(0 <= scores[i] <= 1 for i, *_ in odd)
     assert language.fit_languages(docs.where("false")).predict("abc")[0] == "und"
+
+
+@pytest.fixture(scope="module")
+def shared_ids(spark):
+    """Made-up documents whose ids are missing, repeated with the same text, or shared by other texts; extra columns have names used inside."""
+    line = "a line long enough to count as one that many documents hold"
+    texts = [(i, f"{line}\nown {i}") for i in range(5)]
+    texts += [texts[4], (4, f"first\nsecond\n{line}"), (4, "short"), (None, f"third\n{line}"), (None, None), (None, "word " * 90)]
+    return spark.createDataFrame([(i, t, "x", "x", 1) for i, t in texts], "doc_id long, text string, line string, place string, __row long")
+
+
+def test_documents_with_shared_or_missing_ids_are_told_apart(spark, shared_ids, tokenizer, tmp_path):
+    from tokenizers import Tokenizer
+
+    from furrow.llm.queries import corpus_shards, token_counts
+
+    by_row = lambda rows: sorted(rows, key=repr)
+    given = [(r.doc_id, r.text) for r in shared_ids.collect()]
+    # The line stays in all rows of document 4, the last that holds it, and goes from the row without an id.
+    kept = [(i, t if i in (4, None) and t != given[8][1] else "third" if i is None else f"own {i}") for i, t in given]
+    assert by_row((r.doc_id, r.text) for r in line_dedup.drop_repeated_lines(shared_ids).collect()) == by_row(kept)
+
+    passages = repeated_text.remove_repeated(shared_ids).collect()
+    repeated = {(r.doc_id, r.n_bytes) for r in passages if r.spans}
+    assert len(passages) == len(given) and repeated == {(None, 450)}
+
+    shared_ids.write.parquet(f"{tmp_path}/documents.parquet")
+    library = Tokenizer.from_file(default_tokenizer())
+    count = lambda t: len(library.encode(t or "", add_special_tokens=False).ids)
+    assert by_row((r.doc_id, r.n_tokens) for r in token_counts(spark, str(tmp_path)).collect()) == by_row((i, count(t)) for i, t in given)
+    assert by_row((r.doc_id, r.size) for r in corpus_shards(spark, str(tmp_path)).collect()) == by_row((i, len(t or "") + 16) for i, t in given)
+
+    groups = simhash.near_copy_groups(shared_ids).collect()
+    assert len(groups) == len(given) and all(r.component_id is not None for r in groups if r.doc_id is not None)
+
+
+def test_leaks_are_judged_by_row(spark):
+    # Made-up benchmark item; two texts share an id and one has none.
+    item = "Yesterday the farmer sold some apples at the market and gave the rest of them away to a hungry child"
+    docs = spark.createDataFrame([(1, item), (1, "a clean text about something else that nobody ever asked for"), (None, item)], "doc_id long, text string")
+    bench = spark.createDataFrame([(9, item), (None, item)], "item_id long, text string")
+    found = decontamination.contaminated(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {(1, 9, 1.0), (None, 9, 1.0)} and len(found) == 2
+
+
+def test_vector_search_with_repeated_and_missing_ids(spark):
+    rows = [(0, [1, 2]), (0, [1, 2]), (0, [3, 1]), (1, [5, 5]), (1, [5, 5]), (2, []), (None, [9, 9]), (3, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = cover_tree.top_products(vectors, vectors.where("vec_id = 0"), 5).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 1, 20), (2, 2, 0)]
