@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from heapq import heapify, heappop, heappush
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,37 @@ from pyspark.sql import functions as F
 from furrow.llm.common import number_rows, staged
 
 
+def place_large(sizes: dict[int, int], quota: list[int]) -> dict[int, list[tuple[int, int]]]:
+    """Shards for links of the given sizes, the largest first: (shard, documents) for each part of a link.
+
+    A link goes whole to the shard that it fills best. One that fits nowhere fills the emptiest shard, and what is left
+    of it is placed like any other.
+    """
+    room, parts, least = list(quota), {link: [] for link in sizes}, max(1, min(quota))
+    heapify(todo := [(-n, link) for link, n in sizes.items()])
+    while todo:
+        n, link = heappop(todo)
+        fits = [s for s, free in enumerate(room) if free >= -n]
+        # Among empty shards the smaller ones are filled, as a link may need the larger.
+        shard = min(fits, key=room.__getitem__) if fits else max(range(len(room)), key=lambda s: (min(room[s], least), -room[s]))
+        taken = min(-n, room[shard])
+        room[shard] -= taken
+        parts[link].append((shard, taken))
+        if taken < -n:
+            heappush(todo, (n + taken, link))
+    return parts
+
+
 def balanced_shards(links: DataFrame, shards: int, rounds: int = 6) -> DataFrame:
     """Balanced label propagation: put every document into one of ``shards`` shards.
 
     ``links`` has one row per document: ``doc_id`` and ``link`` (a long; documents that share a value are
-    linked; null: no links). Documents start scattered. In each round every link finds the
+    linked; null: no links). Links with more documents than a quarter of a shard are placed first, the largest before
+    the others; only those that no shard has room for are cut, into parts that fill shards (``place_large``).
+    The other documents start scattered. In each round every link finds the
     shard that holds most of its documents, and its other documents move there as far as the
     shard's quota allows; links turned away try the next best shard with room in the next round.
-    A link with more documents than a quarter of a shard is first cut into parts of about that size, as it
-    can't stay whole. Unlinked documents then fill the gaps, so shard sizes differ by one
-    document at most.
+    Unlinked documents then fill the gaps, so shard sizes differ by one document at most.
 
     Returns the columns of ``links`` but for ``link``, and shard (from 0) and slot (0, 1, 2, ... within the shard);
     input columns of these two names are replaced. Rows that repeat a doc_id or have none are
@@ -33,15 +55,30 @@ def balanced_shards(links: DataFrame, shards: int, rounds: int = 6) -> DataFrame
     quota = [n // shards + (s < n % shards) for s in range(shards)]
     part = max(1, n // shards // 4)
 
-    # At most 4 * shards + 4 links or so can be this large, whatever the size of the corpus.
-    large = links.groupBy("link").count().where(F.col("count") > part)
-    links = (links.join(F.broadcast(large), "link", "left")
-             .withColumn("link", F.when(F.col("count").isNull(), F.col("link")).otherwise(
-                 F.xxhash64("link", F.pmod(spread, F.ceil(F.col("count") / part)))))
-             .select("doc_id", "row", "link"))
+    # A few links for each shard can be this large, whatever the size of the corpus.
     sizes = links.groupBy("link").agg(F.count(F.lit(1)).alias("members"))
-    state = staged(links.join(sizes, "link").select(
-        "doc_id", "row", "link", (F.col("members") > 1).alias("linked"), F.pmod(spread, F.lit(shards)).cast("int").alias("shard")))
+    placed = place_large(dict(sizes.where(F.col("members") > part).collect()), quota)
+    room = list(quota)
+    for parts in placed.values():
+        for shard, taken in parts:
+            room[shard] -= taken
+    ends = [(link, list(accumulate(taken for _, taken in parts)), [shard for shard, _ in parts]) for link, parts in placed.items()]
+    large = F.broadcast(links.sparkSession.createDataFrame(ends, "link long, ends array<long>, shards array<int>"))
+    own = links.join(large, "link").withColumn("spread", F.xxhash64("row"))
+    # Only links in several parts need their documents numbered.
+    cut = number_rows(staged(own.where(F.size("ends") > 1)), ["link"], "spread", "doc_id", "number", n)
+    parts = own.where(F.size("ends") == 1).withColumn("number", F.lit(0).cast("long")).unionByName(cut)
+    home = F.get("shards", F.size(F.filter("ends", lambda end: end <= F.col("number"))))
+    # Large links have negative numbers and others positive ones, so they come first in their shard.
+    first, later = F.lit(-2**63), F.lit(2**63 - 1)
+    parts = (parts.withColumn("shard", home).select(
+        "doc_id", "row", F.when(F.size("ends") == 1, F.col("link")).otherwise(F.xxhash64("link", "shard")).bitwiseOR(first).alias("link"),
+        F.lit(True).alias("linked"), "shard"))
+    free = [s for s in range(shards) if room[s] > part] or list(range(shards))
+    small = links.join(sizes.where(F.col("members") <= part), "link").select(
+        "doc_id", "row", F.col("link").bitwiseAND(later).alias("link"), (F.col("members") > 1).alias("linked"),
+        F.get(F.array(*map(F.lit, free)), F.pmod(spread, F.lit(len(free))).cast("int")).alias("shard"))
+    state = staged(parts.unionByName(small))
 
     for turn in range(rounds):
         cells = state.where("linked").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))

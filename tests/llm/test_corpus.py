@@ -139,6 +139,20 @@ def test_shards_are_even_and_keep_links(spark):
     assert sharding.balanced_shards(spark.createDataFrame([], "doc_id long, link long"), 10).count() == 0
 
 
+def test_links_that_fit_into_a_shard_stay_whole(spark):
+    # Shards of 100: one link of 250, six of 60 to 100, and pairs; in the second case shards of 5 and pairs.
+    large = [250, 100, 90, 80, 70, 60, 60]
+    for sizes, n, shards in ((large + [2] * 40, 1000, 10), ([2] * 10 + [5], 200, 40)):
+        links = [i for i, size in enumerate(sizes) for _ in range(size)]
+        rows = list(enumerate(links + [None] * (n - len(links))))
+        placed = sharding.balanced_shards(spark.createDataFrame(rows, "doc_id long, link long"), shards).toPandas()
+        assert placed.doc_id.is_unique and placed.groupby("shard").size().tolist() == [n // shards] * shards
+        shard, homes = dict(zip(placed.doc_id, placed.shard)), defaultdict(set)
+        for doc, link in rows[:len(links)]:
+            homes[link].add(shard[doc])
+        assert [len(homes[i]) for i, size in enumerate(sizes) if size > n // shards // 4] == [-(-size * shards // n) for size in sizes if size > n // shards // 4]
+
+
 def test_vector_search_is_exact(spark):
     rng = np.random.default_rng(1)
     points = np.concatenate((rng.integers(-90, 90, (300, 8)), np.full((80, 8), 50)))
