@@ -24,15 +24,24 @@ def split_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}_]+"), lambda word: word != "")
 
 
-def template_words(numbers: Column) -> Column:
+def template_words(numbers: Column, names: bool = True) -> Column:
     """The words of a text with placeholders: 0 for digits, _n for names, _u for units after a number.
 
-    A name is a capitalised word after another word, not at the start of a sentence. Each word
-    keeps its place, so the result lines up with ``split_words(numbers)``.
+    A name is a capitalised word after another word, not at the start of a sentence; without ``names`` these
+    stay plain words. Each word keeps its place, so the result lines up with ``split_words(numbers)``.
     """
-    digits = F.regexp_replace(numbers, r"\d+", "0")
-    names = F.regexp_replace(digits, r"\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{L}+", "_n")
-    return split_words(F.regexp_replace(names, rf"0( ?)(?i:{UNITS})(?![\p{{L}}\p{{N}}_])", "0$1_u"))
+    words = F.regexp_replace(numbers, r"\d+", "0")
+    if names:
+        words = F.regexp_replace(words, r"\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})\p{L}+", "_n")
+    return split_words(F.regexp_replace(words, rf"0( ?)(?i:{UNITS})(?![\p{{L}}\p{{N}}_])", "0$1_u"))
+
+
+def template_forms(numbers: Column) -> Column:
+    """The template words with names as placeholders and, if they differ, with names as plain words.
+
+    Capitals say nothing about names in headings and texts all in capitals; there the second form matches.
+    """
+    return F.array_distinct(F.array(template_words(numbers), template_words(numbers, names=False)))
 
 
 def template_windows(words: Column, size: int) -> Column:
@@ -50,10 +59,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: fl
     """Pairs of documents and benchmark items (item_id, text) where the document holds the item's wording.
 
     Numbers, names and units become typed placeholders in both; windows of ``size`` template words are
-    hashed and joined. Windows with fewer than half plain words say too little and don't count. For the documents found this way the
+    hashed and joined, once with names as placeholders and once as plain words, so that capitals don't matter; a window is
+    found if either form is. Windows with fewer than half plain words say too little and don't count. For the documents found this way the
     values behind the placeholders are compared: within one alignment, an item's value must
     always stand for the same value of the document, and the other way round; windows of other alignments are
-    left out. A pair counts if at least ``share`` of the item's windows remain.
+    left out. A pair counts if at least ``share`` of the item's windows remain, of all or of those that count with names as placeholders.
 
     Returns doc_id, item_id, share and changed_values (values of the item that differ in the document). Null texts match
     nothing, nor do items shorter than ``size`` words. Documents that share an id are judged one by one
@@ -61,20 +71,24 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: fl
     """
     plain = F.col("numbers")
     items = staged(benchmark.where("item_id is not null").select("item_id", plain_numbers(F.col("text")).alias("numbers"))
-                   .select("item_id", template_words(plain).alias("item_words"), split_words(plain).alias("item_values"))
+                   .select("item_id", template_forms(plain).alias("item_forms"), split_words(plain).alias("item_values"))
+                   .withColumn("item_words", F.get("item_forms", F.lit(0)))
                    .dropDuplicates(["item_id"]))
-    slots = F.size(F.filter(F.slice("item_words", F.col("item_place") + 1, size), lambda w: w.isin("0", "_n", "_u")))
-    windows = staged(items.select("item_id", "item_words", F.posexplode(template_windows(F.col("item_words"), size)).alias("item_place", "window"))
-                     .where(slots * 2 <= size).select("item_id", "item_place", "window"))
+    slots = F.size(F.filter(F.slice("words", F.col("item_place") + 1, size), lambda w: w.isin("0", "_n", "_u")))
+    windows = staged(items.select("item_id", F.posexplode("item_forms").alias("form", "words"))
+                     .select("item_id", "form", "words", F.posexplode(template_windows(F.col("words"), size)).alias("item_place", "window"))
+                     .where(slots * 2 <= size).select("item_id", "form", "item_place", "window"))
     hashes = windows.select("window").distinct()
     if windows.count() <= BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
 
     texts = with_row_id(docs, id_col, text_col).select(F.col("__row").alias("doc"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.length("text") >= 2 * size - 1)
-    found = staged(texts.select("doc", F.posexplode(template_windows(template_words(plain_numbers(F.col("text"))), size)).alias("doc_place", "window"))
+    found = staged(texts.select("doc", F.explode(template_forms(plain_numbers(F.col("text")))).alias("words"))
+                   .select("doc", F.posexplode(template_windows(F.col("words"), size)).alias("doc_place", "window"))
                    .join(hashes, "window"))
     hits = found.join(windows, "window").select("doc", "item_id", "item_place", (F.col("doc_place") - F.col("item_place")).alias("shift"))
-    totals = windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("windows"))
+    totals = windows.groupBy("item_id").agg(F.collect_set("item_place").alias("all"), F.collect_set(F.when(F.col("form") == 0, F.col("item_place"))).alias("typed"))
+    part = lambda side: F.try_divide(F.size(F.array_intersect("held", side)), F.size(side))
     likely = staged(hits.groupBy("doc", "item_id", "shift").agg(F.collect_set("item_place").alias("places")))
 
     # Only the documents found are read again, for the values behind their placeholders.
@@ -87,7 +101,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: fl
     distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda x: x[side])))
     return (likely.join(items, "item_id").join(values, "doc").withColumn("pairs", pairs)
             .where((distinct("item") == F.size("pairs")) & (distinct("doc") == F.size("pairs")))
-            .select("doc", "doc_id", "item_id", F.explode("places").alias("place"), F.size(F.filter("pairs", lambda x: x["item"] != x["doc"])).alias("changed"))
-            .groupBy("doc", "doc_id", "item_id").agg(F.count_distinct("place").alias("n"), F.max("changed").alias("changed_values"))
-            .join(totals, "item_id").withColumn("share", F.col("n") / F.col("windows")).where(F.col("share") >= share)
+            .select("doc", "doc_id", "item_id", "places", F.size(F.filter("pairs", lambda x: x["item"] != x["doc"])).alias("changed"))
+            .groupBy("doc", "doc_id", "item_id").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("held"), F.max("changed").alias("changed_values"))
+            .join(totals, "item_id").withColumn("share", F.greatest(part("all"), part("typed"))).where(F.col("share") >= share)
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "changed_values")).alias("best")).select("doc_id", "item_id", "best.*"))

@@ -177,6 +177,18 @@ def test_decontamination_checks_slots(spark):
     assert decontamination.contaminated(docs.where("false"), bench).count() == 0
 
 
+def test_leaks_are_found_whatever_the_capitals(spark):
+    # Made-up benchmark items and copies of them in other letters; the second item is in capitals itself.
+    item = "Yesterday the farmer Anna sold 12 apples for 5 dollars, then the farmer Anna gave 12 apples away to a hungry child"
+    loud = "WHICH RIVER FLOWS THROUGH THE OLD TOWN AND PAST THE MILL BEFORE IT REACHES THE SEA"
+    rows = [(1, item.upper()), (2, item.upper().replace("12", "40")), (3, item.title()), (4, item.lower()), (5, loud.lower()), (6, loud),
+            (7, "A TEXT IN CAPITALS ABOUT SOMETHING ELSE THAT NOBODY EVER ASKED FOR OR WILL")]
+    bench = spark.createDataFrame([(8, item), (9, loud)], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {r.doc_id: (r.item_id, r.share, r.changed_values) for r in found} == {
+        1: (8, 1.0, 0), 2: (8, 1.0, 1), 3: (8, 1.0, 0), 4: (8, 1.0, 0), 5: (9, 1.0, 0), 6: (9, 1.0, 0)}
+
+
 def test_languages_and_quality(spark):
     rng = random.Random(2)
     parts = {"aa": ["the", "ing", "er", "and"], "bb": ["que", "ción", "los", "ar"]}
