@@ -54,7 +54,7 @@ def template_windows(words: Column, size: int) -> Column:
     return F.get(F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), windows), F.lit(0))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: float = 0.4,
+def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: float = 0.4, quote: int = 20,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pairs of documents and benchmark items (item_id, text) where the document holds the item's wording.
 
@@ -64,6 +64,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: fl
     values behind the placeholders are compared: within one alignment, an item's value must
     always stand for the same value of the document, and the other way round; windows of other alignments are
     left out. A pair counts if at least ``share`` of the item's windows remain, of all or of those that count with names as placeholders.
+    It also counts if half of the item's words stand unchanged in these alignments, as in a short item with a few edits, or if
+    the document quotes ``quote`` words of the item in a row, whatever share of it that is and whatever the values around them.
 
     Returns doc_id, item_id, share and changed_values (values of the item that differ in the document). Null texts match
     nothing, nor do items shorter than ``size`` words. Documents that share an id are judged one by one
@@ -99,9 +101,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: fl
     pairs = F.array_distinct(F.transform(slot, lambda p: F.struct(
         F.get("item_values", p).alias("item"), F.get("doc_values", p + F.col("shift")).alias("doc"))))
     distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda x: x[side])))
-    return (likely.join(items, "item_id").join(values, "doc").withColumn("pairs", pairs)
-            .where((distinct("item") == F.size("pairs")) & (distinct("doc") == F.size("pairs")))
-            .select("doc", "doc_id", "item_id", "places", F.size(F.filter("pairs", lambda x: x["item"] != x["doc"])).alias("changed"))
-            .groupBy("doc", "doc_id", "item_id").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("held"), F.max("changed").alias("changed_values"))
-            .join(totals, "item_id").withColumn("share", F.greatest(part("all"), part("typed"))).where(F.col("share") >= share)
+    same = lambda p: F.get("item_values", p) == F.get("doc_values", p + F.col("shift"))
+    # The words in a row up to each place, and the most so far.
+    run = F.aggregate(F.sequence(F.lit(0), F.size("item_values") - 1), F.array(F.lit(0), F.lit(0)), lambda x, p: F.when(
+        same(p), F.array(F.get(x, F.lit(0)) + 1, F.greatest(F.get(x, F.lit(0)) + 1, F.get(x, F.lit(1))))).otherwise(F.array(F.lit(0), F.get(x, F.lit(1)))),
+        lambda x: F.get(x, F.lit(1)))
+    whole = (distinct("item") == F.size("pairs")) & (distinct("doc") == F.size("pairs"))
+    # Of an alignment with mixed-up values only the windows without any change are left.
+    exact = F.filter("places", lambda p: F.forall(F.sequence(p, p + size - 1), same))
+    return (likely.join(items, "item_id").join(values, "doc").withColumn("pairs", pairs).withColumns({"run": run, "whole": whole})
+            .where(F.col("whole") | (F.col("run") >= quote))
+            .withColumn("places", F.when(F.col("whole"), F.col("places")).otherwise(exact))
+            .withColumn("copied", F.filter(F.sequence(F.lit(0), F.size("item_values") - 1), same))
+            .select("doc", "doc_id", "item_id", "places", "copied", "run", F.size("item_values").alias("words"), F.size(F.filter("pairs", lambda x: x["item"] != x["doc"])).alias("changed"))
+            .groupBy("doc", "doc_id", "item_id").agg(F.array_distinct(F.flatten(F.collect_set("places"))).alias("held"), F.max("changed").alias("changed_values"),
+                 F.size(F.array_distinct(F.flatten(F.collect_set("copied")))).alias("copied"), F.max("run").alias("run"), F.max("words").alias("words"))
+            .join(totals, "item_id").withColumn("share", F.greatest(part("all"), part("typed")))
+            .where((F.col("share") >= share) | (F.col("copied") * 2 >= F.col("words")) | (F.col("run") >= quote))
             .groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "changed_values")).alias("best")).select("doc_id", "item_id", "best.*"))

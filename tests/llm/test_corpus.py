@@ -189,6 +189,17 @@ def test_leaks_are_found_whatever_the_capitals(spark):
         1: (8, 1.0, 0), 2: (8, 1.0, 1), 3: (8, 1.0, 0), 4: (8, 1.0, 0), 5: (9, 1.0, 0), 6: (9, 1.0, 0)}
 
 
+def test_leaks_of_parts_of_an_item(spark):
+    # Made-up items: a long one that is quoted in part, and a short one with scattered edits.
+    words = lambda seed, n: ["".join(random.Random(f"{seed} {i}").choices("aeioumnrst", k=6)) for i in range(n)]
+    long, short, other = words("long", 59), words("short", 24), words("other", 60)
+    edited = [other[i] if i in (8, 16) else word for i, word in enumerate(short)]
+    rows = [(1, other[:9] + long[30:50] + other[9:]), (2, edited), (3, other[:9] + long[30:40] + other[9:]), (4, other)]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in rows], "doc_id long, text string")
+    bench = spark.createDataFrame([(8, " ".join(long)), (9, " ".join(short))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, bench).collect()} == {(1, 8), (2, 9)}
+
+
 def test_languages_and_quality(spark):
     rng = random.Random(2)
     parts = {"aa": ["the", "ing", "er", "and"], "bb": ["que", "ción", "los", "ar"]}
