@@ -34,12 +34,14 @@ def with_row_id(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     It is the id itself, and a hash of id and text only for rows with a shared or missing id. So rows that agree in both
     share it. An input column of that name is replaced.
     """
-    own = F.col(id_col).cast("long")
+    own, text = F.col(id_col).cast("long"), F.col(text_col)
+    # A hash skips nulls and of nulls alone is its seed, 42, which may be a document's id.
+    hashed = F.xxhash64(F.lit("row"), own.isNull(), text.isNull(), own, text)
     # Reads the ids alone. Written first, so that Spark sees how few there are and picks the join by that.
     shared = staged(docs.select(own.alias("__shared")).where("__shared is not null").groupBy("__shared").count()
                     .where("count > 1").select("__shared"))
     return (docs.join(shared, own == F.col("__shared"), "left")
-            .withColumn("__row", F.when(own.isNotNull() & F.col("__shared").isNull(), own).otherwise(F.xxhash64(own, F.col(text_col))))
+            .withColumn("__row", F.when(own.isNotNull() & F.col("__shared").isNull(), own).otherwise(hashed))
             .drop("__shared"))
 
 

@@ -224,7 +224,7 @@ def shared_ids(spark):
     """Made-up documents whose ids are missing, repeated with the same text, or shared by other texts; extra columns have names used inside."""
     line = "a line long enough to count as one that many documents hold"
     texts = [(i, f"{line}\nown {i}") for i in range(5)]
-    texts += [texts[4], (4, f"first\nsecond\n{line}"), (4, "short"), (None, f"third\n{line}"), (None, None), (None, "word " * 90)]
+    texts += [texts[4], (4, f"first\nsecond\n{line}"), (4, "short"), (None, f"third\n{line}"), (None, None), (None, "word " * 90), (42, "own 42")]
     return spark.createDataFrame([(i, t, "x", "x", 1) for i, t in texts], "doc_id long, text string, line string, place string, __row long")
 
 
