@@ -140,7 +140,12 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int
 
     Returns query_id, rank (from 1), vec_id, score. Ties go to the smaller vec_id; a query with fewer than ``k`` other rows gets all.
     """
-    drawn = [r.vector for r in vectors.where("vector is not null").orderBy(F.xxhash64("vec_id", "vector")).select("vector").limit(pivots).collect()]
+    def single(rows: DataFrame) -> DataFrame:
+        return rows.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.max("vector").alias("vector"))
+
+    # The sample sets a floor for scores, so it may only hold rows that can be found.
+    vectors = staged(single(vectors))
+    drawn = [r.vector for r in vectors.orderBy(F.xxhash64("vec_id", "vector")).select("vector").limit(pivots).collect()]
     centres = _matrix(drawn)
 
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,8 +159,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int
     def blocks(rows: DataFrame) -> DataFrame:
         # Neighbours in this order share a pivot; the hash spreads rows with the same one.
         order = F.shiftleft(F.col("pivot").cast("long"), 58).bitwiseOR(F.shiftrightunsigned(F.xxhash64("vec_id"), 6))
-        single = rows.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.max("vector").alias("vector"))
-        placed = staged(single.mapInPandas(near, "vec_id long, vector array<long>, pivot int")
+        placed = staged(rows.mapInPandas(near, "vec_id long, vector array<long>, pivot int")
                         .select("vec_id", "vector", order.alias("order"), F.lit(0).alias("all")))
         n = placed.count()
         return (number_rows(placed, ["all"], "order", "vec_id", "number", n, per_task=min(50_000, n // 2048 + 1))
@@ -165,7 +169,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int
     lanes = 64
     theirs = staged(blocks(vectors).withColumn("lane", F.pmod("block", F.lit(lanes)).cast("int")))
     # A block of queries is sent to each lane once, and meets the blocks there.
-    mine = staged(blocks(queries)).select(F.col("rows").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
+    mine = staged(blocks(single(queries))).select(F.col("rows").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

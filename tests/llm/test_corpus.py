@@ -267,3 +267,12 @@ def test_vector_search_with_repeated_and_missing_ids(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     found = cover_tree.top_products(vectors, vectors.where("vec_id = 0"), 5).collect()
     assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 1, 20), (2, 2, 0)]
+
+
+def test_rows_that_cannot_be_found_do_not_raise_the_floor(spark):
+    points = np.random.default_rng(4).integers(0, 90, (300, 4)).tolist()
+    rows = [*enumerate(points), *((None, [900 + i] * 4) for i in range(100))]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    search = lambda df: sorted(map(tuple, cover_tree.top_products(df, df.where("vec_id % 20 = 0"), 5).collect()))
+    found = search(vectors)
+    assert len(found) == 75 and found == search(vectors.where("vec_id is not null"))
