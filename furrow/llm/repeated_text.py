@@ -1,10 +1,9 @@
 """Removes every passage that occurs twice in a corpus, byte by byte.
 
-A sparse variant of suffix sorting by bucket pointers. Two equal passages hold the same short q-gram at the same
-place, so it is enough to sort one suffix per neighbourhood: the one whose q-gram has the smallest identifier. Its
-q-gram is its first bucket. Buckets are refined by identifiers of what stands at later offsets; as in
-the original method these are built recursively, the identifier of 2n bytes from those of n bytes at offsets 0 and
-n. Suffixes alone in their bucket drop out, and only buckets that still hold different texts are compared in full.
+Works by sampled fingerprints. Two equal passages hold the same short q-gram at the same place, so neighbouring
+passages are kept together as one run, in the bucket of the q-gram with the smallest identifier. Identifiers are 64-bit
+hashes of the content, built recursively: that of 2n bytes from those of n bytes at offsets 0 and n. Runs alone in their
+bucket drop out, and only buckets that hold different runs are compared passage by passage.
 """
 
 from __future__ import annotations
