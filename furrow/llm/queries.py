@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.llm import cover_tree, decontamination, language, line_dedup, packing, quality, repeated_text, sharding, simhash
+from furrow.llm import cover_tree, decontamination, language, line_dedup, packing, quality, repeated_text, sharding, simhash, warc, whitening
 from furrow.llm.common import read_table, staged, utf8_size, with_row_id
 from furrow.llm.tokens import count_tokens, read_tokenizer
 
@@ -98,3 +98,20 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or with other numbers, names or units."""
     return decontamination.contaminated(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def web_archives(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to WARC archives and read back: the digest and size of each payload, and which page holds it."""
+    index = warc.write_archives(read_table(spark, root, "pages"))
+    return warc.read_records(index, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 32 strongest components of all of them, each scaled to variance 1.
+
+    Entries are whole steps of 1/64 from an origin far below any of them, so sums over any number of rows are exact.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long") + 1_000_000)
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, root, "embeddings").where(usable).select("vec_id", whole.alias("vector"))
+    return whitening.whiten(vectors, 32)
