@@ -153,7 +153,9 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
             found = (from_record(data[at - start:at - start + length]) for at, length in parts)
             yield to_batch([x if payloads else (*x[:-1], None) for x in found], RECORD)
 
-    # Long archives are read by several tasks, each with whole stretches of them.
-    stretch = F.floor(F.col("offset") / (8 * READ))
-    return (index.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset")
+    # The index is small, so tasks are numbered by the bytes they read. Long archives are cut into stretches.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, total // (16 * READ))
+    stretch = F.floor(F.col("offset") / READ)
+    return (index.select("file", "offset", "length").repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
             .mapInArrow(read, from_arrow_schema(RECORD)))
