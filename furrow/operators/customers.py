@@ -137,17 +137,16 @@ def tier_churn_rate(customers: DataFrame, last_year: int = 2026) -> DataFrame:
 
 def repeat_purchase(counted: DataFrame, customers: DataFrame) -> DataFrame:
     """Per tier: buyers, days to second purchase, one-time share, active months, first-year revenue."""
-    lines = counted.join(customers.select("customer_id", "tier"), "customer_id", "inner")
-    days = lines.select("customer_id", "tier", "sale_date").distinct()
-    w = Window.partitionBy("customer_id").orderBy("sale_date")
-    first_two = days.withColumn("_n", F.row_number().over(w)).filter("_n <= 2")
-    gaps = first_two.groupBy("customer_id", "tier").agg(
-        F.min("sale_date").alias("_first"), F.max(F.when(F.col("_n") == 2, F.col("sale_date"))).alias("_second"))
-    firsts = gaps.select("customer_id", "_first")
-    act = (lines.join(firsts, "customer_id").groupBy("customer_id").agg(
-        F.count_distinct(F.trunc("sale_date", "month")).alias("_months"),
-        F.sum(F.when(F.datediff("sale_date", "_first") < 365, F.col("total_local")).otherwise(0)).alias("_fy")))
-    per = gaps.join(act, "customer_id")
+    # One row per customer and day first, so that a customer with many lines is as light as any other.
+    days = counted.groupBy("customer_id", "sale_date").agg(F.sum("total_local").alias("_total"))
+    own = Window.partitionBy("customer_id")
+    first, month = F.min("sale_date").over(own), F.trunc("sale_date", "month")
+    marked = days.select("customer_id", "sale_date", "_total", first.alias("_first"),
+                         (~month.eqNullSafe(F.lag(month).over(own.orderBy("sale_date")))).alias("_new_month"))
+    per = marked.groupBy("customer_id", "_first").agg(
+        F.min(F.when(F.col("sale_date") > F.col("_first"), F.col("sale_date"))).alias("_second"), F.count_if("_new_month").alias("_months"),
+        F.sum(F.when(F.datediff("sale_date", "_first") < 365, F.col("_total")).otherwise(0)).alias("_fy")
+    ).join(customers.select("customer_id", "tier"), "customer_id")
     return per.groupBy("tier").agg(
         F.count(F.lit(1)).alias("buyers"),
         F.avg(F.datediff("_second", "_first").cast("double")).alias("mean_days_to_second"),
@@ -241,29 +240,30 @@ def churn_features_frame(counted: DataFrame, customers: DataFrame, products: Dat
     from furrow.operators.staging import match_territory
 
     cut = F.to_date(F.lit(cutoff))
-    known = counted.join(customers.select("customer_id"), "customer_id", "left_semi")
-    before = known.filter(F.col("sale_date") <= cut)
-    lines = before.join(products.select("product_id", "category"), "product_id", "left")
-    per = lines.groupBy("customer_id").agg(
-        F.datediff(cut, F.max("sale_date")).cast("int").alias("recency"),
-        F.count_distinct("line_id").alias("frequency"), F.sum("total_local").cast(MONEY).alias("monetary"),
-        (F.datediff(cut, F.min("sale_date")) / 365.25).alias("tenure_years"),
-        F.count_distinct("invoice_no").alias("_inv"), F.avg(F.col("discount_pct").cast("double")).alias("mean_discount"),
-        F.sum("margin_local").alias("_m"),
-        F.count_distinct("category").alias("categories"))
-    cat_rev = lines.filter(F.col("category").isNotNull()).groupBy("customer_id", "category").agg(
-        F.sum("total_local").alias("_crev"))
-    best = cat_rev.groupBy("customer_id").agg(F.max("_crev").alias("_maxrev"))
-    top = (cat_rev.join(best, "customer_id").filter(F.col("_crev") == F.col("_maxrev"))
-           .groupBy("customer_id").agg(F.min("category").alias("top_category")))
-    after = known.filter((F.col("sale_date") > cut) & (F.col("sale_date") <= F.date_add(cut, horizon))) \
+    before = counted.filter(F.col("sale_date") <= cut)
+    # Invoices and categories are counted from one row each, so one customer's many lines meet no join.
+    with_margin = F.when(F.col("margin_local").isNotNull(), F.col("total_local"))
+    invoices = before.groupBy("customer_id", "invoice_no").agg(
+        F.max("sale_date").alias("_last"), F.min("sale_date").alias("_first"), F.count(F.lit(1)).alias("_lines"),
+        F.sum("total_local").alias("_total"), F.sum("margin_local").alias("_m"), F.sum(with_margin).alias("_mtotal"),
+        F.sum(F.col("discount_pct").cast("double")).alias("_discount"), F.count("discount_pct").alias("_discounts"))
+    per = invoices.groupBy("customer_id").agg(
+        F.datediff(cut, F.max("_last")).cast("int").alias("recency"), F.sum("_lines").alias("frequency"),
+        F.sum("_total").cast(MONEY).alias("monetary"), (F.datediff(cut, F.min("_first")) / 365.25).alias("tenure_years"),
+        F.count("invoice_no").alias("_inv"), ratio(F.sum("_discount"), F.sum("_discounts")).alias("mean_discount"),
+        ratio(F.sum("_m"), F.sum("_mtotal")).alias("margin_ratio"))
+    by_product = before.groupBy("customer_id", "product_id").agg(F.sum("total_local").alias("_rev"))
+    top = (by_product.join(products.select("product_id", "category"), "product_id").where(F.col("category").isNotNull())
+           .groupBy("customer_id", "category").agg(F.sum("_rev").alias("_rev"))
+           .groupBy("customer_id").agg(F.count(F.lit(1)).alias("categories"), F.min_by("category", F.struct(-F.col("_rev"), "category")).alias("top_category")))
+    after = counted.filter((F.col("sale_date") > cut) & (F.col("sale_date") <= F.date_add(cut, horizon))) \
         .select("customer_id").distinct().withColumn("_after", F.lit(1))
     cust = match_territory(customers.select("customer_id", "territory_name", "tier", "leave_year"), territories)
-    out = per.join(top, "customer_id", "left").join(after, "customer_id", "left").join(cust, "customer_id", "left")
+    out = per.join(cust, "customer_id").join(top, "customer_id", "left").join(after, "customer_id", "left")
     label = F.when(F.col("leave_year").isNotNull() | F.col("_after").isNull(), 1).otherwise(0)
     return out.select("customer_id", "recency", "frequency", "monetary", "tenure_years",
                       ratio(F.col("monetary"), F.col("_inv")).alias("mean_ticket"), "mean_discount",
-                      ratio(F.col("_m"), F.col("monetary")).alias("margin_ratio"), F.col("categories").cast("long"),
+                      "margin_ratio", F.coalesce("categories", F.lit(0)).cast("long").alias("categories"),
                       "top_category", "territory_code", "tier", label.cast("int").alias("label"))
 
 

@@ -111,9 +111,9 @@ def margin_summary(counted: DataFrame, ebitda_cost_share: float = 0.40) -> DataF
 
 def lifetime_value_by_tier(counted: DataFrame, customers: DataFrame) -> DataFrame:
     """Per tier: customers, mean, quartiles and maximum of lifetime value, value per active year."""
-    lines = counted.join(customers.select("customer_id", "tier"), "customer_id", "inner")
-    per = lines.groupBy("customer_id", "tier").agg(
-        F.sum("total_local").alias("_value"), F.count_distinct(F.year("sale_date")).alias("_years"))
+    years = counted.groupBy("customer_id", F.year("sale_date").alias("_year")).agg(F.sum("total_local").alias("_value"))
+    per = (years.groupBy("customer_id").agg(F.sum("_value").alias("_value"), F.count("_year").alias("_years"))
+           .join(customers.select("customer_id", "tier"), "customer_id"))
     basic = per.groupBy("tier").agg(
         F.count(F.lit(1)).alias("customers"), F.avg(F.col("_value").cast("double")).alias("mean_value"),
         F.max(F.col("_value").cast("double")).alias("max_value"),

@@ -1,19 +1,19 @@
-"""Exact percentiles and column profiles computed without one big task.
+"""Exact percentiles and column profiles computed without sorting the rows.
 
-``percentile`` as an aggregate keeps every distinct value of a group in one
-buffer at the final merge. Here values are globally ordered with
-:func:`furrow.operators.ranking.global_order`, and only the rows at the
-needed positions are picked, so no task ever holds a whole group.
+``percentile`` as an aggregate keeps every distinct value of a group in one buffer at the final merge. Here a sketch of
+fixed size brackets each wanted rank first. Then only the values inside the bracket are told apart, and those below it
+are merely counted, so no task ever holds a whole group and no sorted copy is written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.operators.ranking import global_order
+# A rank in the sketch is off by at most one part in ACCURACY of the rows; the brackets allow for SLACK such parts.
+ACCURACY, SLACK = 10_000, 5
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float],
@@ -24,32 +24,37 @@ def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float],
     ignored. Returns one row per ``by`` group holding at least one value,
     with a column per entry of ``probs`` (doubles).
     """
-    by = list(by)
+    by, names = list(by), list(probs)
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    # The hash only splits runs of equal values across ranges; any order of
-    # equal values yields the same percentiles.
-    vals = vals.withColumn("_tie", F.xxhash64(*by, "_v", F.monotonically_increasing_id()))
-    order = [F.col(c).asc_nulls_first() for c in by] + [F.col("_v").asc(), F.col("_tie").asc()]
-    ranked = global_order(vals, order, rank_col="_pos")
-    groups = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
-    wanted = []
-    for name, p in probs.items():
-        pos = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1)
-        wanted.append(F.struct(F.lit(name).alias("_name"), pos.alias("_exact")))
-    targets = groups.select(*by, "_start", F.explode(F.array(*wanted)).alias("_t")).select(
-        *by, "_start", "_t._name", "_t._exact")
-    targets = targets.select(
-        *by, "_name", "_exact",
-        (F.col("_start") + F.floor("_exact") - 1).cast("long").alias("_lo"),
-        (F.col("_start") + F.ceil("_exact") - 1).cast("long").alias("_hi"))
-    picks = ranked.select("_pos", "_v")
-    lo = picks.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picks.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi")
-    joined = targets.join(lo, "_lo").join(hi, "_hi")
-    frac = F.col("_exact") - F.floor("_exact")
-    res = joined.select(*by, "_name", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("_q"))
-    pivot = res.groupBy(*by).pivot("_name", list(probs)).agg(F.first("_q"))
-    return pivot
+    ends = [min(1.0, max(0.0, p + side * SLACK / ACCURACY)) for p in probs.values() for side in (-1, 1)]
+    sketch = vals.groupBy(*by).agg(F.struct(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", ends, ACCURACY).alias("ends")).alias("_s"))
+    if by:
+        keys = sketch.select("_s", *(F.col(c).alias(f"_by_{c}") for c in by))
+        same = F.lit(True)
+        for c in by:
+            same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+        vals = vals.join(keys, same).select(*by, "_v", "_s")
+    else:
+        vals = vals.select("_v", sketch.scalar().alias("_s"))
+
+    # Few rows need no bracket. Null stands for all values below it; those above it are left out.
+    n, v, few = F.col("_s.n"), F.col("_v"), F.col("_s.n") <= ACCURACY
+    low, high = (lambda i: F.get("_s.ends", F.lit(2 * i))), (lambda i: F.get("_s.ends", F.lit(2 * i + 1)))
+    places = F.filter(F.array(*(F.struct(F.lit(i).alias("i"), F.when(few | (v >= low(i)), v).alias("v"), (few | (v <= high(i))).alias("kept"))
+                                for i in range(len(names)))), lambda x: x["kept"])
+    counts = (vals.select(*by, n.alias("_n"), F.explode(places).alias("_p"))
+              .groupBy(*by, "_n", F.col("_p.i").alias("_i"), F.col("_p.v").alias("_v")).agg(F.count(F.lit(1)).alias("_rows")))
+    upto = F.sum("_rows").over(Window.partitionBy(*by, "_i").orderBy(F.col("_v").asc_nulls_first()))
+    exact = 1 + F.get(F.array(*(F.lit(float(p)) for p in probs.values())), F.col("_i")) * (F.col("_n") - 1)
+    ranked = counts.withColumn("_upto", upto).withColumn("_exact", exact)
+    at = lambda rank: F.min(F.when(F.col("_upto") >= rank("_exact"), F.col("_v")))
+    missed = F.max(F.col("_v").isNull() & (F.col("_upto") >= F.floor("_exact"))) | at(F.ceil).isNull()
+    found = ranked.groupBy(*by, "_i", "_exact").agg(at(F.floor).alias("_lo"), at(F.ceil).alias("_hi"), missed.alias("_missed"))
+    value_at = F.when(F.col("_missed"), F.raise_error(F.lit("a percentile lies outside its bracket"))).otherwise(
+        F.col("_lo") + (F.col("_exact") - F.floor("_exact")) * (F.col("_hi") - F.col("_lo")))
+    return (found.select(*by, "_i", value_at.alias("_q")).groupBy(*by)
+            .agg(*(F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)),
+                 F.count(F.lit(1)).alias("_rows")).where("_rows > 0").drop("_rows"))
 
 
 def profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -221,6 +221,7 @@ per AS (SELECT customer_id, CAST(DATE '2025-12-31' - max(sale_date) AS INTEGER)
                count(DISTINCT line_id) AS frequency, CAST(sum(total_local) AS DECIMAL(28,2)) AS monetary,
                (DATE '2025-12-31' - min(sale_date)) / 365.25 AS tenure_years, count(DISTINCT invoice_no) AS inv,
                avg(CAST(discount_pct AS DOUBLE)) AS mean_discount, sum(margin_local) AS m,
+               sum(total_local) FILTER (WHERE margin_local IS NOT NULL) AS mt,
                count(DISTINCT category) AS categories FROM l GROUP BY customer_id),
 cr AS (SELECT customer_id, category, sum(total_local) AS r FROM l WHERE category IS NOT NULL GROUP BY ALL),
 top AS (SELECT customer_id, arg_min(category, (-r, category)) AS top_category FROM cr GROUP BY customer_id),
@@ -231,7 +232,7 @@ keys AS (SELECT k, min(territory_code) AS territory_code FROM (
          GROUP BY k)
 SELECT per.customer_id, recency, frequency, monetary, tenure_years,
        CAST(monetary AS DOUBLE) / inv AS mean_ticket, mean_discount,
-       CASE WHEN monetary <> 0 THEN CAST(m AS DOUBLE) / CAST(monetary AS DOUBLE) END AS margin_ratio, categories,
+       CASE WHEN mt <> 0 THEN CAST(m AS DOUBLE) / CAST(mt AS DOUBLE) END AS margin_ratio, categories,
        top.top_category, keys.territory_code, c.tier,
        CASE WHEN c.leave_year IS NOT NULL OR after.customer_id IS NULL THEN 1 ELSE 0 END AS label
 FROM per LEFT JOIN top USING (customer_id) LEFT JOIN after USING (customer_id)
