@@ -14,8 +14,14 @@ UNITS = ("mm|cm|dm|m|km|in|inch|inches|ft|feet|yd|yards|mile|miles|metre|metres|
 BROADCAST_WINDOWS = 1_000_000  # 24 bytes each; more are joined by a shuffle
 
 
+# Letters of scripts that put no spaces between words; each counts as a word of its own.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+SHORTEST = 4  # fewer words than these occur in any text
+
+
 def plain_numbers(text: Column) -> Column:
-    """The text with the signs inside numbers taken out, so that each number is one word."""
+    """The text ready to be split into words: signs inside numbers are taken out, and letters of unspaced scripts set apart."""
+    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
     return F.regexp_replace(text, r"(?<=\d)[.,:/](?=\d)", "")
 
 
@@ -54,6 +60,27 @@ def template_windows(words: Column, size: int) -> Column:
     return F.get(F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), windows), F.lit(0))
 
 
+def copied_short_items(texts: DataFrame, items: DataFrame, size: int, share: float) -> DataFrame:
+    """Pairs for items (item_id, item_values) without a usable template: their words, unchanged and in a row.
+
+    Items of up to ``size`` words must be there whole, longer ones in part (``share`` of their runs of ``size`` words).
+    """
+    width = F.least(F.size("item_values"), F.lit(size))
+    # At most ``size`` different widths.
+    widths = [r[0] for r in items.select(width).distinct().collect()]
+    runs = lambda words, n: F.transform(template_windows(words, n), lambda x: F.struct(F.lit(n).alias("width"), x.alias("run")))
+    pick = F.coalesce(*(F.when(width == n, runs(F.col("item_values"), n)) for n in widths))
+    windows = staged(items.select("item_id", F.posexplode(pick).alias("item_place", "at")).select("item_id", "item_place", "at.*"))
+    totals = windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("all"))
+    # A text is split once, whatever the number of widths.
+    words = F.transform(F.array(split_words(plain_numbers(F.col("text")))), lambda x: F.flatten(F.array(*(F.coalesce(runs(x, n), F.array()) for n in widths))))
+    found = texts.select("doc", "doc_id", F.explode(F.get(words, F.lit(0))).alias("at")).select("doc", "doc_id", "at.*")
+    known = windows if windows.count() > BROADCAST_WINDOWS else F.broadcast(windows)
+    return (found.join(known, ["width", "run"]).groupBy("doc", "doc_id", "item_id").agg(F.count_distinct("item_place").alias("held"))
+            .join(totals, "item_id").withColumn("share", F.col("held") / F.col("all")).where(F.col("share") >= share)
+            .select("doc_id", "item_id", "share", F.lit(0).alias("changed_values")))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: float = 0.4, quote: int = 20,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pairs of documents and benchmark items (item_id, text) where the document holds the item's wording.
@@ -67,8 +94,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: fl
     It also counts if half of the item's words stand unchanged in these alignments, as in a short item with a few edits, or if
     the document quotes ``quote`` words of the item in a row, whatever share of it that is and whatever the values around them.
 
+    Items too short for a window, or made mostly of numbers and names, are looked for by their words as they stand (``copied_short_items``).
+
     Returns doc_id, item_id, share and changed_values (values of the item that differ in the document). Null texts match
-    nothing, nor do items shorter than ``size`` words. Documents that share an id are judged one by one
+    nothing, nor do items of fewer than SHORTEST words. Without documents or items there are no rows. Documents that share an id are judged one by one
     and give one pair with the best share; those without an id have a null doc_id. Items without an id are left out.
     """
     plain = F.col("numbers")
@@ -84,7 +113,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: fl
     if windows.count() <= BROADCAST_WINDOWS:
         hashes = F.broadcast(hashes)
 
-    texts = with_row_id(docs, id_col, text_col).select(F.col("__row").alias("doc"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.length("text") >= 2 * size - 1)
+    texts = with_row_id(docs, id_col, text_col).select(F.col("__row").alias("doc"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = staged(texts.select("doc", F.explode(template_forms(plain_numbers(F.col("text")))).alias("words"))
                    .select("doc", F.posexplode(template_windows(F.col("words"), size)).alias("doc_place", "window"))
                    .join(hashes, "window"))
@@ -109,7 +138,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: fl
     whole = (distinct("item") == F.size("pairs")) & (distinct("doc") == F.size("pairs"))
     # Of an alignment with mixed-up values only the windows without any change are left.
     exact = F.filter("places", lambda p: F.forall(F.sequence(p, p + size - 1), same))
-    return (likely.join(items, "item_id").join(values, "doc").withColumn("pairs", pairs).withColumns({"run": run, "whole": whole})
+    pairs_found = (likely.join(items, "item_id").join(values, "doc").withColumn("pairs", pairs).withColumns({"run": run, "whole": whole})
             .where(F.col("whole") | (F.col("run") >= quote))
             .withColumn("places", F.when(F.col("whole"), F.col("places")).otherwise(exact))
             .withColumn("copied", F.filter(F.sequence(F.lit(0), F.size("item_values") - 1), same))
@@ -118,4 +147,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: fl
                  F.size(F.array_distinct(F.flatten(F.collect_set("copied")))).alias("copied"), F.max("run").alias("run"), F.max("words").alias("words"))
             .join(totals, "item_id").withColumn("share", F.greatest(part("all"), part("typed")))
             .where((F.col("share") >= share) | (F.col("copied") * 2 >= F.col("words")) | (F.col("run") >= quote))
-            .groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "changed_values")).alias("best")).select("doc_id", "item_id", "best.*"))
+            .select("doc_id", "item_id", "share", "changed_values"))
+    bare = staged(items.join(windows, "item_id", "left_anti").where(F.size("item_values") >= SHORTEST).select("item_id", "item_values"))
+    if not bare.isEmpty():
+        pairs_found = pairs_found.unionByName(copied_short_items(texts, bare, size, share))
+    return pairs_found.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", "changed_values")).alias("best")).select("doc_id", "item_id", "best.*")

@@ -200,6 +200,17 @@ def test_leaks_of_parts_of_an_item(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, bench).collect()} == {(1, 8), (2, 9)}
 
 
+def test_short_items_are_found_when_copied_whole(spark):
+    # Made-up items without a usable template: short, mostly numbers, and in scripts without spaces.
+    items = ["What is the capital of France?", "12 7 19 44 3.5 81 60 22 9 15 sum", "昨天农夫安娜在市场上卖了十二个苹果", "今日は猫", "Yes, certainly"]
+    rows = [(i, f"Some words before, {item} and others behind it, which nobody asked for.") for i, item in enumerate(items)]
+    rows += [(10, "What is the capital of Spain?"), (11, "12 7 19 and 44 3.5 or 81 60"), (12, "昨天的天气很好我们去了公园"), (13, items[0].upper()), (14, None)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), bench)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (1, 1), (2, 2), (3, 3), (13, 0)}
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_languages_and_quality(spark):
     rng = random.Random(2)
     parts = {"aa": ["the", "ing", "er", "and"], "bb": ["que", "ción", "los", "ar"]}
