@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ UNITS = ("mm|cm|dm|m|km|in|inch|inches|ft|feet|yd|yards|mile|miles|metre|metres|
 BROADCAST_WINDOWS = 1_000_000  # 24 bytes each; more are joined by a shuffle
 
 
-# Letters of scripts that put no spaces between words; each counts as a word of its own.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# Letters of scripts that put no spaces between words; each counts as a word of its own: Thai and Lao, Burmese, Khmer,
+# Japanese syllables, and Chinese characters. Ranges are much faster than the names of the scripts.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]"
 SHORTEST = 4  # fewer words than these occur in any text
 
 
@@ -42,6 +45,11 @@ def template_words(numbers: Column, names: bool = True) -> Column:
     return split_words(F.regexp_replace(words, rf"0( ?)(?i:{UNITS})(?![\p{{L}}\p{{N}}_])", "0$1_u"))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def template_forms(numbers: Column) -> Column:
     """The template words with names as placeholders and, if they differ, with names as plain words.
 
@@ -56,8 +64,7 @@ def template_windows(words: Column, size: int) -> Column:
         return F.when(F.size(hashes) >= size, F.transform(
             F.sequence(F.lit(0), F.size(hashes) - size), lambda i: F.xxhash64(F.slice(hashes, i + 1, size))))
 
-    # As the argument of a function the word hashes are worked out once, not once for every window.
-    return F.get(F.transform(F.array(F.transform(words, lambda word: F.xxhash64(word))), windows), F.lit(0))
+    return once(F.transform(words, lambda word: F.xxhash64(word)), windows)
 
 
 def copied_short_items(texts: DataFrame, items: DataFrame, size: int, share: float) -> DataFrame:
@@ -72,9 +79,8 @@ def copied_short_items(texts: DataFrame, items: DataFrame, size: int, share: flo
     pick = F.coalesce(*(F.when(width == n, runs(F.col("item_values"), n)) for n in widths))
     windows = staged(items.select("item_id", F.posexplode(pick).alias("item_place", "at")).select("item_id", "item_place", "at.*"))
     totals = windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("all"))
-    # A text is split once, whatever the number of widths.
-    words = F.transform(F.array(split_words(plain_numbers(F.col("text")))), lambda x: F.flatten(F.array(*(F.coalesce(runs(x, n), F.array()) for n in widths))))
-    found = texts.select("doc", "doc_id", F.explode(F.get(words, F.lit(0))).alias("at")).select("doc", "doc_id", "at.*")
+    all_runs = once(split_words(plain_numbers(F.col("text"))), lambda x: F.flatten(F.array(*(F.coalesce(runs(x, n), F.array()) for n in widths))))
+    found = texts.select("doc", "doc_id", F.explode(all_runs).alias("at")).select("doc", "doc_id", "at.*")
     known = windows if windows.count() > BROADCAST_WINDOWS else F.broadcast(windows)
     return (found.join(known, ["width", "run"]).groupBy("doc", "doc_id", "item_id").agg(F.count_distinct("item_place").alias("held"))
             .join(totals, "item_id").withColumn("share", F.col("held") / F.col("all")).where(F.col("share") >= share)
@@ -114,7 +120,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, share: fl
         hashes = F.broadcast(hashes)
 
     texts = with_row_id(docs, id_col, text_col).select(F.col("__row").alias("doc"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    found = staged(texts.select("doc", F.explode(template_forms(plain_numbers(F.col("text")))).alias("words"))
+    found = staged(texts.select("doc", F.explode(once(plain_numbers(F.col("text")), template_forms)).alias("words"))
                    .select("doc", F.posexplode(template_windows(F.col("words"), size)).alias("doc_place", "window"))
                    .join(hashes, "window"))
     hits = found.join(windows, "window").select("doc", "item_id", "item_place", (F.col("doc_place") - F.col("item_place")).alias("shift"))
