@@ -1,17 +1,15 @@
 """Typed readers and writers for the distributor's raw and warehouse tables."""
 
+from furrow.sources.delivery import DeliveryError, import_delivery, read_delivery, write_delivery
 from furrow.sources.tables import (
     SCHEMAS,
     DIMENSIONS,
     FACTS,
     read_table,
-    read_csv_table,
-    read_geojson,
     write_table,
     write_tables,
     export_results,
     Tables,
 )
 
-__all__ = ["SCHEMAS", "DIMENSIONS", "FACTS", "read_table", "read_csv_table", "read_geojson",
-           "write_table", "write_tables", "export_results", "Tables"]
+__all__ = ["DeliveryError", "import_delivery", "read_delivery", "write_delivery", "SCHEMAS", "DIMENSIONS", "FACTS", "read_table", "write_table", "write_tables", "export_results", "Tables"]

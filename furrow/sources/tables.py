@@ -12,7 +12,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _POINT = "struct<lon: double, lat: double>"
 
@@ -102,72 +101,6 @@ class Tables:
         return self._cache[name]
 
 
-def _schema(schema: str | StructType) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def read_csv_table(spark: SparkSession, path: str, schema: str | StructType,
-                   required: Iterable[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """Read a UTF-8 CSV export (with or without a byte-order mark).
-
-    Every column is read as text and then cast with ``try_cast`` to the
-    declared type, so an uncastable cell becomes null instead of failing the
-    load; 0/1 text becomes a boolean. Returns the typed frame and the list of
-    required columns missing from the file header (empty when all are there).
-    Columns missing from the file come back as nulls of the declared type.
-    """
-    target = _schema(schema)
-    raw = (spark.read.option("header", True).option("encoding", "UTF-8")
-           .option("inferSchema", False).csv(path))
-    # A byte-order mark sticks to the first header name; strip it.
-    renamed = {c: c.lstrip("﻿").strip() for c in raw.columns}
-    raw = raw.select([F.col(f"`{old}`").alias(new) for old, new in renamed.items()])
-    present = set(raw.columns)
-    missing = [c for c in (required or []) if c not in present]
-    cols = []
-    for field in target.fields:
-        if field.name not in present:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        text = F.trim(F.col(field.name))
-        if field.dataType.typeName() == "boolean":
-            low = F.lower(text)
-            typed = (F.when(low.isin("1", "true", "t", "yes"), F.lit(True))
-                     .when(low.isin("0", "false", "f", "no"), F.lit(False)))
-        else:
-            typed = text.try_cast(field.dataType)
-        cols.append(typed.alias(field.name))
-    return raw.select(cols), missing
-
-
-def read_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """Read GeoJSON FeatureCollection files into one row per feature.
-
-    Each file under ``path`` is one collection (``multiLine``), so many files
-    are read in parallel. Columns: ``properties`` (a map of text values) and
-    ``geometry`` with its ``type`` and the coordinates as JSON text, to be
-    parsed per geometry type. Files whose type is not FeatureCollection, or
-    that hold no features, are reported in the ``problem`` column and keep a
-    single row with null geometry.
-    """
-    raw = spark.read.option("multiLine", True).option("mode", "PERMISSIVE").text(path, wholetext=True)
-    doc = F.col("value")
-    kind = F.get_json_object(doc, "$.type")
-    features = F.from_json(F.get_json_object(doc, "$.features"), "array<string>")
-    with_file = raw.select(F.input_file_name().alias("source"), kind.alias("type"),
-                           features.alias("features"))
-    problem = (F.when(F.col("type") != "FeatureCollection", F.lit("not a FeatureCollection"))
-               .when(F.coalesce(F.size("features"), F.lit(0)) <= 0, F.lit("empty collection")))
-    exploded = with_file.select("source", problem.alias("problem"),
-                                F.explode_outer("features").alias("feature"))
-    return exploded.select(
-        "source", "problem",
-        F.from_json(F.get_json_object("feature", "$.properties"), "map<string,string>").alias("properties"),
-        F.get_json_object("feature", "$.geometry.type").alias("geometry_type"),
-        F.get_json_object("feature", "$.geometry.coordinates").alias("coordinates_json"),
-    )
-
-
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: Iterable[str] | None = None, fmt: str = "parquet") -> None:
     """Write one table; ``partition_by`` lets later scans prune by period."""
