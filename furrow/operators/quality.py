@@ -240,10 +240,13 @@ def distribution_plausibility(counted: DataFrame, products: DataFrame) -> DataFr
     k = cust.agg(F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) * 0.2))).scalar()
     ranked = global_order(cust, [F.col("_rev").desc(), F.col("customer_id").asc()], rank_col="_rank")
     top = ranked.agg(ratio(F.sum(F.when(F.col("_rank") <= k, F.col("_rev"))), F.sum("_rev")).alias("value"))
-    branch = counted.groupBy("branch_id").agg(F.sum("total_local").cast("double").alias("_rev")).agg(
+    # One pass over the lines serves the checks by branch, by month and of the margin.
+    has_m = F.when(F.col("margin_local").isNotNull(), F.col("total_local"))
+    cells = counted.groupBy("branch_id", F.year("sale_date").alias("_y"), F.month("sale_date").alias("_m")).agg(
+        F.sum("total_local").alias("_rev"), F.sum("total_usd").alias("_usd"), F.sum("margin_local").alias("_margin"), F.sum(has_m).alias("_with_margin")).persist()
+    branch = cells.groupBy("branch_id").agg(F.sum("_rev").cast("double").alias("_rev")).agg(
         ratio(F.stddev_samp("_rev"), F.avg("_rev")).alias("value"))
-    monthly = counted.groupBy(F.year("sale_date").alias("_y"), F.month("sale_date").alias("_m")).agg(
-        F.sum("total_local").cast("double").alias("_rev"), F.sum("total_usd").cast("double").alias("_usd"))
+    monthly = cells.groupBy("_y", "_m").agg(F.sum("_rev").cast("double").alias("_rev"), F.sum("_usd").cast("double").alias("_usd"))
     by_month = monthly.groupBy("_m").agg(F.avg("_rev").alias("_mean"))
     peak = by_month.agg(ratio(F.max("_mean"), F.min("_mean")).alias("value"))
     yearly = monthly.groupBy("_y").agg(F.sum("_usd").alias("_rev"), F.count(F.lit(1)).alias("_months")).filter(
@@ -256,9 +259,7 @@ def distribution_plausibility(counted: DataFrame, products: DataFrame) -> DataFr
         products.select("product_id", "rotation"), "product_id")
     mean_of = lambda rotation: F.avg(F.when(F.col("rotation") == rotation, F.col("_rev")))
     movers = sold.agg(ratio(mean_of("alta"), mean_of("baja")).alias("value"))
-    has_m = F.col("margin_local").isNotNull()
-    margin = counted.agg(ratio(F.sum(F.when(has_m, F.col("margin_local"))),
-                               F.sum(F.when(has_m, F.col("total_local")))).alias("value"))
+    margin = cells.agg(ratio(F.sum("_margin"), F.sum("_with_margin")).alias("value"))
 
     def row(df: DataFrame, name: str, ok: Column) -> DataFrame:
         return df.select(F.lit(name).alias("check_name"), F.col("value").cast("double").alias("value")).select(

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import norm_status
+from furrow.operators import audit
 from furrow.operators import quality as op
 from furrow.operators.stats import profile
 from furrow.operators.staging import is_counted
 from furrow.plans.base import CURRENT_LINES_SQL, counted, current, tables
+from furrow.session import checkpoint_dir
 from furrow.sources.tables import FACTS, SCHEMAS
 
 # Primary and business keys checked per table.
@@ -64,15 +68,21 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+# Band of the null share per column; nulls in a required column are an error, others a warning.
+NULL_BANDS = {
+    "invoice_lines": {c: (0.0, 0.0) for c in ("sale_date", "customer_id", "product_id", "quantity", "total_local", "status")},
+    "customers": {"customer_id": (0.0, 0.0), "tier": (0.0, 0.0), "leave_year": (0.70, 0.98), "farm_area_ha": (0.20, 0.50)},
+    "providers": {"port_of_entry": (0.50, 0.70)},
+}
+
+
 def null_shares(spark: SparkSession, root: str) -> DataFrame:
     """Required columns without nulls and optional columns inside a null-share band."""
-    t = tables(spark, root)
-    sale_req = ["sale_date", "customer_id", "product_id", "quantity", "total_local", "status"]
-    return (op.check_nulls(t["invoice_lines"], "invoice_lines", {c: (0.0, 0.0) for c in sale_req}, required=sale_req)
-            .unionByName(op.check_nulls(t["customers"], "customers",
-                                        {"customer_id": (0.0, 0.0), "tier": (0.0, 0.0), "leave_year": (0.70, 0.98),
-                                         "farm_area_ha": (0.20, 0.50)}, required=["customer_id", "tier"]))
-            .unionByName(op.check_nulls(t["providers"], "providers", {"port_of_entry": (0.50, 0.70)})))
+    t, out = tables(spark, root), None
+    for table, bands in NULL_BANDS.items():
+        one = op.check_nulls(t[table], table, bands, required=[c for c, band in bands.items() if band == (0.0, 0.0)])
+        out = one if out is None else out.unionByName(one)
+    return out
 
 
 def rule_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -114,67 +124,66 @@ def distribution_plausibility(spark: SparkSession, root: str) -> DataFrame:
     return op.distribution_plausibility(counted(t), t["products"])
 
 
-def _shared_current(t) -> DataFrame:
-    """Current sale lines materialised once for several checks.
-
-    Written to the shared checkpoint folder when the session names one (so
-    a lost executor does not force the dedupe to run again), else kept
-    with ``persist``; either way the dedupe shuffle runs once per audit.
-    """
-    cur = current(t)
-    if t.spark.conf.get("spark.checkpoint.dir", None):
-        return cur.checkpoint()
-    return cur.persist()
+# What refers to what: column of a table and the members it must be one of.
+REFERENCES = {
+    "invoice_lines": {"customer_id": "customers", "product_id": "products", "seller_id": "sellers", "branch_id": "branches"},
+    "shipments": {"customer_id": "customers", "depot_id": "depots", "dest_territory": "territories"},
+    "purchase_lines": {"provider_id": "providers", "product_id": "products"},
+    "stock_snapshots": {"product_id": "products"},
+}
+MEMBERS = {"customers": "customer_id", "products": "product_id", "sellers": "seller_id", "providers": "provider_id", "territories": "territory_code"}
+
+
+def value_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How often each value occurs in the columns that keys, references, null shares and coverage depend on; one scan per table."""
+    t, out = tables(spark, root), None
+    for table in sorted({*REFERENCES, *NULL_BANDS, *MEMBERS, "facilities"}):
+        items = {f"key:{', '.join(columns)}": audit.key(t[table], columns) for name, columns in AUDITED_KEYS if name == table}
+        items |= {f"nulls:{c}": F.when(F.col(c).isNotNull(), "") for c in NULL_BANDS.get(table, {})}
+        items |= {f"reference:{table}.{c}": F.col(c) for c in REFERENCES.get(table, {})}
+        if table in MEMBERS:
+            items[f"member:{table}"] = F.col(MEMBERS[table])
+        if table == "facilities":
+            items |= {f"member:{name}": F.when(norm_status("kind") == kind, F.col("facility_id")) for name, kind in (("branches", "branch"), ("depots", "depot"))}
+        if table == "invoice_lines":
+            items["month"] = F.trunc("sale_date", "month")
+        one = audit.tally(t[table], table, items)
+        out = one if out is None else out.unionByName(one)
+    return out
 
 
 def quality_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every check as findings: (check, table_name, n_rows, n_bad, value, level).
 
-    The checks over current sale lines share one materialised copy of them.
+    Each table is scanned once for its ``value_counts``. The sale lines are read once more to find the latest arrival of each,
+    and the checks of these share one materialised copy.
     """
     t = tables(spark, root)
-    cur = _shared_current(t)
-    cnt = cur.filter(is_counted())
-    rules = op.check_rules(cur, op.sale_line_rules())
-    life = op.lifecycle_violations(cur, t["customers"])
-    outliers = op.outlier_rows(cur)
-    plaus = op.distribution_plausibility(cnt, t["products"])
+    checkpoint_dir(spark)
+    counts = value_counts(spark, root).checkpoint()
+    bands = spark.createDataFrame([(table, f"nulls:{c}", *band, band == (0.0, 0.0)) for table, columns in NULL_BANDS.items() for c, band in columns.items()],
+                                  "table_name string, item string, low double, high double, required boolean")
+    parents = {f"reference:{table}.{c}": parent for table, columns in REFERENCES.items() for c, parent in columns.items()}
+    cur = current(t).checkpoint()
+    table, none = F.lit("invoice_lines").alias("table_name"), F.lit(None)
+    of_lines = lambda df: df.withColumn("table_name", table)
+    col = F.col
+    outliers = op.outlier_rows(cur).groupBy("column_name").agg(F.count(F.lit(1)).alias("n_bad"))
     parts = [
-        key_duplicates(spark, root, AUDITED_KEYS).select(
-            F.concat(F.lit("key:"), "key_columns").alias("check"), "table_name", "n_rows",
-            (F.col("null_keys") + F.col("surplus")).alias("n_bad"), F.lit(None).cast("double").alias("value"), "level"),
-        orphan_keys(spark, root).select(
-            F.concat(F.lit("reference:"), "child").alias("check"), F.split("child", r"\.")[0].alias("table_name"),
-            F.lit(None).cast("long").alias("n_rows"), F.col("orphan_rows").alias("n_bad"),
-            F.col("orphan_values").cast("double").alias("value"), "level"),
-        null_shares(spark, root).select(
-            F.concat(F.lit("nulls:"), "column_name").alias("check"), "table_name", "n_rows",
-            F.col("n_null").alias("n_bad"), F.col("null_share").alias("value"), "level"),
-        rules.select(
-            F.concat(F.lit("rule:"), "rule").alias("check"), F.lit("invoice_lines").alias("table_name"), "n_rows",
-            "n_bad", F.col("share").alias("value"), "level"),
-        dimension_coverage(spark, root).select(
-            F.concat(F.lit("coverage:"), "dimension").alias("check"), F.col("dimension").alias("table_name"),
-            F.col("members").alias("n_rows"), F.col("uncovered").alias("n_bad"),
-            F.col("uncovered_share").alias("value"), "level"),
-        life.select(
-            F.concat(F.lit("lifecycle:"), "check_name").alias("check"), F.lit("invoice_lines").alias("table_name"),
-            "n_rows", "n_bad", F.col("share").alias("value"), "level"),
-        outliers.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_bad")).select(
-            F.concat(F.lit("outliers:"), "column_name").alias("check"), F.lit("invoice_lines").alias("table_name"),
-            F.lit(None).cast("long").alias("n_rows"), "n_bad", F.lit(None).cast("double").alias("value"),
-            F.when(F.col("n_bad") == 0, "OK").otherwise("WARN").alias("level")),
-        geometry_validity(spark, root).select(
-            F.concat(F.lit("geometry:"), "check_name").alias("check"), "table_name", "n_rows", "n_bad",
-            F.lit(None).cast("double").alias("value"), "level"),
-        plaus.select(
-            F.concat(F.lit("plausibility:"), "check_name").alias("check"), F.lit("invoice_lines").alias("table_name"),
-            F.lit(None).cast("long").alias("n_rows"), F.lit(None).cast("long").alias("n_bad"), "value", "level"),
+        audit.key_findings(counts),
+        audit.null_findings(counts, bands),
+        audit.reference_findings(counts, parents),
+        audit.coverage_findings(counts, {"customers": ("reference:invoice_lines.customer_id", 0.05, 0.15),
+                                         "products": ("reference:invoice_lines.product_id", 0.10, None)}, "month"),
+        audit.findings(of_lines(op.check_rules(cur, op.sale_line_rules())), F.concat(F.lit("rule:"), "rule"), col("n_rows"), col("n_bad"), col("share"), col("level")),
+        audit.findings(of_lines(op.lifecycle_violations(cur, t["customers"])), F.concat(F.lit("lifecycle:"), "check_name"), col("n_rows"), col("n_bad"),
+                       col("share"), col("level")),
+        audit.findings(of_lines(outliers), F.concat(F.lit("outliers:"), "column_name"), none, col("n_bad"), none, F.when(col("n_bad") == 0, "OK").otherwise("WARN")),
+        audit.findings(geometry_validity(spark, root), F.concat(F.lit("geometry:"), "check_name"), col("n_rows"), col("n_bad"), none, col("level")),
+        audit.findings(of_lines(op.distribution_plausibility(cur.filter(is_counted()), t["products"])), F.concat(F.lit("plausibility:"), "check_name"),
+                       none, none, col("value"), col("level")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quality_summary(findings: DataFrame) -> DataFrame:
