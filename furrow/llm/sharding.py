@@ -41,7 +41,8 @@ def balanced_shards(links: DataFrame, shards: int, rounds: int = 6) -> DataFrame
     The other documents start scattered. In each round every link finds the
     shard that holds most of its documents, and its other documents move there as far as the
     shard's quota allows; links turned away try the next best shard with room in the next round.
-    Unlinked documents then fill the gaps, so shard sizes differ by one document at most.
+    Links that are still apart after the last round go together into the room that is left, and are cut only if no shard has
+    enough of it. Unlinked documents then fill the gaps, so shard sizes differ by one document at most.
 
     Returns the columns of ``links`` but for ``link``, and shard (from 0) and slot (0, 1, 2, ... within the shard);
     input columns of these two names are replaced. Rows that repeat a doc_id or have none are
@@ -107,19 +108,42 @@ def balanced_shards(links: DataFrame, shards: int, rounds: int = 6) -> DataFrame
         state = staged(state.join(moves, "link", "left")
                        .select("doc_id", "row", "link", "linked", F.coalesce("target", "shard").alias("shard")))
 
-    # Linked documents take the first slots of their shard; what exceeds a quota joins the unlinked.
-    placed = staged(number_rows(state.where("linked").select("doc_id", "row", "link", "shard"), ["shard"], "link", "doc_id", "slot", n))
-    limit = F.get(F.array(*map(F.lit, quota)), F.col("shard"))
-    stay = placed.where(F.col("slot") < limit).select("row", "shard", "slot")
+    # Links that are whole and fit take the first slots of their shard.
+    linked = state.where("linked").select("doc_id", "row", "link", "shard")
+    spread_out = linked.groupBy("link").agg(F.min("shard").alias("a"), F.max("shard").alias("b")).where("a < b").select("link")
+    placed = staged(number_rows(staged(linked.join(spread_out, "link", "left_anti")), ["shard"], "link", "doc_id", "slot", n))
+    pick = lambda values, at: F.get(F.array(*(F.lit(int(v)) for v in values)), at)
+    late = staged(placed.groupBy("link", "shard").agg(F.max("slot").alias("last")).where(F.col("last") >= pick(quota, F.col("shard"))).select("link"))
+    stay = placed.join(late, "link", "left_anti").select("row", "shard", "slot")
+    taken = dict(stay.groupBy("shard").count().collect())
+
+    # All others go side by side into the room that is left. Those that would lie across the end of a shard, fewer than there
+    # are shards, are placed one by one where they fit.
+    rest = staged(linked.join(spread_out, "link", "left_semi").unionByName(linked.join(late, "link", "left_semi"))
+                  .select("doc_id", "row", "link").withColumn("all", F.lit(0)))
+    ends = list(accumulate(quota[s] - taken.get(s, 0) for s in range(shards)))
+    rest = staged(number_rows(rest, ["all"], "link", "doc_id", "turn", n))
+    at = lambda turn, ends: F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= turn))
+    spans = rest.groupBy("link").agg(F.min("turn").alias("start"), F.count(F.lit(1)).alias("members"))
+    spans = staged(spans.withColumns({"home": at(F.col("start"), ends), "end": at(F.col("start") + F.col("members") - 1, ends)}))
+    room = [quota[s] - taken.get(s, 0) for s in range(shards)]
+    for shard, used in spans.where("home = end").groupBy("home").agg(F.sum("members")).collect():
+        room[shard] -= used
+    across = place_large(dict(spans.where("home < end").select("link", "members").collect()), room)
+    homes = links.sparkSession.createDataFrame(
+        [(link, list(accumulate(k for _, k in parts)), [s for s, _ in parts]) for link, parts in across.items()], "link long, ends array<long>, shards array<int>")
+    own = F.get("shards", F.size(F.filter("ends", lambda end: end <= F.col("turn") - F.col("start"))))
+    moved = staged(rest.join(spans, "link").join(F.broadcast(homes), "link", "left")
+                   .select("doc_id", "row", "link", F.coalesce(own, "home").alias("shard")))
+    moved = number_rows(moved, ["shard"], "link", "doc_id", "slot", n).withColumn(
+        "slot", F.col("slot") + pick([taken.get(s, 0) for s in range(shards)], F.col("shard"))).select("row", "shard", "slot")
+    stay = staged(stay.unionByName(moved))
+
+    # Unlinked documents fill up every shard.
     taken = dict(stay.groupBy("shard").count().collect())
-    rest = staged(placed.where(F.col("slot") >= limit).select("doc_id", "row", "link")
-                  .unionByName(state.where("not linked").select("doc_id", "row", "link")).withColumn("all", F.lit(0)))
     ends = list(accumulate(quota[s] - taken.get(s, 0) for s in range(shards)))
-    starts = [0, *ends[:-1]]
-    fill = number_rows(rest, ["all"], "link", "doc_id", "turn", n)
-    shard = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("turn")))
-    fill = (fill.withColumn("shard", shard)
-            .withColumn("slot", F.col("turn") - F.get(F.array(*map(F.lit, starts)), F.col("shard"))
-                        + F.get(F.array(*[F.lit(taken.get(s, 0)) for s in range(shards)]), F.col("shard"))))
+    single = staged(state.where("not linked").select("doc_id", "row", "link").withColumn("all", F.lit(0)))
+    fill = number_rows(single, ["all"], "link", "doc_id", "turn", n).withColumn("shard", at(F.col("turn"), ends))
+    fill = fill.withColumn("slot", F.col("turn") - pick([0, *ends[:-1]], F.col("shard")) + pick([taken.get(s, 0) for s in range(shards)], F.col("shard")))
     return stay.unionByName(fill.select("row", "shard", "slot")).select(
         "row.*", F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"))

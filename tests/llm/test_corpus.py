@@ -153,6 +153,20 @@ def test_links_that_fit_into_a_shard_stay_whole(spark):
         assert [len(homes[i]) for i, size in enumerate(sizes) if size > n // shards // 4] == [-(-size * shards // n) for size in sizes if size > n // shards // 4]
 
 
+def test_no_link_is_cut_that_fits(spark):
+    # Links of 2 to 60 and some larger ones, beside unlinked documents; then nothing but pairs and triples.
+    rng = random.Random(9)
+    for sizes, n, most in (([rng.randint(2, 60) for _ in range(225)] + [100, 150, 200, 240, 250, 250], 10_000, 0), ([2 + i % 2 for i in range(3989)], None, 20)):
+        links = [i for i, size in enumerate(sizes) for _ in range(size)]
+        links += [None] * ((n or len(links)) - len(links))
+        placed = sharding.balanced_shards(spark.createDataFrame(list(enumerate(links)), "doc_id long, link long"), 40).toPandas()
+        slots = placed.groupby("shard").slot.apply(sorted)
+        assert placed.doc_id.is_unique and len(placed) == len(links) and {len(x) for x in slots} <= {len(links) // 40, -(-len(links) // 40)}
+        assert all(x == list(range(len(x))) for x in slots)
+        homes = placed.assign(link=placed.doc_id.map(dict(enumerate(links)))).dropna().groupby("link").shard.nunique()
+        assert (homes > 1).sum() <= most
+
+
 def test_vector_search_is_exact(spark):
     rng = np.random.default_rng(1)
     points = np.concatenate((rng.integers(-90, 90, (300, 8)), np.full((80, 8), 50)))
