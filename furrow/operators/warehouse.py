@@ -26,7 +26,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from furrow.functions.columns import clean_text
 from furrow.operators.staging import current_lines
@@ -143,11 +143,15 @@ def gated_load(spark: SparkSession, source_root: str, target: str) -> DataFrame:
                                  "rule string, n_rows bigint, n_bad bigint, passed boolean, load_written boolean")
 
 
+# The batch of rows that don't say when they arrived. It comes first, as any dated arrival of a line replaces them.
+UNDATED = "0000"
+
+
 def arrival_batches(lines: DataFrame, granularity: str = "month") -> list[str]:
     """Batch ids (ingest period as text) in arrival order; one small distinct query."""
     fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}[granularity]
-    ids = lines.select(F.date_format("ingested_at", fmt).alias("b")).distinct().orderBy("b").collect()
-    return [r["b"] for r in ids if r["b"] is not None]
+    ids = lines.select(F.coalesce(F.date_format("ingested_at", fmt), F.lit(UNDATED)).alias("b")).distinct().orderBy("b").collect()
+    return [r["b"] for r in ids]
 
 
 def committed_attempts(spark: SparkSession, target: str) -> DataFrame:
@@ -169,7 +173,7 @@ def upsert_batches(lines: DataFrame, target: str, granularity: str = "month", ke
     """
     spark = lines.sparkSession
     fmt = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy"}[granularity]
-    tagged = lines.withColumn("batch", F.date_format(order, fmt))
+    tagged = lines.withColumn("batch", F.coalesce(F.date_format(order, fmt), F.lit(UNDATED)))
 
     def live() -> DataFrame:
         log = spark.read.schema(tagged.schema.add("attempt", "string")).parquet(os.path.join(target, "log"))
@@ -197,24 +201,33 @@ def current_state(log: DataFrame, key: str = "line_id", order: str = "ingested_a
     return log.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n", "batch")
 
 
+def appended_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The rows of an appended table, without those of runs that were cut short."""
+    data = spark.read.schema(StructType([*schema.fields, StructField("run", StringType())])).parquet(os.path.join(target, "data"))
+    marks = spark.read.schema(MARK).parquet(os.path.join(target, "_high_water"))
+    return data.join(F.broadcast(marks.select("run")), "run", "left_semi").drop("run")
+
+
+# One row for each finished run, with the greatest date it appended.
+MARK = "run string, mark date"
+
+
 def append_incremental(source: DataFrame, target: str, initial_cutoff: str, date_col: str = "sale_date") -> DataFrame:
     """Append rows dated after the target's high-water mark; returns the rows appended by this run.
 
     The mark starts at ``initial_cutoff`` and advances to the greatest
-    appended date, so a second run with nothing newer appends nothing.
+    appended date, so a second run with nothing newer appends nothing. A run counts once its mark is written: what a stopped run
+    left behind is appended again by the next one, and ``appended_rows`` reads it only once.
     """
     spark = source.sparkSession
     mark_path = os.path.join(target, "_high_water")
-    cutoff = spark.read.schema("mark date").parquet(mark_path).agg(F.max("mark")).first()[0] \
-        if _exists(spark, mark_path) else None
+    cutoff = spark.read.schema(MARK).parquet(mark_path).agg(F.max("mark")).first()[0] if _exists(spark, mark_path) else None
     cut = F.lit(cutoff) if cutoff is not None else F.to_date(F.lit(initial_cutoff))
     fresh = source.filter(F.col(date_col) > cut).dropDuplicates()
     run = uuid.uuid4().hex
     fresh.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(os.path.join(target, "data"))
-    appended = spark.read.schema(fresh.schema.add("run", "string")).parquet(os.path.join(target, "data")).filter(
-        F.col("run") == run).drop("run")
-    new_mark = appended.agg(F.max(date_col).alias("mark")).first()["mark"]
-    mark = spark.createDataFrame([(new_mark,)], "mark date") if new_mark is not None else \
-        spark.createDataFrame([(None,)], "mark date").select(cut.cast("date").alias("mark"))
+    appended = spark.read.schema(StructType([*fresh.schema.fields, StructField("run", StringType())])).parquet(
+        os.path.join(target, "data")).filter(F.col("run") == run).drop("run")
+    mark = appended.agg(F.lit(run).alias("run"), F.coalesce(F.max(date_col), cut).cast("date").alias("mark"))
     mark.coalesce(1).write.mode("append").parquet(mark_path)
     return appended

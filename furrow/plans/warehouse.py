@@ -37,22 +37,24 @@ def gated_load(spark: SparkSession, root: str, target: str | None = None) -> Dat
     return op.gated_load(spark, root, target or output_dir(spark, "gated_load"))
 
 
-def sales_upsert(spark: SparkSession, root: str, granularity: str = "year") -> DataFrame:
-    """Merge arrival batches of sale lines into a table keyed by line_id; the final state."""
-    return op.upsert_batches(tables(spark, root)["invoice_lines"], _fresh(spark, "sales_upsert"), granularity)
+def sales_upsert(spark: SparkSession, root: str, granularity: str = "year", target: str | None = None) -> DataFrame:
+    """Merge arrival batches of sale lines into a table keyed by line_id; the final state.
 
+    Name the ``target`` of an earlier run to go on from there; by default the table is a new one.
+    """
+    return op.upsert_batches(tables(spark, root)["invoice_lines"], target or _fresh(spark, "sales_upsert"), granularity)
 
-def sales_incremental_append(spark: SparkSession, root: str, cutoff: str = "2025-12-31") -> DataFrame:
-    """Rows appended after the loaded high-water mark; a second run appends nothing."""
+
+def sales_incremental_append(spark: SparkSession, root: str, cutoff: str = "2025-12-31", target: str | None = None) -> DataFrame:
+    """Rows appended after the high-water mark of ``target`` (by default a new table); a second run on it appends nothing."""
     lines = tables(spark, root)["invoice_lines"].select(
         "line_id", "sale_date", "customer_id", "product_id", "total_local", "status", "ingested_at")
-    target = _fresh(spark, "sales_incremental_append")
-    return op.append_incremental(lines, target, cutoff)
+    return op.append_incremental(lines, target or _fresh(spark, "sales_incremental_append"), cutoff)
 
 
-def live_daily_revenue(spark: SparkSession, root: str, late_days: int = 7) -> DataFrame:
-    """Daily counted revenue per branch from the sale-line stream, late rows dropped and counted."""
-    target = _fresh(spark, "live_daily_revenue")
+def live_daily_revenue(spark: SparkSession, root: str, late_days: int = 7, target: str | None = None) -> DataFrame:
+    """Daily counted revenue per branch from the sale-line stream, late rows dropped and counted; ``target`` of an earlier run resumes it."""
+    target = target or _fresh(spark, "live_daily_revenue")
     run_live_revenue(spark, table_path(root, "invoice_lines"), target, late_days)
     return live_revenue_table(spark, target)
 

@@ -55,6 +55,36 @@ def test_incremental_append_twice(spark, sf001):
     assert op.append_incremental(lines, target, "2025-12-31").count() == 0
 
 
+def test_append_after_a_stop_between_data_and_mark(spark, sf0001):
+    lines = tables(spark, sf0001)["invoice_lines"].select("line_id", "sale_date", "ingested_at")
+    target = tempfile.mkdtemp(prefix="append-stop-")
+    early = lines.filter(F.col("sale_date") <= "2026-06-30")
+    op.append_incremental(early, target, "2025-12-31")
+    # A run that was stopped once its rows were written: they have no mark.
+    late = lines.filter(F.col("sale_date") > "2026-06-30").dropDuplicates()
+    late.withColumn("run", F.lit("stopped")).write.mode("append").partitionBy("run").parquet(os.path.join(target, "data"))
+    assert op.append_incremental(lines, target, "2025-12-31").count() == late.count() > 0
+    want = lines.filter(F.col("sale_date") > "2025-12-31").dropDuplicates()
+    got = op.appended_rows(spark, target, lines.schema)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_jobs_go_on_from_a_named_target(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="targets-")
+    assert warehouse.sales_incremental_append(spark, sf0001, target=f"{target}/append").count() > 0
+    assert warehouse.sales_incremental_append(spark, sf0001, target=f"{target}/append").count() == 0
+    first = warehouse.sales_upsert(spark, sf0001, target=f"{target}/merge").count()
+    assert warehouse.sales_upsert(spark, sf0001, target=f"{target}/merge").count() == first
+
+
+def test_lines_without_an_arrival_time_are_kept(spark):
+    # Made-up lines; the dated arrival of a line replaces the undated one.
+    rows = [(1, None, 5), (2, None, 6), (2, "2024-05-01 00:00:00", 7)]
+    lines = spark.createDataFrame(rows, "line_id long, at string, total int").select("line_id", F.col("at").cast("timestamp").alias("ingested_at"), "total")
+    state = op.upsert_batches(lines, tempfile.mkdtemp(prefix="undated-"), "year")
+    assert {(r.line_id, r.total) for r in state.collect()} == {(1, 5), (2, 7)}
+
+
 def test_warehouse_report_reconciles(spark, sf001):
     report = {r.table_name: r for r in warehouse.warehouse_load(spark, sf001).collect()}
     assert list(report)[:2] == ["territories", "places"]
