@@ -268,52 +268,6 @@ def distance_bands(nearest: DataFrame, scopes: DataFrame, edges=(50.0, 100.0, 20
                     F.when(total > 0, F.lit(100.0) * n / total).otherwise(F.lit(0.0)).alias("pct"))
 
 
-def raster_cells(polygons: DataFrame, cell: float, key: str = "territory_code") -> DataFrame:
-    """Cells of ``cell`` degrees covering the polygons, each with its centre, geodesic area and polygon.
-
-    A cell belongs to the polygon containing its centre; cells whose centre
-    lies in no polygon are dropped.
-    """
-    bb = polygons.agg(F.min(boundary_bbox(F.col("boundary"))["min_lon"]).alias("x0"),
-                      F.max(boundary_bbox(F.col("boundary"))["max_lon"]).alias("x1"),
-                      F.min(boundary_bbox(F.col("boundary"))["min_lat"]).alias("y0"),
-                      F.max(boundary_bbox(F.col("boundary"))["max_lat"]).alias("y1")).first()
-    ix0, ix1 = math.floor(bb.x0 / cell), math.ceil(bb.x1 / cell)
-    iy0, iy1 = math.floor(bb.y0 / cell), math.ceil(bb.y1 / cell)
-    nx = ix1 - ix0
-    spark = polygons.sparkSession
-    cells = spark.range(nx * (iy1 - iy0)).select(
-        (F.col("id") % nx + ix0).alias("_ix"), (F.col("id") / nx).cast("long").alias("_iy0"))
-    cells = cells.select("_ix", (F.col("_iy0") + iy0).alias("_iy"))
-    lat_lo = F.col("_iy") * cell
-    area = (F.lit(EARTH_RADIUS_KM ** 2 * math.radians(cell))
-            * (F.sin(F.radians(lat_lo + cell)) - F.sin(F.radians(lat_lo))))
-    centres = cells.select(((F.col("_ix") + 0.5) * cell).alias("lon"), ((F.col("_iy") + 0.5) * cell).alias("lat"),
-                           area.alias("cell_km2"))
-    return points_in_polygons(centres, polygons.select(key, "boundary"), key)
-
-
-def voronoi_cells(sites: DataFrame, polygons: DataFrame, points: DataFrame, cell: float = 0.05,
-                  key: str = "territory_code") -> DataFrame:
-    """Per site: area of its nearest-site cell inside the polygons' union, points in it and polygons met.
-
-    The area and polygons come from a raster of ``cell``-degree cells
-    (centre-sampled, areas geodesic); point counts are exact.
-    """
-    raster = raster_cells(polygons, cell, key)
-    owned = nearest_sites(raster.select("lon", "lat", "cell_km2", key).withColumn("_cell", F.monotonically_increasing_id()),
-                          sites, k=1, point_key="_cell")
-    area = owned.groupBy("facility_id").agg(F.sum("cell_km2").alias("area_km2"),
-                                            F.count_distinct(key).alias("territories"))
-    near = nearest_sites(points.select("customer_id", "lat", "lon"), sites, k=1)
-    counts = near.groupBy("facility_id").agg(F.count(F.lit(1)).alias("customers"))
-    z = F.lit(0)
-    return (sites.select("facility_id").join(area, "facility_id", "left").join(counts, "facility_id", "left")
-            .select("facility_id", F.coalesce("area_km2", F.lit(0.0)).alias("area_km2"),
-                    F.coalesce("customers", z).cast("long").alias("customers"),
-                    F.coalesce("territories", z).cast("long").alias("territories")))
-
-
 def route_legs(shipments: DataFrame, depots: DataFrame, territories: DataFrame, speed_kmh: float = 80.0) -> DataFrame:
     """Km and minutes per leg and per round of each depot's daily delivery round.
 

@@ -188,11 +188,12 @@ def density_hotspots(spark: SparkSession, root: str, prob: float = 0.97) -> Data
     return hotspots(_points(t).select("customer_id", "territory_code", "lat", "lon"), prob)
 
 
-def voronoi_cells(spark: SparkSession, root: str, cell: float = 0.05) -> DataFrame:
+def voronoi_cells(spark: SparkSession, root: str) -> DataFrame:
     """Each branch's nearest-point cell within the territories: area, customers and territories."""
+    from furrow.operators.voronoi import voronoi_cells as cells
+
     t = tables(spark, root)
-    return op.voronoi_cells(_kind(t["facilities"], "branch").select("facility_id", "lat", "lon"), t["territories"],
-                            _points(t), cell)
+    return cells(_kind(t["facilities"], "branch").select("facility_id", "lat", "lon"), t["territories"], _points(t))
 
 
 def boundary_preparation(spark: SparkSession, root: str, box=(-180.0, -90.0, 180.0, 90.0),
