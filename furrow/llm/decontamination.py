@@ -14,8 +14,6 @@ UNITS = ("mm|cm|dm|m|km|in|inch|inches|ft|feet|yd|yards|mile|miles|metre|metres|
          "ml|cl|l|litre|litres|liter|liters|gallon|gallons|s|sec|second|seconds|min|minute|minutes|h|hour|hours|day|days|week|weeks|month|months|"
          "year|years|mph|kmh|percent|usd|eur|gbp|dollar|dollars|euro|euros|cent|cents")
 BROADCAST_WINDOWS = 1_000_000  # 24 bytes each; more are joined by a shuffle
-
-
 # Letters of scripts that put no spaces between words; each counts as a word of its own: Thai and Lao, Burmese, Khmer,
 # Japanese syllables, and Chinese characters. Ranges are much faster than the names of the scripts.
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]"
