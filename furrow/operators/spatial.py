@@ -207,20 +207,15 @@ def site_polygon_distance(sites: DataFrame, polygons: DataFrame, site_key: str =
 
 def service_area_rings(facilities: DataFrame, breaks_km=(50.0, 100.0, 150.0), segments: int = 36,
                        km_per_degree: float = 111.32) -> DataFrame:
-    """Ring vertices around every facility for each break (vertex ``segments`` closes the ring)."""
+    """Ring vertices around every facility for each break, counter-clockwise from the east (vertex ``segments`` closes the ring)."""
     br = F.array(*[F.lit(float(b)) for b in breaks_km])
     rows = facilities.select("facility_id", "lat", "lon", F.explode(br).alias("break_km"))
     rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(segments))).alias("vertex"))
-    t = F.radians(F.col("vertex") * (360.0 / segments))
-    r = F.col("break_km")
-    lat = F.col("lat") + (r / km_per_degree) * F.cos(t)
-    lon = F.col("lon") + (r / (km_per_degree * F.cos(F.radians("lat")))) * F.sin(t)
     # The closing vertex repeats the first exactly.
-    lat0 = F.col("lat") + r / km_per_degree
-    lon0 = F.col("lon") + F.lit(0.0)
-    last = F.col("vertex") == segments
-    return rows.select("facility_id", "break_km", F.col("vertex").cast("int"),
-                       F.when(last, lon0).otherwise(lon).alias("lon"), F.when(last, lat0).otherwise(lat).alias("lat"))
+    t = F.radians((F.col("vertex") % segments) * (360.0 / segments))
+    lat = F.col("lat") + (F.col("break_km") / km_per_degree) * F.sin(t)
+    lon = F.col("lon") + (F.col("break_km") / (km_per_degree * F.cos(F.radians("lat")))) * F.cos(t)
+    return rows.select("facility_id", "break_km", F.col("vertex").cast("int"), lon.alias("lon"), lat.alias("lat"))
 
 
 def drive_time_breaks(minutes=(30, 60, 120), speed_kmh: float = 80.0, factor: float = 0.65) -> list[float]:

@@ -41,22 +41,25 @@ def key_duplicates(spark: SparkSession, root: str, checked: list[tuple[str, list
     return out
 
 
+# What refers to what: column of a table and the members it must be one of.
+REFERENCES = {
+    "invoice_lines": {"customer_id": "customers", "product_id": "products", "seller_id": "sellers", "branch_id": "branches"},
+    "shipments": {"customer_id": "customers", "depot_id": "depots", "dest_territory": "territories"},
+    "purchase_lines": {"provider_id": "providers", "product_id": "products", "depot_id": "depots"},
+    "stock_snapshots": {"product_id": "products", "depot_id": "depots"},
+    "customers": {"branch_id": "branches"},
+    "products": {"provider_id": "providers"},
+    "facilities": {"territory_code": "territories"},
+}
+MEMBERS = {"customers": "customer_id", "products": "product_id", "sellers": "seller_id", "providers": "provider_id", "territories": "territory_code"}
+
+
 def _relations(t):
     facilities = t["facilities"]
-    branches = facilities.filter(norm_status("kind") == "branch")
-    depots = facilities.filter(norm_status("kind") == "depot")
-    return [
-        (t["invoice_lines"], "invoice_lines.customer_id", "customer_id", t["customers"], "customers", "customer_id"),
-        (t["invoice_lines"], "invoice_lines.product_id", "product_id", t["products"], "products", "product_id"),
-        (t["invoice_lines"], "invoice_lines.seller_id", "seller_id", t["sellers"], "sellers", "seller_id"),
-        (t["invoice_lines"], "invoice_lines.branch_id", "branch_id", branches, "branches", "facility_id"),
-        (t["shipments"], "shipments.customer_id", "customer_id", t["customers"], "customers", "customer_id"),
-        (t["shipments"], "shipments.depot_id", "depot_id", depots, "depots", "facility_id"),
-        (t["shipments"], "shipments.dest_territory", "dest_territory", t["territories"], "territories", "territory_code"),
-        (t["purchase_lines"], "purchase_lines.provider_id", "provider_id", t["providers"], "providers", "provider_id"),
-        (t["purchase_lines"], "purchase_lines.product_id", "product_id", t["products"], "products", "product_id"),
-        (t["stock_snapshots"], "stock_snapshots.product_id", "product_id", t["products"], "products", "product_id"),
-    ]
+    parents = {name: (t[name], column) for name, column in MEMBERS.items()}
+    parents |= {name: (facilities.filter(norm_status("kind") == kind), "facility_id") for name, kind in (("branches", "branch"), ("depots", "depot"))}
+    return [(t[table], f"{table}.{column}", column, parents[parent][0], parent, parents[parent][1])
+            for table, columns in REFERENCES.items() for column, parent in columns.items()]
 
 
 def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -124,16 +127,6 @@ def distribution_plausibility(spark: SparkSession, root: str) -> DataFrame:
     return op.distribution_plausibility(counted(t), t["products"])
 
 
-# What refers to what: column of a table and the members it must be one of.
-REFERENCES = {
-    "invoice_lines": {"customer_id": "customers", "product_id": "products", "seller_id": "sellers", "branch_id": "branches"},
-    "shipments": {"customer_id": "customers", "depot_id": "depots", "dest_territory": "territories"},
-    "purchase_lines": {"provider_id": "providers", "product_id": "products"},
-    "stock_snapshots": {"product_id": "products"},
-}
-MEMBERS = {"customers": "customer_id", "products": "product_id", "sellers": "seller_id", "providers": "provider_id", "territories": "territory_code"}
-
-
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
     """How often each value occurs in the columns that keys, references, null shares and coverage depend on; one scan per table."""
     t, out = tables(spark, root), None
@@ -295,19 +288,9 @@ SELECT 'after_leave', n, a_bad, a_cust, a_bad / n, CASE WHEN a_bad / n < 0.05 TH
 """
 
 # Reference SQL (DuckDB) for reference columns without a parent row.
-_RELATIONS = [
-    ("invoice_lines", "customer_id", "customers", "(SELECT customer_id AS k FROM customers)"),
-    ("invoice_lines", "product_id", "products", "(SELECT product_id AS k FROM products)"),
-    ("invoice_lines", "seller_id", "sellers", "(SELECT seller_id AS k FROM sellers)"),
-    ("invoice_lines", "branch_id", "branches",
-     "(SELECT facility_id AS k FROM facilities WHERE lower(trim(kind)) = 'branch')"),
-    ("shipments", "customer_id", "customers", "(SELECT customer_id AS k FROM customers)"),
-    ("shipments", "depot_id", "depots", "(SELECT facility_id AS k FROM facilities WHERE lower(trim(kind)) = 'depot')"),
-    ("shipments", "dest_territory", "territories", "(SELECT territory_code AS k FROM territories)"),
-    ("purchase_lines", "provider_id", "providers", "(SELECT provider_id AS k FROM providers)"),
-    ("purchase_lines", "product_id", "products", "(SELECT product_id AS k FROM products)"),
-    ("stock_snapshots", "product_id", "products", "(SELECT product_id AS k FROM products)"),
-]
+_PARENT_KEYS = {name: f"(SELECT {column} AS k FROM {name})" for name, column in MEMBERS.items()} | {
+    name: f"(SELECT facility_id AS k FROM facilities WHERE lower(trim(kind)) = '{kind}')" for name, kind in (("branches", "branch"), ("depots", "depot"))}
+_RELATIONS = [(table, column, parent, _PARENT_KEYS[parent]) for table, columns in REFERENCES.items() for column, parent in columns.items()]
 ORPHAN_KEYS_SQL = " UNION ALL ".join(
     f"""SELECT '{t}.{c}' AS child, '{parent}' AS parent, count(DISTINCT {c}) AS orphan_values, count(*) AS orphan_rows,
            CASE WHEN count(DISTINCT {c}) = 0 THEN 'OK' ELSE 'ERR' END AS level

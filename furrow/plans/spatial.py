@@ -139,11 +139,9 @@ def shared_territories(spark: SparkSession, root: str, touch_km: float = 50.0, t
     return per.orderBy(F.col("shared").desc(), "territory_a", "territory_b").limit(top)
 
 
-def service_area_rings(spark: SparkSession, root: str, by_minutes: bool = False) -> DataFrame:
-    """Rings at 50 / 100 / 150 km (or 30 / 60 / 120 minutes of driving) around every facility."""
-    t = tables(spark, root)
-    breaks = op.drive_time_breaks() if by_minutes else (50.0, 100.0, 150.0)
-    return op.service_area_rings(t["facilities"], breaks)
+def service_area_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Rings at 50, 100 and 150 km and at 30, 60 and 120 minutes of driving around every facility."""
+    return op.service_area_rings(tables(spark, root)["facilities"], (50.0, 100.0, 150.0, *op.drive_time_breaks()))
 
 
 def grid_heatmap(spark: SparkSession, root: str, cell: float = 0.5) -> DataFrame:
@@ -318,9 +316,9 @@ FROM facilities f CROSS JOIN territories t
 
 SERVICE_AREA_RINGS_SQL = """
 SELECT facility_id, b AS break_km, CAST(v AS INTEGER) AS vertex,
-       CASE WHEN v = 36 THEN lon ELSE lon + (b / (111.32 * cos(radians(lat)))) * sin(radians(10.0 * v)) END AS lon,
-       CASE WHEN v = 36 THEN lat + b / 111.32 ELSE lat + (b / 111.32) * cos(radians(10.0 * v)) END AS lat
-FROM facilities CROSS JOIN (SELECT unnest([50.0, 100.0, 150.0]) AS b) CROSS JOIN (SELECT unnest(range(0, 37)) AS v)
+       lon + (b / (111.32 * cos(radians(lat)))) * cos(radians(10.0 * (v % 36))) AS lon,
+       lat + (b / 111.32) * sin(radians(10.0 * (v % 36))) AS lat
+FROM facilities CROSS JOIN (SELECT CAST(unnest([50.0, 100.0, 150.0, 26.0, 52.0, 104.0]) AS DOUBLE) AS b) CROSS JOIN (SELECT unnest(range(0, 37)) AS v)
 """
 
 FACILITY_COVERAGE_SQL = f"""WITH {_POINTS},

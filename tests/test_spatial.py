@@ -84,7 +84,7 @@ def test_boundary_reach_and_orphans_match_sql(spark, sf001):
     from furrow.plans import quality
     assert assert_same(spatial.territories_beyond_reach(spark, sf001), duck(sf001),
                        spatial.TERRITORIES_BEYOND_REACH_SQL, ["territory_code"]) == 24
-    assert assert_same(quality.orphan_keys(spark, sf001), duck(sf001), quality.ORPHAN_KEYS_SQL, ["child", "parent"]) == 10
+    assert assert_same(quality.orphan_keys(spark, sf001), duck(sf001), quality.ORPHAN_KEYS_SQL, ["child", "parent"]) == 15
 
 
 def test_shared_territories_match_sql_at_a_wider_reach(spark, sf001):
