@@ -1,135 +1,149 @@
 """Kernel density of points on a grid, hotspot nodes and their merging into hotspots.
 
-The Gaussian kernel uses the full sample covariance of the points scaled by
-Scott's factor n^(-1/6). Points sharing a position are collapsed to one
-weighted point first. In coordinates whitened by the kernel's bandwidth the
-kernel is round, so each grid node only meets the points within
-``truncate`` bandwidths of it: nodes are copied to the 3 x 3 block of
-cells around theirs and points fall in one cell, and the join is an
-equi-join on the cell. Beyond 7 bandwidths a point adds under 1e-10 of
-its peak, far below the 1% tolerance of the result.
-
-Hot nodes (density at or above a percentile of all nodes) whose centres lie
-within ``merge_km`` of each other form one hotspot; the components are
-found by repeated minimum-label joins until no label changes.
+The Gaussian kernel uses the full sample covariance of the points scaled by Scott's factor n^(-1/6). The grid has a fixed
+number of nodes, so tasks add up the kernels of their points at all nodes in blocks and only these sums are shuffled.
+Nothing is cut off: nodes far from every point get their exact density too.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.geo import EARTH_RADIUS_KM
-from furrow.operators.spatial import within_radius
+from furrow.operators.spatial import points_in_polygons, polygon_edges, within_radius
 from furrow.operators.stats import exact_percentiles
+from furrow.session import checkpoint_dir
 
 KM_PER_DEG = EARTH_RADIUS_KM * math.pi / 180.0
+# Points whose kernels a task works out at once.
+BLOCK = 256
+
+
+def grid_nodes(polygons: DataFrame, columns: int = 80, min_rows: int = 10) -> DataFrame:
+    """(node, lon, lat): an even grid from edge to edge of the polygons' bounding box, with rows in proportion."""
+    corner = polygons.select(F.explode(F.flatten(F.flatten("boundary"))).alias("p")).select("p.*")
+    b = corner.agg(F.min("lon").alias("x0"), F.max("lon").alias("x1"), F.min("lat").alias("y0"), F.max("lat").alias("y1")).first()
+    if b.x0 is None:
+        return polygons.sparkSession.createDataFrame([], "node bigint, lon double, lat double")
+    width, height = b.x1 - b.x0, b.y1 - b.y0
+    rows = max(int(columns * height / width), min_rows) if width else min_rows
+    column, row = F.col("id") % columns, F.floor(F.col("id") / columns)
+    return polygons.sparkSession.range(columns * rows).select(
+        F.col("id").alias("node"), (b.x0 + column * (width / (columns - 1))).alias("lon"), (b.y0 + row * (height / (rows - 1))).alias("lat"))
+
+
+def kde_on_grid(points: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, lon, lat, density): Gaussian density of ``points`` at every node. Points on one line or fewer than three have none (0)."""
+    s = points.agg(F.count(F.lit(1)).alias("n"), F.var_samp("lon").alias("xx"), F.var_samp("lat").alias("yy"), F.covar_samp("lon", "lat").alias("xy")).first()
+    flat = s.n < 3 or s.xx * s.yy - s.xy ** 2 <= 1e-12 * s.xx * s.yy
+    if flat:
+        return nodes.select("node", "lon", "lat", F.lit(0.0).alias("density"))
+    spread = np.linalg.cholesky(np.array([[s.xx, s.xy], [s.xy, s.yy]]) * s.n ** (-1 / 3))
+    scale = 1 / (s.n * 2 * math.pi * spread[0, 0] * spread[1, 1])
+    grid = nodes.select("node", "lon", "lat").toPandas()
+    ids = grid["node"].to_numpy()
+    # Around the middle of the grid and in units of the bandwidth, the kernel is round.
+    middle, to_round = grid[["lon", "lat"]].mean().to_numpy(), np.linalg.inv(spread).T
+    at = (grid[["lon", "lat"]].to_numpy() - middle) @ to_round
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(at))
+        for batch in batches:
+            places = (batch[["lon", "lat"]].to_numpy() - middle) @ to_round
+            weights = batch["w"].to_numpy(dtype=float)
+            for i in range(0, len(places), BLOCK):
+                p = places[i:i + BLOCK]
+                total += np.exp(at @ p.T - 0.5 * (at ** 2).sum(1)[:, None] - 0.5 * (p ** 2).sum(1)) @ weights[i:i + BLOCK]
+        yield pd.DataFrame({"node": ids, "part": total})
 
+    weighted = points.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("w"))
+    density = weighted.mapInPandas(sums, "node bigint, part double").groupBy("node").agg((F.sum("part") * scale).alias("density"))
+    return nodes.join(density, "node").select("node", "lon", "lat", "density")
 
-def grid_nodes(points: DataFrame, columns: int = 80, min_rows: int = 10) -> tuple[DataFrame, dict]:
-    """Grid over the points' bounding box: ``columns`` wide, rows in proportion (at least ``min_rows``)."""
-    b = points.agg(F.min("lon").alias("x0"), F.max("lon").alias("x1"), F.min("lat").alias("y0"),
-                   F.max("lat").alias("y1")).first()
-    x0, x1, y0, y1 = b.x0, b.x1, b.y0, b.y1
-    width = (x1 - x0) or 1e-9
-    rows = max(int(columns * (y1 - y0) / width), min_rows)
-    dx = (x1 - x0) / (columns - 1) if columns > 1 else 0.0
-    dy = (y1 - y0) / (rows - 1) if rows > 1 else 0.0
-    spark = points.sparkSession
-    nodes = spark.range(columns * rows).select(
-        F.col("id").alias("node"), (F.col("id") % columns).cast("int").alias("ix"),
-        (F.col("id") / columns).cast("int").alias("iy"))
-    nodes = nodes.select("node", "ix", "iy", (F.lit(x0) + F.col("ix") * dx).alias("lon"),
-                         (F.lit(y0) + F.col("iy") * dy).alias("lat"))
-    return nodes, {"columns": columns, "rows": rows, "dx": dx, "dy": dy}
-
-
-def kde_on_grid(points: DataFrame, nodes: DataFrame, truncate: float = 7.0) -> DataFrame:
-    """(node, lon, lat, density): Gaussian KDE with Scott's bandwidth evaluated at every node."""
-    s = points.agg(F.count(F.lit(1)).alias("n"), F.var_samp("lon").alias("vxx"), F.var_samp("lat").alias("vyy"),
-                   F.covar_samp("lon", "lat").alias("vxy")).first()
-    n = s.n
-    factor = n ** (-1.0 / 6.0)
-    cov = np.array([[s.vxx, s.vxy], [s.vxy, s.vyy]], dtype=float) * factor ** 2
-    chol = np.linalg.cholesky(cov)
-    inv = np.linalg.inv(chol)
-    norm = 1.0 / (n * 2.0 * math.pi * math.sqrt(np.linalg.det(cov)))
-
-    def whiten(lon, lat):
-        return (F.lit(float(inv[0, 0])) * lon + F.lit(float(inv[0, 1])) * lat,
-                F.lit(float(inv[1, 0])) * lon + F.lit(float(inv[1, 1])) * lat)
 
-    weighted = points.groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("w"))
-    px, py = whiten(F.col("lon"), F.col("lat"))
-    pts = weighted.select(px.alias("zx"), py.alias("zy"), "w").select(
-        "*", F.floor(F.col("zx") / truncate).cast("long").alias("cx"), F.floor(F.col("zy") / truncate).cast("long").alias("cy"))
-    nx, ny = whiten(F.col("lon"), F.col("lat"))
-    near = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    nd = nodes.select("node", nx.alias("nx"), ny.alias("ny")).select(
-        "node", "nx", "ny", F.explode(near).alias("_o")).select(
-        "node", "nx", "ny", (F.floor(F.col("nx") / truncate).cast("long") + F.col("_o.a")).alias("cx"),
-        (F.floor(F.col("ny") / truncate).cast("long") + F.col("_o.b")).alias("cy"))
-    d2 = (F.col("nx") - F.col("zx")) ** 2 + (F.col("ny") - F.col("zy")) ** 2
-    contrib = nd.join(pts, ["cx", "cy"]).filter(d2 <= truncate ** 2).groupBy("node").agg(
-        F.sum(F.col("w") * F.exp(-0.5 * d2)).alias("_k"))
-    return nodes.join(contrib, "node", "left").select(
-        "node", "lon", "lat", (F.coalesce("_k", F.lit(0.0)) * norm).alias("density"))
-
-
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(node, label): the smallest node id of each connected component, by repeated min-label joins."""
-    spark = nodes.sparkSession
-    has_dir = bool(spark.conf.get("spark.checkpoint.dir", None))
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        incoming = both.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
-            F.min("label").alias("_in"))
-        new = labels.join(incoming, "node", "left").select(
-            "node", F.least("label", F.coalesce("_in", F.col("label"))).alias("label"))
-        new = new.checkpoint() if has_dir else new.cache()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
-def density_hotspots(points: DataFrame, prob: float = 0.97, merge_km: float = 80.0, reach_km: float = 40.0,
-                     columns: int = 80) -> DataFrame:
-    """Hotspots: peak ratio, area, customers within ``reach_km`` of a node and modal territory.
-
-    ``points`` holds customer_id, lat, lon and territory_code.
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, label): the smallest node id of each connected component, by min-label joins until nothing changes."""
+    checkpoint_dir(nodes.sparkSession)
+    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels, changed = nodes.select("node", F.col("node").alias("label"), F.lit(True).alias("moved")), True
+    while changed:
+        incoming = both.join(labels.where("moved").select(F.col("node").alias("a"), "label"), "a").groupBy(F.col("b").alias("node")).agg(F.min("label").alias("_in"))
+        lower = F.coalesce(F.col("_in") < F.col("label"), F.lit(False))
+        labels = labels.join(incoming, "node", "left").select("node", F.when(lower, F.col("_in")).otherwise(F.col("label")).alias("label"), lower.alias("moved")).checkpoint()
+        changed = not labels.where("moved").isEmpty()
+    return labels.drop("moved")
+
+
+def reach_areas(centres: DataFrame, polygons: DataFrame, km: float, group: str = "label", key: str = "territory_code") -> DataFrame:
+    """(group, area_km2): the area inside the polygons that lies up to ``km`` from a centre of the group; none if it is 0.
+
+    The area is swept in strips of latitude, a hundredth of ``km`` high. Along the middle of a strip, circles and polygons
+    are exact stretches of longitude, so overlaps count once, and holes and separate parts come out right.
+    """
+    step = km / 100 / KM_PER_DEG
+    middle = lambda: F.radians((F.col("strip") + 0.5) * step)
+    strips = lambda low, high: F.explode(F.sequence(F.floor(low / step), F.floor(high / step))).alias("strip")
+
+    reach = km / KM_PER_DEG
+    circles = centres.select(group, "lon", "lat", strips(F.col("lat") - reach, F.col("lat") + reach))
+    phi = F.radians("lat")
+    half = F.degrees(F.acos((math.cos(km / EARTH_RADIUS_KM) - F.sin(phi) * F.sin(middle())) / (F.cos(phi) * F.cos(middle()))))
+    circles = circles.select(group, "strip", "lon", half.alias("half")).where("half > 0 and not isnan(half)")
+    ends = lambda low, high: F.explode(F.array(F.struct(low.alias("x"), F.lit(1).alias("step")), F.struct(high.alias("x"), F.lit(-1).alias("step")))).alias("e")
+    circle_ends = circles.select(group, "strip", ends(F.col("lon") - F.col("half"), F.col("lon") + F.col("half"))).select(
+        group, "strip", "e.x", F.col("e.step").alias("circle"), F.lit(0).alias("land"))
+
+    # A part's edges that cross the middle of a strip bound its stretches: in at odd crossings, out at even ones.
+    parts = polygons.select(key, F.posexplode("boundary").alias("part", "rings")).select(F.struct(key, "part").alias("part"), F.array("rings").alias("boundary"))
+    edges = polygon_edges(parts, "part").where("ay != by")
+    y = (F.col("strip") + 0.5) * step
+    crossings = edges.select("*", strips(F.least("ay", "by"), F.greatest("ay", "by"))).where((F.col("ay") > y) != (F.col("by") > y)).select(
+        "part", "strip", (F.col("ax") + (y - F.col("ay")) * (F.col("bx") - F.col("ax")) / (F.col("by") - F.col("ay"))).alias("x"))
+    nth = F.row_number().over(Window.partitionBy("part", "strip").orderBy("x"))
+    land = crossings.select("strip", "x", F.when(nth % 2 == 1, 1).otherwise(-1).alias("land"))
+    land_ends = circles.select(group, "strip").distinct().join(land, "strip").select(group, "strip", "x", F.lit(0).alias("circle"), "land")
+
+    along = Window.partitionBy(group, "strip").orderBy("x")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = circle_ends.unionByName(land_ends).select(
+        group, "strip", (F.lead("x").over(along) - F.col("x")).alias("width"), ((F.sum("circle").over(so_far) > 0) & (F.sum("land").over(so_far) > 0)).alias("inside"))
+    area = F.sum(F.radians("width") * F.cos(middle())) * (math.radians(step) * EARTH_RADIUS_KM ** 2)
+    return swept.where("inside and width > 0").groupBy(group).agg(area.alias("area_km2"))
+
+
+def density_hotspots(points: DataFrame, polygons: DataFrame, prob: float = 0.97, merge_km: float = 80.0, reach_km: float = 40.0,
+                     columns: int = 80, key: str = "territory_code") -> DataFrame:
+    """Hotspots of ``points`` (customer_id, lat, lon and ``key``), numbered from the densest: peak, area, customers and modal territory.
+
+    Nodes from the percentile ``prob`` on are hot; those up to ``merge_km`` apart make a hotspot. Its region lies up to
+    ``reach_km`` from its nodes and inside the polygons; hotspots without a region are left out.
     """
-    nodes, grid = grid_nodes(points, columns)
-    dens = kde_on_grid(points.select("lon", "lat"), nodes).cache()
-    peak = dens.agg(F.max("density")).first()[0] or 0.0
-    thr = exact_percentiles(dens, "density", {"t": prob}).first()["t"]
-    hot = dens.filter(F.col("density") >= thr).cache()
-    pairs = within_radius(hot.select(F.col("node").alias("a"), "lat", "lon"),
-                          hot.select(F.col("node").alias("b"), "lat", "lon"), merge_km, centre_key="b",
-                          point_cols=["a", "lat", "lon"]).filter(F.col("a") < F.col("b"))
-    labels = connected_labels(hot.select("node"), pairs)
-    dx_km = grid["dx"] * KM_PER_DEG
-    dy_km = grid["dy"] * KM_PER_DEG
-    area = F.lit(dx_km * dy_km) * F.cos(F.radians("lat"))
-    per = hot.join(labels, "node").groupBy("label").agg(
-        F.max("density").alias("_peak"), F.sum(area).alias("area_km2"), F.count(F.lit(1)).alias("nodes"))
-    near = within_radius(points.select("customer_id", "territory_code", "lat", "lon"),
-                         hot.join(labels, "node").select("node", "label", "lat", "lon"), reach_km,
-                         centre_key="node", centre_cols=["label"])
-    members = near.select("label", "customer_id", "territory_code").distinct()
-    counts = members.groupBy("label").agg(F.count_distinct("customer_id").alias("customers"))
-    terr = (members.filter(F.col("territory_code").isNotNull()).groupBy("label", "territory_code")
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .groupBy("label").agg(F.min_by("territory_code", F.struct((-F.col("_n")).alias("n"), "territory_code"))
-                                  .alias("modal_territory")))
-    out = per.join(counts, "label", "left").join(terr, "label", "left")
-    w = Window.partitionBy(F.lit(1)).orderBy(F.col("_peak").desc(), "label")
-    return out.select(F.row_number().over(w).cast("int").alias("hotspot"),
-                      (F.col("_peak") / F.lit(peak)).alias("peak_ratio"), "area_km2",
-                      F.coalesce("customers", F.lit(0)).cast("long").alias("customers"), "modal_territory")
+    checkpoint_dir(points.sparkSession)
+    density = kde_on_grid(points.select("lon", "lat"), grid_nodes(polygons, columns)).checkpoint()
+    limit = exact_percentiles(density, "density", {"t": prob}).select("t").scalar()
+    hot = density.where((F.col("density") >= limit) & (F.col("density") > 0)).checkpoint()
+    pairs = within_radius(hot.select(F.col("node").alias("a"), "lat", "lon"), hot.select(F.col("node").alias("b"), "lat", "lon"), merge_km,
+                          centre_key="b", point_cols=["a", "lat", "lon"]).where("a < b")
+    nodes = hot.join(connected_labels(hot, pairs), "node").checkpoint()
+
+    def inside(df: DataFrame, row: str) -> DataFrame:
+        return df.join(points_in_polygons(df.select(row, "lat", "lon"), polygons.select(F.col(key).alias("_polygon"), "boundary"), "_polygon").select(row), row, "left_semi")
+
+    peaks = inside(nodes, "node").groupBy("label").agg(F.max("density").alias("peak"))
+    near = within_radius(inside(points.select("customer_id", key, "lat", "lon"), "customer_id"), nodes, reach_km, centre_key="node", centre_cols=["label"],
+                         point_cols=["customer_id", key, "lat", "lon"])
+    per = near.select("label", "customer_id", key).distinct().groupBy("label", key).agg(F.count(F.lit(1)).alias("n"))
+    order: Column = F.when(F.col(key).isNotNull(), F.struct(-F.col("n"), key))
+    members = per.groupBy("label").agg(F.sum("n").alias("customers"), F.min_by(key, order).alias("modal_territory"))
+    found = reach_areas(nodes, polygons, reach_km, key=key).join(peaks, "label", "left").join(members, "label", "left")
+    peak = F.coalesce("peak", F.lit(0.0))
+    # At most one row per hot node of the grid.
+    number = F.row_number().over(Window.orderBy(peak.desc(), "label")) - 1
+    return found.select(number.cast("int").alias("hotspot"), (peak / density.agg(F.max("density")).scalar()).alias("peak_ratio"), "area_km2",
+                        F.coalesce("customers", F.lit(0)).cast("long").alias("customers"), "modal_territory")

@@ -183,7 +183,7 @@ def density_hotspots(spark: SparkSession, root: str, prob: float = 0.97) -> Data
     from furrow.operators.density import density_hotspots as hotspots
 
     t = tables(spark, root)
-    return hotspots(_points(t).select("customer_id", "territory_code", "lat", "lon"), prob)
+    return hotspots(_points(t).select("customer_id", "territory_code", "lat", "lon"), t["territories"], prob)
 
 
 def voronoi_cells(spark: SparkSession, root: str) -> DataFrame:
