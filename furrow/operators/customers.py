@@ -25,7 +25,7 @@ def rfm_base(counted: DataFrame, as_of=None) -> DataFrame:
                                                 F.col("last_purchase")).cast("int"))
 
 
-def _segment(r, f, m) -> F.Column:
+def rfm_segment(r, f, m) -> F.Column:
     return (F.when((r >= 4) & (f >= 4) & (m >= 4), "Champions")
             .when((r >= 4) & (f >= 3), "Loyal")
             .when((r >= 3) & (f >= 3) & (m >= 3), "Potential Loyalists")
@@ -63,7 +63,7 @@ def rfm_segments(counted: DataFrame, as_of=None, tiles: int = 5) -> DataFrame:
     scored = scored.withColumn("r", (F.lit(tiles + 1) - F.col("_rq")).cast("int"))
     r, f, m = F.col("r"), F.col("f"), F.col("m")
     return scored.select("customer_id", "recency", "frequency", "monetary", "r", "f", "m",
-                         (r + f + m).cast("int").alias("rfm_total"), _segment(r, f, m).alias("segment"),
+                         (r + f + m).cast("int").alias("rfm_total"), rfm_segment(r, f, m).alias("segment"),
                          _action(r, f, m).alias("action"), "first_purchase", "last_purchase")
 
 

@@ -103,6 +103,11 @@ def seller_summary(sellers: DataFrame, counted: DataFrame) -> DataFrame:
                        F.rank().over(w).cast("int").alias("branch_rank"))
 
 
+def local_per_usd(quote: F.Column) -> F.Column:
+    """A line's exchange rate: the day's quote, else the ratio of its own unit prices."""
+    return F.when(quote.isNotNull() & (quote != 0), quote).otherwise(ratio(F.col("unit_price_local"), F.col("unit_price_usd")))
+
+
 def sales_wide(current: DataFrame, customers: DataFrame, products: DataFrame, facilities: DataFrame,
                sellers: DataFrame, fx: DataFrame) -> DataFrame:
     """Sale lines with customer, product, branch and seller attributes and dollar revenue.
@@ -120,8 +125,7 @@ def sales_wide(current: DataFrame, customers: DataFrame, products: DataFrame, fa
            .join(products.select("product_id", "category"), "product_id", "left")
            .join(F.broadcast(branches), "branch_id", "left").join(F.broadcast(sel), "seller_id", "left")
            .join(F.broadcast(quotes), "sale_date", "left"))
-    rate = F.when(F.col("_q").isNotNull() & (F.col("_q") != 0), F.col("_q")).otherwise(
-        ratio(F.col("unit_price_local"), F.col("unit_price_usd")))
+    rate = local_per_usd(F.col("_q"))
     return out.select("line_id", "sale_date", "customer_id", "tier", "segment", "product_id", "category",
                       "branch_name", "seller_last_name", "total_local", rate.alias("rate"),
                       ratio(F.col("total_local"), rate).alias("revenue_usd"),
