@@ -2,11 +2,11 @@
 
 Pair counting never emits every pair of a basket as rows. Items below the
 minimum support cannot be part of a frequent pair, so they are dropped
-first; the survivors get dense indices, and each task adds the
-co-occurrences of its baskets into one count matrix with NumPy. Tasks emit
-only their non-zero cells, which Spark then sums per pair - a map-side
-combine, so a huge basket of a hot customer costs compute in one task but
-never a row explosion in the shuffle.
+first; the survivors get dense indices. With few of them, each task adds the
+co-occurrences of its baskets into one count matrix with NumPy and emits its
+non-zero cells. With many, it gathers pairs up to a fixed number, counts them
+and goes on. Spark then sums the counts per pair, so the catalogue's size and
+huge baskets never decide how much memory a task needs.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many frequent items a task counts pairs sparsely instead of in a dense matrix.
+# Above this many frequent items a task gathers pairs, up to PAIR_BUFFER at a time, instead of filling a matrix.
 DENSE_ITEM_LIMIT = 2048
+PAIR_BUFFER = 4_000_000
 
 
 def baskets(counted: DataFrame) -> DataFrame:
@@ -27,33 +28,39 @@ def baskets(counted: DataFrame) -> DataFrame:
     return counted.select("customer_id", "sale_date", "product_id").distinct()
 
 
-def _pair_counter(n_items: int):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        dense = n_items <= DENSE_ITEM_LIMIT
-        acc = np.zeros((n_items, n_items), dtype=np.int32) if dense else {}
+def _pair_counter(n_items: int, dense_limit: int, buffer: int):
+    """Count the pairs of a task's baskets; each frame it returns holds partial counts."""
+    def dense(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((n_items, n_items), dtype=np.int32)
         for batch in batches:
             for items in batch["items"]:
-                idx = np.unique(np.asarray(items, dtype=np.int64))
-                if idx.size < 2:
-                    continue
-                if dense:
-                    acc[np.ix_(idx, idx)] += 1
-                else:
-                    a, b = np.triu_indices(idx.size, 1)
-                    codes, cnt = np.unique(idx[a] * n_items + idx[b], return_counts=True)
-                    for c, k in zip(codes.tolist(), cnt.tolist()):
-                        acc[c] = acc.get(c, 0) + k
-        if dense:
-            a, b = np.nonzero(np.triu(acc, 1))
-            yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": acc[a, b].astype(np.int64)})
-        elif acc:
-            codes = np.fromiter(acc.keys(), dtype=np.int64)
-            yield pd.DataFrame({"a": (codes // n_items).astype(np.int32), "b": (codes % n_items).astype(np.int32),
-                                "n": np.fromiter(acc.values(), dtype=np.int64)})
-    return count
-
-
-def association_rules(counted: DataFrame, min_share: float = 0.005) -> DataFrame:
+                counts[np.ix_(items, items)] += 1
+        a, b = np.nonzero(np.triu(counts, 1))
+        yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": counts[a, b].astype(np.int64)})
+
+    def sparse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, size = [], 0
+
+        def counted() -> pd.DataFrame:
+            pairs, n = np.unique(np.concatenate(waiting), return_counts=True)
+            return pd.DataFrame({"a": (pairs // n_items).astype(np.int32), "b": (pairs % n_items).astype(np.int32), "n": n.astype(np.int64)})
+
+        for batch in batches:
+            for items in batch["items"]:
+                items = np.sort(np.asarray(items, dtype=np.int64))
+                for i in range(len(items) - 1):
+                    waiting.append(items[i] * n_items + items[i + 1:])
+                    size += len(waiting[-1])
+                    if size >= buffer:
+                        yield counted()
+                        waiting, size = [], 0
+        if waiting:
+            yield counted()
+
+    return dense if n_items <= dense_limit else sparse
+
+
+def association_rules(counted: DataFrame, min_share: float = 0.005, dense_limit: int = DENSE_ITEM_LIMIT, buffer: int = PAIR_BUFFER) -> DataFrame:
     """Pair rules in both directions with pair baskets, support, confidence and lift."""
     b = baskets(counted)
     n_baskets = b.select("customer_id", "sale_date").distinct().count()
@@ -71,7 +78,7 @@ def association_rules(counted: DataFrame, min_share: float = 0.005) -> DataFrame
     lists = (b.join(F.broadcast(indexed.select("product_id", "idx")), "product_id")
              .groupBy("customer_id", "sale_date").agg(F.collect_list("idx").alias("items"))
              .filter(F.size("items") >= 2).select("items"))
-    partial = lists.mapInPandas(_pair_counter(n_items), "a int, b int, n long")
+    partial = lists.mapInPandas(_pair_counter(n_items, dense_limit, buffer), "a int, b int, n long")
     pairs = partial.groupBy("a", "b").agg(F.sum("n").alias("pair_baskets")).filter(F.col("pair_baskets") >= min_count)
     ia = indexed.select(F.col("idx").alias("a"), F.col("product_id").alias("pa"), F.col("item_baskets").alias("na"))
     ib = indexed.select(F.col("idx").alias("b"), F.col("product_id").alias("pb"), F.col("item_baskets").alias("nb"))

@@ -6,6 +6,7 @@ from datetime import date
 
 from furrow.operators import baskets as op
 from furrow.plans import baskets
+from furrow.plans.base import counted, tables
 from tests.oracle import assert_same, duck
 
 
@@ -52,3 +53,23 @@ def test_cross_sell_skips_owned(spark):
         by_customer.setdefault(r.customer_id, []).append(r.product_id)
     assert by_customer["c2"] == ["p2"]
     assert "c1" not in by_customer and "c3" not in by_customer
+
+
+def test_rules_over_a_large_catalogue(spark):
+    # Made-up sales: 3,000 products, each sold along with its neighbour; one customer buys 400 products at once.
+    d = date(2024, 1, 1)
+    pairs = [(f"c{i}", d, f"p{i + k:05d}") for i in range(3000) for k in (0, 1)]
+    lines = _lines(spark, pairs + [("big", d, f"p{i:05d}") for i in range(400)])
+    got = {(r.antecedent, r.consequent): r.pair_baskets for r in op.association_rules(lines, 0.0, buffer=10_000).collect()}
+    want = {(f"p{i:05d}", f"p{i + 1:05d}"): 1 for i in range(3000)}
+    for i in range(400):
+        for j in range(i + 1, 400):
+            want[f"p{i:05d}", f"p{j:05d}"] = 2 if j == i + 1 else 1
+    assert got == want | {(b, a): n for (a, b), n in want.items()}
+
+
+def test_both_ways_of_counting_agree(spark, sf001):
+    lines = counted(tables(spark, sf001))
+    dense = op.association_rules(lines, 0.0005)
+    sparse = op.association_rules(lines, 0.0005, dense_limit=0, buffer=1000)
+    assert dense.count() > 10 and dense.exceptAll(sparse).isEmpty() and sparse.exceptAll(dense).isEmpty()
