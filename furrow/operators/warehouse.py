@@ -39,7 +39,8 @@ def trim_text(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Is there a file or folder at ``path``?"""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -157,7 +158,7 @@ def arrival_batches(lines: DataFrame, granularity: str = "month") -> list[str]:
 def committed_attempts(spark: SparkSession, target: str) -> DataFrame:
     """(batch, attempt): one committed attempt per batch (the smallest id when a batch was committed twice)."""
     path = os.path.join(target, "_commits")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "batch string, attempt string")
     commits = spark.read.schema("batch string, attempt string").parquet(path)
     return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
@@ -221,7 +222,7 @@ def append_incremental(source: DataFrame, target: str, initial_cutoff: str, date
     """
     spark = source.sparkSession
     mark_path = os.path.join(target, "_high_water")
-    cutoff = spark.read.schema(MARK).parquet(mark_path).agg(F.max("mark")).first()[0] if _exists(spark, mark_path) else None
+    cutoff = spark.read.schema(MARK).parquet(mark_path).agg(F.max("mark")).first()[0] if path_exists(spark, mark_path) else None
     cut = F.lit(cutoff) if cutoff is not None else F.to_date(F.lit(initial_cutoff))
     fresh = source.filter(F.col(date_col) > cut).dropDuplicates()
     run = uuid.uuid4().hex

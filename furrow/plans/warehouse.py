@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.operators import refresh
 from furrow.operators import warehouse as op
 from furrow.plans import logistics, spatial, territory
 from furrow.session import output_dir
@@ -52,6 +53,11 @@ def sales_incremental_append(spark: SparkSession, root: str, cutoff: str = "2025
     return op.append_incremental(lines, target or _fresh(spark, "sales_incremental_append"), cutoff)
 
 
+def warehouse_refresh(spark: SparkSession, root: str, target: str | None = None, reload: bool = False) -> DataFrame:
+    """Bring the sales table and the monthly revenue mart under ``target`` (by default new ones) up to date; one row per delivery."""
+    return refresh.refresh(tables(spark, root)["invoice_lines"], target or _fresh(spark, "warehouse_refresh"), reload)
+
+
 def live_daily_revenue(spark: SparkSession, root: str, late_days: int = 7, target: str | None = None) -> DataFrame:
     """Daily counted revenue per branch from the sale-line stream, late rows dropped and counted; ``target`` of an earlier run resumes it."""
     target = target or _fresh(spark, "live_daily_revenue")
@@ -133,3 +139,23 @@ r AS (
 p AS (SELECT *, n_bad = 0 OR (rule = 'sold_after_joining' AND n_bad < 0.005 * n_rows) AS passed FROM r)
 SELECT *, (SELECT bool_and(passed) FROM p) AS load_written FROM p
 """
+
+# Reference SQL (DuckDB): the table is rebuilt for every delivery from all arrivals up to it.
+WAREHOUSE_REFRESH_SQL = """
+WITH l AS (SELECT *, year(ingested_at) AS y FROM invoice_lines),
+d AS (SELECT y, count(*) AS rows_read FROM l GROUP BY y),
+seen AS (SELECT line_id, y, min(y) OVER (PARTITION BY line_id) AS first_y FROM (SELECT DISTINCT line_id, y FROM l)),
+n AS (SELECT y, count(*) FILTER (y = first_y) AS lines_new, count(*) FILTER (y > first_y) AS lines_changed FROM seen GROUP BY y),
+state AS (SELECT d.y AS upto, l.* FROM d JOIN l ON l.y <= d.y QUALIFY row_number() OVER (PARTITION BY d.y, line_id ORDER BY ingested_at DESC) = 1),
+mart AS (SELECT upto, branch_id, date_trunc('month', sale_date) AS month, sum(total_local) AS revenue FROM state
+         WHERE lower(trim(status)) IN ('facturada', 'entregada') GROUP BY ALL),
+order_ AS (SELECT y, lag(y) OVER (ORDER BY y) AS before FROM d),
+keys AS (SELECT DISTINCT y, before, branch_id, month FROM order_ JOIN mart ON upto = y OR upto = before),
+moved AS (SELECT k.y, count(DISTINCT k.month) AS months_changed FROM keys k
+          LEFT JOIN mart a ON a.upto = k.y AND a.branch_id = k.branch_id AND a.month = k.month
+          LEFT JOIN mart b ON b.upto = k.before AND b.branch_id = k.branch_id AND b.month = k.month
+          WHERE coalesce(a.revenue, 0) <> coalesce(b.revenue, 0) GROUP BY k.y)
+SELECT CAST(d.y AS INTEGER) AS delivery_year, rows_read, lines_new, lines_changed, coalesce(months_changed, 0) AS months_changed,
+       CAST((SELECT sum(revenue) FROM mart WHERE upto = d.y) AS DECIMAL(28,2)) AS revenue
+FROM d JOIN n USING (y) LEFT JOIN moved USING (y)
+"""
