@@ -33,7 +33,8 @@ def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float],
         same = F.lit(True)
         for c in by:
             same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
-        vals = vals.join(keys, same).select(*by, "_v", "_s")
+        # Broadcast, as a shuffle by group would put all values of a group in one task.
+        vals = vals.join(F.broadcast(keys), same).select(*by, "_v", "_s")
     else:
         vals = vals.select("_v", sketch.scalar().alias("_s"))
 

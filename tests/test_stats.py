@@ -31,3 +31,14 @@ def test_no_sorted_copy_of_the_rows(spark):
     df = spark.range(100_000).select(F.rand(1).alias("x"))
     plan = exact_percentiles(df, "x", {"half": 0.5})._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" not in plan and "Window" in plan
+
+
+def test_values_of_a_group_are_not_gathered_in_one_task(spark):
+    df = spark.range(100_000).select((F.col("id") % 2).alias("name"), F.rand(1).alias("x"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = exact_percentiles(df, "x", {"half": 0.5}, by=["name"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
