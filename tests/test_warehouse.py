@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -144,3 +145,12 @@ def test_stream_clears_a_day_whose_only_line_is_cancelled(spark, sf0001):
         "append").parquet(source)
     run_live_revenue(spark, source, target)
     assert live_revenue_table(spark, target).count() == 0
+
+
+def test_live_batches_do_not_read_earlier_ones(spark, sf0001):
+    source, target = tempfile.mkdtemp(prefix="live-in-"), tempfile.mkdtemp(prefix="live-out-")
+    tables(spark, sf0001)["invoice_lines"].repartition(3).write.mode("append").parquet(source)
+    run_live_revenue(spark, source, target)
+    # Three batches of state, but every day was computed once.
+    assert len(glob.glob(f"{target}/state/batch=*")) == 3 and len(glob.glob(f"{target}/days/batch=*")) == 1
+    assert assert_same(live_revenue_table(spark, target), duck(sf0001), LIVE_DAILY_REVENUE_SQL, ["sale_date", "branch_id"]) > 0
