@@ -87,7 +87,7 @@ def spatial_analytics_export(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for name, job in EXPORTS.items():
         path = os.path.join(target, name)
-        export_results(job(spark, root).coalesce(1), path, "json")
+        export_results(job(spark, root).repartition(1), path, "json")
         rows.append((name, spark.read.json(path).count(), path))
     return spark.createDataFrame(rows, "document string, rows bigint, path string").select(
         "document", "rows", F.col("path"))
