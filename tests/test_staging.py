@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.staging import current_lines, is_counted, sale_status
 from furrow.plans import staging
+from furrow.plans.base import current, tables
 from tests.oracle import assert_same, duck
 
 
@@ -69,3 +70,10 @@ def test_staged_sales_net_revenue_sign(spark):
     from furrow.operators.staging import stage_sales
     got = {r.line_id: (float(r.net_revenue), r.is_discounted) for r in stage_sales(df).collect()}
     assert got == {1: (100.0, False), 2: (-50.0, True), 3: (0.0, False)}
+
+
+def test_parts_of_current_lines_are_not_merged(spark, sf0001):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = current(tables(spark, sf0001))
+    assert lines.select(F.spark_partition_id()).distinct().count() == parts > 1
+    assert lines.count() == lines.select("line_id").distinct().count()
