@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.plans import customers, finance, inventory, sales
+from furrow.plans.base import keep_current, tables
 from furrow.session import output_dir
 
 # Each mart's job, the columns that identify a row, and its column of counted revenue if the whole of it must be there.
@@ -40,11 +41,15 @@ def check_mart(mart: DataFrame, keys: list[str], revenue: str | None) -> DataFra
 
 
 def marts_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write every mart as a table under ``target`` (by default a new folder) and report on what was written."""
+    """Write every mart as a table under ``target`` (by default a new folder) and report on what was written.
+
+    All marts start from the latest arrival of each sale line, which is found only once.
+    """
     target = target or output_dir(spark, "marts")
-    report = None
+    t, report = tables(spark, root), None
+    keep_current(t, output_dir(spark, "current_lines"))
     for name, (job, keys, revenue) in MARTS.items():
-        job(spark, root).write.parquet(f"{target}/{name}")
+        job(spark, t).write.parquet(f"{target}/{name}")
         row = check_mart(spark.read.parquet(f"{target}/{name}"), keys, revenue).select(F.lit(name).alias("mart"), "*")
         report = row if report is None else report.unionByName(row)
     return report

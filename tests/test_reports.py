@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow.operators import warehouse as load
-from furrow.plans import customers, finance, inventory, logistics, marts, sales, spatial, warehouse
+from furrow.operators.staging import current_lines
+from furrow.plans import base, customers, finance, inventory, logistics, marts, sales, spatial, warehouse
 from furrow.sources.tables import DIMENSIONS, FACTS, read_table
 from tests.oracle import assert_same, duck
 
@@ -74,6 +75,14 @@ def test_marts_have_unique_keys_and_one_revenue(spark, sf0001):
     assert len({r.revenue for r in rows if r.revenue is not None}) == 1 and sum(r.revenue is not None for r in rows) == 5
 
 
+def test_marts_find_the_current_lines_once(spark, sf0001, monkeypatch):
+    found = []
+    monkeypatch.setattr(base, "current_lines", lambda lines: found.append(1) or current_lines(lines))
+    monkeypatch.setattr(marts, "MARTS", {name: marts.MARTS[name] for name in ("seller_summary", "sales_wide")})
+    assert {r.mart: r.n_rows for r in marts.marts_build(spark, sf0001).collect()}["sales_wide"] == base.current(base.tables(spark, sf0001)).count()
+    assert len(found) == 2  # once for all marts, once for the comparison
+
+
 def test_mart_check_counts_repeated_and_null_keys(spark):
     mart = spark.createDataFrame([("a", 1, 5), ("a", 1, 5), (None, 1, 1), (None, 1, 1), ("b", None, 2)], "k string, j int, money int")
     assert tuple(marts.check_mart(mart, ["k", "j"], "money").first()) == (5, 2, 3, 14)
