@@ -6,10 +6,12 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from furrow.operators.staging import current_lines, is_counted, sale_status
 from furrow.plans import staging
 from furrow.plans.base import current, tables
+from furrow.sources.tables import SCHEMAS, table_path
 from tests.oracle import assert_same, duck
 
 
@@ -72,8 +74,10 @@ def test_staged_sales_net_revenue_sign(spark):
     assert got == {1: (100.0, False), 2: (-50.0, True), 3: (0.0, False)}
 
 
-def test_parts_of_current_lines_are_not_merged(spark, sf0001):
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lines = current(tables(spark, sf0001))
-    assert lines.select(F.spark_partition_id()).distinct().count() == parts > 1
-    assert lines.count() == lines.select("line_id").distinct().count()
+def test_parts_of_current_lines_are_not_merged(spark, tmp_path):
+    cells = {"line_id": F.col("id") % 100, "ingested_at": F.timestamp_seconds("id")}
+    fields = StructType.fromDDL(SCHEMAS["invoice_lines"])
+    spark.range(300).select(*(cells.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields)).write.parquet(table_path(str(tmp_path), "invoice_lines"))
+    lines = current(tables(spark, str(tmp_path)))
+    assert lines.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert sorted(r.s for r in lines.select(F.unix_seconds("ingested_at").alias("s")).collect()) == list(range(200, 300))
