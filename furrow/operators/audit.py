@@ -1,12 +1,15 @@
 """Many checks of a table from a single pass over it.
 
 ``tally`` counts how often each value occurs in every column that some check asks about. The counts of all tables are
-small beside them and answer the questions about keys, references, nulls and coverage.
+small beside them and answer the questions about keys, references, nulls and coverage. Of a key only the repeats are
+counted, as its values are as many as the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.columns import ratio
@@ -15,16 +18,17 @@ FINDING = ["check", "table_name", "n_rows", "n_bad", "value", "level"]
 
 
 def key(df: DataFrame, columns: list[str]) -> Column:
-    """The columns of a key as one text; null if any of them is null."""
-    # Concatenation gives null for any null. A number is much faster to write than a date and time.
-    parts = [F.unix_micros(c) if dict(df.dtypes)[c] == "timestamp" else F.col(c) for c in columns]
-    return F.concat(*(x for part in parts for x in (F.lit("\x1f"), part.cast("string"))))
+    """False for one row of every key and true for its repeats; null if any column of the key is null."""
+    parts = [df[c] for c in columns]
+    repeated = F.row_number().over(Window.partitionBy(*parts).orderBy(*parts)) > 1
+    return F.when(reduce(Column.__and__, (part.isNotNull() for part in parts)), repeated)
 
 
 def tally(df: DataFrame, table: str, items: dict[str, Column]) -> DataFrame:
     """(table_name, item, value, n): the rows that hold each value of every item, counted in one scan."""
     cells = F.array(*(F.struct(F.lit(name).alias("item"), value.cast("string").alias("value")) for name, value in items.items()))
-    return (df.select(F.explode(cells).alias("cell")).groupBy("cell.item", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    return (df.select(cells.alias("cells")).select(F.explode("cells").alias("cell"))
+            .groupBy("cell.item", "cell.value").agg(F.count(F.lit(1)).alias("n"))
             .select(F.lit(table).alias("table_name"), "item", "value", "n"))
 
 
@@ -35,9 +39,8 @@ def findings(df: DataFrame, check: Column, n_rows: Column, n_bad: Column, value:
 
 def key_findings(tallies: DataFrame) -> DataFrame:
     """Null keys and surplus rows for every item ``key:<columns>``."""
-    surplus = F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n") - 1)), F.lit(0))
-    nulls = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-    found = tallies.where(F.col("item").startswith("key:")).groupBy("table_name", "item").agg(F.sum("n").alias("n_rows"), (surplus + nulls).alias("n_bad"))
+    bad = F.when(F.col("value").eqNullSafe("false"), 0).otherwise(F.col("n"))
+    found = tallies.where(F.col("item").startswith("key:")).groupBy("table_name", "item").agg(F.sum("n").alias("n_rows"), F.sum(bad).alias("n_bad"))
     return findings(found, F.col("item"), F.col("n_rows"), F.col("n_bad"), F.lit(None), F.when(F.col("n_bad") == 0, "OK").otherwise("ERR"))
 
 

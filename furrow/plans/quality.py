@@ -12,7 +12,7 @@ from furrow.operators import audit
 from furrow.operators import quality as op
 from furrow.operators.stats import profile
 from furrow.operators.staging import is_counted
-from furrow.plans.base import CURRENT_LINES_SQL, counted, current, tables
+from furrow.plans.base import CURRENT_LINES_SQL, arrivals, counted, current, tables
 from furrow.session import checkpoint_dir
 from furrow.sources.tables import FACTS, SCHEMAS
 
@@ -128,10 +128,11 @@ def distribution_plausibility(spark: SparkSession, root: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
-    """How often each value occurs in the columns that keys, references, null shares and coverage depend on; one scan per table."""
+    """Repeats of the keys, and how often each value occurs in the columns that references, null shares and coverage depend on; one scan per table."""
     t, out = tables(spark, root), None
     for table in sorted({*REFERENCES, *NULL_BANDS, *MEMBERS, "facilities"}):
-        items = {f"key:{', '.join(columns)}": audit.key(t[table], columns) for name, columns in AUDITED_KEYS if name == table}
+        rows = arrivals(t) if table == "invoice_lines" else t[table]
+        items = {f"key:{', '.join(columns)}": audit.key(rows, columns) for name, columns in AUDITED_KEYS if name == table}
         items |= {f"nulls:{c}": F.when(F.col(c).isNotNull(), "") for c in NULL_BANDS.get(table, {})}
         items |= {f"reference:{table}.{c}": F.col(c) for c in REFERENCES.get(table, {})}
         if table in MEMBERS:
@@ -140,7 +141,7 @@ def value_counts(spark: SparkSession, root: str) -> DataFrame:
             items |= {f"member:{name}": F.when(norm_status("kind") == kind, F.col("facility_id")) for name, kind in (("branches", "branch"), ("depots", "depot"))}
         if table == "invoice_lines":
             items["month"] = F.trunc("sale_date", "month")
-        one = audit.tally(t[table], table, items)
+        one = audit.tally(rows, table, items)
         out = one if out is None else out.unionByName(one)
     return out
 

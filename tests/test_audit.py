@@ -35,6 +35,14 @@ def test_keys_nulls_references_and_coverage(spark, counts):
         ("coverage:members", "members"): (3, 2, 2 / 3, "ERR"), ("coverage:months", "months"): (4, 2, 0.5, "WARN")}
 
 
+def test_keys_add_no_count_per_row(spark):
+    rows = spark.range(1000).select("id", F.timestamp_seconds("id").alias("at"))
+    rows = rows.unionByName(rows.where("id < 3"))
+    counts = audit.tally(rows, "rows", {"key:id": audit.key(rows, ["id"]), "key:id, at": audit.key(rows, ["id", "at"])})
+    assert {(r.item, r.value, r.n) for r in counts.collect()} == {(item, value, n) for item in ("key:id", "key:id, at") for value, n in (("false", 1000), ("true", 3))}
+    assert found(audit.key_findings(counts)) == {("key:id", "rows"): (1003, 3, None, "ERR"), ("key:id, at", "rows"): (1003, 3, None, "ERR")}
+
+
 def test_audit_agrees_with_the_single_checks(spark, sf001):
     got = found(quality.quality_audit(spark, sf001))
     for r in quality.orphan_keys(spark, sf001).collect():
